@@ -1,7 +1,5 @@
 """Reading a stored table as a stream, and running a stream over what has arrived."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +9,7 @@ from venueloom.sources.files import Location
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
 
-# A backlog is taken in at least this many batches, so that a stop loses only part of the work.
+# A whole table is taken in at least this many batches, so that a stop loses only part of the work.
 MIN_BATCHES = 2
 
 # The most that one batch reads. This also bounds the rows of a hot key in any one task.
@@ -42,10 +40,10 @@ def arrivals(source: Source, table: Table, output: Warehouse, batches: int) -> D
     spark, folder = source.spark, source.path(table)
     if not Location(spark, folder).is_folder():
         folder = _in_pieces(source, table, output, batches)
-    share = math.ceil(len(Location(spark, folder).names()) / batches)
+    share = max(len(Location(spark, folder).names()) // batches, 1)
     return (
         spark.readStream.schema(table.ddl)
-        .option("maxFilesPerTrigger", min(share, _MAX_FILES_PER_BATCH) or _MAX_FILES_PER_BATCH)
+        .option("maxFilesPerTrigger", min(share, _MAX_FILES_PER_BATCH))
         # By default Spark would pass over a file that is a week older than the newest.
         .option("maxFileAge", "36500d")
         .parquet(folder)
