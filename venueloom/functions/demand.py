@@ -14,12 +14,13 @@ def priority_number(priority: Column | str) -> Column:
 
     Null if there are none or they do not fit 32 bits.
     """
-    return F.nullif(F.regexp_replace(priority, "[^0-9]+", ""), F.lit("")).try_cast("int")
+    return F.regexp_replace(priority, "[^0-9]+", "").try_cast("int")
 
 
 def priority_overflows(priority: Column) -> Column:
     """Whether a priority has more digits than the events table can store."""
-    return is_true(priority.rlike("[0-9]") & priority_number(priority).isNull())
+    long_enough = F.octet_length(priority) >= len(str(2**31))
+    return is_true(long_enough & priority.rlike("[0-9]") & priority_number(priority).isNull())
 
 
 def clamped_priority(priority: Column, bounds: tuple[int, int] = policy.PRIORITY_BOUNDS) -> Column:

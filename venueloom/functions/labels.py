@@ -1,4 +1,4 @@
-"""Naming rows after the conditions that they meet."""
+"""Naming columns, and labelling rows by the conditions that they meet."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def is_true(flag: Column | str) -> Column:
     """A flag or condition with null read as false."""
     return F.coalesce(flag, F.lit(False))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venueloom.functions import demand
-from venueloom.functions.labels import first_label, is_true
+from venueloom.functions.labels import first_label, is_true, named
 from venueloom.operators.screening import ACCEPTED, NO_HOTEL
 from venueloom.schemas import EVENT_TERMS, EVENTS
 
@@ -17,19 +17,21 @@ LOAD_ORDER = ("load_started_at", "load_id")
 _ID_LANES = 65_536
 
 
-def latest_versions(rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """The last accepted row of each event, and when its first was loaded.
+def latest_versions(accepted: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """The last accepted row of each event, with the number of its rows and the first one's load.
 
     An aggregate rather than a window, so that every task reduces a hot key before the shuffle.
     """
-    version = F.struct("row_id", "loaded_at", *EVENT_TERMS)
+    version, turn = F.struct("row_id", "loaded_at", *EVENT_TERMS), F.struct(*order)
+    about_all = {
+        "first_loaded_at": F.min("loaded_at"),
+        "first_load_id": F.min_by("load_id", turn),
+        "accepted_rows": F.count("*"),
+    }
     return (
-        rows.groupBy(KEY)
-        .agg(
-            F.max_by(version, F.struct(*order)).alias("version"),
-            F.min("loaded_at").alias("first_loaded_at"),
-        )
-        .select(*KEY, "version.*", "first_loaded_at")
+        accepted.groupBy(KEY)
+        .agg(F.max_by(version, turn).alias("version"), *named(about_all))
+        .select(*KEY, "version.*", *about_all)
     )
 
 
@@ -45,31 +47,24 @@ def _new_id(stored: DataFrame) -> Column:
     return highest + (turn - 1) * _ID_LANES + lane + 1
 
 
-def merge_events(
-    stored: DataFrame, accepted: DataFrame, order: Sequence[str] = ARRIVAL_ORDER
-) -> DataFrame:
-    """The events table after accepted rows are merged in by hotel and event code.
+def merge_events(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    """The events table after `latest_versions` are merged in by hotel and event code.
 
-    The last row of a key overwrites all its terms, nulls included; `id` and `created_at` stay.
-    Nothing is deleted, and merging the same rows again changes nothing. `merge_action` and
+    A version overwrites all of an event's terms, nulls included; `id` and `created_at` stay.
+    Nothing is deleted, and merging the same versions again changes nothing. `merge_action` and
     `stored_id` say what happened to each event.
     """
-    identities = stored.select(*KEY, "id", "created_at")
     is_new = F.col("id").isNull()
-    touched = (
-        latest_versions(accepted, order)
-        .join(identities, KEY, "left")
-        .withColumns(
-            {
-                "id": F.coalesce("id", _new_id(stored)),
-                "created_at": F.when(is_new, F.col("first_loaded_at")).otherwise(F.col("created_at")),
-                "updated_at": F.col("loaded_at"),
-                "stored_id": F.col("id"),
-                "merge_action": first_label({"inserted": is_new}, "updated"),
-            }
-        )
+    touched = versions.join(stored.select(*KEY, "id", "created_at"), KEY, "left").withColumns(
+        {
+            "id": F.coalesce("id", _new_id(stored)),
+            "created_at": F.when(is_new, F.col("first_loaded_at")).otherwise(F.col("created_at")),
+            "updated_at": F.col("loaded_at"),
+            "stored_id": F.col("id"),
+            "merge_action": first_label({"inserted": is_new}, "updated"),
+        }
     )
-    kept = stored.join(accepted.select(KEY), KEY, "left_anti").withColumns(
+    kept = stored.join(versions, KEY, "left_anti").withColumns(
         {"stored_id": F.col("id"), "merge_action": F.lit("kept")}
     )
     columns = [*EVENTS.columns, "stored_id", "merge_action"]
@@ -86,12 +81,14 @@ def judge_loads(screened: DataFrame) -> DataFrame:
     staged_rows = screened.groupBy("load_id", "row_id", "loaded_at").agg(
         F.bool_or(F.col("verdict") == NO_HOTEL).alias("dropped"),
         F.bool_or(is_offending()).alias("offending"),
+        F.count_if(F.col("verdict") == ACCEPTED).alias("accepted"),
     )
     return staged_rows.groupBy("load_id").agg(
         first_label({"refused": F.bool_or("offending")}, "applied").alias("status"),
         F.count("*").alias("staged_rows"),
         F.count_if("dropped").alias("dropped_rows"),
         F.count_if("offending").alias("offending_rows"),
+        F.sum("accepted").alias("accepted_rows"),
         F.min("loaded_at").alias("load_started_at"),
     )
 
@@ -101,23 +98,21 @@ def of_applied_loads(accepted: DataFrame, loads: DataFrame) -> DataFrame:
     return accepted.join(loads.where(F.col("status") == "applied").select(*LOAD_ORDER), "load_id")
 
 
-def load_effects(loads: DataFrame, applied_rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add to each load how many events it `inserted` and `updated`, taking the loads in turn."""
-    inserts = (
-        applied_rows.groupBy(KEY)
-        .agg(F.min_by("load_id", F.struct(*LOAD_ORDER)).alias("load_id"))
-        .join(stored, KEY, "left_anti")
-        .select("load_id", F.lit(True).alias("is_insert"))
-    )
-    writes = applied_rows.select("load_id", F.lit(False).alias("is_insert"))
-    inserted = F.count_if("is_insert")
-    effects = (
-        writes.unionByName(inserts)
-        .groupBy("load_id")
-        .agg(inserted.alias("inserted"), (F.count_if(~F.col("is_insert")) - inserted).alias("updated"))
+def load_effects(loads: DataFrame, versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to each load how many events it `inserted` and `updated`.
+
+    A new event is inserted by the first applied load that has it; any other accepted row of an
+    applied load is an update.
+    """
+    new_events = versions.join(stored, KEY, "left_anti")
+    inserts = new_events.groupBy(F.col("first_load_id").alias("load_id")).count()
+    inserted = F.coalesce("count", F.lit(0))
+    merged_rows = F.when(F.col("status") == "applied", F.col("accepted_rows")).otherwise(0)
+    return (
+        loads.join(inserts, "load_id", "left")
+        .withColumns({"inserted": inserted, "updated": merged_rows - inserted})
+        .drop("load_started_at", "accepted_rows", "count")
     )
-    report = loads.drop("load_started_at").join(effects, "load_id", "left")
-    return report.fillna(0, ["inserted", "updated"])
 
 
 def _with_keyword_tier(events: DataFrame) -> DataFrame:

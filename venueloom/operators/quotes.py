@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venueloom import policy
-from venueloom.functions.labels import first_label
+from venueloom.functions.labels import first_label, named
 from venueloom.operators.enquiries import placed, with_prices, with_timers
 from venueloom.operators.halls import with_tightest_hall
 from venueloom.operators.hot_keys import look_up
@@ -80,6 +80,6 @@ def monthly_totals(priced: DataFrame) -> DataFrame:
         priced.where(list_value.isNotNull())
         .withColumn("month", F.trunc("event_date", "month"))
         .groupingSets(levels, *levels[0])
-        .agg(scope.alias("scope"), *[value.alias(name) for name, value in totals.items()])
+        .agg(scope.alias("scope"), *named(totals))
         .select("scope", "city", "hotel_code", "month", *totals)
     )

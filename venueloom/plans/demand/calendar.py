@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from venueloom.functions.dates import Horizon
 from venueloom.operators import calendar, calendar_upkeep, events, screening
-from venueloom.plans.demand.events import QUARANTINED_ROWS, upsert_demand_events
+from venueloom.plans.demand.events import QUARANTINED_ROWS, STAGED_VERSIONS, upsert_demand_events
 from venueloom.policy import HORIZON_DAYS, TODAY
 from venueloom.schemas import CALENDAR, EVENTS
 from venueloom.sources.tables import Source
@@ -88,11 +88,11 @@ def refresh_calendar_incrementally(
     written = output.replace_all(
         {
             "calendar_before_changes": calendar.derive_calendar(stored),
-            "latest_event_versions": events.latest_versions(screening.accepted(screened)),
+            STAGED_VERSIONS: events.latest_versions(screening.accepted(screened)),
             QUARANTINED_ROWS: screening.quarantined(screened),
         }
     )
-    old_calendar, versions = written["calendar_before_changes"], written["latest_event_versions"]
+    old_calendar, versions = written["calendar_before_changes"], written[STAGED_VERSIONS]
     changes = output.replace(
         "calendar_changes", calendar_upkeep.calendar_changes(old_calendar, stored, versions)
     )

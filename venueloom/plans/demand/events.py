@@ -9,7 +9,7 @@ from venueloom.schemas import EVENT_TERMS, EVENTS
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
 
-ACCEPTED_ROWS = "accepted_staged_rows"
+STAGED_VERSIONS = "staged_event_versions"
 QUARANTINED_ROWS = "quarantined_staged_rows"
 
 
@@ -28,16 +28,15 @@ def merge_staged(
     keyword_columns: Sequence[str] = screening.PRIORITY_ONLY,
     strict: bool = False,
 ) -> DataFrame:
-    """Screen staged rows, write the accepted and the quarantined ones, then the merged events."""
+    """Screen staged rows, write what they bring and what is refused, then the merged events."""
     rows = staging.clamp_priorities(staged) if clamp else staged
     screened = screening.screen_loads(rows, hotels, keyword_columns)
-    written = output.replace_all(
-        {ACCEPTED_ROWS: screening.accepted(screened), QUARANTINED_ROWS: screening.quarantined(screened)},
-        tag,
-    )
+    versions = events.latest_versions(screening.accepted(screened))
+    refused = screening.quarantined(screened)
+    written = output.replace_all({STAGED_VERSIONS: versions, QUARANTINED_ROWS: refused}, tag)
     if strict and not written[QUARANTINED_ROWS].where(events.is_offending()).isEmpty():
         raise RefusedRowsError(f"No event was changed; see {output.root}/{QUARANTINED_ROWS}.")
-    return output.replace(EVENTS.name, events.merge_events(stored, written[ACCEPTED_ROWS]), tag)
+    return output.replace(EVENTS.name, events.merge_events(stored, written[STAGED_VERSIONS]), tag)
 
 
 def clean_staged_events(
@@ -103,13 +102,13 @@ def upsert_events_all_or_nothing(
         {
             "load_verdicts": events.judge_loads(screened),
             "offending_staged_rows": screening.quarantined(screened.where(events.is_offending())),
-            ACCEPTED_ROWS: screening.accepted(screened),
         }
     )
     loads = written["load_verdicts"]
-    applied = events.of_applied_loads(written[ACCEPTED_ROWS], loads)
-    output.replace(EVENTS.name, events.merge_events(stored, applied, events.LOAD_ORDER))
-    return events.load_effects(loads, applied, stored)
+    applied = events.of_applied_loads(screening.accepted(screened), loads)
+    versions = output.replace(STAGED_VERSIONS, events.latest_versions(applied, events.LOAD_ORDER))
+    output.replace(EVENTS.name, events.merge_events(stored, versions))
+    return events.load_effects(loads, versions, stored)
 
 
 def retier_events_by_keywords(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from venueloom.functions.dates import Horizon
 from venueloom.operators import calendar, staging
-from venueloom.operators.reports import row_counts
+from venueloom.operators.reports import stacked
 from venueloom.plans.audits.health import audit_sections, summarize
-from venueloom.plans.demand.events import ACCEPTED_ROWS, merge_staged
+from venueloom.plans.demand.events import STAGED_VERSIONS, merge_staged
 from venueloom.plans.demand.staging import UNREADABLE_RECORDS
 from venueloom.policy import HORIZON_DAYS, TODAY
 from venueloom.schemas import CALENDAR, EVENTS, STAGING
@@ -72,12 +72,13 @@ def run_demand_runbook(
     sections = audit_sections(events, days, source.hotels, horizon)
     summary = output.replace("audit_summary", summarize(sections), run_id)
 
-    stages = {
-        "staged": staged,
-        "accepted": output.read(ACCEPTED_ROWS),
-        "events_inserted": events.where(F.col("merge_action") == "inserted"),
-        "events": events,
-        "calendar_days": days,
+    totals = {
+        "staged": staged.agg(F.count("*")),
+        "accepted": output.read(STAGED_VERSIONS).agg(F.coalesce(F.sum("accepted_rows"), F.lit(0))),
+        "events_inserted": events.agg(F.count_if(F.col("merge_action") == "inserted")),
+        "events": events.agg(F.count("*")),
+        "calendar_days": days.agg(F.count("*")),
     }
-    totals = row_counts(stages, "item").select("item", F.col("result_rows").alias("total"))
-    return totals.union(summary.select("section", "findings"))
+    lines = [total.select(F.lit(item), "*") for item, total in totals.items()]
+    lines.append(summary.select("section", "findings"))
+    return stacked(line.toDF("item", "total") for line in lines)

@@ -4,12 +4,12 @@ Every file has a header of its own, and Spark's CSV reader applies one header to
 files are cut into records and fields with regular expressions, all in a single pass in the JVM.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venueloom.functions.labels import first_label
+from venueloom.functions.labels import any_of, first_label, named
 from venueloom.functions.parsing import parsed
 from venueloom.schemas import DISHES, EVENT_SHEET, EVENTS, Table
 
@@ -25,56 +25,61 @@ FILE_COLUMNS = ("file_id", "file_path", "uploaded_at")
 OPTIONAL_EVENT_COLUMNS = ("hotel_name", "event_code", "event_type")
 
 
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-
-
 def _unquoted(field: Column) -> Column:
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     quoted = field.startswith('"') & field.endswith('"')
     return F.when(field.isin("", '""'), None).when(quoted, inside).otherwise(field)
 
 
+def _fields(record: Column) -> Column:
+    """The fields of a record; an empty one is null."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.transform(written, _unquoted)
+
+
+def _with_settled(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns`, but computed exactly once.
+
+    Spark moves a filter below a projection by copying its expressions, which here would parse a
+    record again for every mention of a field. No filter passes the generator that made its input.
+    """
+    return rows.select("*", F.inline_outer(F.array(F.struct(named(columns)))))
+
+
 def _records(files: DataFrame, **from_header: Column) -> DataFrame:
-    """One row per record after the header, with values worked out once from the file's `header`."""
+    """One row per record after the header, with values worked out from the file's `header`."""
     body = F.col("body")
     text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+    numbered = F.posexplode_outer("lines").alias("record_no", "record")
     return (
         files.select(*FILE_COLUMNS, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("lines"))
-        .withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquoted))
+        .withColumn("header", _fields(F.get("lines", 0)))
         .withColumns(from_header)
-        .select(*FILE_COLUMNS, *from_header, F.posexplode_outer("lines").alias("record_no", "record"))
+        .select(*FILE_COLUMNS, *from_header, numbered)
         .where(F.col("record_no") > 0)
         # Spread the records of a very large file over many tasks before the costly part.
         .hint("rebalance", "file_id", "record_no")
-        .withColumn("fields", _fields(F.col("record")))
+        .transform(_with_settled, {"fields": _fields(F.col("record"))})
     )
 
 
 def _typed(
-    records: DataFrame, table: Table, positions: Sequence[Column], faults: dict[str, Column]
+    records: DataFrame, table: Table, indexes: Sequence[Column], faults: Mapping[str, Column]
 ) -> DataFrame:
-    """Read each of the table's columns from its position, counted from 1; 0 means absent."""
-    about = [*FILE_COLUMNS, "record_no", "record"]
-    position_of = dict(zip(table.columns, positions))
-    values, unreadable = {}, F.lit(False)
-    for name, sql_type in table.columns.items():
-        text = F.col(f"{name}_text")
-        default = F.when(position_of[name] == 0, F.lit(table.defaults.get(name)).cast(sql_type))
-        values[name] = default.otherwise(parsed(text, sql_type))
+    """Read each of the table's columns from the field at its index; -1 stands for absent."""
+    values, misread = {}, []
+    for (name, sql_type), index in zip(table.columns.items(), indexes):
+        text = F.get("fields", index)
+        values[name] = parsed(text, sql_type)
+        if name in table.defaults:
+            values[name] = F.when(index < 0, table.defaults[name]).otherwise(values[name])
         if sql_type != "string":
-            unreadable |= F.col(name).isNull() & (F.trim(text) != "")
-    fields = {f"{name}_text": F.get("fields", at - 1) for name, at in position_of.items()}
+            misread.append(F.col(name).isNull() & (F.trim(text) != ""))
+    sound_values = [F.when(F.col("error").isNull(), F.col(name)).alias(name) for name in values]
     return (
-        records.withColumns(fields)
-        .withColumns({name: _unquoted(F.col(name)) for name in fields})
-        .withColumns(values)
-        .withColumn("error", first_label(faults | {"bad_value": unreadable}))
-        .select(
-            *about,
-            "error",
-            *[F.when(F.col("error").isNull(), F.col(name)).alias(name) for name in table.columns],
-        )
+        records.transform(_with_settled, values)
+        .transform(_with_settled, {"error": first_label({**faults, "bad_value": any_of(misread)})})
+        .select(*FILE_COLUMNS, "record_no", "record", "error", *sound_values)
     )
 
 
@@ -85,25 +90,25 @@ def read_by_header(files: DataFrame, table: Table, needed: Sequence[str] = ()) -
     `bad_header` if a `needed` column is absent, `field_count` if it is wider or narrower than the
     header, or `bad_value`. Its values are then null, and `record` still has its text.
     """
+    names = F.lit(list(table.columns))
     records = _records(
         files,
         width=F.array_size("header"),
-        positions=F.array(*[F.array_position("header", name).cast("int") for name in table.columns]),
-        lacking=F.array_size(F.array_except(F.lit(list(needed)).cast("array<string>"), "header")),
+        indexes=F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1),
+        lacking=F.array_except(F.lit(list(needed)).cast("array<string>"), "header"),
     )
     faults = {
-        "bad_header": F.col("lacking") > 0,
+        "bad_header": F.array_size("lacking") > 0,
         "field_count": F.array_size("fields") != F.col("width"),
     }
-    positions = [F.col("positions")[index] for index in range(len(table.columns))]
-    return _typed(records, table, positions, faults)
+    return _typed(records, table, [F.col("indexes")[n] for n in range(len(table.columns))], faults)
 
 
 def read_by_position(files: DataFrame, table: Table) -> DataFrame:
     """Like `read_by_header`, for sheets that hold the table's columns in their declared order."""
     width = len(table.columns)
-    positions = [F.lit(index + 1) for index in range(width)]
-    return _typed(_records(files), table, positions, {"field_count": F.array_size("fields") != width})
+    faults = {"field_count": F.array_size("fields") != width}
+    return _typed(_records(files), table, [F.lit(n) for n in range(width)], faults)
 
 
 def of_kind(uploads: DataFrame, kind: str) -> DataFrame:

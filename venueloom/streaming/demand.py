@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from venueloom.operators import calendar_upkeep, screening
 from venueloom.operators.calendar import derive_calendar
 from venueloom.operators.events import KEY, latest_versions
-from venueloom.plans.demand.events import ACCEPTED_ROWS, QUARANTINED_ROWS
+from venueloom.plans.demand.events import QUARANTINED_ROWS, STAGED_VERSIONS
 from venueloom.schemas import CALENDAR, EVENT_TERMS, STAGING
 from venueloom.session import side_by_side
 from venueloom.sources.tables import Source
@@ -24,13 +24,13 @@ def open_events(output: Warehouse, stored: DataFrame) -> KeyedTable:
     return KeyedTable(output, CURRENT_EVENTS, KEY, stored.select(*KEY, *EVENT_TERMS, "updated_at", no_row))
 
 
-def _newer_versions(accepted: DataFrame, current: DataFrame) -> DataFrame:
-    """Each event's last row in the batch, unless the table already holds a later one."""
+def _newer_versions(versions: DataFrame, current: DataFrame) -> DataFrame:
+    """A batch's versions, other than those of which the table already holds a later one."""
     stamp = F.struct("updated_at", "source_row_id")
-    held = current.where(F.col("source_row_id").isNotNull()).join(accepted, KEY, "left_semi")
+    # The semi-join lets a small batch filter the table as it is read, without shuffling it.
+    held = current.where(F.col("source_row_id").isNotNull()).join(versions, KEY, "left_semi")
     return (
-        latest_versions(accepted)
-        .withColumnsRenamed({"loaded_at": "updated_at", "row_id": "source_row_id"})
+        versions.withColumnsRenamed({"loaded_at": "updated_at", "row_id": "source_row_id"})
         .join(held.select(*KEY, stamp.alias("held")), KEY, "left")
         .where(F.col("held").isNull() | (stamp > F.col("held")))
         .select(current.columns)
@@ -53,13 +53,14 @@ def keep_events(
     def merge(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(CURRENT_EVENTS, batch_id)
         screened = screening.screen_rows(batch, hotels)
-        accepted, _ = side_by_side(
+        latest = latest_versions(screening.accepted(screened))
+        offered, _ = side_by_side(
             output.spark,
-            lambda: output.append(ACCEPTED_ROWS, screening.accepted(screened), tag),
+            lambda: output.replace(STAGED_VERSIONS, latest, tag),
             lambda: output.append(QUARANTINED_ROWS, screening.quarantined(screened), tag),
         )
         before = events.read(before_batch=batch_id)
-        versions = events.apply(batch_id, _newer_versions(accepted, before))
+        versions = events.apply(batch_id, _newer_versions(offered, before))
         if calendar is not None and not calendar.has_batch(batch_id):
             changes = calendar_upkeep.calendar_changes(calendar.read(), before, versions)
             calendar.apply(batch_id, changes, deleted=F.col("change_type") == "delete")
