@@ -44,7 +44,10 @@ TIERS = [*policy.TIERS, "high"]
 
 # Sheet values of each type: readable ones, then ones that are not.
 FIELDS = {
-    "date": (["2025-10-02", " 2025-10-09 ", "2024-02-29"], ["2025-02-29", "2025-1-2", "2025", "\t"]),
+    "date": (
+        ["2025-10-02", " 2025-10-09 ", "2024-02-29"],
+        ["2025-02-29", "2025-1-2", "2025", "\t"],
+    ),
     "decimal": (["10", "+5", "-0.00005", " 1.23455 "], ["1e3", ".5", "5.", "99999999999999.99995"]),
     "boolean": (["true", "NO", " 1", "0", "Yes"], ["t", "y", "2", "true\n"]),
     "int": (["1", " +2 ", "003", "-2147483648"], ["1.0", "2147483648", "٣"]),
@@ -64,7 +67,9 @@ def _adjustments(random: Random, types: Sequence[str | None]) -> dict:
 
 
 def _dates(random: Random) -> dict:
-    start = random.choice([random.randint(-8, 20), random.randint(0, 200), random.randint(725, 733)])
+    start = random.choice(
+        [random.randint(-8, 20), random.randint(0, 200), random.randint(725, 733)]
+    )
     length = random.choice([-2, 0, 0, 0, 1, 1, 2, 3, 5, 40])
     return {"start_date": day(start), "end_date": day(start + length)}
 
@@ -99,13 +104,15 @@ def _staged(random: Random) -> list[dict]:
             "row_id": row_id,
             "load_id": load_id,
             "loaded_at": hour(-(load_id * 7 % 10) * 12 - random.choice([0, 0, 0, 30])),
-            "hotel_code": random.choice([*CODES, *["AA1"] * 8, " AA2 ", "A1", "A A 3", "-", "", None]),
+            "hotel_code": random.choice(
+                [*CODES, *["AA1"] * 8, " AA2 ", "A1", "A A 3", "-", "", None]
+            ),
             "hotel_name": random.choice([*NAMES, " Sea View ", "Nowhere"]),
             "event_name": random.choice([*EVENT_NAMES * 3, " ", None]),
             "event_code": random.choice([*EVENT_CODES, *[None] * 8, " Z ", ""]),
             "timing": random.choice(TIMINGS),
             "priority": random.choice(PRIORITIES * 2 + ODD_PRIORITIES),
-            "notes": random.choice([None, " ", " note ", " "]),
+            "notes": random.choice([None, " ", " note ", "\u00a0"]),
             **_dates(random),
             **_adjustments(random, [None, "", " pct", "%", "Flat", "amount", "per head"]),
         }
@@ -184,7 +191,10 @@ def _menu_line(random: Random) -> dict:
 def _catalog(random: Random) -> list[dict]:
     return [
         _menu_line(random)
-        | {"city": random.choice([*CITIES[:3], None]), "display_order": random.choice([None, 1, 2, 3])}
+        | {
+            "city": random.choice([*CITIES[:3], None]),
+            "display_order": random.choice([None, 1, 2, 3]),
+        }
         for _ in range(200)
     ]
 
@@ -235,7 +245,9 @@ def _enquiries(random: Random) -> list[dict]:
         asked = -12 * random.choice([*range(-1, 10), 58, 178, 238])
         follow_ups = [
             {
-                "action": random.choice(["approve", "extend", "confirm", "cancel", "Confirm", None]),
+                "action": random.choice(
+                    ["approve", "extend", "confirm", "cancel", "Confirm", None]
+                ),
                 "acted_at": random.choice([None, *[hour(asked + 12 * random.randint(-1, 5))] * 9]),
             }
             for _ in range(random.randrange(5))
@@ -275,7 +287,7 @@ def _sheet(random: Random, table: Table, header: list[str], choices: dict[str, l
     for _ in range(random.choice([0, 25, 25, 40])):
         record = [field(name) for name in header]
         writer.writerow(random.choice([[], [""], record[:-1], [*record, ""], *[record] * 30]))
-    body = random.choice(["", "﻿"]) + text.getvalue()
+    body = random.choice(["", "\ufeff"]) + text.getvalue()
     return random.choice([body, body.rstrip("\r\n")])
 
 
@@ -292,7 +304,7 @@ def _sheets(random: Random) -> list[tuple[str, str]]:
         "category": CATEGORIES,
         "veg_or_nonveg": [*policy.DIETS * 3, "veg", ""],
     }
-    sheets = [(schemas.EVENTS.name, body) for body in ("", "﻿", "\r\n\n")]
+    sheets = [(schemas.EVENTS.name, body) for body in ("", "\ufeff", "\r\n\n")]
     for dropped in (None, None, "event_code", "hotel_name", "event_type", "notes", None, None):
         header = [name for name in [*schemas.EVENT_SHEET.columns, "extra", ""] if name != dropped]
         random.shuffle(header)
@@ -306,6 +318,8 @@ def _sheets(random: Random) -> list[tuple[str, str]]:
 
 
 def _policy_documents(random: Random) -> list[tuple[str, str]]:
+    limits = ["min_live_stations", "max_live_stations", "other"]
+
     def document() -> str:
         rules = [
             {
@@ -314,7 +328,7 @@ def _policy_documents(random: Random) -> list[tuple[str, str]]:
                 "category": random.choice(CATEGORIES),
                 "required": random.choice([None, 0, 1, 2, 3]),
                 "priority": random.choice([None, 1, 2]),
-                random.choice(["min_live_stations", "max_live_stations", "other"]): random.randrange(3),
+                random.choice(limits): random.randrange(3),
             }
             for _ in range(30)
         ]

@@ -55,7 +55,7 @@ def records_of(
     files: list[dict], table: Table, by_position: bool = False, needed: Sequence[str] = ()
 ) -> Iterator[dict]:
     for file in files:
-        text = io.StringIO(file["body"].removeprefix("﻿"), newline="")
+        text = io.StringIO(file["body"].removeprefix("\ufeff"), newline="")
         lines = [fields for fields in csv.reader(text) if fields]
         for record_no, fields in enumerate(lines[1:], 1):
             header = list(table.columns) if by_position else lines[0]

@@ -11,7 +11,15 @@ from venueloom.plans.reading_order import READING_ORDER, in_reading_order
 
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, messy, tmp_path):
     saved = tmp_path / "result"
-    main(["calendar_completeness", messy, "--today=2025-10-03", "--horizon-days=0", f"--save={saved}"])
+    main(
+        [
+            "calendar_completeness",
+            messy,
+            "--today=2025-10-03",
+            "--horizon-days=0",
+            f"--save={saved}",
+        ]
+    )
     rows = pq.read_table(saved).to_pylist()
     assert {(row["expected_days"], row["days_present"]) for row in rows} == {(1, 0), (1, 1)}
 

@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, day, frame, rows_of, run_sql, stored_rows, write_tables
 from venueloom.jobs import plain_sql
@@ -69,7 +70,14 @@ def misspelt(random, name):
     return name
 
 
-@pytest.mark.parametrize("stems", [["abba", "b"], ["annualdealermeeting", "abababababab"]])
+@pytest.mark.parametrize(
+    "stems",
+    [
+        ["abba", "b"],
+        ["annualdealermeeting", "abababababab"],
+        [f"dealer{number:07b}meeting" for number in range(128)],
+    ],
+)
 def test_dividing_crowded_buckets_misses_no_near_duplicate(spark, tmp_path, monkeypatch, stems):
     monkeypatch.setattr(similarity, "BUCKET_LIMIT", 4)
     random = Random(3)
@@ -87,6 +95,14 @@ def test_a_large_group_of_exact_copies_is_not_paired_with_itself(spark):
     assert similarity.near_duplicate_events(events).count() == 100_000
 
 
+def test_a_crowd_of_long_names_with_a_shared_beginning_is_not_compared_in_all_pairs(spark):
+    random = Random(4)
+    names = ["x" * 1000 + f"{random.getrandbits(48):012x}" for _ in range(2000)]
+    texts = spark.createDataFrame(enumerate(names), "entry int, rest string")
+    crowd = texts.withColumn("bucket", F.lit(0).cast("long"))
+    assert similarity.candidate_pairs(crowd, crowd, 2).count() < 4 * len(names)
+
+
 def test_long_names_are_compared_to_their_last_character(spark):
     names = ["x" * 5000 + ending for ending in ("aaa", "aab", "ccc")]
     events = frame(spark, EVENTS, [event(n, 0, 0, name) for n, name in enumerate(names)])

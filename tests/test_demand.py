@@ -79,7 +79,13 @@ def test_worked_example(spark, with_load, output):
         "lull": (None, "HIGH"),
         "lull-2": (9, "HIGH"),
     }
-    terms = ("demand_tier", "is_blackout", "fnb_adjust_type", "fnb_adjust_value", "allow_bot_discount")
+    terms = (
+        "demand_tier",
+        "is_blackout",
+        "fnb_adjust_type",
+        "fnb_adjust_value",
+        "allow_bot_discount",
+    )
     assert {when: tuple(row[name] for name in terms) for when, row in days.items()} == {
         "10-20": ("HIGH", False, "PCT", 10, False),
         "10-21": ("HIGH", False, "PCT", 10, False),
@@ -99,10 +105,13 @@ def test_a_second_load_keeps_ids_and_leaves_stale_days_until_a_rebuild(spark, wi
     days = by_day(calendar.build_demand_calendar(spark, second, output.root))
     after = by_code(output.read(EVENTS.name))
 
-    assert {code: row["id"] for code, row in after.items()} == {c: r["id"] for c, r in before.items()}
+    assert {code: row["id"] for code, row in after.items()} == {
+        c: r["id"] for c, r in before.items()
+    }
     expo = after["tech-expo"]
-    assert (expo["created_at"], expo["updated_at"], expo["fnb_adjust_value"]) == (hour(1), hour(2), None)
-    assert sorted(when for when, row in days.items() if not row["from_events"]) == ["10-21", "10-22"]
+    assert (expo["created_at"], expo["updated_at"]) == (hour(1), hour(2))
+    assert expo["fnb_adjust_value"] is None
+    assert {when for when, row in days.items() if not row["from_events"]} == {"10-21", "10-22"}
     assert len(days) == 8
     assert calendar.rebuild_demand_calendar(spark, second, output.root).count() == 6
 
@@ -170,7 +179,14 @@ def test_only_applied_loads_reach_the_events_and_the_last_one_wins(spark, messy,
     taken = [row for row in screened if row["load_id"] in applied and row["verdict"] == "accepted"]
     taken.sort(key=lambda row: (started[row["load_id"]], row["load_id"]))
 
-    columns = ("hotel_id", "event_code", "event_name", "end_date", "priority_raw", "fnb_adjust_value")
+    columns = (
+        "hotel_id",
+        "event_code",
+        "event_name",
+        "end_date",
+        "priority_raw",
+        "fnb_adjust_value",
+    )
     expected = {
         (row["hotel_id"], row["event_code"]): {name: row[name] for name in columns}
         for row in stored_rows(messy, EVENTS) + taken
@@ -185,7 +201,9 @@ def test_main_job_gives_the_same_tables_after_a_stop_and_in_any_row_order(
 ):
     unbroken = Source(spark, str(tmp_path / "unbroken"))
     calendar.build_demand_calendar(spark, messy, str(tmp_path / "unbroken"))
-    tables = {table: stored_rows(messy, table)[::-1] for table in (STAGING, HOTELS, EVENTS, CALENDAR)}
+    tables = {
+        table: stored_rows(messy, table)[::-1] for table in (STAGING, HOTELS, EVENTS, CALENDAR)
+    }
     backwards = write_tables(tmp_path / "backwards", tables)
     with stopped_before(CALENDAR.name):
         calendar.build_demand_calendar(spark, backwards, output.root)
@@ -213,7 +231,9 @@ def test_a_change_set_turns_the_old_calendar_into_a_full_rebuild(spark, tables,
 
 
 def test_repairs_leave_nothing_to_repair(spark, messy, output):
-    repaired = {row["id"] for row in rows_of(calendar.repair_blackout_discounts(spark, messy, output.root))}
+    repaired = {
+        row["id"] for row in rows_of(calendar.repair_blackout_discounts(spark, messy, output.root))
+    }
     expected = [
         event | {"allow_bot_discount": False} if event["id"] in repaired else event
         for event in stored_rows(messy, EVENTS)
@@ -251,7 +271,11 @@ def runbook_totals(folder, scratch):
     records = [record for record in plain_sheets.event_records(folder) if not record["error"]]
     records.sort(key=lambda record: (record["file_id"], record["record_no"]))
     staged = [
-        record | {"row_id": n, "load_id": record["file_id"], "loaded_at": uploaded_at[record["file_id"]]}
+        record | {
+            "row_id": n,
+            "load_id": record["file_id"],
+            "loaded_at": uploaded_at[record["file_id"]],
+        }
         for n, record in enumerate(records)
     ]
     tables = {table: stored_rows(folder, table) for table in (HOTELS, EVENTS, CALENDAR)}
@@ -280,8 +304,16 @@ def test_runbook_totals_equal_its_stages_done_by_hand(spark, tables, tmp_path):
     assert totals_of(run_demand_runbook(spark, tables)) == runbook_totals(tables, tmp_path)
 
 
-def test_runbook_resumes_after_a_stop_at_every_stage(spark, messy, output, tmp_path, stopped_before):
-    for table in (STAGING.name, events.QUARANTINED_ROWS, EVENTS.name, CALENDAR.name, "audit_summary"):
+def test_runbook_resumes_after_a_stop_at_every_stage(
+    spark, messy, output, tmp_path, stopped_before
+):
+    for table in (
+        STAGING.name,
+        events.QUARANTINED_ROWS,
+        EVENTS.name,
+        CALENDAR.name,
+        "audit_summary",
+    ):
         with stopped_before(table):
             run_demand_runbook(spark, messy, output.root)
     expected = runbook_totals(messy, tmp_path)
@@ -292,7 +324,11 @@ def test_runbook_resumes_after_a_stop_at_every_stage(spark, messy, output, tmp_p
     assert totals_of(next_run) == expected | {"events_inserted": 0}
 
 
-def test_runbook_creates_the_tables_that_are_missing(spark, messy, tmp_path):
-    folder = write_tables(tmp_path, {table: stored_rows(messy, table) for table in (HOTELS, UPLOADS)})
+def test_runbook_starts_from_plain_files_and_creates_the_missing_tables(spark, messy, tmp_path):
+    folder = write_tables(tmp_path, {HOTELS: stored_rows(messy, HOTELS)})
+    (tmp_path / "uploads").mkdir()
+    for number, file in enumerate(plain_sheets.files_of(messy, EVENTS.name)):
+        (tmp_path / "uploads" / f"{number}_demand_events.csv").write_bytes(file["body"].encode())
     totals = totals_of(run_demand_runbook(spark, folder, folder))
+    assert totals["staged"] == sum(not row["error"] for row in plain_sheets.event_records(messy))
     assert totals["events"] == totals["events_inserted"] == Source(spark, folder).events.count() > 0

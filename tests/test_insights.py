@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import grouped, hour, rows_of, run_sql, stored_rows, write_tables
+from tests.helpers import frame, grouped, hour, rows_of, run_sql, stored_rows, write_tables
 from venueloom.jobs import plain_sql
 from venueloom.operators.estimates import distinct_callers
 from venueloom.plans.insights import estimates, predictions
@@ -26,19 +26,22 @@ def test_caller_counts_are_exact_for_small_groups(spark, tables):
         FROM ({plain_sql("distinct_enquiries")})
         WHERE hotel_id IS NOT NULL AND caller_id IS NOT NULL
         GROUP BY CUBE (hotel_code, month)"""
-    actual = grouped(rows_of(estimates.approx_distinct_callers(spark, tables)), "hotel_code", "month")
+    actual = grouped(
+        rows_of(estimates.approx_distinct_callers(spark, tables)), "hotel_code", "month"
+    )
     assert actual == grouped(run_sql(tables, statement).to_pylist(), "hotel_code", "month")
 
 
 def test_caller_estimates_are_close_for_large_groups_however_rows_are_spread(spark):
+    hotels = frame(spark, HOTELS, [{"id": 1, "code": "A"}])
+
     def estimate(partitions):
         calls = spark.range(600_000, numPartitions=partitions).select(
             (F.col("id") % 200_000).alias("caller_id"),
-            F.lit(1).alias("hotel_id"),
             F.lit("A").alias("hotel_code"),
             F.lit(hour(0)).alias("enquired_at"),
         )
-        return {row["callers"] for row in rows_of(distinct_callers(calls))}
+        return {row["callers"] for row in rows_of(distinct_callers(calls, hotels))}
 
     (callers,) = estimate(1) | estimate(7)
     assert callers == pytest.approx(200_000, rel=0.03)
@@ -51,7 +54,9 @@ def test_lead_time_quantiles_stand_at_their_rank(spark, tables):
         JOIN ({plain_sql("lookup_demand_tier")}) USING (enquiry_id)
         WHERE demand_tier IS NOT NULL AND days >= 0"""
     exact = grouped(run_sql(tables, statement).to_pylist(), "city", "demand_tier")
-    actual = grouped(rows_of(estimates.approx_lead_time_quantiles(spark, tables)), "city", "demand_tier")
+    actual = grouped(
+        rows_of(estimates.approx_lead_time_quantiles(spark, tables)), "city", "demand_tier"
+    )
     assert actual.keys() == exact.keys()
     for key, (row,) in actual.items():
         days = sorted(column(exact[key], "days"))
@@ -95,15 +100,16 @@ def test_confirmation_chances_ignore_the_follow_ups_being_scored(spark, messy, t
     enquiries = stored_rows(messy, ENQUIRIES)
     later = [enquiry for enquiry in enquiries if enquiry["enquired_at"] >= hour(-48)]
     labels = {
-        enquiry["enquiry_id"]: any(f and f["action"] == "confirm" for f in enquiry["follow_ups"] or [])
+        enquiry["enquiry_id"]: any(
+            f and f["action"] == "confirm" for f in enquiry["follow_ups"] or []
+        )
         for enquiry in later
     }
     for enquiry in later:
         enquiry["follow_ups"] = None
+    predict = predictions.predict_hold_confirmation
     before, after = (
-        rows_of(
-            predictions.predict_hold_confirmation(spark, folder, train_before=hour(-48)).orderBy("enquiry_id")
-        )
+        rows_of(predict(spark, folder, train_before=hour(-48)).orderBy("enquiry_id"))
         for folder in (messy, write_tables(tmp_path, {ENQUIRIES: enquiries}))
     )
     assert [(row["enquiry_id"], row["confirmed"]) for row in before] == sorted(labels.items())
@@ -114,7 +120,8 @@ def test_confirmation_chances_ignore_the_follow_ups_being_scored(spark, messy, t
 def test_forecast_beats_the_past_average(spark, sample):
     rows = rows_of(predictions.forecast_enquiry_volume(spark, sample))
     forecast_error, baseline_error = (
-        np.sum((column(rows, name) - column(rows, "actual")) ** 2) for name in ("forecast", "baseline")
+        np.sum((column(rows, name) - column(rows, "actual")) ** 2)
+        for name in ("forecast", "baseline")
     )
     assert forecast_error <= 0.85 * baseline_error
 
@@ -128,10 +135,14 @@ def test_forecast_covers_every_hotel_and_ignores_later_enquiries(spark, tables,
     )
     earlier = [enquiry for enquiry in enquiries if enquiry["enquired_at"].date() < first_week]
     rows, blind = (
-        rows_of(predictions.forecast_enquiry_volume(spark, folder).orderBy("hotel_id", "week_start"))
+        rows_of(
+            predictions.forecast_enquiry_volume(spark, folder).orderBy("hotel_id", "week_start")
+        )
         for folder in (tables, write_tables(tmp_path, {HOTELS: hotels, ENQUIRIES: earlier}))
     )
-    assert [(row["hotel_id"], row["week_start"], row["actual"], row["baseline"]) for row in rows] == [
+    assert [
+        (row["hotel_id"], row["week_start"], row["actual"], row["baseline"]) for row in rows
+    ] == [
         (
             hotel["id"],
             first_week + timedelta(weeks=week),

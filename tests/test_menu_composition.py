@@ -15,7 +15,9 @@ def needs_in(folder):
     dishes = {dish["dish_id"]: dish for dish in stored_rows(folder, DISHES)}
     lines = grouped(stored_rows(folder, CATALOG), *LINE)
     needs = {}
-    for key, rows in grouped(run_sql(folder, plain_sql("needs_with_pool_dishes")).to_pylist(), *NEED).items():
+    for key, rows in grouped(
+        run_sql(folder, plain_sql("needs_with_pool_dishes")).to_pylist(), *NEED
+    ).items():
         orders = {line["display_order"] for line in lines[tuple(rows[0][name] for name in LINE)]}
         pool = [dishes[dish_id] for dish_id in sorted(row["dish_id"] for row in rows) if dish_id]
         needs[key] = rows[0] | {"pool": pool, "display_order": min(orders - {None}, default=None)}
@@ -51,7 +53,9 @@ def test_options_fill_every_need_and_vary_as_far_as_the_pool_allows(spark, table
 
 def test_options_do_not_depend_on_row_order(spark, messy, tmp_path):
     backwards = write_tables(tmp_path, {t: stored_rows(messy, t)[::-1] for t in MENU_TABLES})
-    assert_same_rows(composition.compose_menus(spark, backwards), composition.compose_menus(spark, messy))
+    assert_same_rows(
+        composition.compose_menus(spark, backwards), composition.compose_menus(spark, messy)
+    )
 
 
 def test_an_absurd_count_takes_the_whole_pool(spark, messy, tmp_path, as_on_a_cluster):
@@ -83,7 +87,9 @@ def suitable_dishes(need):
 
 
 def test_presets_hold_the_suitable_dishes_that_most_hotels_offer(spark, tables):
-    listed = {(i["dish_id"], i["hotel_code"]) for i in stored_rows(tables, ITEMS) if i["is_available"]}
+    listed = {
+        (i["dish_id"], i["hotel_code"]) for i in stored_rows(tables, ITEMS) if i["is_available"]
+    }
     reach = Counter(dish_id for dish_id, hotel_code in listed if hotel_code is not None)
     expected = []
     for need in needs_in(tables).values():
@@ -100,11 +106,15 @@ def test_presets_hold_the_suitable_dishes_that_most_hotels_offer(spark, tables):
 
 def guard_one_menu(slots, needs, dishes, rules):
     """Apply the guardrails to the slots of one menu option, in place."""
-    offer = [r for r in rules if all(r[name] == slots[0][name] for name in ("meal_period", "package"))]
+    offer = [
+        r for r in rules if all(r[name] == slots[0][name] for name in ("meal_period", "package"))
+    ]
     most_stations = min({rule["max_live_stations"] for rule in offer} - {None}, default=None)
     for (category,), course in grouped(slots, "category").items():
         rule = next((rule for rule in offer if rule["category"] == category), {})
-        for turn, slot in enumerate(sorted(course, key=lambda s: (s["slot"], s["diet"] != "Veg")), 1):
+        for turn, slot in enumerate(
+            sorted(course, key=lambda s: (s["slot"], s["diet"] != "Veg")), 1
+        ):
             guardrail = diet_breach(slot, dishes[slot["dish_id"]])
             if rule.get("required") is not None and turn > rule["required"]:
                 guardrail = "over_required"
@@ -114,7 +124,9 @@ def guard_one_menu(slots, needs, dishes, rules):
             slot["composed_dish_id"] = slot["dish_id"]
 
     served = set()
-    for slot in sorted(slots, key=lambda s: (s["priority"] is None, s["priority"], s["category"], s["diet"])):
+    for slot in sorted(
+        slots, key=lambda s: (s["priority"] is None, s["priority"], s["category"], s["diet"])
+    ):
         if not slot["guardrail"]:
             slot["guardrail"] = "repeated_dish" if slot["dish_id"] in served else None
             served.add(slot["dish_id"])
@@ -130,7 +142,7 @@ def guard_one_menu(slots, needs, dishes, rules):
 def test_guardrails_equal_going_through_each_menu_by_hand(spark, tables):
     needs = needs_in(tables)
     dishes = {dish["dish_id"]: dish for dish in stored_rows(tables, DISHES)}
-    in_force = f"SELECT * FROM ({plain_sql('load_package_rules')}) WHERE is_current ORDER BY rule_no"
+    in_force = f"FROM ({plain_sql('load_package_rules')}) WHERE is_current ORDER BY rule_no"
     rules = run_sql(tables, in_force).to_pylist()
     menus = rows_of(composition.compose_menus(spark, tables))
     for slots in grouped(menus, *MENU, "menu_option").values():

@@ -1,7 +1,7 @@
 from tests import plain_sheets
-from tests.helpers import assert_same_rows, stored_rows
-from venueloom.plans.menus.loading import load_menu_csvs, load_package_rules, menu_change_review
-from venueloom.schemas import CATALOG, DISHES, ITEMS, MENU_TABLES
+from tests.helpers import assert_same_rows, grouped, stored_rows
+from venueloom.plans.menus import loading
+from venueloom.schemas import CATALOG, CONSTRUCTS, DISHES, ITEMS, MENU_TABLES
 
 
 def own_fault(record, table):
@@ -39,11 +39,13 @@ def load_one_by_one(folder):
     return log, loaded
 
 
-def test_menu_load_equals_loading_one_by_one_even_after_a_stop(spark, tables, output, stopped_before):
+def test_menu_load_equals_loading_one_by_one_even_after_a_stop(
+    spark, tables, output, stopped_before
+):
     log, loaded = load_one_by_one(tables)
     with stopped_before(ITEMS.name):
-        load_menu_csvs(spark, tables, output.root)
-    assert_same_rows(load_menu_csvs(spark, tables, output.root), log)
+        loading.load_menu_csvs(spark, tables, output.root)
+    assert_same_rows(loading.load_menu_csvs(spark, tables, output.root), log)
     for table, rows in loaded.items():
         assert rows
         assert_same_rows(output.read(table.name), list(rows.values()))
@@ -81,9 +83,40 @@ def test_catalog_changes_equal_a_plain_comparison(spark, tables):
         if old.get(key) != new.get(key)
     ]
     assert expected
-    assert_same_rows(menu_change_review(spark, tables), expected)
+    assert_same_rows(loading.menu_change_review(spark, tables), expected)
+
+
+def test_package_changes_equal_a_plain_comparison(spark, tables):
+    def greatest_counts(rows):
+        counts = ("veg_count", "nonveg_count", "total_required")
+        lines = grouped(rows, *CONSTRUCTS.key)
+        return {key: [max(row[name] for row in lines[key]) for name in counts] for key in lines}
+
+    latest = {file["file_path"]: file for file in plain_sheets.files_of(tables, CONSTRUCTS.name)}
+    records = plain_sheets.records_of(list(latest.values()), CONSTRUCTS, by_position=True)
+    new = greatest_counts(record for record in records if not own_fault(record, CONSTRUCTS))
+    halls = {key[:2] for key in new}
+    stored = greatest_counts(stored_rows(tables, CONSTRUCTS))
+    old = {key: counts for key, counts in stored.items() if key[:2] in halls}
+    expected = []
+    for key in old | new:
+        before, after = old.get(key), new.get(key)
+        if before and after:
+            change = "lowered" if any(a < b for a, b in zip(after, before)) else "raised"
+        else:
+            change = "added" if after else "removed"
+        is_new_package = key[:4] not in {line[:4] for line in old}
+        if before != after:
+            expected.append(
+                dict(zip(CONSTRUCTS.key, key))
+                | {"old_total": before and before[2], "new_total": after and after[2]}
+                | {"change_type": change}
+                | {"breaking": change in ("lowered", "removed") or is_new_package}
+            )
+    assert expected
+    assert_same_rows(loading.package_change_review(spark, tables), expected)
 
 
 def test_invalid_policies_are_set_aside(spark, messy, output):
-    load_package_rules(spark, messy, output.root)
+    loading.load_package_rules(spark, messy, output.root)
     assert output.read("invalid_policy_documents").count() == 3

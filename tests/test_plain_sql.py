@@ -14,7 +14,9 @@ def test_job_returns_what_its_sql_states(spark, tables, name):
     actual, expected = JOBS[name](spark, tables).toArrow(), run_sql(tables, STATEMENTS[name])
     assert expected.num_rows > 0
     assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert [field.type.id for field in actual.schema] == [
+        field.type.id for field in expected.schema
+    ]
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 

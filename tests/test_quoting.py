@@ -27,7 +27,8 @@ SITTING = ("hotel_id", "event_date", "meal_period")
 
 def serve_one_by_one(folder):
     statement = f"""
-        SELECT enquiry_id, hotel_id, event_date, meal_period, list(hall_id ORDER BY fit_rank) AS fits
+        SELECT enquiry_id, hotel_id, event_date, meal_period,
+            list(hall_id ORDER BY fit_rank) AS fits
         FROM ({plain_sql("distinct_enquiries")})
         JOIN ({plain_sql("match_halls")}) USING (enquiry_id)
         LEFT JOIN demand_calendar_by_hotel USING (hotel_id, event_date)
@@ -46,12 +47,20 @@ def test_halls_are_given_out_as_if_one_by_one(spark, tables):
     assert_same_rows(allocate_halls(spark, tables), list(serve_one_by_one(tables)))
 
 
-def test_the_last_in_a_long_queue_gets_a_hall_that_suits_nobody_else(spark, tmp_path, as_on_a_cluster):
-    asking = {"hotel_code": "A", "event_date": day(9), "meal_period": "Evening", "seating_style": "U"}
+def test_the_last_in_a_long_queue_gets_a_hall_that_suits_nobody_else(
+    spark, tmp_path, as_on_a_cluster
+):
+    asking = {
+        "hotel_code": "A",
+        "event_date": day(9),
+        "meal_period": "Evening",
+        "seating_style": "U",
+    }
     tables = {
         HOTELS: [{"id": 1, "code": "A"}],
         HALLS: [
-            {"hall_id": n, "hotel_id": 1, "capacity": n, "seating_styles": ["U"]} for n in (5, 50, 60)
+            {"hall_id": n, "hotel_id": 1, "capacity": n, "seating_styles": ["U"]}
+            for n in (5, 50, 60)
         ],
         CALENDAR: [],
         ENQUIRIES: [

@@ -56,7 +56,7 @@ def test_appending_adds_new_files_only_and_replacing_starts_over(spark, messy, o
     assert output.read(STAGING.name).count() == few
 
 
-AWKWARD_TEXT = strategies.text(',"\r\n a \U0001f389', min_size=1, max_size=6)
+AWKWARD_TEXT = strategies.text(',"\r\n a\u2028\U0001f389', min_size=1, max_size=6)
 
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)

@@ -52,7 +52,10 @@ def test_a_written_table_takes_the_place_of_the_given_one(spark, tmp_path):
 
 
 def test_defaults_fill_absent_columns_but_not_nulls(spark):
-    given = spark.createDataFrame([("D1", None, "120", "x")], "dish_id string, active boolean, grammage_g string, extra string")
+    given = spark.createDataFrame(
+        [("D1", None, "120", "x")],
+        "dish_id string, active boolean, grammage_g string, extra string",
+    )
     conformed = DISHES.conform(given)
     (dish,) = rows_of(conformed)
     assert conformed.dtypes == list(DISHES.columns.items())

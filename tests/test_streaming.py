@@ -19,7 +19,6 @@ from tests.helpers import (
     write_tables,
 )
 from venueloom.jobs import all_jobs, plain_sql
-from venueloom.plans.demand.events import QUARANTINED_ROWS
 from venueloom.plans.demand.staging import UNREADABLE_RECORDS
 from venueloom.schemas import ENQUIRIES, STAGING, UPLOADS
 from venueloom.streaming import keyed_table
@@ -29,13 +28,19 @@ from venueloom.streaming.keyed_table import KeyedTable
 from venueloom.streaming.timers import FIRED, TIMERS, stream_sla_timers
 
 STREAMED = (STAGING, ENQUIRIES, UPLOADS)
+QUARANTINES = {
+    "stream_upsert_events": "current_events_quarantine",
+    "stream_demand_calendar": "calendar_events_quarantine",
+}
 
 
 class Inbox:
     """The messy tables, with the streamed ones delivered in three shuffled parts."""
 
     def __init__(self, messy, path):
-        static = {table: stored_rows(messy, table) for table in INPUT_TABLES if table not in STREAMED}
+        static = {
+            table: stored_rows(messy, table) for table in INPUT_TABLES if table not in STREAMED
+        }
         self.folder = write_tables(path, static)
         self._parts = {}
         for table in STREAMED:
@@ -65,6 +70,7 @@ def expected_rows(folder, name):
     [
         ("stream_upsert_events", "current_events_updates"),
         ("stream_demand_calendar", "demand_calendar_by_hotel_updates"),
+        ("stream_quote_enquiries", "enquiry_answers"),
         ("stream_enquiry_pace", "enquiry_pace_updates"),
         ("stream_sla_timers", TIMERS),
         ("stream_blackout_alerts", "blackout_alerts_updates"),
@@ -83,10 +89,10 @@ def test_stream_survives_late_rows_and_a_stop(
     assert_same_rows(job(spark, inbox.folder, output.root), expected_rows(messy, name))
     assert_same_rows(job(spark, inbox.folder, output.root), expected_rows(messy, name))
 
-    if output.has(QUARANTINED_ROWS):
+    if name in QUARANTINES:
         verdicts = [row["verdict"] for row in expected_rows(messy, "screen_staged_events")]
         unusable = sum(verdict not in ("accepted", "repeated_key") for verdict in verdicts)
-        assert output.read(QUARANTINED_ROWS).count() == unusable
+        assert output.read(QUARANTINES[name]).count() == unusable
 
 
 def test_a_batch_that_was_written_but_not_recorded_is_counted_once(
@@ -159,7 +165,9 @@ def test_each_file_is_imported_once_despite_a_stop(spark, messy, inbox, output,
     assert_same_rows(stream_event_files(spark, inbox.folder, output.root), manifest)
     row_ids = [row["row_id"] for row in rows_of(output.read(STAGING.name))]
     assert len(row_ids) == len(set(row_ids)) == sum(file["staged_rows"] for file in manifest)
-    assert output.read(UNREADABLE_RECORDS).count() == sum(file["rejected_rows"] for file in manifest)
+    assert output.read(UNREADABLE_RECORDS).count() == sum(
+        file["rejected_rows"] for file in manifest
+    )
 
 
 def test_a_keyed_table_behaves_like_a_dictionary(spark, output, monkeypatch):

@@ -45,7 +45,9 @@ def forecast_volume(
     week = F.col("week")
     counts = checkpointed(
         enquiries.where(F.col("hotel_id").isNotNull())
-        .withColumn("week", (F.datediff(utc_week("enquired_at"), F.lit(first_week)) / 7).cast("long"))
+        .withColumn(
+            "week", (F.datediff(utc_week("enquired_at"), F.lit(first_week)) / 7).cast("long")
+        )
         .where(week.between(-history_weeks, weeks_ahead - 1))
         .groupBy("hotel_id", "week")
         .count()

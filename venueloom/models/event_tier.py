@@ -33,7 +33,9 @@ def _clues() -> Column:
         size = _magnitude(F.col(f"{part}_adjust_value"))
         facts[part] = F.concat_ws(" ", f"{part}_adjust_type", size.cast("string"))
     words = F.regexp_extract_all(F.lower("event_name"), F.lit(r"[\p{L}\p{M}]+"), 0)
-    written = [F.concat_ws("", F.lit(f"{name}="), fact.cast("string")) for name, fact in facts.items()]
+    written = [
+        F.concat_ws("", F.lit(f"{name}="), fact.cast("string")) for name, fact in facts.items()
+    ]
     return F.array_union(words, F.array(*written))
 
 

@@ -13,7 +13,7 @@ _MONTHS = range(12)
 
 
 def _profiles(calendar: DataFrame) -> DataFrame:
-    """Each hotel's number of high days, its busiest month, and the `shares` of the twelve months."""
+    """Each hotel's number of high days, its busiest month, and all twelve months' `shares`."""
     per_month = F.array(*[F.count_if(F.month("event_date") == month + 1) for month in _MONTHS])
     return (
         calendar.where(F.col("demand_tier") == policy.TIERS[-1])
@@ -38,9 +38,12 @@ def season_segments(calendar: DataFrame, hotels: DataFrame, segments: int, seed:
     if segments < 2 or profiles.isEmpty():
         assigned = points.withColumn("segment", F.lit(0))
     else:
-        assigned = KMeans(k=segments, seed=seed, predictionCol="segment").fit(points).transform(points)
+        model = KMeans(k=segments, seed=seed, predictionCol="segment").fit(points)
+        assigned = model.transform(points)
     share = F.col("shares")
-    means = assigned.groupBy("segment").agg(F.array(*[F.avg(share[m]) for m in _MONTHS]).alias("mean"))
+    means = assigned.groupBy("segment").agg(
+        F.array(*[F.avg(share[m]) for m in _MONTHS]).alias("mean")
+    )
     distance = sum((share[month] - F.col("mean")[month]) ** 2 for month in _MONTHS)
     # One row per segment.
     return assigned.join(F.broadcast(means), "segment").select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from venueloom.functions.dates import utc_date
 from venueloom.operators.calendar import DAY_KEY, dated_events, days_between
-from venueloom.operators.enquiries import names_a_day, with_hotel
+from venueloom.operators.enquiries import names_a_day, once_each, with_hotel
 from venueloom.operators.hot_keys import least_so_far, look_up
 from venueloom.operators.screening import resolve_hotels
 
@@ -29,7 +29,8 @@ def first_blackouts(asked: DataFrame, blackouts: DataFrame) -> DataFrame:
     An as-of join: both sides go on one timeline per day, latest first, and an enquiry takes the
     earliest blackout passed so far. Enquiries are never paired with all blackouts of their day.
     """
-    at_risk = look_up(asked, blackouts.select(DAY_KEY).distinct(), DAY_KEY, "left_semi").distinct()
+    closed_days = blackouts.select(DAY_KEY).distinct()
+    at_risk = once_each(look_up(asked, closed_days, DAY_KEY, "left_semi"))
     notices = blackouts.select(
         *DAY_KEY, F.col("loaded_at").alias("at"), F.struct("loaded_at", "row_id").alias("notice")
     )

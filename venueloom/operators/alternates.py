@@ -26,16 +26,23 @@ def _area() -> Column:
 
 def _venues(hotels: DataFrame, halls: DataFrame) -> DataFrame:
     """The most people that each hotel can seat in each style."""
-    largest = layouts(halls).groupBy("hotel_id", "seating_style").agg(F.max("capacity").alias("seats"))
+    largest = layouts(halls).groupBy("hotel_id", "seating_style").agg(
+        F.max("capacity").alias("seats")
+    )
     return largest.join(hotels, F.col("hotel_id") == F.col("id")).select(
-        _area().alias("area"), "seating_style", "seats", "hotel_id", F.col("code").alias("alt_hotel_code")
+        _area().alias("area"),
+        "seating_style",
+        "seats",
+        "hotel_id",
+        F.col("code").alias("alt_hotel_code"),
     )
 
 
 def _shortlists(requests: DataFrame, venues: DataFrame, depth: int) -> DataFrame:
-    """The first `depth` hotels by code that can seat each party; `cut_short` if there may be more."""
-    front = first_rows(venues, [*_MARKET, "seats"], ["alt_hotel_code"], depth, "place").drop("place")
-    able = requests.select(_PARTY).distinct().join(front, _MARKET).where(F.col("pax") <= F.col("seats"))
+    """The first `depth` hotels by code that seat each party; `cut_short` if there may be more."""
+    per_size = first_rows(venues, [*_MARKET, "seats"], ["alt_hotel_code"], depth, "place")
+    parties = requests.select(_PARTY).distinct()
+    able = parties.join(per_size.drop("place"), _MARKET).where(F.col("pax") <= F.col("seats"))
     listed = first_rows(able, _PARTY, ["alt_hotel_code"], depth, "place")
     return listed.withColumn("cut_short", F.max("place").over(Window.partitionBy(_PARTY)) == depth)
 
@@ -85,6 +92,7 @@ def suggest_alternates(
     shortlist; the few that blackouts leave unanswered try a longer one until the answer is exact.
     """
     turned_away = names_a_day() & (F.col("hall_id").isNull() | F.col("is_blackout"))
+    earliest = F.greatest(utc_date("enquired_at"), F.date_sub("event_date", days))
     stuck = checkpointed(
         enquiries.where(turned_away & (F.col("pax") >= 1))
         .select(
@@ -93,7 +101,7 @@ def suggest_alternates(
             "seating_style",
             "pax",
             F.col("event_date").alias("wanted_date"),
-            F.greatest(utc_date("enquired_at"), F.date_sub("event_date", days)).alias("earliest_date"),
+            earliest.alias("earliest_date"),
         )
         .where(F.col("earliest_date") <= F.date_add("wanted_date", days))
     )
@@ -104,7 +112,9 @@ def suggest_alternates(
         shortlists = _shortlists(requests, venues, depth)
         offers = checkpointed(_best_offers(requests, shortlists, calendar, days, count))
         open_offers = offers.where(~F.col("closed"))
-        unanswered = offers.where(F.col("closed") & F.col("cut_short") & (F.col("alt_rank") == count))
+        unanswered = offers.where(
+            F.col("closed") & F.col("cut_short") & (F.col("alt_rank") == count)
+        )
         requests = unanswered.select(_REQUEST)
         if requests.isEmpty():
             break

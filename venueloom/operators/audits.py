@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from venueloom import policy
 from venueloom.functions.dates import Horizon, is_reversed
 from venueloom.functions.labels import any_of, is_true
-from venueloom.operators.overlaps import overlapping_pairs
+from venueloom.operators.overlaps import count_overlapping_pairs, overlapping_pairs
+from venueloom.operators.reports import STANDS_FOR
 
 HOTEL_DETAILS = ("hotel_code", "hotel_name", "city")
 
@@ -75,6 +76,12 @@ def overlaps(events: DataFrame, hotels: DataFrame) -> DataFrame:
     return overlapping_pairs(with_hotel_details(events, hotels), carry=["hotel_code"])
 
 
+def overlap_counts(events: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Stands in for `overlaps` where only their number matters."""
+    counts = count_overlapping_pairs(events).where(F.col("pairs") > 0)
+    return of_known_hotels(counts, hotels).withColumnRenamed("pairs", STANDS_FOR)
+
+
 def monthly(calendar: DataFrame, hotels: DataFrame, horizon: Horizon) -> DataFrame:
     """Days per tier, blackout days and all days, for each hotel and month of the horizon."""
     days_per_tier = [

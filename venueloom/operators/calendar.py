@@ -39,13 +39,15 @@ def event_days(
         complaint = F.concat(F.lit(f"Event longer than {max_days} days: "), "event_code")
         last = F.when(F.datediff(last, first) >= max_days, F.raise_error(complaint)).otherwise(last)
     if horizon:
-        first, last = F.greatest(first, F.lit(horizon.today)), F.least(last, F.lit(horizon.last_day))
+        first = F.greatest(first, F.lit(horizon.today))
+        last = F.least(last, F.lit(horizon.last_day))
     return days_between(dated_events(events), first, last)
 
 
 def _greatest_adjustment(adjust_type: Column, value: Column) -> Column:
     return F.struct(
-        F.max(adjust_type).alias("type"), F.max(F.when(adjust_type.isNotNull(), value)).alias("value")
+        F.max(adjust_type).alias("type"),
+        F.max(F.when(adjust_type.isNotNull(), value)).alias("value"),
     )
 
 
@@ -146,14 +148,18 @@ def _hotel_ids(hotels: DataFrame) -> DataFrame:
 def fill_gaps(calendar: DataFrame, hotels: DataFrame, horizon: Horizon) -> DataFrame:
     """A row for every hotel and date of the horizon; a day without one is an ordinary filler."""
     dates = days_between(
-        _hotel_ids(hotels).hint("rebalance", "hotel_id"), F.lit(horizon.today), F.lit(horizon.last_day)
+        _hotel_ids(hotels).hint("rebalance", "hotel_id"),
+        F.lit(horizon.today),
+        F.lit(horizon.last_day),
     )
     stored = calendar.where(horizon.contains("event_date")).withColumn("stored", F.lit(True))
     is_filler = F.col("stored").isNull()
     filler = {"demand_tier": policy.TIERS[0], **CALENDAR.defaults, "source_codes": F.array()}
     return (
         dates.join(stored, DAY_KEY, "left")
-        .withColumns({name: F.when(is_filler, filler[name]).otherwise(F.col(name)) for name in filler})
+        .withColumns(
+            {name: F.when(is_filler, filler[name]).otherwise(F.col(name)) for name in filler}
+        )
         .select(*CALENDAR.columns, is_filler.alias("is_filler"))
     )
 
@@ -175,7 +181,9 @@ def periods(calendar: DataFrame, hotels: DataFrame, horizon: Horizon) -> DataFra
     )
     from_today = _hotel_ids(hotels).withColumn("first_date", F.lit(horizon.today))
     by_date = Window.partitionBy("hotel_id").orderBy("first_date")
-    last_date = F.coalesce(F.date_sub(F.lead("first_date").over(by_date), 1), F.lit(horizon.last_day))
+    last_date = F.coalesce(
+        F.date_sub(F.lead("first_date").over(by_date), 1), F.lit(horizon.last_day)
+    )
     return (
         from_stored.unionByName(from_today, allowMissingColumns=True)
         .where(horizon.contains("first_date"))

@@ -41,16 +41,13 @@ def _differing_days(stored: DataFrame, derived: DataFrame) -> DataFrame:
 
 def drift(stored: DataFrame, derived: DataFrame) -> DataFrame:
     """The days that a stored calendar is `missing`, holds `stale` or has `changed`."""
-    kind = first_label(
-        {"missing": F.col("stored").isNull(), "stale": F.col("derived").isNull()}, "changed"
-    )
-    differs = {
-        name: ~F.col("stored")[name].eqNullSafe(F.col("derived")[name]) for name in sorted(DAY_TERMS)
-    }
+    old, new = F.col("stored"), F.col("derived")
+    kind = first_label({"missing": old.isNull(), "stale": new.isNull()}, "changed")
+    differing = all_labels({name: ~old[name].eqNullSafe(new[name]) for name in sorted(DAY_TERMS)})
     return _differing_days(stored, derived).select(
         *DAY_KEY,
         kind.alias("drift"),
-        F.when(kind == "changed", all_labels(differs)).otherwise(F.array()).alias("changed_columns"),
+        F.when(kind == "changed", differing).otherwise(F.array()).alias("changed_columns"),
         F.col("stored.demand_tier").alias("stored_tier"),
         F.col("derived.demand_tier").alias("derived_tier"),
     )

@@ -25,7 +25,9 @@ def _finding(table: Table, column_name: Column, value: Column) -> list[Column]:
 def _violations(rows: DataFrame, table: Table, is_broken: Mapping[str, Column]) -> DataFrame:
     """One finding per row and column whose condition holds, all in one scan."""
     entries = [
-        F.when(broken, F.struct(F.lit(name).alias("name"), F.col(name).cast("string").alias("value")))
+        F.when(
+            broken, F.struct(F.lit(name).alias("name"), F.col(name).cast("string").alias("value"))
+        )
         for name, broken in is_broken.items()
     ]
     return (

@@ -1,6 +1,6 @@
 """The steps that every enquiry goes through: hotel, day, timers and price.
 
-Each step adds columns and keeps the rows, and all of them work on streams too.
+After `once_each`, every step adds columns and keeps the rows.
 """
 
 from collections.abc import Mapping
@@ -35,14 +35,16 @@ def with_day(enquiries: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the terms of the calendar day. A day without a row is LOW and has neither flag."""
     days = calendar.drop("source_codes").withColumn("in_calendar", F.lit(True))
     ordinary = {"demand_tier": policy.TIERS[0], **CALENDAR.defaults}
-    terms = {name: F.when(names_a_day(), F.coalesce(name, F.lit(ordinary[name]))) for name in ordinary}
+    terms = {
+        name: F.when(names_a_day(), F.coalesce(name, F.lit(ordinary[name]))) for name in ordinary
+    }
     dated = enquiries.join(days, list(CALENDAR.key), "left")
     return dated.withColumns(terms | {"in_calendar": is_true("in_calendar")})
 
 
 def placed(enquiries: DataFrame, hotels: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each enquiry once, with its hotel and its day."""
-    return with_day(with_hotel(once_each(enquiries), hotels), calendar)
+    """Enquiries with their hotel and their day."""
+    return with_day(with_hotel(enquiries, hotels), calendar)
 
 
 def days_to_event() -> Column:

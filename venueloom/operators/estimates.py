@@ -1,4 +1,4 @@
-"""Sketches of who asks and how early. They merge map-side, so a hot hotel costs one sketch a task."""
+"""Sketches of who asks and how early. A hot hotel costs one sketch per task."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +14,18 @@ _QUANTILE_ACCURACY = 10_000
 _QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
 
-def distinct_callers(enquiries: DataFrame) -> DataFrame:
+def distinct_callers(enquiries: DataFrame, hotels: DataFrame) -> DataFrame:
     """Enquiries and estimated callers by hotel and month, with null standing for all of either.
 
     Enquiries are sketched once and the wider rows are unions of those sketches. A theta sketch
     keeps the least hashes that it has seen, so row order does not move an estimate.
     """
+    sketch = F.theta_sketch_agg("caller_id", _SKETCH_BITS)
     cells = (
-        enquiries.dropna(subset=["hotel_id", "caller_id"])
+        enquiries.where(F.col("caller_id").isNotNull())
         .groupBy("hotel_code", F.trunc(utc_date("enquired_at"), "month").alias("month"))
-        .agg(F.count("*").alias("enquiries"), F.theta_sketch_agg("caller_id", _SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("enquiries"), sketch.alias("sketch"))
+        .join(hotels, F.col("hotel_code") == F.col("code"), "left_semi")
     )
     return cells.cube("hotel_code", "month").agg(
         F.sum("enquiries").alias("enquiry_count"),

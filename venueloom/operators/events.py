@@ -71,6 +71,27 @@ def merge_events(stored: DataFrame, versions: DataFrame) -> DataFrame:
     return touched.select(columns).unionByName(kept.select(columns))
 
 
+def colliding_occurrences(stored: DataFrame, sound: DataFrame, min_days_apart: int) -> DataFrame:
+    """Event keys that stored and staged rows use for dates too far apart to be one event.
+
+    An event without a code is keyed by its name, so next year's festival replaces this year's, or
+    gets both refused if they come in one load.
+    """
+    occurrences = sound.select(*KEY, "start_date", "row_id").unionByName(
+        stored.dropna(subset=KEY).select(*KEY, "start_date", "id"), allowMissingColumns=True
+    )
+    return (
+        occurrences.groupBy(KEY)
+        .agg(
+            F.min("start_date").alias("first_start"),
+            F.max("start_date").alias("last_start"),
+            F.count("row_id").alias("staged_rows"),
+            F.max("id").alias("stored_id"),
+        )
+        .where(F.datediff("last_start", "first_start") >= min_days_apart)
+    )
+
+
 def is_offending() -> Column:
     """Whether a screened row makes its whole load fail. Rows without a hotel are only dropped."""
     return ~F.col("verdict").isin(ACCEPTED, NO_HOTEL)
@@ -134,7 +155,8 @@ def _with_keyword_tier(events: DataFrame) -> DataFrame:
 
 def retiered(events: DataFrame) -> DataFrame:
     """All events under the wider rule that a keyword in the timing or name forces the top tier."""
-    return _with_keyword_tier(events).withColumn("demand_tier", F.col("new_tier")).select(events.columns)
+    judged = _with_keyword_tier(events)
+    return judged.withColumn("demand_tier", F.col("new_tier")).select(events.columns)
 
 
 def tier_changes(events: DataFrame) -> DataFrame:

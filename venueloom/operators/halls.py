@@ -38,7 +38,7 @@ def with_tightest_hall(enquiries: DataFrame, halls: DataFrame) -> DataFrame:
     """Add the `hall_id` and `outlet` of the tightest fit, null if there is none.
 
     Each hall is the answer for the head counts above the next smaller one, so an enquiry meets one
-    row at most and nothing is ranked. That also lets the step run on a stream.
+    row at most and nothing is ranked.
     """
     by_size = Window.partitionBy(_LAYOUT).orderBy("capacity")
     steps = (
@@ -72,7 +72,7 @@ def _serve_in_turn(requests: Column) -> Column:
 
 
 def allocate(enquiries: DataFrame, halls: DataFrame) -> DataFrame:
-    """Queue the enquiries for each hotel, date and meal period, and give each the tightest free hall.
+    """Queue enquiries by hotel, date and meal period, and give each the tightest free hall.
 
     Enquiries that fit the same n halls want them in the same order, so only the first n of them
     can get one. Those few are served in turn; a queue of any length behind them is only numbered.
@@ -92,7 +92,9 @@ def allocate(enquiries: DataFrame, halls: DataFrame) -> DataFrame:
     alike = [*_SITTING, "seating_style", "fitting"]
     contenders = first_rows(queue, alike, ["queue_position"], most_halls, "place")
     # Those ahead in the queue can have taken only one hall each.
-    choices = F.slice("halls.hall_id", -F.col("fitting"), F.least("fitting", "queue_position").cast("int"))
+    choices = F.slice(
+        "halls.hall_id", -F.col("fitting"), F.least("fitting", "queue_position").cast("int")
+    )
     request = F.struct("queue_position", "enquiry_id", choices.alias("choices"))
     served = (
         look_up(contenders.where(F.col("place") <= F.col("fitting")), stock, _LAYOUT, "inner")

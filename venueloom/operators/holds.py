@@ -28,7 +28,7 @@ def holds_of(timed_enquiries: DataFrame) -> DataFrame:
 
 
 def _earliest(action: str, until: Column, clock: datetime) -> Column:
-    """When an action was first taken, from the enquiry through `until`, as far as the clock shows."""
+    """When an action was first taken from the enquiry through `until`, not past the clock."""
     in_time = F.filter(
         "follow_ups",
         lambda follow_up: (follow_up["action"] == action)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from venueloom.session import checkpointed, measured
@@ -31,13 +31,14 @@ def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     Such a key can have little input and a huge output, which adaptive execution does not notice.
     Its right rows are dealt into tiles and its left rows visit each; other keys are not copied.
     """
-    tile_counts = right.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
+    left_keyed, right_keyed = (side.withColumn("key", F.xxhash64(*on)) for side in (left, right))
+    tile_counts = right_keyed.groupBy("key").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
     hot_keys = measured(tile_counts.where(F.col("tiles") > 1))
     tiles = F.coalesce("tiles", F.lit(1))
-    dealt = right.join(hot_keys, list(on), "left").select(
+    dealt = right_keyed.join(hot_keys, "key", "left").select(
         *right.columns, F.pmod(F.xxhash64(*right.columns), tiles).alias("tile")
     )
-    visiting = left.join(hot_keys, list(on), "left").select(
+    visiting = left_keyed.join(hot_keys, "key", "left").select(
         *left.columns, F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
     )
     # A stated number of partitions keeps small tiles from being coalesced into one task again.
@@ -57,19 +58,20 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return checkpointed(in_ranges).withColumn(GROUP, F.struct(*keys))
 
 
-def within_slice(*order: Column | str) -> Window:
+def within_slice(*order: Column | str) -> WindowSpec:
     """The rows of one group in one slice."""
     return Window.partitionBy(GROUP, SLICE).orderBy(*order)
 
 
-def slices_before() -> Window:
+def slices_before() -> WindowSpec:
     """In a table with one row per group and slice, the group's earlier slices."""
     return Window.partitionBy(GROUP).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def slices_after() -> Window:
+def slices_after() -> WindowSpec:
     """In a table with one row per group and slice, the group's later slices, the nearest last."""
-    return Window.partitionBy(GROUP).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    last_first = Window.partitionBy(GROUP).orderBy(F.desc(SLICE))
+    return last_first.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def with_neighbours(slices: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -97,7 +99,9 @@ def least_so_far(
     """Replace a column by its least value up to each row of the group, however large the group."""
     slices = sliced(rows, keys, order)
     leasts = slices.groupBy(GROUP, SLICE).agg(F.min(column).alias("least"))
-    carried = leasts.select(GROUP, SLICE, F.min("least").over(slices_before()).alias("least_before"))
+    carried = leasts.select(
+        GROUP, SLICE, F.min("least").over(slices_before()).alias("least_before")
+    )
     least = F.least("least_before", F.min(column).over(within_slice(*order)))
     return with_neighbours(slices, carried).withColumn(column, least).select(rows.columns)
 
@@ -112,7 +116,8 @@ def first_rows(
     """
     threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if limit < threshold:
-        ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        ranked = rows.withColumn(name, F.row_number().over(in_order))
     else:
         ranked = numbered(rows, keys, order, name)
     return ranked.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))

@@ -135,18 +135,22 @@ def diet_conflicts(items: DataFrame, dishes: DataFrame) -> DataFrame:
         "other_category": F.col("category") != F.col("dish_category"),
         "inactive": ~F.col("active"),
     }
+    listings = items.where("is_available").join(
+        dishes.withColumnRenamed("category", "dish_category"), "dish_id"
+    )
+    # As one value the key is shuffled anew, which leaves Spark free to split a hot dish's join.
+    finding = F.struct("dish_id", "conflict", "dish_name").alias("finding")
     return (
-        items.where("is_available")
-        .join(dishes.withColumnRenamed("category", "dish_category"), "dish_id")
-        .where(any_of(conflicts.values()))
+        listings.where(any_of(conflicts.values()))
         .withColumn("conflict", F.explode(all_labels(conflicts)))
-        .groupBy("dish_id", "conflict", "dish_name")
+        .groupBy(finding)
         .agg(F.count("*").alias("item_rows"), F.count_distinct("hotel_code").alias("hotel_count"))
+        .select("finding.*", "item_rows", "hotel_count")
     )
 
 
 def category_rules(rules: DataFrame) -> DataFrame:
-    """The `required` count and `priority` per meal period, package and category; the first counts."""
+    """The first rule's `required` and `priority` per meal period, package and category."""
     first = F.min_by(F.struct("required", "priority"), "rule_no").alias("rule")
     return rules.groupBy(*_OFFER, "category").agg(first).select(*_OFFER, "category", "rule.*")
 
@@ -177,7 +181,10 @@ def rule_violations(constructs: DataFrame, rules: DataFrame) -> DataFrame:
 
     def violations(rows: DataFrame, name: str, limit: str, breaks: Callable) -> DataFrame:
         return rows.where(breaks(actual, F.col(limit))).select(
-            *CONSTRUCTS.key, F.lit(name).alias("violation"), actual, F.col(limit).alias("rule_value")
+            *CONSTRUCTS.key,
+            F.lit(name).alias("violation"),
+            actual,
+            F.col(limit).alias("rule_value"),
         )
 
     return stacked(

@@ -29,7 +29,9 @@ def compose_options(needs: DataFrame, pools: DataFrame, greatest_need: int) -> D
     return (
         needs.join(ranked.withColumn("ranked", F.max("place").over(Window.partitionBy(POOL))), POOL)
         .where(F.col("place") <= ring)
-        .select("*", F.posexplode(F.lit(list(policy.MENU_OPTIONS))).alias("option_no", "menu_option"))
+        .select(
+            "*", F.posexplode(F.lit(list(policy.MENU_OPTIONS))).alias("option_no", "menu_option")
+        )
         .withColumn("slot", (F.pmod(F.col("place") - 1 - option_start, ring) + 1).cast("int"))
         .where(F.col("slot") <= F.col("needed"))
         .select(*_COURSE, "slot", "display_order", "dish_id")
@@ -80,7 +82,9 @@ def chef_presets(
     """
     offered = items.where("is_available").groupBy("dish_id")
     reach = offered.agg(F.count_distinct("hotel_code").alias("hotels_offering"))
-    pools = look_up(_true_to_label(items, dishes, ["contains_egg", "dish_name"]), reach, ["dish_id"])
+    pools = look_up(
+        _true_to_label(items, dishes, ["contains_egg", "dish_name"]), reach, ["dish_id"]
+    )
     best_known = [F.desc("hotels_offering"), "dish_id"]
     return (
         needs.join(_shortlists(pools, best_known, greatest_need), POOL)
@@ -94,7 +98,7 @@ def chef_presets(
 def _inspect(
     menus: DataFrame, dishes: DataFrame, rules: DataFrame, veg_only_cities: Sequence[str]
 ) -> DataFrame:
-    """Give each slot its category's `priority` and a reason if it is `surplus` or its dish `barred`."""
+    """Give each slot its `priority`, and a reason if it is `surplus` or its dish is `barred`."""
     offer = ["meal_period", "package"]
     slots = menus.join(dishes.select("dish_id", "veg_flag", "contains_egg"), "dish_id")
     slots = look_up(slots, menu_checks.category_rules(rules), [*offer, "category"])
@@ -138,7 +142,9 @@ def apply_guardrails(
     is_vacant = F.col("barred").isNotNull()
     # A menu can use up or rule out no more spares than it has slots.
     longest_menu = inspected.groupBy(OPTION).count().agg(F.max("count")).first()[0] or 1
-    reserve = _shortlists(_true_to_label(items, dishes, ["contains_egg"]), ["dish_id"], longest_menu)
+    reserve = _shortlists(
+        _true_to_label(items, dishes, ["contains_egg"]), ["dish_id"], longest_menu
+    )
     served = inspected.where(F.col("surplus").isNull() & ~is_vacant)
     by_id = Window.partitionBy(_COURSE).orderBy("dish_id")
     spares = (
@@ -148,7 +154,9 @@ def apply_guardrails(
         .join(reserve, POOL)
         .where(_diet_breach(veg_only_cities).isNull())
         .join(served, [*OPTION, "dish_id"], "left_anti")
-        .select(*_COURSE, F.row_number().over(by_id).alias("vacancy"), F.col("dish_id").alias("spare"))
+        .select(
+            *_COURSE, F.row_number().over(by_id).alias("vacancy"), F.col("dish_id").alias("spare")
+        )
     )
     by_slot = Window.partitionBy(*_COURSE, is_vacant).orderBy("slot")
     guardrail = F.coalesce("surplus", "barred")

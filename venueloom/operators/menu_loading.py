@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from venueloom import policy
 from venueloom.functions.labels import any_of, first_label
 from venueloom.operators.hot_keys import look_up
-from venueloom.schemas import CATALOG, ITEMS, Table
+from venueloom.schemas import CATALOG, CONSTRUCTS, ITEMS, Table
 
 LOADED = "loaded"
 
@@ -21,7 +21,9 @@ def _own_fault(table: Table) -> Column:
     return F.coalesce("error", first_label(faults))
 
 
-def judge_records(records: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
+def judge_records(
+    records: DataFrame, table: Table, parents: Mapping[Table, DataFrame]
+) -> DataFrame:
     """Give each sheet record its `outcome`: its first fault, or else `loaded`.
 
     `parents` holds the loaded rows of the tables that this one points to. Of the sound records
@@ -34,7 +36,9 @@ def judge_records(records: DataFrame, table: Table, parents: Mapping[Table, Data
         judged = judged.join(known, F.col(link.column) == F.col("parent"), "left")
         judged = judged.withColumn("fault", F.coalesce("fault", unknown)).drop("parent")
     turn = F.struct("uploaded_at", "file_id", "record_no")
-    firsts = judged.where(F.col("fault").isNull()).groupBy(*table.key).agg(F.min(turn).alias("first"))
+    firsts = judged.where(F.col("fault").isNull()).groupBy(*table.key).agg(
+        F.min(turn).alias("first")
+    )
     outcome = F.coalesce("fault", first_label({LOADED: turn == F.col("first")}, "repeated_key"))
     return look_up(judged, firsts, table.key).select(
         *records.columns, F.lit(table.name).alias("kind"), outcome.alias("outcome")
@@ -86,11 +90,50 @@ def catalog_changes(stored: DataFrame, proposed: DataFrame) -> DataFrame:
         .agg(F.min(old).alias("old_order"), F.min(new).alias("new_order"))
         .where(~old.eqNullSafe(new))
     )
+    change_type = first_label({"added": old.isNull(), "removed": new.isNull()}, "reordered")
     served = current.select("hotel_code", "meal_period", F.lit(True).alias("served")).distinct()
     return look_up(changed, served, ["hotel_code", "meal_period"]).select(
         *CATALOG.key,
-        first_label({"added": old.isNull(), "removed": new.isNull()}, "reordered").alias("change_type"),
+        change_type.alias("change_type"),
         old,
         new,
         (new.isNull() | F.col("served").isNull()).alias("breaking"),
     )
+
+
+def package_changes(stored: DataFrame, proposed: DataFrame) -> DataFrame:
+    """The package lines that proposals add, remove or count differently, in the halls they cover.
+
+    Hotels of one city can propose the same line; the greatest of each count stands. Asking for more
+    dishes is safe. It is `breaking` to ask for fewer, or to add a package that the hall lacks.
+    """
+    hall, offer = ["city", "outlet"], ["city", "outlet", "meal_period", "package"]
+    counts = ("veg_count", "nonveg_count", "total_required")
+    current = look_up(stored, proposed.select(hall).distinct(), hall, "left_semi")
+    greatest = F.struct(*[F.max(name).alias(name) for name in counts])
+    old, new = F.col("old"), F.col("new")
+    change_type = first_label(
+        {
+            "added": old.isNull(),
+            "removed": new.isNull(),
+            "lowered": any_of(new[name] < old[name] for name in counts),
+        },
+        "raised",
+    )
+    changed = (
+        current.select(*CONSTRUCTS.key, F.struct(*counts).alias("old"))
+        .join(
+            proposed.groupBy(*CONSTRUCTS.key).agg(greatest.alias("new")),
+            list(CONSTRUCTS.key),
+            "full",
+        )
+        .where(~old.eqNullSafe(new))
+    )
+    sold = current.select(*offer, F.lit(True).alias("sold")).distinct()
+    return look_up(changed, sold, offer).select(
+        *CONSTRUCTS.key,
+        change_type.alias("change_type"),
+        old["total_required"].alias("old_total"),
+        new["total_required"].alias("new_total"),
+        (change_type.isin("removed", "lowered") | F.col("sold").isNull()).alias("breaking"),
+    )

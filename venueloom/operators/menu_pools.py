@@ -17,7 +17,9 @@ NEED = [*MENU, "category", "diet"]
 def _per_diet(name: str, veg: Column, non_veg: Column, any_diet: Column) -> Column:
     """Three rows, one per `diet`, each with its own value as `name`."""
     values = {policy.VEG: veg, policy.NON_VEG: non_veg, policy.ANY_DIET: any_diet}
-    rows = [F.struct(F.lit(diet).alias("diet"), value.alias(name)) for diet, value in values.items()]
+    rows = [
+        F.struct(F.lit(diet).alias("diet"), value.alias(name)) for diet, value in values.items()
+    ]
     return F.inline(F.array(*rows))
 
 

@@ -52,8 +52,16 @@ def overlapping_pairs(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame
     )
 
 
+def count_overlapping_pairs(events: DataFrame) -> DataFrame:
+    """How many `overlapping_pairs` first meet on each hotel and day, without forming any."""
+    starting = F.count_if(F.col("event_date") == F.col("start_date"))
+    among_starting = F.shiftright(starting * (starting - 1), 1)
+    with_running = starting * (F.count("*") - starting)
+    return event_days(events).groupBy(DAY_KEY).agg((among_starting + with_running).alias("pairs"))
+
+
 def _with_cluster_start(ranges: DataFrame) -> DataFrame:
-    """Label ranges with the first day of their cluster, which begins where no earlier one reaches."""
+    """Add the first day of each range's cluster, which begins where no earlier range reaches."""
     by_start = Window.partitionBy("hotel_id").orderBy("start_date", "end_date")
     reach = F.max("end_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     opening_date = F.when(~is_true(F.col("start_date") <= reach), F.col("start_date"))
@@ -66,7 +74,9 @@ def clusters(events: DataFrame) -> DataFrame:
     """Give each event the cluster of all events that it overlaps directly or through a chain."""
     dated = dated_events(events)
     starts = dated.groupBy("hotel_id", "start_date").agg(
-        F.max("end_date").alias("end_date"), F.min("id").alias("least_id"), F.count("*").alias("events")
+        F.max("end_date").alias("end_date"),
+        F.min("id").alias("least_id"),
+        F.count("*").alias("events"),
     )
     cluster = Window.partitionBy("hotel_id", "cluster_start")
     clustered = _with_cluster_start(starts).select(
@@ -115,7 +125,9 @@ def _kept_claims(ranges: DataFrame) -> DataFrame:
         _with_cluster_start(contenders)
         .groupBy("hotel_id", "cluster_start")
         .agg(claims.alias("claims"))
-        .select("hotel_id", F.explode(F.aggregate("claims", first_claim, keep_if_free)).alias("claim"))
+        .select(
+            "hotel_id", F.explode(F.aggregate("claims", first_claim, keep_if_free)).alias("claim")
+        )
     )
 
 

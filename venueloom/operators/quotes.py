@@ -8,6 +8,7 @@ from venueloom.functions.labels import first_label, named
 from venueloom.operators.enquiries import placed, with_prices, with_timers
 from venueloom.operators.halls import with_tightest_hall
 from venueloom.operators.hot_keys import look_up
+from venueloom.schemas import SLA_POLICIES
 
 QUOTED = "quoted"
 UNUSABLE = ("unknown_hotel", "bad_date")
@@ -25,7 +26,7 @@ def answer(
     calendar: DataFrame,
     policies: DataFrame,
 ) -> DataFrame:
-    """Take each enquiry through every step; `status` is the first obstacle, or else `quoted`."""
+    """Take distinct enquiries through every step; `status` is the first obstacle, or `quoted`."""
     obstacles = {
         "unknown_hotel": F.col("hotel_id").isNull(),
         "bad_date": F.col("event_date").isNull() | (F.col("days_to_event") < 0),
@@ -53,12 +54,33 @@ def offered(*terms: str) -> list[Column]:
 
 
 def with_menu_size(answers: DataFrame, menus: DataFrame) -> DataFrame:
-    """Add `menu_dishes`: the length of the first menu option in the answer's hall, 0 without one."""
+    """Add `menu_dishes`: the length of the first menu option in the hall, 0 without one."""
     first_options = menus.where(F.col("menu_option") == policy.MENU_OPTIONS[0])
     sizes = first_options.groupBy(MENU_CHOICE).agg(F.count("*").alias("menu_dishes"))
     return look_up(answers, sizes, MENU_CHOICE).fillna(0, ["menu_dishes"])
 
 
+def policy_gaps(hotels: DataFrame, policies: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each hotel, tier and window that has no hold timer, with the quotes that this has cost."""
+    key = list(SLA_POLICIES.key)
+    lost = answers.where(F.col("status") == "no_policy").groupBy(
+        F.struct(key).alias("policy")
+    ).count()
+    return (
+        hotels.select(F.col("code").alias("hotel_code"))
+        .withColumn("demand_tier", F.explode(F.lit(list(policy.TIERS))))
+        .withColumn("window_code", F.explode(F.lit(list(policy.SLA_WINDOWS))))
+        .join(policies.withColumn("listed", F.lit(True)), key, "left")
+        .where(F.col("hold_hours").isNull())
+        .join(lost.select("policy.*", "count"), key, "left")
+        .select(
+            *key,
+            first_label({"no_hold_hours": F.col("listed")}, "not_listed").alias("gap"),
+            F.coalesce("count", F.lit(0)).alias("lost_quotes"),
+        )
+    )
+
+
 def monthly_totals(priced: DataFrame) -> DataFrame:
     """Value quoted, the effect of demand pricing and value lost to blackouts, at three levels."""
     list_value = F.col("fnb_base") + F.col("hall_base")
@@ -68,7 +90,9 @@ def monthly_totals(priced: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(amount), F.lit(0)).cast(_TOTAL)
 
     levels = [("month", "city", "hotel_code"), ("month", "city"), ("month",)]
-    scope = first_label({"chain": F.grouping("city") == 1, "city": F.grouping("hotel_code") == 1}, "hotel")
+    scope = first_label(
+        {"chain": F.grouping("city") == 1, "city": F.grouping("hotel_code") == 1}, "hotel"
+    )
     totals = {
         "quoted": F.count_if(~blocked),
         "quoted_value": total(F.col("total_price")),

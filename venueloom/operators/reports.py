@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A column that says for how many rows a row counts, in a table that has been summed up already.
+STANDS_FOR = "stands_for"
+
 
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
@@ -19,17 +22,17 @@ def row_counts(
 
     `result_rows` counts its rows and `findings` those that meet its condition, if it has one.
     """
-    conditions = is_finding or {}
     spark = next(iter(tables.values())).sparkSession
-    placeholders = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(tables))).alias(label), F.lit(None).cast("boolean").alias("found")
-    )
-    marks = [
-        rows.select(F.lit(name).alias(label), conditions.get(name, F.lit(True)).alias("found"))
-        for name, rows in tables.items()
-    ]
+    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))))
+    marks = [names.select("*", F.lit(0), F.lit(True))]
+    for name, rows in tables.items():
+        weight = F.col(STANDS_FOR) if STANDS_FOR in rows.columns else F.lit(1)
+        marks.append(rows.select(F.lit(name), weight, (is_finding or {}).get(name, F.lit(True))))
     return (
-        stacked([placeholders, *marks])
+        stacked(mark.toDF(label, "weight", "is_finding") for mark in marks)
         .groupBy(label)
-        .agg(F.count("found").alias("result_rows"), F.count_if("found").alias("findings"))
+        .agg(
+            F.sum("weight").alias("result_rows"),
+            F.sum(F.when(F.col("is_finding"), F.col("weight"))).alias("findings"),
+        )
     )

@@ -89,7 +89,9 @@ def screen_rows(
         "missing_date": F.col("start_date").isNull() | F.col("end_date").isNull(),
         "priority_overflow": F.col("priority_overflow"),
     }
-    return clean_events(resolved, keyword_columns).withColumn("verdict", first_label(faults, ACCEPTED))
+    return clean_events(resolved, keyword_columns).withColumn(
+        "verdict", first_label(faults, ACCEPTED)
+    )
 
 
 def screen_loads(
@@ -107,7 +109,9 @@ def screen_loads(
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The rows that passed, with their canonical values."""
-    return screened.where(F.col("verdict") == ACCEPTED).select(*LOAD_STAMP, *EVENTS.key, *EVENT_TERMS)
+    return screened.where(F.col("verdict") == ACCEPTED).select(
+        *LOAD_STAMP, *EVENTS.key, *EVENT_TERMS
+    )
 
 
 def quarantined(screened: DataFrame) -> DataFrame:

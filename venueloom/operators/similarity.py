@@ -1,12 +1,11 @@
 """Finding misspelt event names and hotel codes, exactly and without comparing all pairs."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venueloom.functions.dates import span_number, spans_touched
 from venueloom.functions.text import cleaned, plain_code, plain_name
+from venueloom.operators.hot_keys import look_up
 from venueloom.operators.reports import stacked
 from venueloom.session import checkpointed, measured
 
@@ -14,22 +13,61 @@ from venueloom.session import checkpointed, measured
 BUCKET_LIMIT = 128
 
 
-def _cut(rows: DataFrame, cuts: Sequence[tuple[int, int, int]], pieces: int) -> DataFrame:
+def _shared_start(text: Column) -> Column:
+    """Aggregate: how many leading characters a group's texts, all of one length, have in common."""
+    least, greatest = (F.split(extreme(text), "") for extreme in (F.min, F.max))
+    agreeing = F.zip_with(least, greatest, lambda one, other: one == other)
+    return F.array_position(F.array_append(agreeing, False), False).cast("int") - 1
+
+
+def _crowded_shapes(rows: DataFrame, max_edits: int) -> DataFrame:
+    """For each text `length` in a crowded bucket, the `varying` stretch after a shared `head`.
+
+    Texts that vary in no more than `max_edits` places all match, so they do not make a crowd.
+    """
+    rest, length = F.col("rest"), F.col("length")
+    large = rows.groupBy("bucket").count().where(F.col("count") > BUCKET_LIMIT)
+    divisible_texts = F.sum(F.when(F.col("varying") > max_edits, F.col("texts")))
+    return (
+        look_up(rows, large, ["bucket"], "left_semi")
+        .groupBy(F.struct("bucket", F.length(rest).alias("length")).alias("shape"))
+        .agg(
+            F.count("*").alias("texts"),
+            _shared_start(rest).alias("head"),
+            _shared_start(F.reverse(rest)).alias("tail"),
+        )
+        .select("shape.*", "texts", "head", "tail")
+        .withColumn("varying", F.greatest(length - F.col("head") - F.col("tail"), F.lit(0)))
+        .withColumn("crowd", divisible_texts.over(Window.partitionBy("bucket")))
+        .where(F.col("crowd") > BUCKET_LIMIT)
+        .select("bucket", "length", "head", "varying")
+    )
+
+
+def _cut(rows: DataFrame, shapes: DataFrame, cuts: list[list[int]], pieces: int) -> DataFrame:
     """Move each row to one new bucket per cut, named by the piece that is taken out of `rest`.
 
-    A cut says which piece to take, how much shorter the partner text is, and how far the piece has
-    shifted from where it stands in the partner.
+    A cut says which piece of a shape to take, how much longer than the shape the text is, and how
+    far the piece has shifted. The pieces share the varying stretch evenly, so each tells texts
+    apart.
     """
-    piece, shorter_by, shift = (F.col("cut")[index] for index in range(3))
-    rest = F.col("rest")
-    partner_length = F.length(rest) - shorter_by
-    begin, end = (F.floor((piece + n) * partner_length / pieces).cast("int") + shift for n in (0, 1))
+    piece, longer_by, shift = (F.col("cut")[index] for index in range(3))
+    rest, length = F.col("rest"), F.col("length")
+
+    def border(number: Column) -> Column:
+        inner = F.col("head") + F.floor(number * F.col("varying") / pieces).cast("int")
+        return F.when(number == 0, 0).when(number == pieces, length).otherwise(inner) + shift
+
+    begin, end = F.col("begin"), F.col("end")
     taken = F.substr(rest, begin + 1, end - begin)
-    return (
-        rows.withColumn("cut", F.explode(F.lit([list(cut) for cut in cuts])))
-        .where((partner_length >= 0) & (begin >= 0) & (end <= F.length(rest)))
+    return checkpointed(
+        rows.join(shapes, "bucket")
+        .where((F.length(rest) - length).between(0, pieces - 1))
+        .withColumn("cut", F.explode(F.lit(cuts)))
+        .withColumns({"begin": border(piece), "end": border(piece + 1)})
+        .where((F.length(rest) == length + longer_by) & (begin >= 0) & (end <= F.length(rest)))
         .select(
-            F.xxhash64("bucket", partner_length, piece, taken).alias("bucket"),
+            F.xxhash64("bucket", length, piece, taken).alias("bucket"),
             F.concat(F.left(rest, begin), F.substr(rest, end + 1)).alias("rest"),
             "entry",
         )
@@ -39,8 +77,8 @@ def _cut(rows: DataFrame, cuts: Sequence[tuple[int, int, int]], pieces: int) ->
 def candidate_pairs(shorter: DataFrame, longer: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of entries from the same `bucket` among which are all that lie within `max_edits`.
 
-    Both inputs have a `bucket`, an `entry` and its text as `rest`. A pair is sure to be found, maybe
-    more than once, if its `shorter` text is not the longer of the two.
+    Both inputs have a `bucket`, an `entry` and its text as `rest`. A pair is sure to be found,
+    maybe more than once, if its `shorter` text is not the longer of the two.
 
     Cut a text into one piece more than there are edits, and some piece stands unharmed and barely
     moved in its partner, while the remainders are still as close (Li, Deng, Wang and Feng,
@@ -48,28 +86,27 @@ def candidate_pairs(shorter: DataFrame, longer: DataFrame, max_edits: int) -> Da
     small or its texts have so little left to differ in that they all match.
     """
     pieces = max_edits + 1
-    own_cuts = [(piece, 0, 0) for piece in range(pieces)]
+    own_cuts = [[piece, 0, 0] for piece in range(pieces)]
     partner_cuts = [
-        (piece, shorter_by, shift)
+        [piece, longer_by, shift]
         for piece in range(pieces)
-        for shorter_by in range(pieces)
+        for longer_by in range(pieces)
         for shift in range(-piece, piece + 1)
-        if abs(shorter_by - shift) <= max_edits - piece
+        if abs(longer_by - shift) <= max_edits - piece
     ]
 
     def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-        left = left.select("bucket", F.col("entry").alias("shorter"))
+        # Spark's size estimate misses how cutting multiplies rows, so it must not broadcast.
+        left = left.select("bucket", F.col("entry").alias("shorter")).hint("merge")
         return left.join(right.select("bucket", F.col("entry").alias("longer")), "bucket")
 
     found = []
-    while True:
-        divisible = shorter.where(F.length("rest") > max_edits).groupBy("bucket").count()
-        crowded = measured(divisible.where(F.col("count") > BUCKET_LIMIT).select("bucket"))
-        if crowded.isEmpty():
-            return stacked([*found, pairs(shorter, longer)]).drop("bucket")
-        found.append(pairs(shorter.join(crowded, "bucket", "left_anti"), longer))
-        shorter = checkpointed(_cut(shorter.join(crowded, "bucket", "left_semi"), own_cuts, pieces))
-        longer = checkpointed(_cut(longer.join(crowded, "bucket", "left_semi"), partner_cuts, pieces))
+    while not (shapes := measured(_crowded_shapes(shorter, max_edits))).isEmpty():
+        uncrowded = (side.join(shapes, "bucket", "left_anti") for side in (shorter, longer))
+        found.append(pairs(*uncrowded))
+        shorter = _cut(shorter, shapes, own_cuts, pieces)
+        longer = _cut(longer, shapes, partner_cuts, pieces)
+    return stacked([*found, pairs(shorter, longer)]).drop("bucket")
 
 
 def _close_spellings(spellings: DataFrame, max_days: int, max_edits: int) -> DataFrame:
@@ -105,19 +142,19 @@ def near_duplicate_events(events: DataFrame, max_days: int = 3, max_edits: int =
     copies is never paired with itself.
     """
     name = plain_name("event_name")
-    spelling = F.struct("hotel_id", F.length(name).alias("length"), name.alias("name"), "start_date")
+    spelling = F.struct(
+        "hotel_id", F.length(name).alias("length"), name.alias("name"), "start_date"
+    )
     named = events.where(F.col("hotel_id").isNotNull() & (name != "")).select(
         spelling.alias("entry"), F.struct("event_name", "end_date").alias("wording"), "id"
     )
     other_events = named.toDF("longer", "other_wording", "other_id")
-    differently_worded = (F.col("shorter") != F.col("longer")) | (
-        F.col("wording") < F.col("other_wording")
-    )
+    spelt_apart = F.col("shorter") != F.col("longer")
     return (
         _close_spellings(named.select("entry").distinct(), max_days, max_edits)
         .join(other_events.drop("other_id").distinct(), "longer")
         .join(named.withColumnRenamed("entry", "shorter"), "shorter")
-        .where(differently_worded)
+        .where(spelt_apart | (F.col("wording") < F.col("other_wording")))
         .join(other_events, ["longer", "other_wording"])
         .select(
             F.col("shorter.hotel_id").alias("hotel_id"),
@@ -155,6 +192,7 @@ def suggest_hotel_codes(staged: DataFrame, hotels: DataFrame) -> DataFrame:
     )
     longest_known = hotels.select(F.max(F.length(plain_code("code")))).scalar()
     in_reach = unknown.where(F.length("typed") <= longest_known + 1)
+    suggestion = F.struct("suggested_code", "distance", "candidates")
     nearest = (
         _with_deletions(in_reach, "typed")
         .join(_with_deletions(known, "known"), "deletion")
@@ -164,7 +202,9 @@ def suggest_hotel_codes(staged: DataFrame, hotels: DataFrame) -> DataFrame:
         .groupBy("typed", "distance")
         .agg(F.min("code").alias("suggested_code"), F.sum("hotels").alias("candidates"))
         .groupBy("typed")
-        .agg(F.min_by(F.struct("suggested_code", "distance", "candidates"), "distance").alias("best"))
+        .agg(F.min_by(suggestion, "distance").alias("best"))
+    )
+    suggestions = unknown.join(nearest, "typed", "left").select(
+        "unknown_code", "staged_rows", "best.*"
     )
-    suggestions = unknown.join(nearest, "typed", "left").select("unknown_code", "staged_rows", "best.*")
     return suggestions.fillna(0, ["candidates"])

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from venueloom import policy
 from venueloom.functions.dates import is_reversed
-from venueloom.functions.demand import clamped_priority
-from venueloom.functions.text import cleaned
+from venueloom.functions.demand import adjust_type, clamped_priority, has_top_tier_keyword
+from venueloom.functions.labels import first_label
+from venueloom.functions.text import cleaned, matches_whole
 from venueloom.schemas import EVENT_SHEET
 
 
@@ -60,6 +61,33 @@ def bad_ranges(staged: DataFrame) -> DataFrame:
     return staged.where(is_reversed())
 
 
+def misread_values(staged: DataFrame) -> DataFrame:
+    """Values that a merge accepts but does not take as they were meant, counted per hotel code."""
+    priority = F.col("priority")
+    unnumbered = cleaned(priority).isNotNull() & ~priority.rlike("[0-9]")
+    problems = {
+        "priority": {
+            "digits_joined": priority.rlike("[0-9][^0-9]+[0-9]"),
+            "sign_lost": matches_whole(F.trim(priority), "-0*[1-9][0-9]*"),
+            "read_as_lowest": unnumbered & ~has_top_tier_keyword(priority),
+        }
+    }
+    for part in policy.PRICE_PARTS:
+        spelling, value = f"{part}_adjust_type", F.col(f"{part}_adjust_value")
+        problems[spelling] = {"adjustment_ignored": adjust_type(spelling).isNull() & (value != 0)}
+    cells = [
+        F.struct(F.lit(name), F.col(name), first_label(conditions))
+        .cast("struct<column_name:string,typed_value:string,problem:string>")
+        for name, conditions in problems.items()
+    ]
+    return (
+        staged.select(cleaned("hotel_code").alias("hotel_code"), F.inline(F.array(cells)))
+        .where(F.col("problem").isNotNull())
+        .groupBy("hotel_code", "column_name", "typed_value", "problem")
+        .agg(F.count("*").alias("staged_rows"))
+    )
+
+
 def file_manifest(files: DataFrame, records: DataFrame) -> DataFrame:
     """What each event file brought, also where that is nothing."""
     totals = records.groupBy("file_id").agg(

@@ -2,7 +2,8 @@ WITH cells (table_name, column_name, bad_value) AS (
     SELECT 'demand_events', 'demand_tier', demand_tier FROM demand_events
     UNION ALL SELECT 'demand_events', 'fnb_adjust_type', fnb_adjust_type FROM demand_events
     UNION ALL SELECT 'demand_events', 'hall_adjust_type', hall_adjust_type FROM demand_events
-    UNION ALL SELECT 'demand_calendar_by_hotel', 'demand_tier', demand_tier FROM demand_calendar_by_hotel
+    UNION ALL SELECT 'demand_calendar_by_hotel', 'demand_tier', demand_tier
+    FROM demand_calendar_by_hotel
     UNION ALL SELECT 'menu_catalog', 'meal_period', meal_period FROM menu_catalog
     UNION ALL SELECT 'package_constructs', 'meal_period', meal_period FROM package_constructs
     UNION ALL SELECT 'package_constructs', 'package', package FROM package_constructs

@@ -12,7 +12,9 @@ from venueloom.sources.warehouse import Warehouse
 MAINTAINED = (EVENTS, CALENDAR, *MENU_TABLES)
 
 
-def check_not_null(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def check_not_null(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count the nulls in every required column, and write the rows that hold them."""
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     tables = [(source.read(table), table) for table in MAINTAINED]

@@ -1,4 +1,5 @@
-SELECT hotel_id, hotel_code, event_id_a, event_id_b, event_a, event_b, a_start, a_end, b_start, b_end
+SELECT hotel_id, hotel_code, event_id_a, event_id_b, event_a, event_b, a_start, a_end, b_start,
+    b_end
 FROM {{ hotel_details }}
 JOIN (SELECT hotel_id, id, event_name, start_date, end_date FROM demand_events)
     AS a (hotel_id, event_id_a, event_a, a_start, a_end) USING (hotel_id)

@@ -30,8 +30,13 @@ def audit_sections(
     hotels: DataFrame,
     horizon: Horizon,
     timings: Sequence[str] = TIMINGS,
+    for_summary_only: bool = False,
 ) -> dict[str, DataFrame]:
-    """The rows of every check under its section label: A for events, B for the calendar."""
+    """The rows of every check under its section label: A for events, B for the calendar.
+
+    With `for_summary_only`, overlapping pairs are counted instead of listed.
+    """
+    overlaps = audits.overlap_counts if for_summary_only else audits.overlaps
     coming = (calendar, hotels, horizon)
     return {
         "A1_events_bad_ranges": audits.bad_ranges(events, hotels),
@@ -39,7 +44,7 @@ def audit_sections(
         "A3_events_priority_out_of_bounds": audits.priority_out_of_bounds(events, hotels),
         "A4_events_timing_invalid": audits.timing_invalid(events, hotels, timings),
         "A5_events_exact_duplicates": audits.exact_duplicates(events),
-        "A6_events_overlaps": audits.overlaps(events, hotels),
+        "A6_events_overlaps": overlaps(events, hotels),
         "B1_calendar_monthly": audits.monthly(*coming),
         "B2_calendar_flagged_without_source": audits.flagged_without_source(*coming),
         "B3_calendar_adjust_summary": audits.adjust_summary(*coming),
@@ -72,7 +77,9 @@ def audit_report(
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     horizon = Horizon(today, horizon_days)
     sections = audit_sections(source.events, source.calendar, source.hotels, horizon, timings)
-    labelled = {name: rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items()}
+    labelled = {
+        name: rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items()
+    }
     return output.replace("audit_summary", summarize(output.replace_all(labelled)))
 
 

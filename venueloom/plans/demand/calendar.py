@@ -71,7 +71,9 @@ def refresh_demand_calendar(
     """Write the days of the stored events over the calendar, keeping all its other days."""
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     derived = calendar.derive_calendar(source.latest(EVENTS, output), paired_adjustments, max_days)
-    return output.replace(CALENDAR.name, calendar.upsert_days(source.latest(CALENDAR, output), derived))
+    return output.replace(
+        CALENDAR.name, calendar.upsert_days(source.latest(CALENDAR, output), derived)
+    )
 
 
 def refresh_calendar_incrementally(

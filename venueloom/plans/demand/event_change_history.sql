@@ -8,7 +8,9 @@ WITH marked AS (
     WINDOW in_order AS (PARTITION BY hotel_id, event_code ORDER BY loaded_at, row_id)
 ), numbered AS (
     SELECT *,
-        (sum(is_change::INT) OVER (PARTITION BY hotel_id, event_code ORDER BY loaded_at, row_id))::INT
+        (
+            sum(is_change::INT) OVER (PARTITION BY hotel_id, event_code ORDER BY loaded_at, row_id)
+        )::INT
             AS version_no
     FROM marked
 ), versions AS (

@@ -40,7 +40,10 @@ def merge_staged(
 
 
 def clean_staged_events(
-    spark: SparkSession, source_dir: str, *, keyword_columns: Sequence[str] = screening.PRIORITY_ONLY
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    keyword_columns: Sequence[str] = screening.PRIORITY_ONLY,
 ) -> DataFrame:
     """Every staged row as the events table would hold it, to preview a merge."""
     cleaned = screening.clean_events(Source(spark, source_dir).staged, keyword_columns)
@@ -64,6 +67,15 @@ def screen_staged_events(
     return screened.select("row_id", "hotel_id", "load_id", "event_code", "verdict")
 
 
+def recurring_event_collisions(
+    spark: SparkSession, source_dir: str, *, min_days_apart: int = 180
+) -> DataFrame:
+    """Recurring events that need a code for each year, or a merge will keep at most one of them."""
+    source = Source(spark, source_dir)
+    sound = screening.accepted(screening.screen_rows(source.staged, source.hotels))
+    return events.colliding_occurrences(source.events, sound, min_days_apart)
+
+
 def upsert_demand_events(
     spark: SparkSession,
     source_dir: str,

@@ -1,5 +1,6 @@
 WITH sources AS (
-    SELECT DISTINCT hotel_id, event_date, unnest(source_codes) AS event_code, demand_tier AS day_tier
+    SELECT DISTINCT hotel_id, event_date, unnest(source_codes) AS event_code,
+        demand_tier AS day_tier
     FROM demand_calendar_by_hotel
 )
 SELECT hotel_id, event_date, event_code,

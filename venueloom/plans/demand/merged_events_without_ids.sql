@@ -2,7 +2,9 @@ WITH winners AS (
     SELECT *, min(loaded_at) OVER (PARTITION BY hotel_id, event_code) AS first_loaded_at
     FROM {{ screened_rows }}
     WHERE verdict = 'accepted'
-    QUALIFY row_number() OVER (PARTITION BY hotel_id, event_code ORDER BY loaded_at DESC, row_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY hotel_id, event_code ORDER BY loaded_at DESC, row_id DESC
+    ) = 1
 )
 SELECT winners.* EXCLUDE (row_id, load_id, verdict, loaded_at, first_loaded_at),
     if(id IS NULL, first_loaded_at, created_at) AS created_at,

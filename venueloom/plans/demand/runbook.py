@@ -37,7 +37,9 @@ def _create_missing_tables(source: Source, output: Warehouse) -> None:
 def _stage_sheets(source: Source, output: Warehouse, run_id: str) -> None:
     records = checkpointed(sheets.read_event_sheets(source.uploads))
     staged = staging.normalize(staging.stamp_loads(sheets.readable(records)))
-    output.replace_all({STAGING.name: staged, UNREADABLE_RECORDS: sheets.unreadable(records)}, run_id)
+    output.replace_all(
+        {STAGING.name: staged, UNREADABLE_RECORDS: sheets.unreadable(records)}, run_id
+    )
 
 
 def run_demand_runbook(
@@ -65,11 +67,15 @@ def run_demand_runbook(
         _stage_sheets(source, output, run_id)
     staged = output.read(STAGING.name)
     if not output.has(EVENTS.name, run_id):
-        merge_staged(staged, source.hotels, source.latest(EVENTS, output), output, run_id, clamp=clamp)
+        merge_staged(
+            staged, source.hotels, source.latest(EVENTS, output), output, run_id, clamp=clamp
+        )
     events = output.read(EVENTS.name)
-    merged_days = calendar.upsert_days(source.latest(CALENDAR, output), calendar.derive_calendar(events))
+    merged_days = calendar.upsert_days(
+        source.latest(CALENDAR, output), calendar.derive_calendar(events)
+    )
     days = output.replace(CALENDAR.name, merged_days, run_id)
-    sections = audit_sections(events, days, source.hotels, horizon)
+    sections = audit_sections(events, days, source.hotels, horizon, for_summary_only=True)
     summary = output.replace("audit_summary", summarize(sections), run_id)
 
     totals = {

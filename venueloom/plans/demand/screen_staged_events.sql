@@ -13,7 +13,8 @@ WITH checked AS (
 SELECT * EXCLUDE (fault),
     CASE
         WHEN fault IS NOT NULL THEN fault
-        WHEN count(*) OVER (PARTITION BY load_id, hotel_id, event_code, fault) > 1 THEN 'repeated_key'
+        WHEN count(*) OVER (PARTITION BY load_id, hotel_id, event_code, fault) > 1
+            THEN 'repeated_key'
         ELSE 'accepted'
     END AS verdict
 FROM checked

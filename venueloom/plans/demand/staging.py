@@ -40,7 +40,9 @@ def import_event_csvs(
         new = good.join(staged, F.col("file_id") == F.col("load_id"), "left_anti")
         return output.append(STAGING.name, staging.stamp_loads(new, next_row_id(output)))
 
-    side_by_side(spark, stage, lambda: output.replace(UNREADABLE_RECORDS, sheets.unreadable(records)))
+    side_by_side(
+        spark, stage, lambda: output.replace(UNREADABLE_RECORDS, sheets.unreadable(records))
+    )
     return records.select("file_id", "record_no", "error", *EVENT_SHEET.columns)
 
 
@@ -49,7 +51,10 @@ def load_staging(spark: SparkSession, source_dir: str, output_dir: str | None =
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     staged = output.replace(STAGING.name, staging.normalize(source.staged))
     output.replace_all(
-        {"staging_profile": staging.profile(staged), "staging_bad_ranges": staging.bad_ranges(staged)}
+        {
+            "staging_profile": staging.profile(staged),
+            "staging_bad_ranges": staging.bad_ranges(staged),
+        }
     )
     return staged
 
@@ -72,6 +77,11 @@ def staging_bad_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.bad_ranges(Source(spark, source_dir).staged)
 
 
+def staging_misread_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Priorities and adjustments that a merge would silently misread, such as `7.5` for 75."""
+    return staging.misread_values(Source(spark, source_dir).staged)
+
+
 def suggest_hotel_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The hotel that each unknown staged code most likely means, and how many rows hang on it."""
     source = Source(spark, source_dir)

@@ -9,7 +9,9 @@ loads AS (
 ), writes AS (
     SELECT load_id,
         id IS NULL
-            AND row_number() OVER (PARTITION BY hotel_id, event_code ORDER BY started_at, load_id) = 1
+            AND row_number() OVER (
+                PARTITION BY hotel_id, event_code ORDER BY started_at, load_id
+            ) = 1
             AS is_insert
     FROM screened
     JOIN loads USING (load_id)

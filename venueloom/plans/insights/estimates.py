@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venueloom.operators import enquiries, estimates
+from venueloom.operators import estimates
+from venueloom.operators.enquiries import once_each, placed
 from venueloom.sources.tables import Source
 
 
 def approx_distinct_callers(spark: SparkSession, source_dir: str) -> DataFrame:
     """About how many different callers each hotel and the chain have, per month and in all."""
     source = Source(spark, source_dir)
-    asking = enquiries.with_hotel(enquiries.once_each(source.enquiries), source.hotels)
-    return estimates.distinct_callers(asking)
+    return estimates.distinct_callers(once_each(source.enquiries), source.hotels)
 
 
 def approx_lead_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """About how far ahead callers ask in each city and tier, to set the service-level windows by."""
+    """About how far ahead callers ask in each city and tier, to guide the days-to-event windows."""
     source = Source(spark, source_dir)
-    placed = enquiries.placed(source.enquiries, source.hotels, source.calendar)
-    return estimates.lead_time_quantiles(placed)
+    enquiries = placed(once_each(source.enquiries), source.hotels, source.calendar)
+    return estimates.lead_time_quantiles(enquiries)

@@ -13,14 +13,20 @@ from venueloom.sources.tables import Source
 
 
 def suggest_event_tier(
-    spark: SparkSession, source_dir: str, *, train_before: datetime = datetime(2025, 3, 1, tzinfo=UTC)
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    train_before: datetime = datetime(2025, 3, 1, tzinfo=UTC),
 ) -> DataFrame:
     """The tier that older events suggest for each newer one, to catch a mistyped priority."""
     return suggest_tiers(Source(spark, source_dir).events, train_before)
 
 
 def predict_hold_confirmation(
-    spark: SparkSession, source_dir: str, *, train_before: datetime = datetime(2025, 6, 1, tzinfo=UTC)
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    train_before: datetime = datetime(2025, 6, 1, tzinfo=UTC),
 ) -> DataFrame:
     """How likely each recent enquiry is to be confirmed, so that staff know whom to call first."""
     return confirmation_chances(Source(spark, source_dir).enquiries, train_before)

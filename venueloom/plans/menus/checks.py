@@ -13,7 +13,9 @@ from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
 
 
-def validate_menus(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_menus(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the six standing menu checks, write each one's rows, and write and return the summary.
 
     Four pass only if they find nothing. The last two are for reading, so `passed` is null.
@@ -52,7 +54,9 @@ def breakfast_egg_violations(
     spark: SparkSession, source_dir: str, *, allowed_cities: Sequence[str] = BREAKFAST_EGG_CITIES
 ) -> DataFrame:
     """Breakfast packages that include eggs in a city that does not allow them."""
-    return menu_checks.breakfast_egg_violations(Source(spark, source_dir).constructs, allowed_cities)
+    return menu_checks.breakfast_egg_violations(
+        Source(spark, source_dir).constructs, allowed_cities
+    )
 
 
 def constructs_missing_from_catalog(
@@ -73,7 +77,7 @@ def orphan_menu_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def package_category_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Category lines per meal period and package, which shows a thin or misspelt one at a glance."""
+    """Category lines per meal period and package, where a thin or misspelt one stands out."""
     return menu_checks.category_coverage(Source(spark, source_dir).constructs)
 
 

@@ -68,7 +68,7 @@ def compose_chef_presets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def apply_menu_guardrails(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The composed menus with every dish that breaks the policy or a diet rule replaced or dropped."""
+    """The composed menus, with dishes that break the policy or a diet rule replaced or dropped."""
     source = Source(spark, source_dir)
     menus = menu_options(source, needs_of(source.catalog, source.constructs))
     rules = current_rules(source.uploads)

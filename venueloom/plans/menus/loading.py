@@ -13,8 +13,10 @@ from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
 
 
-def load_menu_csvs(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the four menu tables from the uploaded sheets, letting in only rows that keep the rules.
+def load_menu_csvs(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the four menu tables from those records of the uploaded sheets that keep the rules.
 
     Refused records are written with their text. Returns the outcome of every record.
     """
@@ -26,9 +28,13 @@ def load_menu_csvs(spark: SparkSession, source_dir: str, output_dir: str | None
         for table in parents_first:
             records = sheets.read_by_position(sheets.of_kind(uploads, table.name), table)
             judged[table] = checkpointed(menu_loading.judge_records(records, table, loaded))
-            loaded[table] = output.replace(table.name, menu_loading.loaded_rows(judged[table], table))
+            loaded[table] = output.replace(
+                table.name, menu_loading.loaded_rows(judged[table], table)
+            )
 
-    side_by_side(spark, partial(load, DISHES, ITEMS), partial(load, CATALOG), partial(load, CONSTRUCTS))
+    side_by_side(
+        spark, partial(load, DISHES, ITEMS), partial(load, CATALOG), partial(load, CONSTRUCTS)
+    )
     refused = stacked(menu_loading.refused_records(judged[table]) for table in MENU_TABLES)
     output.replace("refused_menu_records", refused)
     return stacked(menu_loading.load_log(judged[table], table) for table in MENU_TABLES)
@@ -42,7 +48,9 @@ def import_dish_sheets(
     records = checkpointed(sheets.read_dish_sheets(uploads))
     written = output.replace_all(
         {
-            "imported_dishes": sheets.readable(records).select("file_id", "record_no", *DISHES.columns),
+            "imported_dishes": sheets.readable(records).select(
+                "file_id", "record_no", *DISHES.columns
+            ),
             "unreadable_dish_records": sheets.unreadable(records),
         }
     )
@@ -52,7 +60,7 @@ def import_dish_sheets(
 def load_package_rules(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the rules of every valid menu policy, marking the one in force; set the others aside."""
+    """Write the rules of every valid policy, marking the one in force, and set the rest aside."""
     uploads, output = Source(spark, source_dir).uploads, Warehouse(spark, output_dir)
     documents = checkpointed(menu_policy.read_documents(uploads))
     written = output.replace_all(
@@ -64,9 +72,19 @@ def load_package_rules(
     return written[menu_policy.RULES.name]
 
 
+def _proposed(source: Source, table: Table) -> DataFrame:
+    """The sound rows of the sheets that hotels last uploaded for a table."""
+    files = menu_loading.latest_per_path(sheets.of_kind(source.uploads, table.name))
+    return measured(menu_loading.sound_records(sheets.read_by_position(files, table), table))
+
+
 def menu_change_review(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the hotels' latest catalog sheets would change, and which changes need a migration."""
     source = Source(spark, source_dir)
-    files = menu_loading.latest_per_path(sheets.of_kind(source.uploads, CATALOG.name))
-    proposed = measured(menu_loading.sound_records(sheets.read_by_position(files, CATALOG), CATALOG))
-    return menu_loading.catalog_changes(source.catalog, proposed)
+    return menu_loading.catalog_changes(source.catalog, _proposed(source, CATALOG))
+
+
+def package_change_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the hotels' latest package sheets would change, and which changes need a migration."""
+    source = Source(spark, source_dir)
+    return menu_loading.package_changes(source.constructs, _proposed(source, CONSTRUCTS))

@@ -9,7 +9,8 @@ WITH conflicts AS (
     FROM menu_items JOIN dishes_master USING (dish_id)
     WHERE is_available
 )
-SELECT dish_id, conflict, dish_name, count(*) AS item_rows, count(DISTINCT hotel_code) AS hotel_count
+SELECT dish_id, conflict, dish_name, count(*) AS item_rows,
+    count(DISTINCT hotel_code) AS hotel_count
 FROM conflicts
 WHERE conflict IS NOT NULL
 GROUP BY ALL

@@ -11,6 +11,7 @@ SELECT hotel_code, city, outlet, meal_period, package,
     (sum(kcal) FILTER (in_lightest))::BIGINT AS min_kcal,
     (sum(kcal) FILTER (in_richest))::BIGINT AS max_kcal,
     count(calories_kcal) = count(dish_id) AS kcal_complete,
-    list_sort(list_distinct(flatten(list(list_filter(named, lambda name: name <> ''))))) AS allergens
+    list_sort(list_distinct(flatten(list(list_filter(named, lambda name: name <> '')))))
+        AS allergens
 FROM ranked
 GROUP BY hotel_code, city, outlet, meal_period, package

@@ -10,6 +10,7 @@ WITH windowed AS (
         END AS window_code
     FROM {{ distinct_enquiries }} e JOIN {{ lookup_demand_tier }} USING (enquiry_id)
 )
-SELECT enquiry_id, days_to_event, window_code, demand_tier, hold_hours, extension_hours, approval_hours,
+SELECT enquiry_id, days_to_event, window_code, demand_tier, hold_hours, extension_hours,
+    approval_hours,
     if(is_blackout, NULL, enquired_at + to_hours(hold_hours)) AS hold_expires_at
 FROM windowed LEFT JOIN sla_policies USING (hotel_code, demand_tier, window_code)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venueloom.operators import alternates, quotes
+from venueloom.operators.enquiries import once_each
 from venueloom.operators.hot_keys import look_up
 from venueloom.operators.menu_pools import needs_of
 from venueloom.plans.menus.composition import menu_options
@@ -46,7 +47,9 @@ def _menus_on_offer(quoted: DataFrame, source: Source) -> DataFrame:
     return menu_options(source, look_up(needs, chosen, quotes.MENU_CHOICE, "left_semi"))
 
 
-def quote_enquiries(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def quote_enquiries(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Answer every enquiry with a quote, or with the reason why there is none.
 
     Writes a timed hold for each quote, the menu options that the holds refer to, alternates for
@@ -55,7 +58,7 @@ def quote_enquiries(spark: SparkSession, source_dir: str, output_dir: str | None
     """
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     venues = (source.hotels, source.halls, source.calendar)
-    answers = checkpointed(quotes.answer(source.enquiries, *venues, source.sla_policies))
+    answers = checkpointed(quotes.answer(once_each(source.enquiries), *venues, source.sla_policies))
     quoted = answers.where(quotes.is_quoted())
     unusable = answers.where(F.col("status").isin(*quotes.UNUSABLE))
     held = quoted.select(quotes.MENU_CHOICE)
@@ -68,5 +71,12 @@ def quote_enquiries(spark: SparkSession, source_dir: str, output_dir: str | None
         lambda: output.replace("alternates", alternates.suggest_alternates(answers, *venues)),
         lambda: output.replace("unusable_enquiries", unusable.select(*ENQUIRIES.columns, "status")),
     )
-    terms = ("hall_id", "demand_tier", "window_code", "hold_expires_at", "total_price", "menu_dishes")
+    terms = (
+        "hall_id",
+        "demand_tier",
+        "window_code",
+        "hold_expires_at",
+        "total_price",
+        "menu_dishes",
+    )
     return quotes.with_menu_size(answers, menus).select(quotes.offered(*terms))

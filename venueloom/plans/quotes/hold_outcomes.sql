@@ -8,7 +8,8 @@ holds AS (
     FROM {{ attach_sla_policy }} h
     WHERE hold_expires_at IS NOT NULL
 ), deadlines AS (
-    SELECT enquiry_id, extended, hold_expires_at + to_hours(if(extended, extension_hours, 0)) AS deadline,
+    SELECT enquiry_id, extended,
+        hold_expires_at + to_hours(if(extended, extension_hours, 0)) AS deadline,
         deadline <= TIMESTAMPTZ '2025-10-01 00:00:00+00' AS is_over
     FROM holds
 ), decisions AS (

@@ -15,6 +15,8 @@ SELECT enquiry_id, blocked,
     if(blocked, NULL, round(fnb + ifnull(fnb_extra, 0), 2))::DECIMAL(18, 2) AS fnb_price,
     if(blocked, NULL, round(hall + ifnull(hall_extra, 0), 2))::DECIMAL(18, 2) AS hall_price,
     if(blocked, NULL, ifnull(discount, 0))::DECIMAL(18, 4) AS discount_applied,
-    round((fnb_price + hall_price)::DECIMAL(38, 2) * (100 - discount_applied) * 0.01, 2)::DECIMAL(18, 2)
+    round(
+        (fnb_price + hall_price)::DECIMAL(38, 2) * (100 - discount_applied) * 0.01, 2
+    )::DECIMAL(18, 2)
         AS total_price
 FROM terms

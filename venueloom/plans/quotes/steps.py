@@ -11,7 +11,7 @@ from venueloom.sources.tables import Source
 
 
 def _placed(source: Source) -> DataFrame:
-    return enquiries.placed(source.enquiries, source.hotels, source.calendar)
+    return enquiries.placed(enquiries.once_each(source.enquiries), source.hotels, source.calendar)
 
 
 def _priced(source: Source) -> DataFrame:
@@ -70,6 +70,14 @@ def attach_sla_policy(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def sla_policy_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hold timers that hotels have not set, and how many quotes each gap has cost."""
+    source = Source(spark, source_dir)
+    tables = (source.hotels, source.halls, source.calendar, source.sla_policies)
+    answers = quotes.answer(enquiries.once_each(source.enquiries), *tables)
+    return quotes.policy_gaps(source.hotels, source.sla_policies, answers)
+
+
 def price_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The food, hall and total price of every enquiry on its day; none on a blackout."""
     return _priced(Source(spark, source_dir)).select(

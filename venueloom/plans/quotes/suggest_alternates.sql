@@ -5,7 +5,9 @@ WITH blackouts AS (
     FROM {{ distinct_enquiries }} e
     WHERE hotel_id IS NOT NULL AND (
         enquiry_id NOT IN (SELECT enquiry_id FROM {{ match_halls }})
-        OR EXISTS (SELECT 1 FROM blackouts b WHERE b.hotel_id = e.hotel_id AND b.event_date = e.event_date)
+        OR EXISTS (
+            SELECT 1 FROM blackouts b WHERE b.hotel_id = e.hotel_id AND b.event_date = e.event_date
+        )
     )
 ), candidates AS (
     SELECT DISTINCT enquiry_id, other.id, other.code AS alt_hotel_code,

@@ -18,6 +18,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One hotel can hold a third of all rows: splitting its join partition is worth a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams remember every enquiry id, which is more than an executor's heap can hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs have many stages and streams repeat theirs; these let generated code be compiled once.

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from venueloom import schemas
 from venueloom.schemas import Table
 from venueloom.sources.files import Location
+from venueloom.sources.uploads import read_files
 from venueloom.sources.warehouse import Warehouse
 
 
@@ -30,7 +31,6 @@ class Source:
     items = _declared(schemas.ITEMS)
     sla_policies = _declared(schemas.SLA_POLICIES)
     enquiries = _declared(schemas.ENQUIRIES)
-    uploads = _declared(schemas.UPLOADS)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         if not folder:
@@ -38,6 +38,13 @@ class Source:
         self.spark = spark
         self._written = Warehouse(spark, folder)
 
+    @property
+    def uploads(self) -> DataFrame:
+        """The table of uploaded files or, without one, the plain files in the folder `uploads`."""
+        if self.has(schemas.UPLOADS):
+            return self.read(schemas.UPLOADS)
+        return read_files(self.spark, f"{self._written.root}/uploads")
+
     def path(self, table: Table) -> str:
         return f"{self._written.root}/{table.name}.parquet"
 

@@ -35,7 +35,11 @@ ALERTS = Table(
 
 
 def keep_alerts(
-    enquiries: DataFrame, staged: DataFrame, hotels: DataFrame, output: Warehouse, alerts: KeyedTable
+    enquiries: DataFrame,
+    staged: DataFrame,
+    hotels: DataFrame,
+    output: Warehouse,
+    alerts: KeyedTable,
 ) -> DataStreamWriter:
     """Keep one alert per enquiry that is hit, correcting it if an earlier blackout arrives late."""
 
@@ -51,10 +55,8 @@ def keep_alerts(
             lambda: output.append(BLACKOUT_DAYS, new_rows, tag),
         )
         touched = new_asked.select(DAY_KEY).union(new_blackouts.select(DAY_KEY)).distinct()
-        hits = first_blackouts(
-            look_up(output.read(ASKED_DAYS), touched, DAY_KEY, "left_semi"),
-            look_up(output.read(BLACKOUT_DAYS), touched, DAY_KEY, "left_semi"),
-        )
+        on_touched_days = look_up(output.read(BLACKOUT_DAYS), touched, DAY_KEY, "left_semi")
+        hits = first_blackouts(output.read(ASKED_DAYS), on_touched_days)
         alerts.apply(batch_id, hits.join(alerts.read(), ["enquiry_id", "row_id"], "left_anti"))
 
     asked = asked_days(enquiries, hotels).select(F.struct("*").alias("enquiry"))
@@ -64,7 +66,11 @@ def keep_alerts(
 
 
 def stream_blackout_alerts(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = MIN_BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = MIN_BATCHES,
 ) -> DataFrame:
     """The enquiries whose date was blacked out after they asked, each with the row that did it."""
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from venueloom.operators import calendar_upkeep, screening
 from venueloom.operators.calendar import derive_calendar
 from venueloom.operators.events import KEY, latest_versions
-from venueloom.plans.demand.events import QUARANTINED_ROWS, STAGED_VERSIONS
 from venueloom.schemas import CALENDAR, EVENT_TERMS, STAGING
 from venueloom.session import side_by_side
 from venueloom.sources.tables import Source
@@ -15,13 +14,15 @@ from venueloom.sources.warehouse import Warehouse
 from venueloom.streaming.keyed_table import KeyedTable
 from venueloom.streaming.runner import MIN_BATCHES, arrivals, batch_tag, catch_up, resumable
 
+# Each job keeps events of its own, so that the two can share an output folder.
 CURRENT_EVENTS = "current_events"
+CALENDAR_EVENTS = "calendar_events"
 
 
-def open_events(output: Warehouse, stored: DataFrame) -> KeyedTable:
-    """The streamed events table. `source_row_id` is null until a staged row sets an event."""
+def open_events(output: Warehouse, name: str, stored: DataFrame) -> KeyedTable:
+    """A streamed events table. `source_row_id` is null until a staged row sets an event."""
     no_row = F.lit(None).cast("bigint").alias("source_row_id")
-    return KeyedTable(output, CURRENT_EVENTS, KEY, stored.select(*KEY, *EVENT_TERMS, "updated_at", no_row))
+    return KeyedTable(output, name, KEY, stored.select(*KEY, *EVENT_TERMS, "updated_at", no_row))
 
 
 def _newer_versions(versions: DataFrame, current: DataFrame) -> DataFrame:
@@ -44,20 +45,21 @@ def keep_events(
     events: KeyedTable,
     calendar: KeyedTable | None = None,
 ) -> DataStreamWriter:
-    """Merge each batch into `events` and, if given, bring the days that it affects in `calendar` along.
+    """Merge each batch into `events`, and the days that it affects into `calendar` if given.
 
     Rows count one by one, since a load may be split between batches. A replay takes its change to
     the events as written and derives the calendar's from it, so the two always end up agreeing.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(CURRENT_EVENTS, batch_id)
+        tag = batch_tag(events.name, batch_id)
         screened = screening.screen_rows(batch, hotels)
         latest = latest_versions(screening.accepted(screened))
+        unusable = screening.quarantined(screened)
         offered, _ = side_by_side(
             output.spark,
-            lambda: output.replace(STAGED_VERSIONS, latest, tag),
-            lambda: output.append(QUARANTINED_ROWS, screening.quarantined(screened), tag),
+            lambda: output.replace(f"{events.name}_batch", latest, tag),
+            lambda: output.append(f"{events.name}_quarantine", unusable, tag),
         )
         before = events.read(before_batch=batch_id)
         versions = events.apply(batch_id, _newer_versions(offered, before))
@@ -65,35 +67,40 @@ def keep_events(
             changes = calendar_upkeep.calendar_changes(calendar.read(), before, versions)
             calendar.apply(batch_id, changes, deleted=F.col("change_type") == "delete")
 
-    return resumable(staged, output, CURRENT_EVENTS).foreachBatch(merge)
+    return resumable(staged, output, events.name).foreachBatch(merge)
 
 
 def stream_upsert_events(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = MIN_BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = MIN_BATCHES,
 ) -> DataFrame:
     """Keep each event at its most recently loaded version, however late that one arrives."""
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     staged, events = side_by_side(
         spark,
         lambda: arrivals(source, STAGING, output, batches),
-        lambda: open_events(output, source.events),
+        lambda: open_events(output, CURRENT_EVENTS, source.events),
     )
     catch_up(keep_events(staged, source.hotels, output, events))
     return events.fold()
 
 
 def stream_demand_calendar(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = MIN_BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = MIN_BATCHES,
 ) -> DataFrame:
-    """Keep the events and their calendar current, withdrawing days when an event moves or shrinks.
-
-    This does all that `stream_upsert_events` does, so give the two different output folders.
-    """
+    """Keep events and their calendar current, withdrawing days when an event moves or shrinks."""
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     staged, events, calendar = side_by_side(
         spark,
         lambda: arrivals(source, STAGING, output, batches),
-        lambda: open_events(output, source.events),
+        lambda: open_events(output, CALENDAR_EVENTS, source.events),
         lambda: KeyedTable(output, CALENDAR.name, CALENDAR.key, derive_calendar(source.events)),
     )
     catch_up(keep_events(staged, source.hotels, output, events, calendar))

@@ -1,7 +1,6 @@
-"""Answering and counting enquiries as they come in.
+"""Answering and counting enquiries as they come in."""
 
-A copy of an enquiry may arrive at any time, so the ids seen stay in Spark's state store for good.
-"""
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,79 +8,103 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from venueloom.functions.dates import utc_week
 from venueloom.operators import quotes
-from venueloom.operators.enquiries import names_a_day, placed
-from venueloom.schemas import ENQUIRIES
+from venueloom.operators.enquiries import names_a_day, once_each, placed
+from venueloom.schemas import ENQUIRIES, Table
+from venueloom.session import measured
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
 from venueloom.streaming.keyed_table import KeyedTable
-from venueloom.streaming.runner import MIN_BATCHES, arrivals, catch_up, no_rows_like, resumable
+from venueloom.streaming.runner import MIN_BATCHES, arrivals, batch_tag, catch_up, resumable
 
 ANSWERS = "enquiry_answers"
-PACE = "enquiry_pace"
 
-_PACE_KEY = ("hotel_id", "week_start", "demand_tier")
+_COUNTS = {"enquiry_count": "bigint", "blackout_count": "bigint", "total_pax": "bigint"}
+PACE = Table(
+    "enquiry_pace",
+    {"hotel_id": "bigint", "week_start": "date", "demand_tier": "string", **_COUNTS},
+    key=("hotel_id", "week_start", "demand_tier"),
+)
 
 
-def answers(enquiries: DataFrame, source: Source) -> DataFrame:
-    """One answer per enquiry of a stream, from the source's hotels, halls, calendar and policies."""
+def for_new_enquiries(
+    enquiries: DataFrame, output: Warehouse, name: str, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Hand over each batch without the enquiries that were delivered before.
+
+    A copy may arrive at any time, so the ids seen stay in Spark's state store for good. A query
+    with state runs without adaptive execution and could not split a hot hotel's joins. The batch
+    is therefore written, and handled as an ordinary table.
+    """
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        # Untagged, because even on a replay Spark saves the state only if the batch is read.
+        handle(output.replace(f"{name}_batch", batch), batch_id)
+
+    return resumable(once_each(enquiries), output, name).foreachBatch(hand_over)
+
+
+def _answers(enquiries: DataFrame, source: Source) -> DataFrame:
     tables = (source.hotels, source.halls, source.calendar, source.sla_policies)
     terms = quotes.offered("hall_id", "demand_tier", "hold_expires_at", "total_price")
     return quotes.answer(enquiries, *tables).select(terms)
 
 
-def keep_answers(answered: DataFrame, output: Warehouse) -> DataStreamWriter:
-    """Append answers through Spark's file sink, whose log makes each appear exactly once."""
-    return resumable(answered, output, ANSWERS).format("parquet").option("path", _answers_path(output))
+def keep_answers(enquiries: DataFrame, source: Source, output: Warehouse) -> DataStreamWriter:
+    """Append one answer per enquiry, going by the source's tables as they stand at each batch."""
 
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        output.append(ANSWERS, _answers(batch, source), batch_tag(ANSWERS, batch_id))
 
-def _answers_path(output: Warehouse) -> str:
-    return f"{output.root}/{ANSWERS}.parquet"
+    return for_new_enquiries(enquiries.drop("follow_ups"), output, ANSWERS, answer)
 
 
 def stream_quote_enquiries(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = MIN_BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = MIN_BATCHES,
 ) -> DataFrame:
     """Answer each new enquiry once, so that a second delivery never places a second hold."""
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
-    answered = answers(arrivals(source, ENQUIRIES, output, batches), source)
-    catch_up(keep_answers(answered, output))
-    return spark.read.schema(answered.schema).parquet(_answers_path(output))
+    catch_up(keep_answers(arrivals(source, ENQUIRIES, output, batches), source, output))
+    return output.read(ANSWERS) if output.has(ANSWERS) else _answers(ENQUIRIES.empty(spark), source)
 
 
-def weekly_pace(enquiries: DataFrame, source: Source) -> DataFrame:
-    """Enquiries, those that met a blackout, and people, per hotel, week of asking and tier."""
-    return (
-        placed(enquiries, source.hotels, source.calendar)
-        .where(names_a_day())
-        .withColumn("week_start", utc_week("enquired_at"))
-        .groupBy(*_PACE_KEY)
-        .agg(
-            F.count("*").alias("enquiry_count"),
-            F.count_if("is_blackout").alias("blackout_count"),
-            F.sum(F.greatest("pax", F.lit(0))).alias("total_pax"),
-        )
-    )
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*PACE.key).agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
 
-def keep_pace(pace: DataFrame, output: Warehouse, counts: KeyedTable) -> DataStreamWriter:
-    """Write the running counts that each batch changes."""
+def keep_pace(
+    enquiries: DataFrame, source: Source, output: Warehouse, pace: KeyedTable
+) -> DataStreamWriter:
+    """Add each batch's enquiries, those that met a blackout, and their people to their weeks."""
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        if counts.has_batch(batch_id):
-            # Already written, but Spark saves a batch's state only if all its rows are read.
-            changed.write.format("noop").mode("append").save()
-        else:
-            counts.apply(batch_id, changed)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        dated = placed(batch, source.hotels, source.calendar).where(names_a_day())
+        contributions = {
+            "week_start": utc_week("enquired_at"),
+            "enquiry_count": F.lit(1),
+            "blackout_count": F.col("is_blackout").cast("int"),
+            "total_pax": F.greatest("pax", F.lit(0)),
+        }
+        added = measured(_summed(dated.withColumns(contributions)))
+        so_far = pace.read(before_batch=batch_id).join(added, list(PACE.key), "left_semi")
+        pace.apply(batch_id, _summed(added.unionByName(so_far)))
 
-    return resumable(pace, output, PACE).outputMode("update").foreachBatch(update)
+    asked = enquiries.select("enquiry_id", "hotel_code", "enquired_at", "event_date", "pax")
+    return for_new_enquiries(asked, output, PACE.name, count)
 
 
 def stream_enquiry_pace(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = MIN_BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = MIN_BATCHES,
 ) -> DataFrame:
     """Keep weekly enquiry counts per hotel and tier, which show where interest is building."""
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
-    pace = weekly_pace(arrivals(source, ENQUIRIES, output, batches), source)
-    counts = KeyedTable(output, PACE, _PACE_KEY, no_rows_like(pace))
-    catch_up(keep_pace(pace, output, counts))
-    return counts.fold()
+    pace = KeyedTable(output, PACE.name, PACE.key, PACE.empty(spark))
+    catch_up(keep_pace(arrivals(source, ENQUIRIES, output, batches), source, output, pace))
+    return pace.fold()

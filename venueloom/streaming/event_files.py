@@ -44,7 +44,11 @@ def keep_staging(uploads: DataFrame, output: Warehouse) -> DataStreamWriter:
 
 
 def stream_event_files(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = MIN_BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    batches: int = MIN_BATCHES,
 ) -> DataFrame:
     """Import each newly uploaded event sheet once, and return what every sheet so far brought."""
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)

@@ -19,15 +19,17 @@ class KeyedTable:
     harm, so a stop at any point leaves the two consistent.
     """
 
-    def __init__(self, output: Warehouse, name: str, key: Sequence[str], initial: DataFrame) -> None:
+    def __init__(
+        self, output: Warehouse, name: str, key: Sequence[str], initial: DataFrame
+    ) -> None:
         """Open the table, which starts as `initial` unless an earlier run has started it."""
-        self._output, self._name, self._key = output, name, list(key)
+        self._output, self.name, self._key = output, name, list(key)
         self._updates = f"{name}_updates"
         output.replace(name, initial, "initial")
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before the batch now being processed."""
-        table = self._output.read(self._name)
+        table = self._output.read(self.name)
         if not self._output.has(self._updates):
             return table
         updates = self._output.read(self._updates)
@@ -38,7 +40,7 @@ class KeyedTable:
         return current.drop("deleted").unionByName(table.join(updates, self._key, "left_anti"))
 
     def has_batch(self, batch_id: int) -> bool:
-        return self._output.has(self._updates, batch_tag(self._name, batch_id))
+        return self._output.has(self._updates, batch_tag(self.name, batch_id))
 
     def apply(self, batch_id: int, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
         """Upsert rows with distinct keys, or remove those that are `deleted`, once per batch.
@@ -50,10 +52,13 @@ class KeyedTable:
         if piled_up and not self.has_batch(batch_id):
             self.fold()
             write = self._output.replace
-        marks = {"batch_id": F.lit(batch_id), "deleted": F.lit(False) if deleted is None else deleted}
-        return write(self._updates, rows.withColumns(marks), batch_tag(self._name, batch_id))
+        marks = {
+            "batch_id": F.lit(batch_id),
+            "deleted": F.lit(False) if deleted is None else deleted,
+        }
+        return write(self._updates, rows.withColumns(marks), batch_tag(self.name, batch_id))
 
     def fold(self) -> DataFrame:
         """Write the table whole, for readers that know nothing of change sets, and return it."""
         last_update = self._output.last_tag(self._updates)
-        return self._output.replace(self._name, self.read(), last_update or "initial")
+        return self._output.replace(self.name, self.read(), last_update or "initial")

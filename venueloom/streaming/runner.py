@@ -1,7 +1,6 @@
 """Reading a stored table as a stream, and running a stream over what has arrived."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from venueloom.schemas import ENQUIRIES, STAGING, UPLOADS, Table
@@ -14,7 +13,9 @@ MIN_BATCHES = 2
 
 # The most that one batch reads. This also bounds the rows of a hot key in any one task.
 _MAX_FILES_PER_BATCH = 256
-_BYTES_PER_PIECE = 128 * 2**20
+
+# Small enough that a batch of a single-file table is shared among many tasks.
+_BYTES_PER_PIECE = 2**21
 
 _ARRIVAL_ORDER = {
     STAGING: ("loaded_at", "row_id"),
@@ -27,7 +28,8 @@ def _in_pieces(source: Source, table: Table, output: Warehouse, batches: int) ->
     """Cut a table that is one file into files in order of arrival, once, and name their folder."""
     spark, name = source.spark, f"{table.name}_arrivals"
     if not output.has(name):
-        pieces = max(batches, Location(spark, source.path(table)).size() // _BYTES_PER_PIECE)
+        batch_bytes = Location(spark, source.path(table)).size() // batches
+        pieces = batches * min(batch_bytes // _BYTES_PER_PIECE + 1, _MAX_FILES_PER_BATCH)
         output.replace(name, source.read(table).repartitionByRange(pieces, *_ARRIVAL_ORDER[table]))
         (folder,) = output.current_folders(name)
         # Spark takes up files by their modification time.
@@ -50,12 +52,6 @@ def arrivals(source: Source, table: Table, output: Warehouse, batches: int) -> D
     )
 
 
-def no_rows_like(stream: DataFrame) -> DataFrame:
-    """An empty batch table with the columns of a stream."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
-    return stream.sparkSession.range(0).select(nulls)
-
-
 def batch_tag(stream_name: str, batch_id: int) -> str:
     """The tag under which a batch writes, so that a replay of it writes nothing twice."""
     return f"{stream_name}-{batch_id}"

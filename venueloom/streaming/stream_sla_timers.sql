@@ -11,4 +11,5 @@ UNION ALL
 SELECT holds.enquiry_id, 'approval_overdue', hotel_code, approval_due
 FROM holds ANTI JOIN {{ counted_follow_ups }} f
     ON f.enquiry_id = holds.enquiry_id AND action = 'approve' AND acted_at <= approval_due
-WHERE approval_due <= TIMESTAMPTZ '2025-10-01 00:00:00+00' AND (closed_at <= approval_due) IS NOT TRUE
+WHERE approval_due <= TIMESTAMPTZ '2025-10-01 00:00:00+00'
+    AND (closed_at <= approval_due) IS NOT TRUE

@@ -1,7 +1,7 @@
 """Firing the timers of holds as time passes.
 
 Spark's own event-time timeouts come with a watermark that would drop late enquiries, so pending
-timers are kept in a table instead. It holds only those not yet due, which is a few days' worth.
+timers are kept in a table instead. Only those not yet due are carried on, a few days' worth.
 """
 
 from datetime import datetime
@@ -14,20 +14,25 @@ from venueloom.operators import holds
 from venueloom.operators.enquiries import placed, with_timers
 from venueloom.policy import NOW
 from venueloom.schemas import ENQUIRIES
-from venueloom.session import checkpointed
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
-from venueloom.streaming import runner
-from venueloom.streaming.runner import MIN_BATCHES
+from venueloom.streaming.enquiries import for_new_enquiries
+from venueloom.streaming.runner import MIN_BATCHES, arrivals, batch_tag, catch_up
 
 TIMERS = "sla_timers"
 FIRED = "fired_timers"
 
 
-def _with_pending(started: DataFrame, output: Warehouse) -> DataFrame:
+def _with_pending(rows: DataFrame, output: Warehouse) -> DataFrame:
+    """`rows` and the same columns of the timers that earlier steps left pending."""
     if not output.has(TIMERS):
-        return started
-    return output.read(TIMERS).where("pending").select(started.columns).unionByName(started)
+        return rows
+    return rows.unionByName(output.read(TIMERS).where("pending").select(rows.columns))
+
+
+def _running_timers(new_enquiries: DataFrame, source: Source, output: Warehouse) -> DataFrame:
+    timed = with_timers(placed(new_enquiries, source.hotels, source.calendar), source.sla_policies)
+    return _with_pending(holds.start_timers(holds.holds_of(timed)), output)
 
 
 def _raise_due_timers(output: Warehouse) -> None:
@@ -46,16 +51,20 @@ def _advance(
     _raise_due_timers(output)
 
 
-def keep_timers(started: DataFrame, output: Warehouse, now: datetime) -> DataStreamWriter:
-    """Fire a stream of started timers by a clock that follows the latest enquiry, up to `now`."""
+def keep_timers(
+    enquiries: DataFrame, source: Source, output: Warehouse, now: datetime
+) -> DataStreamWriter:
+    """Start each hold's timers, and fire them by a clock that follows the enquiries up to `now`."""
 
     def tick(batch: DataFrame, batch_id: int) -> None:
-        timers = _with_pending(checkpointed(batch), output)
-        clock = F.least(timers.select(F.max("enquired_at")).scalar(), F.lit(now))
-        _advance(timers, clock, now, output, runner.batch_tag(TIMERS, batch_id))
+        latest = _with_pending(batch.select("enquired_at"), output).agg(F.max("enquired_at"))
+        clock = F.least(latest.scalar(), F.lit(now))
+        timers = _running_timers(batch, source, output)
+        _advance(timers, clock, now, output, batch_tag(TIMERS, batch_id))
 
     _raise_due_timers(output)
-    return runner.resumable(started, output, TIMERS).foreachBatch(tick)
+    asked = enquiries.select("enquiry_id", "hotel_code", "enquired_at", "event_date", "follow_ups")
+    return for_new_enquiries(asked, output, TIMERS, tick)
 
 
 def stream_sla_timers(
@@ -68,9 +77,6 @@ def stream_sla_timers(
 ) -> DataFrame:
     """Raise every hold expiry and overdue approval up to `now`, once; later ones stay pending."""
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
-    enquiries = runner.arrivals(source, ENQUIRIES, output, batches)
-    timed = with_timers(placed(enquiries, source.hotels, source.calendar), source.sla_policies)
-    started = holds.start_timers(holds.holds_of(timed))
-    runner.catch_up(keep_timers(started, output, now))
-    _advance(_with_pending(runner.no_rows_like(started), output), F.lit(now), now, output)
+    catch_up(keep_timers(arrivals(source, ENQUIRIES, output, batches), source, output, now))
+    _advance(_running_timers(ENQUIRIES.empty(spark), source, output), F.lit(now), now, output)
     return output.read(FIRED)
