@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from venueloom.functions.labels import any_of
 from venueloom.schemas import ForeignKey, Table
+from venueloom.session import measured
 
 
 def _finding(table: Table, column_name: Column, value: Column) -> list[Column]:
@@ -85,10 +86,13 @@ def count_missing(columns: DataFrame, findings: DataFrame) -> DataFrame:
 def repeated_keys(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
     """Values of a key that several rows have; `distinct_rows` is 1 where they are plain copies.
 
-    Equal rows are counted first, so a key that very many rows share is spread by their content.
+    A first pass shuffles only hashes of the keys, and just the rows whose hash repeats are then
+    compared exactly. Equal rows are counted before keys, which spreads a hot key by content.
     """
+    keyed = rows.dropna(subset=list(key)).withColumn("key_hash", F.xxhash64(*key))
+    suspects = measured(keyed.groupBy("key_hash").count().where(F.col("count") > 1))
     return (
-        rows.dropna(subset=list(key))
+        keyed.join(suspects, "key_hash", "left_semi")
         .groupBy(*table.columns)
         .count()
         .groupBy(*key)

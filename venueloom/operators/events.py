@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from venueloom.functions import demand
 from venueloom.functions.labels import first_label, is_true, named
-from venueloom.operators.screening import ACCEPTED, NO_HOTEL
-from venueloom.schemas import EVENT_TERMS, EVENTS
+from venueloom.operators.screening import ACCEPTED, NO_HOTEL, PRIORITY_ONLY, clean_events
+from venueloom.schemas import EVENT_SHEET, EVENT_TERMS, EVENTS
 
 KEY = list(EVENTS.key)
 ARRIVAL_ORDER = ("loaded_at", "row_id")
@@ -17,12 +17,17 @@ LOAD_ORDER = ("load_started_at", "load_id")
 _ID_LANES = 65_536
 
 
-def latest_versions(accepted: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """The last accepted row of each event, with the number of its rows and the first one's load.
+def latest_versions(
+    accepted: DataFrame,
+    order: Sequence[str] = ARRIVAL_ORDER,
+    keyword_columns: Sequence[str] = PRIORITY_ONLY,
+) -> DataFrame:
+    """The last accepted row of each event, cleaned, with its number of rows and its first load.
 
     An aggregate rather than a window, so that every task reduces a hot key before the shuffle.
     """
-    version, turn = F.struct("row_id", "loaded_at", *EVENT_TERMS), F.struct(*order)
+    typed_terms = [name for name in EVENT_TERMS if name in EVENT_SHEET.columns]
+    version, turn = F.struct("row_id", "loaded_at", *typed_terms), F.struct(*order)
     about_all = {
         "first_loaded_at": F.min("loaded_at"),
         "first_load_id": F.min_by("load_id", turn),
@@ -32,6 +37,8 @@ def latest_versions(accepted: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -
         accepted.groupBy(KEY)
         .agg(F.max_by(version, turn).alias("version"), *named(about_all))
         .select(*KEY, "version.*", *about_all)
+        .transform(clean_events, keyword_columns)
+        .drop("priority_overflow")
     )
 
 
@@ -97,20 +104,32 @@ def is_offending() -> Column:
     return ~F.col("verdict").isin(ACCEPTED, NO_HOTEL)
 
 
-def judge_loads(screened: DataFrame) -> DataFrame:
-    """One row per load: its row counts, when it started and whether it is applied or refused."""
-    staged_rows = screened.groupBy("load_id", "row_id", "loaded_at").agg(
-        F.bool_or(F.col("verdict") == NO_HOTEL).alias("dropped"),
-        F.bool_or(is_offending()).alias("offending"),
-        F.count_if(F.col("verdict") == ACCEPTED).alias("accepted"),
+def judge_loads(staged: DataFrame, resolved: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """One row per load: its row counts, when it started and whether it is applied or refused.
+
+    `resolved` holds the staged rows once per hotel, and `quarantined` those that were refused.
+    """
+    sizes = staged.groupBy("load_id").agg(
+        F.count("*").alias("staged_rows"), F.min("loaded_at").alias("load_started_at")
+    )
+    refusals = quarantined.groupBy("load_id").agg(
+        F.count("*").alias("refused"),
+        F.count_if(F.col("verdict") == NO_HOTEL).alias("dropped_rows"),
+        F.count_distinct(F.when(is_offending(), F.col("row_id"))).alias("offending_rows"),
     )
-    return staged_rows.groupBy("load_id").agg(
-        first_label({"refused": F.bool_or("offending")}, "applied").alias("status"),
-        F.count("*").alias("staged_rows"),
-        F.count_if("dropped").alias("dropped_rows"),
-        F.count_if("offending").alias("offending_rows"),
-        F.sum("accepted").alias("accepted_rows"),
-        F.min("loaded_at").alias("load_started_at"),
+    return (
+        sizes.join(resolved.groupBy("load_id").count(), "load_id")
+        .join(refusals, "load_id", "left")
+        .fillna(0, ["refused", "dropped_rows", "offending_rows"])
+        .select(
+            "load_id",
+            first_label({"refused": F.col("offending_rows") > 0}, "applied").alias("status"),
+            "staged_rows",
+            "dropped_rows",
+            "offending_rows",
+            (F.col("count") - F.col("refused")).alias("accepted_rows"),
+            "load_started_at",
+        )
     )
 
 

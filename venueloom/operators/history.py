@@ -7,6 +7,8 @@ from venueloom.functions.labels import is_true
 from venueloom.operators import hot_keys
 from venueloom.operators.events import ARRIVAL_ORDER, KEY
 from venueloom.operators.hot_keys import GROUP, SLICE
+from venueloom.operators.screening import clean_events
+from venueloom.session import checkpointed
 
 # A change in any of these starts a new version.
 TRACKED = ("start_date", "end_date", "demand_tier", "is_blackout")
@@ -14,7 +16,9 @@ TRACKED = ("start_date", "end_date", "demand_tier", "is_blackout")
 
 def _runs(accepted: DataFrame) -> DataFrame:
     """Runs of consecutive rows in the same state, numbered within each slice of an event's rows."""
-    rows = accepted.select(*KEY, *ARRIVAL_ORDER, F.struct(*TRACKED).alias("state"))
+    state = F.struct(*TRACKED).alias("state")
+    # Slicing reads its input twice, once for the sample.
+    rows = checkpointed(clean_events(accepted).select(*KEY, *ARRIVAL_ORDER, state))
     in_order = hot_keys.within_slice(*ARRIVAL_ORDER)
     starts_run = ~F.col("state").eqNullSafe(F.lag("state").over(in_order))
     return (
@@ -52,7 +56,7 @@ def event_versions(accepted: DataFrame) -> DataFrame:
     An event that comes in a great many loads is cut into slices. A run that a cut divides gets the
     same version number on both sides and is joined up again by the final grouping.
     """
-    runs = _runs(accepted)
+    runs = checkpointed(_runs(accepted))
     version_no = (F.coalesce("versions_before", F.lit(0)) + F.col("run_no")).cast("int")
     return (
         hot_keys.with_neighbours(runs, _seams(runs))

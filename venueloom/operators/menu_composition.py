@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venueloom import policy
+from venueloom.functions.dates import counting
 from venueloom.functions.labels import first_label
 from venueloom.operators import menu_checks
 from venueloom.operators.hot_keys import first_rows, look_up
@@ -16,25 +17,45 @@ OPTION = [*MENU, "menu_option"]
 _COURSE = [*NEED, "menu_option"]
 
 
-def compose_options(needs: DataFrame, pools: DataFrame, greatest_need: int) -> DataFrame:
-    """Fill every need once per menu option, with as many different dishes as its pool allows.
+def stock_needs(needs: DataFrame, pools: DataFrame, greatest_need: int) -> DataFrame:
+    """Give each need the `dishes` that its options draw on: the first of its pool by id.
 
-    The dishes that a need uses are laid in a ring by id. The options start at evenly spaced points
-    of the ring, so they overlap only where the pool is too small for them not to.
+    That is enough for every option to have its own, or else the whole pool. Pools are cut to that
+    depth before they are shuffled, so the size of a list does not depend on the size of a pool.
     """
     options = len(policy.MENU_OPTIONS)
-    ranked = first_rows(pools, POOL, ["dish_id"], options * greatest_need, "place")
-    ring = F.least(F.col("ranked"), F.col("needed").cast("long") * options)
-    option_start = F.floor(F.col("option_no") * ring / options)
+    heads = (
+        first_rows(pools, POOL, ["dish_id"], options * greatest_need, "place")
+        .groupBy(POOL)
+        .agg(F.sort_array(F.collect_list("dish_id")).alias("dishes"))
+    )
+    used = F.least(F.array_size("dishes"), F.col("needed").cast("long") * options).cast("int")
+    stock = F.when(F.col("dishes").isNotNull(), F.slice("dishes", 1, used)).otherwise(F.array())
+    return needs.join(heads, POOL, "left").withColumn("dishes", stock)
+
+
+def understocked(stocked: DataFrame) -> DataFrame:
+    """The needs whose pool cannot fill even one option."""
+    pool_size = F.array_size("dishes").cast("long")
+    shortfall = F.col("needed") - pool_size
+    return stocked.where(shortfall > 0).select(
+        *NEED, "needed", pool_size.alias("pool_size"), shortfall.alias("shortfall")
+    )
+
+
+def compose_options(stocked: DataFrame) -> DataFrame:
+    """Fill every stocked need once per menu option.
+
+    Its dishes are laid in a ring and the options start at evenly spaced points, so they overlap
+    only where the pool is too small for them not to.
+    """
+    options, ring = F.lit(list(policy.MENU_OPTIONS)), F.array_size("dishes")
+    start = F.floor(F.col("option_no") * ring / F.array_size(options)).cast("int")
+    dish_id = F.get("dishes", (start + F.col("slot") - 1) % ring)
     return (
-        needs.join(ranked.withColumn("ranked", F.max("place").over(Window.partitionBy(POOL))), POOL)
-        .where(F.col("place") <= ring)
-        .select(
-            "*", F.posexplode(F.lit(list(policy.MENU_OPTIONS))).alias("option_no", "menu_option")
-        )
-        .withColumn("slot", (F.pmod(F.col("place") - 1 - option_start, ring) + 1).cast("int"))
-        .where(F.col("slot") <= F.col("needed"))
-        .select(*_COURSE, "slot", "display_order", "dish_id")
+        stocked.select("*", F.posexplode(options).alias("option_no", "menu_option"))
+        .withColumn("slot", F.explode(counting(F.lit(1), F.least("needed", ring))))
+        .select(*_COURSE, "slot", "display_order", dish_id.alias("dish_id"))
     )
 
 
@@ -116,12 +137,35 @@ def _inspect(
         F.asc_nulls_last("priority"), "category", "diet"
     )
     repeated = F.when(stays & (F.row_number().over(same_dish) > 1), "repeated_dish")
+    menu = Window.partitionBy(OPTION)
     return (
         slots.repartition(*OPTION)
         .withColumn("turn", F.row_number().over(in_category))
         .withColumn("surplus", first_label(surplus))
         .withColumn("barred", F.when(F.col("surplus").isNull(), _diet_breach(veg_only_cities)))
         .withColumn("barred", F.coalesce("barred", repeated))
+        .withColumns({"slots": F.count("*").over(menu), "vacancies": F.count("barred").over(menu)})
+    )
+
+
+def _spares(
+    inspected: DataFrame, items: DataFrame, dishes: DataFrame, veg_only_cities: Sequence[str]
+) -> DataFrame:
+    """For each need and option with a barred dish, the dishes that may step in, by `vacancy`."""
+    affected = inspected.where(F.col("vacancies") > 0)
+    # A menu can use up or rule out no more spares than it has slots.
+    depth = affected.agg(F.max("slots")).first()[0] or 1
+    reserve = _shortlists(_true_to_label(items, dishes, ["contains_egg"]), ["dish_id"], depth)
+    served = affected.where(F.col("surplus").isNull() & F.col("barred").isNull())
+    turn = F.row_number().over(Window.partitionBy(_COURSE).orderBy("dish_id"))
+    return (
+        affected.where(F.col("barred").isNotNull())
+        .select(_COURSE)
+        .distinct()
+        .join(reserve, POOL)
+        .where(_diet_breach(veg_only_cities).isNull())
+        .join(served, [*OPTION, "dish_id"], "left_anti")
+        .select(*_COURSE, turn.alias("vacancy"), F.col("dish_id").alias("spare"))
     )
 
 
@@ -139,31 +183,17 @@ def apply_guardrails(
     spare from the same pool; without one its slot is dropped too.
     """
     inspected = checkpointed(_inspect(menus, dishes, rules, veg_only_cities))
-    is_vacant = F.col("barred").isNotNull()
-    # A menu can use up or rule out no more spares than it has slots.
-    longest_menu = inspected.groupBy(OPTION).count().agg(F.max("count")).first()[0] or 1
-    reserve = _shortlists(
-        _true_to_label(items, dishes, ["contains_egg"]), ["dish_id"], longest_menu
-    )
-    served = inspected.where(F.col("surplus").isNull() & ~is_vacant)
-    by_id = Window.partitionBy(_COURSE).orderBy("dish_id")
-    spares = (
-        inspected.where(is_vacant)
-        .select(_COURSE)
-        .distinct()
-        .join(reserve, POOL)
-        .where(_diet_breach(veg_only_cities).isNull())
-        .join(served, [*OPTION, "dish_id"], "left_anti")
-        .select(
-            *_COURSE, F.row_number().over(by_id).alias("vacancy"), F.col("dish_id").alias("spare")
-        )
+    by_slot = Window.partitionBy(_COURSE).orderBy("slot")
+    refilled = (
+        inspected.where(F.col("barred").isNotNull())
+        .withColumn("vacancy", F.row_number().over(by_slot))
+        .join(_spares(inspected, items, dishes, veg_only_cities), [*_COURSE, "vacancy"], "left")
     )
-    by_slot = Window.partitionBy(*_COURSE, is_vacant).orderBy("slot")
     guardrail = F.coalesce("surplus", "barred")
     action = {"kept": guardrail.isNull(), "replaced": F.col("spare").isNotNull()}
     return (
-        inspected.withColumn("vacancy", F.when(is_vacant, F.row_number().over(by_slot)))
-        .join(spares, [*_COURSE, "vacancy"], "left")
+        inspected.where(F.col("barred").isNull())
+        .unionByName(refilled, allowMissingColumns=True)
         .select(
             *_COURSE,
             "slot",

@@ -2,21 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venueloom.functions import demand
 from venueloom.functions.labels import any_of, first_label, is_true
 from venueloom.functions.text import cleaned, slug
-from venueloom.schemas import EVENT_SHEET, EVENT_TERMS, EVENTS, LOAD_STAMP
+from venueloom.schemas import EVENTS, STAGING
 from venueloom.session import measured
 
 ACCEPTED = "accepted"
 NO_HOTEL = "no_hotel"
 
-# Staged columns in which a keyword forces the top tier: by default, and at the widest.
+# The staged columns in which a keyword forces the top tier, unless the caller names others.
 PRIORITY_ONLY = ("priority",)
-ALL_KEYWORD_COLUMNS = ("priority", "timing", "event_name")
+
+
+def _event_code() -> Column:
+    return F.coalesce(cleaned("event_code"), slug(cleaned("event_name")))
 
 
 def clean_events(staged: DataFrame, keyword_columns: Sequence[str] = PRIORITY_ONLY) -> DataFrame:
@@ -32,7 +35,7 @@ def clean_events(staged: DataFrame, keyword_columns: Sequence[str] = PRIORITY_ON
     has_keyword = any_of(map(demand.has_top_tier_keyword, keyword_columns))
     return staged.withColumns(
         {
-            "event_code": F.coalesce(cleaned("event_code"), slug(cleaned("event_name"))),
+            "event_code": _event_code(),
             "event_name": cleaned("event_name"),
             "timing": F.upper(cleaned("timing")),
             "priority": priority,
@@ -75,30 +78,32 @@ def resolve_hotels(staged: DataFrame, hotels: DataFrame) -> DataFrame:
     )
 
 
-def screen_rows(
-    staged: DataFrame, hotels: DataFrame, keyword_columns: Sequence[str] = PRIORITY_ONLY
-) -> DataFrame:
-    """Clean and resolve staged rows and give each a `verdict` on its own merits.
+def screen_rows(staged: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Give staged rows their key in the events table, and each a `verdict` on its own merits.
 
-    The values as they were typed stay in the struct `raw`, for the quarantine.
+    The values stay as they were typed, the code under the name `typed_code`.
     """
-    resolved = resolve_hotels(staged, hotels).withColumn("raw", F.struct(*EVENT_SHEET.columns))
     faults = {
         NO_HOTEL: F.col("hotel_id").isNull(),
-        "missing_name": F.col("event_name").isNull(),
+        "missing_name": cleaned("event_name").isNull(),
         "missing_date": F.col("start_date").isNull() | F.col("end_date").isNull(),
-        "priority_overflow": F.col("priority_overflow"),
+        "priority_overflow": demand.priority_overflows(F.col("priority")),
     }
-    return clean_events(resolved, keyword_columns).withColumn(
-        "verdict", first_label(faults, ACCEPTED)
+    return resolve_hotels(staged, hotels).withColumns(
+        {
+            "event_code": _event_code(),
+            "typed_code": F.col("event_code"),
+            "verdict": first_label(faults, ACCEPTED),
+        }
     )
 
 
-def screen_loads(
-    staged: DataFrame, hotels: DataFrame, keyword_columns: Sequence[str] = PRIORITY_ONLY
-) -> DataFrame:
-    """Like `screen_rows`, but an event that comes twice in one load is refused in every copy."""
-    screened = screen_rows(staged, hotels, keyword_columns)
+def screen_loads(staged: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Like `screen_rows`, but an event that comes twice in one load is refused in every copy.
+
+    The repeated keys are found first, from the key columns alone, so whole rows are not shuffled.
+    """
+    screened = screen_rows(staged, hotels)
     sound = F.col("verdict") == ACCEPTED
     load_key = ["load_id", *EVENTS.key]
     copies = screened.where(sound).groupBy(*load_key).agg(F.count("*").alias("copies"))
@@ -108,13 +113,12 @@ def screen_loads(
 
 
 def accepted(screened: DataFrame) -> DataFrame:
-    """The rows that passed, with their canonical values."""
-    return screened.where(F.col("verdict") == ACCEPTED).select(
-        *LOAD_STAMP, *EVENTS.key, *EVENT_TERMS
-    )
+    """The rows that passed."""
+    return screened.where(F.col("verdict") == ACCEPTED)
 
 
 def quarantined(screened: DataFrame) -> DataFrame:
     """The rows that did not pass, as they were typed."""
     refused = screened.where(F.col("verdict") != ACCEPTED)
-    return refused.select(*LOAD_STAMP, "raw.*", "hotel_id", "verdict")
+    typed = refused.withColumn("event_code", F.col("typed_code"))
+    return typed.select(*STAGING.columns, "hotel_id", "verdict")

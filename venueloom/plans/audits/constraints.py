@@ -1,10 +1,13 @@
 """Checking the stored tables against their declared rules."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from venueloom.operators import constraints
 from venueloom.operators.reports import stacked
 from venueloom.schemas import CALENDAR, EVENTS, HALLS, MENU_TABLES
+from venueloom.session import side_by_side
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
 
@@ -26,11 +29,12 @@ def check_not_null(
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The values of any declared key that occur more than once."""
     source = Source(spark, source_dir)
-    return stacked(
-        constraints.repeated_keys(source.read(table), table, key)
+    checks = [
+        partial(constraints.repeated_keys, source.read(table), table, key)
         for table in MAINTAINED
         for key in (table.key, *table.other_keys)
-    )
+    ]
+    return stacked(side_by_side(spark, *checks))
 
 
 def check_foreign_keys(

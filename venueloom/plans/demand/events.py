@@ -30,8 +30,8 @@ def merge_staged(
 ) -> DataFrame:
     """Screen staged rows, write what they bring and what is refused, then the merged events."""
     rows = staging.clamp_priorities(staged) if clamp else staged
-    screened = screening.screen_loads(rows, hotels, keyword_columns)
-    versions = events.latest_versions(screening.accepted(screened))
+    screened = screening.screen_loads(rows, hotels)
+    versions = events.latest_versions(screening.accepted(screened), keyword_columns=keyword_columns)
     refused = screening.quarantined(screened)
     written = output.replace_all({STAGED_VERSIONS: versions, QUARANTINED_ROWS: refused}, tag)
     if strict and not written[QUARANTINED_ROWS].where(events.is_offending()).isEmpty():
@@ -110,10 +110,12 @@ def upsert_events_all_or_nothing(
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     stored = source.latest(EVENTS, output)
     screened = screening.screen_loads(source.staged, source.hotels)
+    refused = output.replace(QUARANTINED_ROWS, screening.quarantined(screened))
+    resolved = screening.resolve_hotels(source.staged, source.hotels)
     written = output.replace_all(
         {
-            "load_verdicts": events.judge_loads(screened),
-            "offending_staged_rows": screening.quarantined(screened.where(events.is_offending())),
+            "load_verdicts": events.judge_loads(source.staged, resolved, refused),
+            "offending_staged_rows": refused.where(events.is_offending()),
         }
     )
     loads = written["load_verdicts"]

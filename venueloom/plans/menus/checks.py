@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from venueloom.operators import menu_checks
 from venueloom.operators.reports import row_counts, stacked
 from venueloom.policy import BREAKFAST_EGG_CITIES, VEG_ONLY_CITIES
+from venueloom.session import measured
 from venueloom.sources.menu_policy import current_rules
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
@@ -115,4 +116,4 @@ def menu_diet_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def package_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where packages break the menu policy in force."""
     source = Source(spark, source_dir)
-    return menu_checks.rule_violations(source.constructs, current_rules(source.uploads))
+    return menu_checks.rule_violations(source.constructs, measured(current_rules(source.uploads)))

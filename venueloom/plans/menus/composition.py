@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from venueloom.operators import menu_composition, menu_pools
 from venueloom.operators.menu_pools import greatest_need, needs_of, pools_of
-from venueloom.session import side_by_side
+from venueloom.session import checkpointed, measured, side_by_side
 from venueloom.sources.menu_policy import current_rules
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
@@ -20,10 +20,14 @@ def _shelf(hotel_code: Column) -> Column:
     return F.pmod(F.hash(hotel_code), _SHELVES)
 
 
+def _stocked(source: Source, needs: DataFrame) -> DataFrame:
+    pools = pools_of(source.items, source.dishes)
+    return menu_composition.stock_needs(needs, pools, greatest_need(source.constructs))
+
+
 def menu_options(source: Source, needs: DataFrame) -> DataFrame:
     """The menu options that meet some or all needs."""
-    pools = pools_of(source.items, source.dishes)
-    return menu_composition.compose_options(needs, pools, greatest_need(source.constructs))
+    return menu_composition.compose_options(_stocked(source, needs))
 
 
 def read_hotel_menus(output: Warehouse, hotel_code: str) -> DataFrame:
@@ -45,17 +49,15 @@ def compose_menus(spark: SparkSession, source_dir: str, output_dir: str | None =
     `read_hotel_menus` fetches one hotel's menus without reading the others.
     """
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
-    shelved = (
-        menu_options(source, needs_of(source.catalog, source.constructs))
-        .withColumn("shelf", _shelf(F.col("hotel_code")))
-        .hint("rebalance", "shelf")
-        .sortWithinPartitions("shelf", "hotel_code")
-    )
-    short = menu_pool_shortfalls(spark, source_dir).where(F.col("shortfall") > 0)
+    shelf = _shelf(F.col("hotel_code"))
+    needs = needs_of(source.catalog, source.constructs).withColumn("shelf", shelf)
+    stocked = checkpointed(_stocked(source, needs).hint("rebalance", "shelf"))
+    options = menu_composition.compose_options(stocked)
+    shelved = options.withColumn("shelf", shelf).sortWithinPartitions("shelf", "hotel_code")
     menus, _ = side_by_side(
         spark,
         lambda: output.replace(MENUS, shelved, partition_by=["shelf"]),
-        lambda: output.replace("short_pools", short),
+        lambda: output.replace("short_pools", menu_composition.understocked(stocked)),
     )
     return menus.drop("shelf")
 
@@ -71,7 +73,7 @@ def apply_menu_guardrails(spark: SparkSession, source_dir: str) -> DataFrame:
     """The composed menus, with dishes that break the policy or a diet rule replaced or dropped."""
     source = Source(spark, source_dir)
     menus = menu_options(source, needs_of(source.catalog, source.constructs))
-    rules = current_rules(source.uploads)
+    rules = measured(current_rules(source.uploads))
     return menu_composition.apply_guardrails(menus, source.items, source.dishes, rules)
 
 
