@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.helpers import INPUT_TABLES, settings, write_tables
+from tests.helpers import AS_ON_A_CLUSTER, INPUT_TABLES, LOCAL_SETTINGS, settings, write_tables
 from tests.messy import messy_tables
 from venueloom.session import build_session
 from venueloom.sources.warehouse import Warehouse
@@ -14,15 +14,8 @@ from venueloom.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("local[*]", LOCAL_SETTINGS | shared)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -30,13 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
-    """Plans as for large tables, with many partitions and no broadcast, in a far-off time zone."""
-    changes = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
-    with settings(spark, changes):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield
 
 

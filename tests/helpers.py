@@ -16,6 +16,19 @@ from pyspark.sql.types import StructType
 from venueloom import schemas
 from venueloom.schemas import Table
 
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.shuffle.partitions": "8",
+}
+
+# Plans as for large tables, with many partitions and no broadcast, in a far-off time zone.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
+
 INPUT_TABLES = (
     schemas.HOTELS,
     schemas.HALLS,

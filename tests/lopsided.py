@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 
+from tests.helpers import LOCAL_SETTINGS
 from venueloom.jobs import all_jobs
 from venueloom.session import build_session
 
@@ -41,8 +42,7 @@ _HOT_VALUES = {
 
 # Plans as for large tables, with the sizes at which Spark splits a partition scaled down to match.
 _SETTINGS = {
-    "spark.driver.memory": "4g",
-    "spark.ui.showConsoleProgress": "false",
+    **LOCAL_SETTINGS,
     "spark.sql.shuffle.partitions": "24",
     "spark.sql.files.minPartitionNum": str(COPIES),
     "spark.sql.autoBroadcastJoinThreshold": "-1",

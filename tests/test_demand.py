@@ -319,6 +319,7 @@ def test_runbook_resumes_after_a_stop_at_every_stage(
     expected = runbook_totals(messy, tmp_path)
     assert expected["events_inserted"] > 0
     assert totals_of(run_demand_runbook(spark, messy, output.root)) == expected
+    events.retier_events_by_keywords(spark, messy, output.root)
     assert totals_of(run_demand_runbook(spark, messy, output.root)) == expected
     next_run = run_demand_runbook(spark, messy, output.root, run_id="next")
     assert totals_of(next_run) == expected | {"events_inserted": 0}

@@ -70,6 +70,7 @@ def test_suggested_tiers_beat_the_commonest_tier_by_far(spark, sample):
     rows = rows_of(predictions.suggest_event_tier(spark, sample))
     agreement = np.mean(column(rows, "stored_tier") == column(rows, "suggested_tier"))
     assert agreement >= max(Counter(column(rows, "stored_tier")).values()) / len(rows) + 0.2
+    assert column(rows, "confidence").mean() == pytest.approx(agreement, abs=0.05)
 
 
 def test_suggested_tiers_ignore_priorities_and_the_tiers_being_scored(spark, messy, tmp_path):

@@ -1,17 +1,44 @@
 """Every job whose result SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import AS_ON_A_CLUSTER, assert_same_rows, run_sql, settings
 from venueloom.jobs import all_jobs, plain_sql_by_job
 
 JOBS = all_jobs()
 STATEMENTS = plain_sql_by_job()
 
 
+def run_selected_jobs(request, spark, folder):
+    """Run, a few at a time, the jobs of the selected tests that use the requesting fixture."""
+
+    def run(name):
+        return JOBS[name](spark, folder).toArrow()
+
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = sorted({test.callspec.params["name"] for test in users})
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module", params=["sample", "messy"])
+def folder_and_runs(request, spark):
+    folder = request.getfixturevalue(request.param)
+    with settings(spark, AS_ON_A_CLUSTER if request.param == "messy" else {}):
+        return folder, run_selected_jobs(request, spark, folder)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty):
+    return run_selected_jobs(request, spark, empty)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_returns_what_its_sql_states(spark, tables, name):
-    actual, expected = JOBS[name](spark, tables).toArrow(), run_sql(tables, STATEMENTS[name])
+def test_job_returns_what_its_sql_states(folder_and_runs, name):
+    folder, runs = folder_and_runs
+    actual, expected = runs[name].result(), run_sql(folder, STATEMENTS[name])
     assert expected.num_rows > 0
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [
@@ -21,8 +48,8 @@ def test_job_returns_what_its_sql_states(spark, tables, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty, name):
-    rows = JOBS[name](spark, empty).toArrow().to_pylist()
+def test_job_copes_with_empty_tables(empty, empty_runs, name):
+    rows = empty_runs[name].result().to_pylist()
     if name in STATEMENTS:
         assert_same_rows(rows, run_sql(empty, STATEMENTS[name]).to_pylist())
     elif name == "run_demand_runbook":

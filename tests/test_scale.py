@@ -11,6 +11,8 @@ from tests import lopsided
 from tests.helpers import INPUT_TABLES, rows_of
 from venueloom.jobs import all_jobs
 from venueloom.operators import hot_keys
+from venueloom.sources import menu_policy, sheets
+from venueloom.sources.tables import Source
 
 # Between them these use every operator that meets a hot hotel, day, event, load, pool or dish.
 JOBS_WITH_HOT_KEYS = (
@@ -87,7 +89,7 @@ def test_joins_on_ranges_and_likeness_are_equi_joins(spark, messy, as_on_a_clust
         ("calendar_monthly", "GreaterThanOrEqual(event_date,2025-10-01)", "source_codes"),
         ("dish_pool", "EqualTo(outlet,Lotus)", "is_available"),
         ("menu_pool_shortfalls", "EqualTo(active,true)", "description"),
-        ("package_rule_violations", "EqualTo(kind,package_rules)", "notes"),
+        ("package_rule_violations", "IsNotNull(total_required)", "notes"),
         ("price_quotes", "IsNotNull(code)", "follow_ups"),
     ],
 )
@@ -95,3 +97,12 @@ def test_filters_and_column_choices_reach_the_scan(spark, messy, capsys, name, p
     plan = plan_of(spark, name, messy, capsys)
     assert any(pushed in line for line in re.findall("PushedFilters: .*", plan))
     assert not any(unread in line for line in re.findall("ReadSchema: .*", plan))
+
+
+@pytest.mark.parametrize(
+    ("read", "kind"),
+    [(menu_policy.read_documents, "package_rules"), (sheets.read_event_sheets, "demand_events")],
+)
+def test_the_kind_of_upload_reaches_the_scan(spark, messy, capsys, read, kind):
+    read(Source(spark, messy).uploads).explain("formatted")
+    assert f"EqualTo(kind,{kind})" in capsys.readouterr().out

@@ -1,3 +1,4 @@
+from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows_of, write_tables
-from venueloom.schemas import DISHES, HOTELS
+from venueloom.schemas import DISHES, EVENTS, HOTELS
 from venueloom.session import shared_folder
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
@@ -62,6 +63,12 @@ def test_defaults_fill_absent_columns_but_not_nulls(spark):
     assert (dish["veg_flag"], dish["active"], dish["grammage_g"]) == (True, None, 120)
 
 
+def test_events_without_times_are_stamped_with_the_present(spark):
+    started = datetime.now(UTC)
+    (event,) = rows_of(EVENTS.conform(spark.range(1)))
+    assert started <= event["created_at"] == event["updated_at"]
+
+
 def test_output_goes_to_the_folder_that_the_session_names(spark):
     assert Path(Warehouse(spark).root).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,25 +33,29 @@ def _features() -> list[Column]:
     return [feature.cast("double") for feature in amounts + flags]
 
 
-def confirmation_chances(enquiries: DataFrame, train_before: datetime) -> DataFrame:
-    """Fit a logistic regression to enquiries made before a time and score the later ones."""
+def _fit(earlier: DataFrame) -> list[float]:
+    """The intercept and then one weight per feature."""
     features = _features()
-    confirmed = is_true(F.array_contains("follow_ups.action", "confirm"))
+    examples = earlier.select(F.col("confirmed").cast("long"), F.array(features))
+    # One blank example of each outcome keeps the fit defined without any history.
+    priors = earlier.sparkSession.range(2, numPartitions=1).select(
+        "id", F.lit([0.0] * len(features))
+    )
+    training = examples.union(priors).toDF("label", "features")
+    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(
+        training.withColumn("features", array_to_vector("features"))
+    )
+    # The last digits depend on the order in which tasks finish; without them, scores repeat.
+    return [round(float(weight), 6) for weight in (model.intercept, *model.coefficients)]
 
-    def described(rows: DataFrame) -> DataFrame:
-        return once_each(rows.withColumn("confirmed", confirmed)).select(
-            "enquiry_id", "confirmed", array_to_vector(F.array(*features)).alias("features")
-        )
 
+def confirmation_chances(enquiries: DataFrame, train_before: datetime) -> DataFrame:
+    """Fit a logistic regression to enquiries made before a time and score the later ones."""
+    confirmed = is_true(F.array_contains("follow_ups.action", "confirm"))
+    labelled = enquiries.withColumn("confirmed", confirmed)
     is_earlier = F.col("enquired_at") < train_before
-    examples = described(enquiries.where(is_earlier)).select(
-        F.col("confirmed").cast("long").alias("label"), "features"
-    )
-    # One blank example of each outcome keeps the fit defined without any history.
-    priors = enquiries.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").alias("label"), array_to_vector(F.lit([0.0] * len(features))).alias("features")
-    )
-    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples.unionByName(priors))
-    return model.transform(described(enquiries.where(~is_earlier))).select(
-        "enquiry_id", "confirmed", vector_to_array("probability")[1].alias("probability")
+    intercept, *weights = _fit(once_each(labelled.where(is_earlier)))
+    log_odds = intercept + sum(feature * weight for feature, weight in zip(_features(), weights))
+    return once_each(labelled.where(~is_earlier)).select(
+        "enquiry_id", "confirmed", (1 / (1 + F.exp(-log_odds))).alias("probability")
     )

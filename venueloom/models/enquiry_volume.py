@@ -26,7 +26,9 @@ def _chain_forecast(history: DataFrame, history_weeks: int, weeks_ahead: int) ->
     weeks = weeks.withColumn("features", array_to_vector(F.array(week.cast("double"), *wave)))
     totals = history.groupBy("week").agg(F.sum("count").alias("label"))
     past = weeks.where(week < 0).join(totals, "week", "left").fillna(0, ["label"])
-    model = LinearRegression(solver="normal", regParam=1e-6).fit(checkpointed(past))
+    # One row per week of history, in a fixed order so that the fit repeats to the last digit.
+    in_order = checkpointed(past.repartition(1).sortWithinPartitions("week"))
+    model = LinearRegression(solver="normal", regParam=1e-6).fit(in_order)
     return model.transform(weeks.where(week >= 0)).select(
         "week", F.greatest("prediction", F.lit(0.0)).alias("chain_forecast")
     )
@@ -53,7 +55,8 @@ def forecast_volume(
         .count()
     )
     history = counts.where(week < 0)
-    weight = F.sum(F.col("count") * F.pow(2, week / _SHARE_HALF_LIFE_WEEKS))
+    freshness = F.pow(2, week / _SHARE_HALF_LIFE_WEEKS).cast("decimal(7,6)")
+    weight = F.sum(F.col("count") * freshness).cast("double")
     standing = history.groupBy("hotel_id").agg(F.sum("count").alias("past"), weight.alias("weight"))
     share = F.try_divide("weight", history.select(weight).scalar())
     coming = _chain_forecast(history, history_weeks, weeks_ahead)

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -42,7 +42,8 @@ def _clues() -> Column:
 def suggest_tiers(events: DataFrame, train_before: datetime) -> DataFrame:
     """Learn from events created before a time and suggest a tier for all others.
 
-    Naive Bayes over hashed clues trains in one pass and needs no vocabulary.
+    Hashed clues need no vocabulary. They overlap a good deal, which logistic regression allows for,
+    so its confidence can be read as the chance of being right.
     """
     is_known = is_true(F.col("created_at") < train_before)
     described = events.withColumn("clues", _clues())
@@ -52,7 +53,8 @@ def suggest_tiers(events: DataFrame, train_before: datetime) -> DataFrame:
         F.col("id").alias("label"), F.array().alias("clues")
     )
     hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES)
-    model = NaiveBayes().fit(hasher.transform(examples.unionByName(priors)))
+    learner = LogisticRegression(regParam=0.001, standardization=False, maxIter=20)
+    model = learner.fit(hasher.transform(examples.unionByName(priors)))
     return model.transform(hasher.transform(described.where(~is_known))).select(
         "id",
         F.col("demand_tier").alias("stored_tier"),

@@ -22,7 +22,7 @@ def _runs(accepted: DataFrame) -> DataFrame:
     in_order = hot_keys.within_slice(*ARRIVAL_ORDER)
     starts_run = ~F.col("state").eqNullSafe(F.lag("state").over(in_order))
     return (
-        hot_keys.sliced(rows, KEY, ARRIVAL_ORDER)
+        hot_keys.task_per_slice(hot_keys.sliced(rows, KEY, ARRIVAL_ORDER))
         .withColumn("starts_run", starts_run)
         .withColumn("run_no", F.count_if("starts_run").over(in_order))
         .groupBy(GROUP, SLICE, "run_no", "state")

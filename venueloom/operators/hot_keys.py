@@ -58,6 +58,11 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return checkpointed(in_ranges).withColumn(GROUP, F.struct(*keys))
 
 
+def task_per_slice(slices: DataFrame) -> DataFrame:
+    """Keep slices apart for a window, whose own hashing would put several of them in one task."""
+    return slices.repartitionById(max(slices.rdd.getNumPartitions(), 1), SLICE)
+
+
 def within_slice(*order: Column | str) -> WindowSpec:
     """The rows of one group in one slice."""
     return Window.partitionBy(GROUP, SLICE).orderBy(*order)
@@ -90,7 +95,8 @@ def numbered(
     sizes = slices.groupBy(GROUP, SLICE).count()
     offsets = sizes.select(GROUP, SLICE, F.sum("count").over(slices_before()).alias("rows_before"))
     number = F.coalesce("rows_before", F.lit(0)) + F.row_number().over(within_slice(*order))
-    return with_neighbours(slices, offsets).select(*rows.columns, number.alias(name))
+    stitched = with_neighbours(task_per_slice(slices), offsets)
+    return stitched.select(*rows.columns, number.alias(name))
 
 
 def least_so_far(
@@ -103,7 +109,8 @@ def least_so_far(
         GROUP, SLICE, F.min("least").over(slices_before()).alias("least_before")
     )
     least = F.least("least_before", F.min(column).over(within_slice(*order)))
-    return with_neighbours(slices, carried).withColumn(column, least).select(rows.columns)
+    stitched = with_neighbours(task_per_slice(slices), carried)
+    return stitched.withColumn(column, least).select(rows.columns)
 
 
 def first_rows(

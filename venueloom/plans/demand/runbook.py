@@ -65,12 +65,13 @@ def run_demand_runbook(
     _create_missing_tables(source, output)
     if not all(output.has(table, run_id) for table in (STAGING.name, UNREADABLE_RECORDS)):
         _stage_sheets(source, output, run_id)
-    staged = output.read(STAGING.name)
+    staged = output.read_tagged(STAGING.name, run_id)
     if not output.has(EVENTS.name, run_id):
         merge_staged(
             staged, source.hotels, source.latest(EVENTS, output), output, run_id, clamp=clamp
         )
-    events = output.read(EVENTS.name)
+    versions = output.read_tagged(STAGED_VERSIONS, run_id)
+    events = output.read_tagged(EVENTS.name, run_id)
     merged_days = calendar.upsert_days(
         source.latest(CALENDAR, output), calendar.derive_calendar(events)
     )
@@ -80,7 +81,7 @@ def run_demand_runbook(
 
     totals = {
         "staged": staged.agg(F.count("*")),
-        "accepted": output.read(STAGED_VERSIONS).agg(F.coalesce(F.sum("accepted_rows"), F.lit(0))),
+        "accepted": versions.agg(F.coalesce(F.sum("accepted_rows"), F.lit(0))),
         "events_inserted": events.agg(F.count_if(F.col("merge_action") == "inserted")),
         "events": events.agg(F.count("*")),
         "calendar_days": days.agg(F.count("*")),

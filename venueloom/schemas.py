@@ -6,7 +6,7 @@ Parquet enforces none of the rules, so loaders and `operators.constraints` read
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venueloom import policy
@@ -45,9 +45,13 @@ class Table:
         A default fills a column that is absent altogether; a null that is there stays null.
         """
         absent = self.columns.keys() - set(rows.columns)
-        filled = rows.withColumns({name: F.lit(self.defaults.get(name)) for name in absent})
+        filled = rows.withColumns({name: self._default(name) for name in absent})
         return filled.select([F.col(name).cast(self.columns[name]) for name in self.columns])
 
+    def _default(self, column: str) -> Column:
+        default = self.defaults.get(column)
+        return default() if callable(default) else F.lit(default)
+
 
 ADJUSTMENT_COLUMNS = {
     "fnb_adjust_type": "string",
@@ -144,7 +148,13 @@ EVENTS = Table(
     ),
     key=("hotel_id", "event_code"),
     other_keys=[("id",)],
-    defaults={"allow_bot_discount": False, "is_blackout": False, "demand_tier": "LOW"},
+    defaults={
+        "allow_bot_discount": False,
+        "is_blackout": False,
+        "demand_tier": "LOW",
+        "created_at": F.current_timestamp,
+        "updated_at": F.current_timestamp,
+    },
     domains={
         "demand_tier": policy.TIERS,
         "fnb_adjust_type": tuple(policy.ADJUST_TYPE_SPELLINGS),

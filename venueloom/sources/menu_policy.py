@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from venueloom.functions.labels import first_label, is_true
 from venueloom.schemas import Table
+from venueloom.session import checkpointed, measured
 from venueloom.sources.sheets import FILE_COLUMNS, of_kind
 
 RULES = Table(
@@ -90,4 +91,5 @@ def rules_of(documents: DataFrame) -> DataFrame:
 
 def current_rules(uploads: DataFrame) -> DataFrame:
     """The rules of the policy in force."""
-    return rules_of(read_documents(uploads)).where("is_current")
+    documents = checkpointed(read_documents(uploads).drop("body"))
+    return measured(rules_of(documents).where("is_current"))

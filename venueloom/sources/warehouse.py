@@ -29,6 +29,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_shared_path(spark, "output")
+        # By folder, to spare Spark from inferring what this run has written itself.
         self._schemas: dict[str, StructType] = {}
 
     def replace(
@@ -53,7 +54,14 @@ class Warehouse:
         folders = self.current_folders(table)
         if not folders:
             raise FileNotFoundError(f"No table {table} has been written under {self.root}.")
-        return self._read_folders(table, folders, schema)
+        return self._read_folders(folders, schema)
+
+    def read_tagged(self, table: str, tag: str) -> DataFrame:
+        """The rows that were written under a tag, whatever has been written since."""
+        folder = self._last_complete(table, tag)
+        if folder is None:
+            raise FileNotFoundError(f"Table {table} under {self.root} has no write tagged {tag}.")
+        return self._read_folders([folder])
 
     def current_folders(self, table: str) -> list[str]:
         """The folders that make up the table, oldest first; none if it was never written."""
@@ -76,9 +84,9 @@ class Warehouse:
         return folder and folder.rpartition(".")[2]
 
     def _read_folders(
-        self, table: str, folders: Sequence[str], schema: StructType | str | None = None
+        self, folders: Sequence[str], schema: StructType | str | None = None
     ) -> DataFrame:
-        schema = schema or self._schemas.get(table)
+        schema = schema or self._schemas.get(folders[-1])
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
 
     def _writes(self, table: str) -> list[re.Match]:
@@ -104,5 +112,5 @@ class Warehouse:
             folder = f"{self.root}/{table}/{number:09d}.{mode}.{tag}"
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.parquet(folder, partitionBy=list(partition_by))
-        self._schemas[table] = rows.schema
-        return self._read_folders(table, [folder])
+            self._schemas[folder] = rows.schema
+        return self._read_folders([folder])

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from venueloom.operators.alerts import asked_days, blackout_days, first_blackouts
 from venueloom.operators.calendar import DAY_KEY
+from venueloom.operators.enquiries import once_each
 from venueloom.operators.hot_keys import look_up
 from venueloom.schemas import ENQUIRIES, STAGING, Table
 from venueloom.session import side_by_side
@@ -47,7 +48,7 @@ def keep_alerts(
         if alerts.has_batch(batch_id):
             return
         tag = batch_tag(ALERTS.name, batch_id)
-        new_enquiries = batch.where(F.col("enquiry").isNotNull()).select("enquiry.*")
+        new_enquiries = once_each(batch.where(F.col("enquiry").isNotNull()).select("enquiry.*"))
         new_rows = batch.where(F.col("staged").isNotNull()).select("staged.*")
         new_asked, new_blackouts = side_by_side(
             output.spark,
