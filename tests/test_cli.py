@@ -30,6 +30,12 @@ def test_a_report_is_printed(spark, messy, capsys):
     assert "Bengaluru" in printed and "Guruvayur" not in printed
 
 
+def test_a_job_that_writes_must_be_told_where(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["build_demand_calendar", "tables"])
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
 def test_the_clock_is_the_real_one_unless_given():
     started = datetime.now(UTC)
     parser = build_parser()

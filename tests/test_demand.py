@@ -230,6 +230,22 @@ def test_a_change_set_turns_the_old_calendar_into_a_full_rebuild(spark, tables,
     assert_same_rows(calendar_upkeep.apply_changes(applied, changes), applied)
 
 
+def test_incremental_refreshes_build_on_each_other(spark, with_load, output, stopped_before):
+    first, second = with_load(FIRST_LOAD), with_load(SECOND_LOAD, load_id=2)
+    with stopped_before(EVENTS.name):
+        calendar.refresh_calendar_incrementally(spark, first, output.root)
+    calendar.refresh_calendar_incrementally(spark, first, output.root)
+    changes = by_day(calendar.refresh_calendar_incrementally(spark, second, output.root))
+    assert {when: row["change_type"] for when, row in changes.items()} == {
+        "10-20": "update",
+        "10-21": "delete",
+        "10-22": "delete",
+        "10-23": "update",
+        "10-25": "insert",
+    }
+    assert calendar.calendar_drift(spark, output.root).isEmpty()
+
+
 def test_repairs_leave_nothing_to_repair(spark, messy, output):
     repaired = {
         row["id"] for row in rows_of(calendar.repair_blackout_discounts(spark, messy, output.root))

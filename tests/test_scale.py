@@ -31,6 +31,7 @@ JOBS_WITH_HOT_KEYS = (
     "resolve_event_overlaps",
     "sla_policy_gaps",
     "stream_blackout_alerts",
+    "stream_demand_calendar",
     "stream_quote_enquiries",
     "upsert_events_all_or_nothing",
 )

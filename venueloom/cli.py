@@ -31,13 +31,17 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     now = datetime.now(UTC)
     real_clock = {"today": now.date(), "now": now}
     command.add_argument("source_dir", help="folder of the input tables")
-    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        command.add_argument(
-            f"--{name.replace('_', '-')}",
-            default=real_clock.get(name, parameter.default),
-            help="default: %(default)s",
-            **_option(parameter),
-        )
+    parameters = inspect.signature(job).parameters
+    if "output_dir" in parameters:
+        command.add_argument("--output-dir", required=True, help="folder to write tables to")
+    for name, parameter in parameters.items():
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            command.add_argument(
+                f"--{name.replace('_', '-')}",
+                default=real_clock.get(name, parameter.default),
+                help="default: %(default)s",
+                **_option(parameter),
+            )
     command.add_argument("--show", type=int, default=20, help="rows of the result to print")
     command.add_argument("--save", help="write the whole result to this new folder instead")
 

@@ -26,9 +26,8 @@ def _area() -> Column:
 
 def _venues(hotels: DataFrame, halls: DataFrame) -> DataFrame:
     """The most people that each hotel can seat in each style."""
-    largest = layouts(halls).groupBy("hotel_id", "seating_style").agg(
-        F.max("capacity").alias("seats")
-    )
+    seats = F.max("capacity").alias("seats")
+    largest = layouts(halls).groupBy("hotel_id", "seating_style").agg(seats)
     return largest.join(hotels, F.col("hotel_id") == F.col("id")).select(
         _area().alias("area"),
         "seating_style",

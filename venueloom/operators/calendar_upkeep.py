@@ -53,7 +53,7 @@ def drift(stored: DataFrame, derived: DataFrame) -> DataFrame:
     )
 
 
-def _affected_days(events: DataFrame, versions: DataFrame) -> DataFrame:
+def affected_days(events: DataFrame, versions: DataFrame) -> DataFrame:
     """The days that an event covered or now covers, where its new version matters to a day."""
     shape = F.struct(*_SHAPE)
     reshaped = (
@@ -62,23 +62,24 @@ def _affected_days(events: DataFrame, versions: DataFrame) -> DataFrame:
         .where(~F.col("new").eqNullSafe(F.col("old")))
         .select("hotel_id", F.inline(F.array("old", "new")))
     )
-    return event_days(reshaped).select(DAY_KEY).distinct()
+    return measured(event_days(reshaped).select(DAY_KEY).distinct())
 
 
-def calendar_changes(calendar: DataFrame, events: DataFrame, versions: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes that new event `versions` make to the `events`' calendar.
+def calendar_changes(
+    days: DataFrame, old_days: DataFrame, events: DataFrame, versions: DataFrame
+) -> DataFrame:
+    """The inserts, updates and deletes that new `versions` of `events` make to their calendar.
 
-    `versions` holds at most one row per event. Only the days that they touch are merged again and
-    compared, so the shuffle is the size of the change rather than of the calendar.
+    Only the `affected_days` are merged again and compared with `old_days`, the calendar's rows for
+    them, so the shuffle is the size of the change rather than of the calendar.
     """
-    days = measured(_affected_days(events, versions))
     unchanged = events.join(versions, KEY, "left_anti")
     new_events = unchanged.select(*KEY, *_SHAPE).unionByName(versions.select(*KEY, *_SHAPE))
     new_days = merge_days(event_days(new_events).join(days, DAY_KEY, "left_semi"))
     change_type = first_label(
         {"insert": F.col("stored").isNull(), "delete": F.col("derived").isNull()}, "update"
     )
-    return _differing_days(calendar.join(days, DAY_KEY, "left_semi"), new_days).select(
+    return _differing_days(old_days, new_days).select(
         *DAY_KEY, "derived.*", change_type.alias("change_type")
     )
 

@@ -35,23 +35,23 @@ def fitting_halls(enquiries: DataFrame, halls: DataFrame) -> DataFrame:
 
 
 def with_tightest_hall(enquiries: DataFrame, halls: DataFrame) -> DataFrame:
-    """Add the `hall_id` and `outlet` of the tightest fit, null if there is none.
+    """Add the tightest fit's `hall_id` and `outlet` and the number of halls `fitting`, or nulls.
 
     Each hall is the answer for the head counts above the next smaller one, so an enquiry meets one
     row at most and nothing is ranked.
     """
-    by_size = Window.partitionBy(_LAYOUT).orderBy("capacity")
+    by_size = Window.partitionBy(_LAYOUT).orderBy(F.desc("capacity"))
     steps = (
         layouts(halls)
         .groupBy(*_LAYOUT, "capacity")
-        .agg(F.min("hall_id").alias("hall_id"), F.min_by("outlet", "hall_id").alias("outlet"))
+        .agg(F.min(F.struct("hall_id", "outlet")).alias("first"), F.count("*").alias("halls"))
         .select(
             F.col("hotel_id").alias("step_hotel"),
             F.col("seating_style").alias("step_style"),
-            (F.lag("capacity", default=0).over(by_size) + 1).alias("step_from"),
+            (F.lead("capacity", default=0).over(by_size) + 1).alias("step_from"),
             F.col("capacity").alias("step_to"),
-            "hall_id",
-            "outlet",
+            "first.*",
+            F.sum("halls").over(by_size).cast("int").alias("fitting"),
         )
     )
     on_step = (
@@ -59,7 +59,8 @@ def with_tightest_hall(enquiries: DataFrame, halls: DataFrame) -> DataFrame:
         & (F.col("seating_style") == F.col("step_style"))
         & F.col("pax").between(F.col("step_from"), F.col("step_to"))
     )
-    return look_up(enquiries, steps, on_step).select(*enquiries.columns, "hall_id", "outlet")
+    fitted = look_up(enquiries, steps, on_step)
+    return fitted.select(*enquiries.columns, "hall_id", "outlet", "fitting")
 
 
 def _serve_in_turn(requests: Column) -> Column:
@@ -71,38 +72,43 @@ def _serve_in_turn(requests: Column) -> Column:
     return F.aggregate(requests, F.array().cast("array<bigint>"), serve)
 
 
-def allocate(enquiries: DataFrame, halls: DataFrame) -> DataFrame:
-    """Queue enquiries by hotel, date and meal period, and give each the tightest free hall.
+def _contenders(queue: DataFrame, halls: DataFrame) -> DataFrame:
+    """The queued enquiries that can still get a hall, each with its `choices`, tightest first.
 
     Enquiries that fit the same n halls want them in the same order, so only the first n of them
-    can get one. Those few are served in turn; a queue of any length behind them is only numbered.
+    have a chance. The one at position p needs p choices, as those ahead take one hall each.
     """
     in_order = F.sort_array(F.collect_list(F.struct(*_TIGHTEST_FIRST)))
-    stock = layouts(halls).groupBy(_LAYOUT).agg(in_order.alias("halls"))
-    fitting = F.array_size(F.filter("halls", lambda hall: hall["capacity"] >= F.col("pax")))
-    asking = enquiries.dropna(subset=_SITTING).where(F.col("pax") >= 1)
+    stock = layouts(halls).groupBy(_LAYOUT).agg(in_order["hall_id"].alias("hall_ids"))
+    most_halls = stock.agg(F.max(F.array_size("hall_ids"))).first()[0] or 1
+    alike = [*_SITTING, "seating_style", "fitting"]
+    leading = first_rows(queue, alike, ["queue_position"], most_halls, "place")
+    choices = F.slice("hall_ids", -F.col("fitting"), F.least("fitting", "queue_position"))
+    hopeful = look_up(leading.where(F.col("place") <= F.col("fitting")), stock, _LAYOUT, "inner")
+    return hopeful.select(*_SITTING, "queue_position", "enquiry_id", choices.alias("choices"))
+
+
+def allocate(enquiries: DataFrame, halls: DataFrame) -> DataFrame:
+    """Queue enquiries by hotel, date and meal period, and give each the tightest free hall.
+
+    Only the contenders are served in turn, and their number depends on the hotel's rooms alone. A
+    queue of any length behind them is merely numbered.
+    """
     eligible = (
-        look_up(asking, stock, _LAYOUT, "inner")
-        .select(*_SITTING, *_FIRST_COME, "seating_style", fitting.alias("fitting"))
-        .where(F.col("fitting") > 0)
+        with_tightest_hall(enquiries, halls)
+        .select(*_SITTING, *_FIRST_COME, "seating_style", "fitting")
+        .dropna()
     )
     queue = numbered(eligible, _SITTING, _FIRST_COME, "queue_position")
-
-    most_halls = stock.agg(F.max(F.array_size("halls"))).first()[0] or 1
-    alike = [*_SITTING, "seating_style", "fitting"]
-    contenders = first_rows(queue, alike, ["queue_position"], most_halls, "place")
-    # Those ahead in the queue can have taken only one hall each.
-    choices = F.slice(
-        "halls.hall_id", -F.col("fitting"), F.least("fitting", "queue_position").cast("int")
-    )
-    request = F.struct("queue_position", "enquiry_id", choices.alias("choices"))
+    queue = queue.withColumn("queue_position", F.col("queue_position").cast("int"))
+    request = F.struct("queue_position", "enquiry_id", "choices")
     served = (
-        look_up(contenders.where(F.col("place") <= F.col("fitting")), stock, _LAYOUT, "inner")
+        _contenders(queue, halls)
         .groupBy(_SITTING)
         .agg(F.sort_array(F.collect_list(request)).alias("requests"))
         .select(F.col("requests.enquiry_id"), _serve_in_turn(F.col("requests")).alias("hall_id"))
         .select(F.inline(F.arrays_zip("enquiry_id", "hall_id")))
     )
     return queue.join(served, "enquiry_id", "left").select(
-        "enquiry_id", *_SITTING, F.col("queue_position").cast("int"), "hall_id"
+        "enquiry_id", *_SITTING, "queue_position", "hall_id"
     )

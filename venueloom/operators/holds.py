@@ -73,9 +73,8 @@ def with_due_time(timers: DataFrame, clock: datetime) -> DataFrame:
     """Add when a timer is `due_at`, and whether it then `fires` or a follow-up has stopped it."""
     is_expiry = F.col("timer") == HOLD_EXPIRED
     approval_due = plus_hours("enquired_at", "approval_hours")
-    attended_to = _earliest("approve", approval_due, clock).isNotNull() | is_true(
-        F.col("closed_at") <= approval_due
-    )
+    approved = _earliest("approve", approval_due, clock).isNotNull()
+    attended_to = approved | is_true(F.col("closed_at") <= approval_due)
     return with_outcome(timers, clock).select(
         *timers.columns,
         F.when(is_expiry, F.col("deadline")).otherwise(approval_due).alias("due_at"),

@@ -25,6 +25,14 @@ def look_up(
     return rows.join(derived.hint("rebalance"), on if isinstance(on, Column) else list(on), how)
 
 
+def fresh_key(*columns: Column | str) -> Column:
+    """Grouping columns as one value, for an aggregate that follows a join on some of them.
+
+    The aggregate would otherwise reuse the join's partitions, and Spark would not split a hot one.
+    """
+    return F.struct(*columns)
+
+
 def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner many-to-many join whose hot keys are shared among tasks.
 

@@ -10,7 +10,7 @@ from venueloom import policy
 from venueloom.functions.dates import counting
 from venueloom.functions.labels import all_labels, any_of, first_label
 from venueloom.operators.constraints import without_parent
-from venueloom.operators.hot_keys import look_up
+from venueloom.operators.hot_keys import fresh_key, look_up
 from venueloom.operators.reports import stacked
 from venueloom.schemas import CONSTRUCTS, ITEMS
 
@@ -138,8 +138,7 @@ def diet_conflicts(items: DataFrame, dishes: DataFrame) -> DataFrame:
     listings = items.where("is_available").join(
         dishes.withColumnRenamed("category", "dish_category"), "dish_id"
     )
-    # As one value the key is shuffled anew, which leaves Spark free to split a hot dish's join.
-    finding = F.struct("dish_id", "conflict", "dish_name").alias("finding")
+    finding = fresh_key("dish_id", "conflict", "dish_name").alias("finding")
     return (
         listings.where(any_of(conflicts.values()))
         .withColumn("conflict", F.explode(all_labels(conflicts)))

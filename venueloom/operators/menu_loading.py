@@ -1,7 +1,5 @@
 """Deciding which records of the hotels' menu sheets may enter the menu tables."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,26 +19,23 @@ def _own_fault(table: Table) -> Column:
     return F.coalesce("error", first_label(faults))
 
 
-def judge_records(
-    records: DataFrame, table: Table, parents: Mapping[Table, DataFrame]
-) -> DataFrame:
+def judge_records(records: DataFrame, table: Table, dishes: DataFrame | None = None) -> DataFrame:
     """Give each sheet record its `outcome`: its first fault, or else `loaded`.
 
-    `parents` holds the loaded rows of the tables that this one points to. Of the sound records
-    that share a key, the one uploaded first is loaded.
+    Of the sound records that share a key, the one uploaded first is loaded. With `dishes`, a record
+    must also name one of them.
     """
     judged = records.withColumn("fault", _own_fault(table))
-    for link in table.foreign_keys:
-        known = parents[link.parent].select(F.col(link.parent_column).alias("parent"))
-        unknown = F.when(F.col("parent").isNull(), f"unknown_{link.column.removesuffix('_id')}")
-        judged = judged.join(known, F.col(link.column) == F.col("parent"), "left")
-        judged = judged.withColumn("fault", F.coalesce("fault", unknown)).drop("parent")
     turn = F.struct("uploaded_at", "file_id", "record_no")
-    firsts = judged.where(F.col("fault").isNull()).groupBy(*table.key).agg(
-        F.min(turn).alias("first")
-    )
-    outcome = F.coalesce("fault", first_label({LOADED: turn == F.col("first")}, "repeated_key"))
-    return look_up(judged, firsts, table.key).select(
+    sound = judged.where(F.col("fault").isNull())
+    judged = look_up(judged, sound.groupBy(*table.key).agg(F.min(turn).alias("first")), table.key)
+    clashes = {"repeated_key": turn != F.col("first")}
+    if dishes is not None:
+        known = dishes.select("dish_id", F.lit(True).alias("known"))
+        judged = judged.join(known, "dish_id", "left")
+        clashes = {"unknown_dish": F.col("known").isNull(), **clashes}
+    outcome = F.coalesce("fault", first_label(clashes, LOADED))
+    return judged.select(
         *records.columns, F.lit(table.name).alias("kind"), outcome.alias("outcome")
     )
 

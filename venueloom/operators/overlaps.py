@@ -30,12 +30,10 @@ def overlapping_pairs(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame
     starting = dated_events(events).select(
         "hotel_id", *carry, F.col("start_date").alias("event_date"), event.alias("starting")
     )
-    began_first = (F.col("running.start_date") < F.col("event_date")) | (
-        F.col("running.id") < F.col("starting.id")
-    )
+    began_earlier = F.col("running.start_date") < F.col("event_date")
     return (
         join_in_tiles(running, starting, DAY_KEY)
-        .where(began_first)
+        .where(began_earlier | (F.col("running.id") < F.col("starting.id")))
         .withColumns({"a": F.least("running", "starting"), "b": F.greatest("running", "starting")})
         .select(
             "hotel_id",
@@ -111,9 +109,8 @@ def _kept_claims(ranges: DataFrame) -> DataFrame:
     """Go through each cluster's ranges by precedence and keep those whose days are still free."""
     # A range that encloses one of higher precedence loses, to it or to whatever displaces it.
     enclosed = Window.partitionBy("hotel_id", "start_date").orderBy("end_date")
-    contenders = ranges.withColumn("foremost", F.min("precedence").over(enclosed)).where(
-        F.col("precedence") == F.col("foremost")
-    )
+    compared = ranges.withColumn("foremost", F.min("precedence").over(enclosed))
+    contenders = compared.where(F.col("precedence") == F.col("foremost"))
 
     def keep_if_free(kept: Column, claim: Column) -> Column:
         taken = F.exists(kept, lambda earlier: _share_a_day(earlier, claim))

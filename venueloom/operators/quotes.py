@@ -7,7 +7,7 @@ from venueloom import policy
 from venueloom.functions.labels import first_label, named
 from venueloom.operators.enquiries import placed, with_prices, with_timers
 from venueloom.operators.halls import with_tightest_hall
-from venueloom.operators.hot_keys import look_up
+from venueloom.operators.hot_keys import fresh_key, look_up
 from venueloom.schemas import SLA_POLICIES
 
 QUOTED = "quoted"
@@ -63,9 +63,8 @@ def with_menu_size(answers: DataFrame, menus: DataFrame) -> DataFrame:
 def policy_gaps(hotels: DataFrame, policies: DataFrame, answers: DataFrame) -> DataFrame:
     """Each hotel, tier and window that has no hold timer, with the quotes that this has cost."""
     key = list(SLA_POLICIES.key)
-    lost = answers.where(F.col("status") == "no_policy").groupBy(
-        F.struct(key).alias("policy")
-    ).count()
+    unquoted = answers.where(F.col("status") == "no_policy")
+    lost = unquoted.groupBy(fresh_key(*key).alias("policy")).count()
     return (
         hotels.select(F.col("code").alias("hotel_code"))
         .withColumn("demand_tier", F.explode(F.lit(list(policy.TIERS))))

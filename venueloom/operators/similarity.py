@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from venueloom.functions.dates import span_number, spans_touched
 from venueloom.functions.text import cleaned, plain_code, plain_name
-from venueloom.operators.hot_keys import look_up
+from venueloom.operators.hot_keys import fresh_key, look_up
 from venueloom.operators.reports import stacked
 from venueloom.session import checkpointed, measured
 
@@ -30,7 +30,7 @@ def _crowded_shapes(rows: DataFrame, max_edits: int) -> DataFrame:
     divisible_texts = F.sum(F.when(F.col("varying") > max_edits, F.col("texts")))
     return (
         look_up(rows, large, ["bucket"], "left_semi")
-        .groupBy(F.struct("bucket", F.length(rest).alias("length")).alias("shape"))
+        .groupBy(fresh_key("bucket", F.length(rest).alias("length")).alias("shape"))
         .agg(
             F.count("*").alias("texts"),
             _shared_start(rest).alias("head"),

@@ -13,6 +13,8 @@ from venueloom.policy import HORIZON_DAYS, PRIORITY_BOUNDS, TIMINGS, TODAY
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
 
+AUDIT_SUMMARY = "audit_summary"
+
 # Sections whose findings must be settled before the calendar is used for quoting.
 CRITICAL_SECTIONS = (
     "A1_events_bad_ranges",
@@ -80,7 +82,7 @@ def audit_report(
     labelled = {
         name: rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items()
     }
-    return output.replace("audit_summary", summarize(output.replace_all(labelled)))
+    return output.replace(AUDIT_SUMMARY, summarize(output.replace_all(labelled)))
 
 
 def events_bad_ranges(spark: SparkSession, source_dir: str) -> DataFrame:

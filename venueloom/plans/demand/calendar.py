@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from venueloom.functions.dates import Horizon
 from venueloom.operators import calendar, calendar_upkeep, events, screening
-from venueloom.plans.demand.events import QUARANTINED_ROWS, STAGED_VERSIONS, upsert_demand_events
+from venueloom.plans.demand.events import stage_versions, upsert_demand_events
 from venueloom.policy import HORIZON_DAYS, TODAY
 from venueloom.schemas import CALENDAR, EVENTS
+from venueloom.session import side_by_side
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
 
@@ -79,26 +80,30 @@ def refresh_demand_calendar(
 def refresh_calendar_incrementally(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Work out the days that the staged loads change, write them as a change set and apply it.
+    """Merge staging into the events, redoing only the days that change; return those changes.
 
-    The change set is measured against the calendar of the stored events, which is written first:
-    the stored calendar may have drifted from them. The events table is left as it is.
+    The first run into an `output_dir` starts its calendar from the stored events, since the stored
+    calendar may have drifted from them. The events are written last, so a run that was stopped
+    finds the same days affected when it is repeated.
     """
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     stored = source.latest(EVENTS, output)
-    screened = screening.screen_loads(source.staged, source.hotels)
-    written = output.replace_all(
-        {
-            "calendar_before_changes": calendar.derive_calendar(stored),
-            STAGED_VERSIONS: events.latest_versions(screening.accepted(screened)),
-            QUARANTINED_ROWS: screening.quarantined(screened),
-        }
+
+    def open_calendar() -> DataFrame:
+        if not output.has(CALENDAR.name):
+            output.replace(CALENDAR.name, calendar.derive_calendar(stored))
+        return output.read(CALENDAR.name, CALENDAR.ddl)
+
+    versions, old_calendar = side_by_side(
+        spark, lambda: stage_versions(source.staged, source.hotels, output), open_calendar
     )
-    old_calendar, versions = written["calendar_before_changes"], written[STAGED_VERSIONS]
+    days = calendar_upkeep.affected_days(stored, versions)
+    old_days = old_calendar.join(days, calendar.DAY_KEY, "left_semi")
     changes = output.replace(
-        "calendar_changes", calendar_upkeep.calendar_changes(old_calendar, stored, versions)
+        "calendar_changes", calendar_upkeep.calendar_changes(days, old_days, stored, versions)
     )
     output.replace(CALENDAR.name, calendar_upkeep.apply_changes(old_calendar, changes))
+    output.replace(EVENTS.name, events.merge_events(stored, versions))
     return changes
 
 
@@ -109,6 +114,7 @@ def repair_blackout_discounts(
     *,
     today: date = TODAY,
     horizon_days: int = HORIZON_DAYS,
+    paired_adjustments: bool = False,
 ) -> DataFrame:
     """Switch off every discount that reaches a coming blackout day, and rebuild the calendar.
 
@@ -119,7 +125,7 @@ def repair_blackout_discounts(
     leaking = calendar_upkeep.discounts_on_blackouts(stored, Horizon(today, horizon_days))
     repairs = output.replace("discount_repairs", leaking)
     repaired = output.replace(EVENTS.name, calendar_upkeep.without_discount(stored, repairs))
-    output.replace(CALENDAR.name, calendar.derive_calendar(repaired))
+    output.replace(CALENDAR.name, calendar.derive_calendar(repaired, paired_adjustments))
     return repairs
 
 

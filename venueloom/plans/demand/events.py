@@ -17,10 +17,9 @@ class RefusedRowsError(ValueError):
     """A strict merge met rows that the events table cannot take."""
 
 
-def merge_staged(
+def stage_versions(
     staged: DataFrame,
     hotels: DataFrame,
-    stored: DataFrame,
     output: Warehouse,
     tag: str | None = None,
     *,
@@ -28,7 +27,7 @@ def merge_staged(
     keyword_columns: Sequence[str] = screening.PRIORITY_ONLY,
     strict: bool = False,
 ) -> DataFrame:
-    """Screen staged rows, write what they bring and what is refused, then the merged events."""
+    """Screen staged rows, quarantine the refused, and write and return each event's last one."""
     rows = staging.clamp_priorities(staged) if clamp else staged
     screened = screening.screen_loads(rows, hotels)
     versions = events.latest_versions(screening.accepted(screened), keyword_columns=keyword_columns)
@@ -36,7 +35,7 @@ def merge_staged(
     written = output.replace_all({STAGED_VERSIONS: versions, QUARANTINED_ROWS: refused}, tag)
     if strict and not written[QUARANTINED_ROWS].where(events.is_offending()).isEmpty():
         raise RefusedRowsError(f"No event was changed; see {output.root}/{QUARANTINED_ROWS}.")
-    return output.replace(EVENTS.name, events.merge_events(stored, written[STAGED_VERSIONS]), tag)
+    return written[STAGED_VERSIONS]
 
 
 def clean_staged_events(
@@ -92,15 +91,15 @@ def upsert_demand_events(
     goes on from the events written there, so ids never change.
     """
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
-    return merge_staged(
+    versions = stage_versions(
         source.staged,
         source.hotels,
-        source.latest(EVENTS, output),
         output,
         clamp=clamp,
         keyword_columns=keyword_columns,
         strict=strict,
     )
+    return output.replace(EVENTS.name, events.merge_events(source.latest(EVENTS, output), versions))
 
 
 def upsert_events_all_or_nothing(

@@ -1,6 +1,7 @@
 """The whole operating procedure, from uploaded event sheets to the audit summary."""
 
 import hashlib
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from venueloom.functions.dates import Horizon
 from venueloom.operators import calendar, staging
+from venueloom.operators.events import merge_events
 from venueloom.operators.reports import stacked
-from venueloom.plans.audits.health import audit_sections, summarize
-from venueloom.plans.demand.events import STAGED_VERSIONS, merge_staged
+from venueloom.operators.screening import PRIORITY_ONLY
+from venueloom.plans.audits.health import AUDIT_SUMMARY, audit_sections, summarize
+from venueloom.plans.demand.events import STAGED_VERSIONS, stage_versions
 from venueloom.plans.demand.staging import UNREADABLE_RECORDS
 from venueloom.policy import HORIZON_DAYS, TODAY
 from venueloom.schemas import CALENDAR, EVENTS, STAGING
@@ -34,12 +37,31 @@ def _create_missing_tables(source: Source, output: Warehouse) -> None:
             output.replace(table.name, table.empty(source.spark))
 
 
-def _stage_sheets(source: Source, output: Warehouse, run_id: str) -> None:
-    records = checkpointed(sheets.read_event_sheets(source.uploads))
-    staged = staging.normalize(staging.stamp_loads(sheets.readable(records)))
-    output.replace_all(
-        {STAGING.name: staged, UNREADABLE_RECORDS: sheets.unreadable(records)}, run_id
+def _stage_sheets(source: Source, output: Warehouse, run_id: str) -> DataFrame:
+    """Replace staging by the readable records of all event sheets, unless this run already has."""
+    if not all(output.has(table, run_id) for table in (STAGING.name, UNREADABLE_RECORDS)):
+        records = checkpointed(sheets.read_event_sheets(source.uploads))
+        staged = staging.normalize(staging.stamp_loads(sheets.readable(records)))
+        tables = {STAGING.name: staged, UNREADABLE_RECORDS: sheets.unreadable(records)}
+        output.replace_all(tables, run_id)
+    return output.read_tagged(STAGING.name, run_id)
+
+
+def _totals(output: Warehouse, run_id: str) -> DataFrame:
+    staged, versions, events, days, summary = (
+        output.read_tagged(table, run_id)
+        for table in (STAGING.name, STAGED_VERSIONS, EVENTS.name, CALENDAR.name, AUDIT_SUMMARY)
     )
+    totals = {
+        "staged": staged.agg(F.count("*")),
+        "accepted": versions.agg(F.coalesce(F.sum("accepted_rows"), F.lit(0))),
+        "events_inserted": events.agg(F.count_if(F.col("merge_action") == "inserted")),
+        "events": events.agg(F.count("*")),
+        "calendar_days": days.agg(F.count("*")),
+    }
+    lines = [total.select(F.lit(item), "*") for item, total in totals.items()]
+    lines.append(summary.select("section", "findings"))
+    return stacked(line.toDF("item", "total") for line in lines)
 
 
 def run_demand_runbook(
@@ -50,6 +72,8 @@ def run_demand_runbook(
     today: date = TODAY,
     horizon_days: int = HORIZON_DAYS,
     clamp: bool = False,
+    keyword_columns: Sequence[str] = PRIORITY_ONLY,
+    paired_adjustments: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
     """Stage the uploaded sheets, merge events and calendar, audit them, and total each stage.
@@ -60,32 +84,20 @@ def run_demand_runbook(
     """
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     horizon = Horizon(today, horizon_days)
-    run_id = run_id or _run_id(source, horizon, clamp)
+    run_id = run_id or _run_id(source, horizon, clamp, *keyword_columns, paired_adjustments)
 
     _create_missing_tables(source, output)
-    if not all(output.has(table, run_id) for table in (STAGING.name, UNREADABLE_RECORDS)):
-        _stage_sheets(source, output, run_id)
-    staged = output.read_tagged(STAGING.name, run_id)
-    if not output.has(EVENTS.name, run_id):
-        merge_staged(
-            staged, source.hotels, source.latest(EVENTS, output), output, run_id, clamp=clamp
-        )
-    versions = output.read_tagged(STAGED_VERSIONS, run_id)
-    events = output.read_tagged(EVENTS.name, run_id)
-    merged_days = calendar.upsert_days(
-        source.latest(CALENDAR, output), calendar.derive_calendar(events)
+    staged = _stage_sheets(source, output, run_id)
+    versions = stage_versions(
+        staged, source.hotels, output, run_id, clamp=clamp, keyword_columns=keyword_columns
     )
+    merged_events = merge_events(source.latest(EVENTS, output), versions)
+    events = output.replace(EVENTS.name, merged_events, run_id)
+
+    derived = calendar.derive_calendar(events, paired_adjustments)
+    merged_days = calendar.upsert_days(source.latest(CALENDAR, output), derived)
     days = output.replace(CALENDAR.name, merged_days, run_id)
-    sections = audit_sections(events, days, source.hotels, horizon, for_summary_only=True)
-    summary = output.replace("audit_summary", summarize(sections), run_id)
 
-    totals = {
-        "staged": staged.agg(F.count("*")),
-        "accepted": versions.agg(F.coalesce(F.sum("accepted_rows"), F.lit(0))),
-        "events_inserted": events.agg(F.count_if(F.col("merge_action") == "inserted")),
-        "events": events.agg(F.count("*")),
-        "calendar_days": days.agg(F.count("*")),
-    }
-    lines = [total.select(F.lit(item), "*") for item, total in totals.items()]
-    lines.append(summary.select("section", "findings"))
-    return stacked(line.toDF("item", "total") for line in lines)
+    sections = audit_sections(events, days, source.hotels, horizon, for_summary_only=True)
+    output.replace(AUDIT_SUMMARY, summarize(sections), run_id)
+    return _totals(output, run_id)

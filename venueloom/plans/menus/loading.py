@@ -1,7 +1,5 @@
 """Loading the hotels' menu sheets and the chain's menu policy."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from venueloom.operators import menu_loading
@@ -23,17 +21,16 @@ def load_menu_csvs(
     uploads, output = Source(spark, source_dir).uploads, Warehouse(spark, output_dir)
     judged: dict[Table, DataFrame] = {}
 
-    def load(*parents_first: Table) -> None:
-        loaded: dict[Table, DataFrame] = {}
-        for table in parents_first:
-            records = sheets.read_by_position(sheets.of_kind(uploads, table.name), table)
-            judged[table] = checkpointed(menu_loading.judge_records(records, table, loaded))
-            loaded[table] = output.replace(
-                table.name, menu_loading.loaded_rows(judged[table], table)
-            )
+    def load(table: Table, dishes: DataFrame | None = None) -> DataFrame:
+        records = sheets.read_by_position(sheets.of_kind(uploads, table.name), table)
+        judged[table] = checkpointed(menu_loading.judge_records(records, table, dishes))
+        return output.replace(table.name, menu_loading.loaded_rows(judged[table], table))
 
     side_by_side(
-        spark, partial(load, DISHES, ITEMS), partial(load, CATALOG), partial(load, CONSTRUCTS)
+        spark,
+        lambda: load(ITEMS, dishes=load(DISHES)),
+        lambda: load(CATALOG),
+        lambda: load(CONSTRUCTS),
     )
     refused = stacked(menu_loading.refused_records(judged[table]) for table in MENU_TABLES)
     output.replace("refused_menu_records", refused)
@@ -46,15 +43,9 @@ def import_dish_sheets(
     """Import dish sheets whatever columns they bring, filling absent ones with their defaults."""
     uploads, output = Source(spark, source_dir).uploads, Warehouse(spark, output_dir)
     records = checkpointed(sheets.read_dish_sheets(uploads))
-    written = output.replace_all(
-        {
-            "imported_dishes": sheets.readable(records).select(
-                "file_id", "record_no", *DISHES.columns
-            ),
-            "unreadable_dish_records": sheets.unreadable(records),
-        }
-    )
-    return written["imported_dishes"]
+    dishes = sheets.readable(records).select("file_id", "record_no", *DISHES.columns)
+    tables = {"imported_dishes": dishes, "unreadable_dish_records": sheets.unreadable(records)}
+    return output.replace_all(tables)["imported_dishes"]
 
 
 def load_package_rules(

@@ -8,7 +8,6 @@ from venueloom.operators.enquiries import once_each
 from venueloom.operators.hot_keys import look_up
 from venueloom.operators.menu_pools import needs_of
 from venueloom.plans.menus.composition import menu_options
-from venueloom.schemas import ENQUIRIES
 from venueloom.session import checkpointed, side_by_side
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
@@ -58,7 +57,8 @@ def quote_enquiries(
     """
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     venues = (source.hotels, source.halls, source.calendar)
-    answers = checkpointed(quotes.answer(once_each(source.enquiries), *venues, source.sla_policies))
+    asked = once_each(source.enquiries.drop("follow_ups"))
+    answers = checkpointed(quotes.answer(asked, *venues, source.sla_policies))
     quoted = answers.where(quotes.is_quoted())
     unusable = answers.where(F.col("status").isin(*quotes.UNUSABLE))
     held = quoted.select(quotes.MENU_CHOICE)
@@ -69,14 +69,7 @@ def quote_enquiries(
         lambda: output.replace("quoted_menus", _menus_on_offer(held, source)),
         lambda: _place_holds(quoted, output),
         lambda: output.replace("alternates", alternates.suggest_alternates(answers, *venues)),
-        lambda: output.replace("unusable_enquiries", unusable.select(*ENQUIRIES.columns, "status")),
+        lambda: output.replace("unusable_enquiries", unusable.select(*asked.columns, "status")),
     )
-    terms = (
-        "hall_id",
-        "demand_tier",
-        "window_code",
-        "hold_expires_at",
-        "total_price",
-        "menu_dishes",
-    )
-    return quotes.with_menu_size(answers, menus).select(quotes.offered(*terms))
+    terms = ("hall_id", "demand_tier", "window_code", "hold_expires_at", "total_price")
+    return quotes.with_menu_size(answers, menus).select(quotes.offered(*terms, "menu_dishes"))

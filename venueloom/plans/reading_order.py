@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 READING_ORDER = {
     "staging_profile": ("hotel_code",),
     "staging_bad_ranges": ("hotel_code", "start_date"),
+    "run_demand_runbook": ("item",),
     "audit_report": ("section",),
     "events_bad_ranges": ("hotel_code", "start_date"),
     "events_missing_hotel": ("id",),

@@ -30,9 +30,8 @@ class Location:
         """Give a folder's entries modification times a second apart, ascending with their names."""
         entries = sorted(self._system.listStatus(self._path), key=lambda e: e.getPath().getName())
         for age, entry in enumerate(reversed(entries)):
-            self._system.setTimes(
-                entry.getPath(), entries[-1].getModificationTime() - 1000 * age, -1
-            )
+            modified = entries[-1].getModificationTime() - 1000 * age
+            self._system.setTimes(entry.getPath(), modified, -1)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

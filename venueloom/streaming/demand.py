@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from venueloom.operators import calendar_upkeep, screening
+from venueloom.operators import screening
 from venueloom.operators.calendar import derive_calendar
+from venueloom.operators.calendar_upkeep import affected_days, calendar_changes
 from venueloom.operators.events import KEY, latest_versions
 from venueloom.schemas import CALENDAR, EVENT_TERMS, STAGING
 from venueloom.session import side_by_side
@@ -28,8 +29,7 @@ def open_events(output: Warehouse, name: str, stored: DataFrame) -> KeyedTable:
 def _newer_versions(versions: DataFrame, current: DataFrame) -> DataFrame:
     """A batch's versions, other than those of which the table already holds a later one."""
     stamp = F.struct("updated_at", "source_row_id")
-    # The semi-join lets a small batch filter the table as it is read, without shuffling it.
-    held = current.where(F.col("source_row_id").isNotNull()).join(versions, KEY, "left_semi")
+    held = current.where(F.col("source_row_id").isNotNull())
     return (
         versions.withColumnsRenamed({"loaded_at": "updated_at", "row_id": "source_row_id"})
         .join(held.select(*KEY, stamp.alias("held")), KEY, "left")
@@ -61,10 +61,12 @@ def keep_events(
             lambda: output.replace(f"{events.name}_batch", latest, tag),
             lambda: output.append(f"{events.name}_quarantine", unusable, tag),
         )
-        before = events.read(before_batch=batch_id)
+        before = events.read(offered, batch_id)
         versions = events.apply(batch_id, _newer_versions(offered, before))
         if calendar is not None and not calendar.has_batch(batch_id):
-            changes = calendar_upkeep.calendar_changes(calendar.read(), before, versions)
+            days = affected_days(before, versions)
+            all_before = events.read(before_batch=batch_id)
+            changes = calendar_changes(days, calendar.read(days), all_before, versions)
             calendar.apply(batch_id, changes, deleted=F.col("change_type") == "delete")
 
     return resumable(staged, output, events.name).foreachBatch(merge)

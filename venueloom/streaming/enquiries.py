@@ -89,7 +89,7 @@ def keep_pace(
             "total_pax": F.greatest("pax", F.lit(0)),
         }
         added = measured(_summed(dated.withColumns(contributions)))
-        so_far = pace.read(before_batch=batch_id).join(added, list(PACE.key), "left_semi")
+        so_far = pace.read(added, batch_id)
         pace.apply(batch_id, _summed(added.unionByName(so_far)))
 
     asked = enquiries.select("enquiry_id", "hotel_code", "enquired_at", "event_date", "pax")

@@ -27,12 +27,21 @@ class KeyedTable:
         self._updates = f"{name}_updates"
         output.replace(name, initial, "initial")
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before the batch now being processed."""
-        table = self._output.read(self.name)
+    def read(self, matching: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before the batch now being processed.
+
+        `matching` picks the rows with its keys. That is done first, so that a small batch filters
+        the table as it is scanned and never shuffles it.
+        """
+
+        def picked(name: str) -> DataFrame:
+            rows = self._output.read(name)
+            return rows if matching is None else rows.join(matching, self._key, "left_semi")
+
+        table = picked(self.name)
         if not self._output.has(self._updates):
             return table
-        updates = self._output.read(self._updates)
+        updates = picked(self._updates)
         if before_batch is not None:
             updates = updates.where(F.col("batch_id") < before_batch)
         last = F.max_by(F.struct("deleted", *table.columns), "batch_id").alias("last")

@@ -11,7 +11,7 @@ from venueloom.sources.warehouse import Warehouse
 # A whole table is taken in at least this many batches, so that a stop loses only part of the work.
 MIN_BATCHES = 2
 
-# The most that one batch reads. This also bounds the rows of a hot key in any one task.
+# The most that one batch reads, however long the backlog.
 _MAX_FILES_PER_BATCH = 256
 
 # Small enough that a batch of a single-file table is shared among many tasks.
