@@ -89,6 +89,20 @@ def test_dividing_crowded_buckets_misses_no_near_duplicate(spark, tmp_path, monk
     assert_same_rows(near_duplicate_events(spark, folder), expected)
 
 
+@pytest.mark.parametrize(("days", "edits"), [(0, 1), (5, 0), (1, 3)])
+def test_near_duplicates_follow_the_tolerances_given(spark, tmp_path, monkeypatch, days, edits):
+    monkeypatch.setattr(similarity, "BUCKET_LIMIT", 8)
+    random = Random(6)
+    events = [event(n, random.randrange(9), 9, misspelt(random, "tradefair")) for n in range(200)]
+    folder = write_tables(tmp_path, {EVENTS: events})
+    statement = plain_sql("near_duplicate_events").replace(
+        "days_apart <= 3 AND name_distance <= 2",
+        f"days_apart <= {days} AND name_distance <= {edits}",
+    )
+    pairs = near_duplicate_events(spark, folder, max_days=days, max_edits=edits)
+    assert_same_rows(pairs, run_sql(folder, statement).to_pylist())
+
+
 def test_a_large_group_of_exact_copies_is_not_paired_with_itself(spark):
     copies = [event(n, 0, 1) for n in range(100_000)]
     events = frame(spark, EVENTS, [*copies, event(-1, 2, 2, "Fairs")])

@@ -96,6 +96,17 @@ def test_alternates_reach_past_any_number_of_closed_hotels(spark, tmp_path, open
     assert_same_rows(suggest_alternates(spark, folder), expected)
 
 
+@pytest.mark.parametrize(("days", "count"), [(0, 1), (5, 8)])
+def test_alternates_follow_the_reach_and_number_given(spark, messy, days, count):
+    statement = (
+        plain_sql("suggest_alternates")
+        .replace("range(-3, 4)", f"range({-days}, {days + 1})")
+        .replace("alt_rank <= 3", f"alt_rank <= {count}")
+    )
+    alternates = suggest_alternates(spark, messy, days=days, count=count)
+    assert_same_rows(alternates, run_sql(messy, statement).to_pylist())
+
+
 @pytest.mark.parametrize(
     ("base", "adjust_type", "value", "price"),
     [
