@@ -1,5 +1,8 @@
 """Choosing the labelled documents that a classifier learns from."""
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +30,15 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, max_examples: int) -> Da
     """The rows of at most `max_examples` ids of `settled_labels`, chosen by hash, with `label`."""
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     return rows.join(F.broadcast(chosen), "doc_id")
+
+
+def fetch_features(
+    rows: DataFrame, features: Sequence[Column | str], labels: DataFrame, max_examples: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The feature matrix and labels of at most `max_examples` rows, in a fixed random order."""
+    sample = labelled_sample(rows, labels, max_examples).select(
+        F.xxhash64("doc_id").alias("turn"), F.array("label", *features).alias("values")
+    )
+    fetched = sample.orderBy("turn", "values").limit(max_examples).collect()
+    table = np.array([row["values"] for row in fetched], float).reshape(-1, len(features) + 1)
+    return table[:, 1:], table[:, 0]

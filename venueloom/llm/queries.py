@@ -17,16 +17,23 @@ from venueloom.llm import (
     byte_bpe,
     examples,
     jaccard_join,
+    language_id,
+    nearest_neighbours,
     packing,
+    quality_classifier,
+    quality_rules,
     secret_scan,
+    sentence_pieces,
     substring_dedup,
     toxicity,
     words,
 )
+from venueloom.llm.text_statistics import COUNTS
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -57,6 +64,34 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's counts, whether it passes the quality rules, and the rule that objects."""
+    docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
+    judged = quality_rules.judge_quality(docs, labels)
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "rule")
+
+
+def encoded_documents(
+    spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    model_file = tokenizer_file(SENTENCE_PIECE_FILE, tokenizer_dir)
+    encoded = sentence_pieces.encode(read_table(spark, source_dir, "documents"), model_file)
+    return sentence_pieces.decode(encoded, model_file).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        (batches.digest(F.col("text")) == F.col("digest")).alias("round_trip"),
+    )
+
+
+def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen a quarter of them."""
+    docs, held_out = read_table(spark, source_dir, "documents"), examples.in_fold(2, 4)
+    predicted = language_id.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of those it keeps."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
@@ -69,6 +104,23 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's chance of being good. Having no URL, it is filed under source and language."""
+    docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
+    held_out = examples.in_fold(0, 5)
+    scored = quality_classifier.score_quality(
+        docs, labels.where(~held_out), host=F.col("source"), path=F.col("lang")
+    )
+    return scored.withColumn("held_out", held_out)
+
+
+def similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty nearest of all embeddings for each one whose id is divisible by twenty."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    index = nearest_neighbours.build_index(vectors)
+    return nearest_neighbours.search(index, vectors.where(F.col("vec_id") % 20 == 0))
+
+
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as token pieces that fit a training sequence."""
     vocabulary = tokenizer_file(BYTE_BPE_FILE, tokenizer_dir)

@@ -7,9 +7,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-# A word is a run of anything but ASCII white space.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 # The odd base of the polynomial hash, and its inverse modulo 2^64.
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 1 << 64)
