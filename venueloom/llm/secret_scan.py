@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -35,9 +36,9 @@ REACH = 40
 CANDIDATE = r"[A-Za-z0-9+/_~-]{16,}=*"
 # Characters on either side of a candidate that the compressor sees before it.
 SURROUNDINGS = 256
-MIN_NOVELTY = 0.85
+MIN_NOVELTY = 0.8
 # Noise costs at least this many bytes a character, as random hexadecimal digits do.
-MIN_NOISE_BYTES = 0.5
+MIN_NOISE_BYTES = 0.9
 # Without something to gain, zstandard would store a short input as it is, whatever it holds.
 _LEAD_IN = " " * 64
 
@@ -78,7 +79,7 @@ class Scanner:
     """Finds the secrets of a slice of texts, with a compressor primed on identifiers."""
 
     def __init__(self, identifiers: Sequence[str], min_novelty: float) -> None:
-        content = " ".join(identifiers).lower().encode()
+        content = _widened(" ".join(identifiers).lower())
         primer = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         self._compressor = zstandard.ZstdCompressor(19, primer, write_content_size=False)
         self._min_novelty = min_novelty
@@ -113,12 +114,18 @@ class Scanner:
             for part in (around.replace(candidate, ""), candidate)
         )
         without, forwards, backwards = (
-            len(self._compressor.compress(f"{_LEAD_IN}{known}{added}".encode()))
+            len(self._compressor.compress(_widened(_LEAD_IN + known + added)))
             for added in ("", new, new[::-1])
         )
         return (forwards - without) / max(backwards - without, MIN_NOISE_BYTES * len(candidate))
 
 
+def _widened(text: str) -> bytes:
+    """Each byte followed by its complement, which makes even a short word worth a match."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    return np.column_stack([data, ~data]).tobytes()
+
+
 def _texts_with(pattern: str, texts: pa.Array) -> Iterator[tuple[int, str]]:
     """The numbered texts in which a pattern occurs; Arrow rules the others out far faster."""
     rows = pc.indices_nonzero(pc.match_substring_regex(texts, pattern))
