@@ -35,6 +35,32 @@ END_OF_DOCUMENT = 2
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 
+# The result of `repeated_passages`, stated plainly for DuckDB.
+REPEATED_PASSAGES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(ifnull(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS last
+    FROM split
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING
+    ) AS passage
+    FROM placed
+), counted AS (
+    SELECT *, place + 34 <= last AND count(*) OVER (PARTITION BY passage) > 1 AS repeats
+    FROM windows
+), judged AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone
+    FROM counted
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+    sha256(ifnull(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")

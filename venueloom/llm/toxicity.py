@@ -76,9 +76,10 @@ class ToxicityModel:
         around them dilutes nothing. A null or empty text scores 0; repeated rows all come back.
         """
         ddl = "score double, weight double, n_clauses long"
-        return batches.with_computed(docs, batches.valid_text(), self._score_texts, ddl)
+        return batches.with_computed(docs, batches.valid_text(), self.score_texts, ddl)
 
-    def _score_texts(self, texts: pa.Array) -> batches.Columns:
+    def score_texts(self, texts: pa.Array) -> batches.Columns:
+        """The columns of `score` for a slice of texts."""
         found = _tokenize(texts)
         known = {word: role for role, text in toxic_grammar.WORDS.items() for word in text.split()}
         roles = _look_up(found.vocabulary, known)
