@@ -2,8 +2,9 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -36,6 +37,7 @@ INPUT_TABLES = (
     schemas.EVENTS,
     schemas.CALENDAR,
     *schemas.MENU_TABLES,
+    schemas.GUARDRAILS,
     schemas.SLA_POLICIES,
     schemas.ENQUIRIES,
     schemas.UPLOADS,
@@ -76,6 +78,18 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a result, sorted with nulls first."""
+    rows = (tuple(row.values()) for row in rows_of(result.select(*columns) if columns else result))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_text(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:

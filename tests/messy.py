@@ -226,6 +226,22 @@ def _items(random: Random) -> list[dict]:
     return rows + rows[:100]
 
 
+def _guardrails(random: Random) -> list[dict]:
+    scopes = [(None, None), (None, "Evening"), *product(CODES[:2], [None, *PERIODS]), ("aa1", None)]
+    bans = [None, [], ["", None], [" NUTS", "nuts"], ["soy", "é"], ["egg", "nut"]]
+    return [
+        {
+            "guardrail_id": number,
+            "hotel_code": code,
+            "meal_period": period,
+            "banned_allergens": random.choice(bans),
+            "max_dish_kcal": random.choice([None, 0, 100, 250] if code else [None, 250]),
+            "max_dishes": random.choice([None, None, 0, 3, 5] if code and period else [None, 6]),
+        }
+        for number, (code, period) in enumerate(scopes + scopes[1:4])
+    ]
+
+
 def _policies(random: Random) -> list[dict]:
     return [
         dict(zip(schemas.SLA_POLICIES.key, key))
@@ -363,6 +379,7 @@ def messy_tables(seed: int) -> dict[Table, list[dict]]:
         schemas.CATALOG: _catalog,
         schemas.CONSTRUCTS: _constructs,
         schemas.ITEMS: _items,
+        schemas.GUARDRAILS: _guardrails,
         schemas.SLA_POLICIES: _policies,
         schemas.ENQUIRIES: _enquiries,
         schemas.UPLOADS: _uploads,

@@ -66,3 +66,14 @@ def records_of(
 def event_records(folder: str) -> list[dict]:
     needed = EVENT_SHEET.columns.keys() - {"hotel_name", "event_code", "event_type"}
     return list(records_of(files_of(folder, "demand_events"), EVENT_SHEET, needed=list(needed)))
+
+
+def staged_rows(folder: str) -> list[dict]:
+    """The readable event records as staging rows, each file one load."""
+    uploaded_at = {file["file_id"]: file["uploaded_at"] for file in stored_rows(folder, UPLOADS)}
+    records = [record for record in event_records(folder) if not record["error"]]
+    records.sort(key=lambda record: (record["file_id"], record["record_no"]))
+    return [
+        row | {"row_id": n, "load_id": row["file_id"], "loaded_at": uploaded_at[row["file_id"]]}
+        for n, row in enumerate(records)
+    ]

@@ -124,7 +124,7 @@ def test_plain_files_become_uploads_by_their_names(spark, tmp_path):
     for name, body in bodies.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(body.encode())
-    files = read_files(spark, str(tmp_path))
+    files = read_files(spark.read, str(tmp_path))
     assert files.dtypes == list(UPLOADS.columns.items())
     assert {row["kind"]: row["body"] for row in rows_of(files)} == {
         "demand_events": "a,b\r\n1,2\r\n",

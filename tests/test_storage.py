@@ -1,12 +1,12 @@
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, rows_of, write_tables
-from venueloom.schemas import DISHES, EVENTS, HOTELS
+from tests.helpers import assert_same_rows, frame, rows_of, write_tables
+from venueloom.schemas import CALENDAR, DISHES, EVENTS, HOTELS
 from venueloom.session import shared_folder
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
@@ -40,6 +40,26 @@ def test_a_repeated_tag_writes_nothing(spark, output):
     assert ids(output.read("numbers")) == [0, 1]
 
 
+def test_a_release_is_seen_whole_or_not_at_all(spark, output, stopped_before):
+    output.release({"one": spark.range(1), "other": spark.range(1)})
+    newer = {"one": spark.range(2), "other": spark.range(2)}
+    with stopped_before("other"):
+        output.release(newer)
+    early_reader = Warehouse(spark, output.root)
+    early_reader.pin_releases()
+    output.release(newer)
+    assert [ids(early_reader.read(table)) for table in newer] == [[0], [0]]
+    assert [ids(output.read(table)) for table in newer] == [[0, 1], [0, 1]]
+
+
+def test_dates_far_from_the_present_share_a_month(spark, output):
+    days = [{"hotel_id": 1, "event_date": date(year, 5, 5)} for year in (1, 1999, 2025, 2100, 9999)]
+    output.replace(CALENDAR.name, frame(spark, CALENDAR, days))
+    (folder,) = output.current_folders(CALENDAR.name)
+    assert len(list(Path(folder).glob("event_month=*"))) == 3
+    assert_same_rows(Source(spark, output.root).calendar, frame(spark, CALENDAR, days))
+
+
 def test_a_tag_cannot_leave_the_table_folder(spark, output):
     with pytest.raises(ValueError, match="tag"):
         output.replace("numbers", spark.range(1), "../elsewhere")

@@ -11,20 +11,26 @@ from tests.helpers import (
     INPUT_TABLES,
     arrow_table,
     assert_same_rows,
+    frame,
     grouped,
     hour,
     rows_of,
     run_sql,
     stored_rows,
+    tuples_of,
     write_tables,
 )
 from venueloom.jobs import all_jobs, plain_sql
 from venueloom.plans.demand.staging import UNREADABLE_RECORDS
-from venueloom.schemas import ENQUIRIES, STAGING, UPLOADS
+from venueloom.schemas import CALENDAR, ENQUIRIES, EVENTS, HOTELS, STAGING, UPLOADS
+from venueloom.sources.tables import Source
+from venueloom.sources.warehouse import Warehouse
 from venueloom.streaming import keyed_table
+from venueloom.streaming.demand import stream_upsert_events
 from venueloom.streaming.enquiries import stream_enquiry_pace, stream_quote_enquiries
-from venueloom.streaming.event_files import MANIFEST, stream_event_files
+from venueloom.streaming.event_files import MANIFEST, stream_event_files, stream_sheets_to_calendar
 from venueloom.streaming.keyed_table import KeyedTable
+from venueloom.streaming.runner import CannotFollowError, arrivals
 from venueloom.streaming.timers import FIRED, TIMERS, stream_sla_timers
 
 STREAMED = (STAGING, ENQUIRIES, UPLOADS)
@@ -65,6 +71,11 @@ def expected_rows(folder, name):
     return run_sql(folder, plain_sql(name)).to_pylist()
 
 
+def unusable_rows(folder):
+    verdicts = [row["verdict"] for row in expected_rows(folder, "screen_staged_events")]
+    return sum(verdict not in ("accepted", "repeated_key") for verdict in verdicts)
+
+
 @pytest.mark.parametrize(
     ("name", "doomed_table"),
     [
@@ -90,9 +101,7 @@ def test_stream_survives_late_rows_and_a_stop(
     assert_same_rows(job(spark, inbox.folder, output.root), expected_rows(messy, name))
 
     if name in QUARANTINES:
-        verdicts = [row["verdict"] for row in expected_rows(messy, "screen_staged_events")]
-        unusable = sum(verdict not in ("accepted", "repeated_key") for verdict in verdicts)
-        assert output.read(QUARANTINES[name]).count() == unusable
+        assert output.read(QUARANTINES[name]).count() == unusable_rows(messy)
 
 
 def test_a_batch_that_was_written_but_not_recorded_is_counted_once(
@@ -157,12 +166,8 @@ def test_a_table_in_one_file_is_streamed_in_several_batches(spark, sample, outpu
     assert len(output.current_folders(MANIFEST.name)) > 1
 
 
-def test_each_file_is_imported_once_despite_a_stop(spark, messy, inbox, output, stopped_before):
-    inbox.deliver(0, 1, 2)
-    with stopped_before(MANIFEST.name, nth=2):
-        stream_event_files(spark, inbox.folder, output.root, batches=3)
-    manifest = list(manifest_of(messy))
-    assert_same_rows(stream_event_files(spark, inbox.folder, output.root), manifest)
+def assert_imported_once(folder, output):
+    manifest = list(manifest_of(folder))
     row_ids = [row["row_id"] for row in rows_of(output.read(STAGING.name))]
     assert len(row_ids) == len(set(row_ids)) == sum(file["staged_rows"] for file in manifest)
     assert output.read(UNREADABLE_RECORDS).count() == sum(
@@ -170,6 +175,96 @@ def test_each_file_is_imported_once_despite_a_stop(spark, messy, inbox, output,
     )
 
 
+def test_each_file_is_imported_once_despite_a_stop(spark, messy, inbox, output, stopped_before):
+    inbox.deliver(0, 1, 2)
+    with stopped_before(MANIFEST.name, nth=2):
+        stream_event_files(spark, inbox.folder, output.root, batches=3)
+    assert_same_rows(stream_event_files(spark, inbox.folder, output.root), list(manifest_of(messy)))
+    assert_imported_once(messy, output)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("stream_event_files", UPLOADS), ("stream_enquiry_pace", ENQUIRIES)]
+)
+def test_a_single_file_that_grows_is_followed(spark, messy, output, tmp_path, name, table):
+    tables = {table: stored_rows(messy, table) for table in INPUT_TABLES}
+    for rows in (tables[table][::2], tables[table], tables[table][::-1]):
+        folder = write_tables(tmp_path / "growing", tables | {table: rows})
+        result = all_jobs()[name](spark, folder, output.root)
+    if table is UPLOADS:
+        assert_same_rows(result, list(manifest_of(messy)))
+        assert_imported_once(messy, output)
+    else:
+        assert_same_rows(result, expected_rows(messy, name))
+
+
+@pytest.mark.parametrize("beside_a_folder", [True, False])
+def test_a_written_table_is_followed(spark, messy, inbox, output, tmp_path, beside_a_folder):
+    static = {table: stored_rows(messy, table) for table in (HOTELS, EVENTS)}
+    folder = inbox.folder if beside_a_folder else write_tables(tmp_path / "alone", static)
+    inbox.deliver(0)
+    for half in (0, 1):
+        rows = frame(spark, STAGING, stored_rows(messy, STAGING)[half::2])
+        Warehouse(spark, folder).append(STAGING.name, rows)
+        result = stream_upsert_events(spark, folder, output.root, batches=1, fold=beside_a_folder)
+    assert_same_rows(result, expected_rows(messy, "stream_upsert_events"))
+    assert output.read(QUARANTINES["stream_upsert_events"]).count() == unusable_rows(messy)
+
+
+def test_changes_that_a_stream_would_miss_are_refused(spark, messy, inbox, output):
+    source, rows = Source(spark, inbox.folder), frame(spark, STAGING, stored_rows(messy, STAGING))
+    arrivals(source, STAGING, output, 1)
+    Warehouse(spark, inbox.folder).replace(STAGING.name, rows)
+    with pytest.raises(CannotFollowError, match="superseded"):
+        arrivals(source, STAGING, output, 1)
+
+    anew = Warehouse(spark)
+    arrivals(source, STAGING, anew, 1)
+    Warehouse(spark, inbox.folder).replace(STAGING.name, rows.withColumn("notes", F.lit("edited")))
+    with pytest.raises(CannotFollowError, match="changed or removed"):
+        arrivals(source, STAGING, anew, 1)
+
+
+def test_dropped_sheets_reach_the_calendar_in_any_order_and_despite_a_stop(
+    spark, messy, output, tmp_path, stopped_before
+):
+    tables = {table: stored_rows(messy, table) for table in (HOTELS, EVENTS)}
+    staged = {STAGING: plain_sheets.staged_rows(messy), CALENDAR: []}
+    folder, watched = write_tables(tmp_path / "source", tables | staged), tmp_path / "source/uploads"
+    watched.mkdir()
+
+    def drop(files):
+        for file in files:
+            name = f"{file['file_id']}_{file['uploaded_at']:%Y%m%dT%H%M%SZ}_demand_events.csv"
+            (watched / name).write_bytes(file["body"].encode())
+
+    files = plain_sheets.files_of(messy, EVENTS.name)
+    drop(files[len(files) // 2 :])
+    with stopped_before(f"{CALENDAR.name}_updates", nth=2):
+        stream_sheets_to_calendar(spark, folder, output.root)
+    drop(files[: len(files) // 2])
+    days = stream_sheets_to_calendar(spark, folder, output.root, batches=1)
+
+    built = f"SELECT * EXCLUDE from_events FROM ({plain_sql('build_demand_calendar')})"
+    assert_same_rows(days, run_sql(folder, built).to_pylist())
+    assert_imported_once(messy, output)
+    verdicts = [row["verdict"] for row in expected_rows(folder, "screen_staged_events")]
+    refused = sorted((verdict,) for verdict in verdicts if verdict != "accepted")
+    assert tuples_of(output.read("sheet_events_quarantine"), "verdict") == refused
+    with pytest.raises(ValueError, match="Another stream"):
+        all_jobs()["stream_demand_calendar"](spark, folder, output.root)
+
+
+def test_a_sheet_saved_over_an_imported_one_is_not_passed_over(spark, empty, output, tmp_path):
+    sheet = tmp_path / "watched" / "LAKE_demand_events.csv"
+    sheet.parent.mkdir()
+    sheet.write_text("hotel_code\nLAKE")
+    stream_sheets_to_calendar(spark, empty, output.root, sheets_dir=str(sheet.parent))
+    sheet.write_text("hotel_code\nHILL")
+    with pytest.raises(CannotFollowError, match=sheet.name):
+        stream_sheets_to_calendar(spark, empty, output.root, sheets_dir=str(sheet.parent))
+
+
 def test_a_keyed_table_behaves_like_a_dictionary(spark, output, monkeypatch):
     monkeypatch.setattr(keyed_table, "FOLD_AFTER", 2)
     random, expected = Random(2), {0: 1}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venueloom.functions.dates import Horizon
+from venueloom.functions.dates import Horizon, span_number, spans_touched
 from venueloom.functions.labels import all_labels, first_label, is_true
 from venueloom.operators.calendar import DAY_KEY, DAY_SHAPING, event_days, merge_days, paired_days
 from venueloom.operators.events import KEY
@@ -12,6 +12,7 @@ from venueloom.schemas import CALENDAR, DAY_TERMS
 from venueloom.session import measured
 
 _SHAPE = ["start_date", "end_date", *DAY_SHAPING]
+_SPAN_DAYS = 32
 
 
 def explain_days(calendar: DataFrame, events: DataFrame) -> DataFrame:
@@ -65,17 +66,37 @@ def affected_days(events: DataFrame, versions: DataFrame) -> DataFrame:
     return measured(event_days(reshaped).select(DAY_KEY).distinct())
 
 
+def event_days_among(events: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows of `event_days` that fall on distinct `days`, without making any others.
+
+    Events are clipped to the first and last such day of their hotel, and then meet the days a span
+    at a time, so the work follows the number of `days` rather than the length of all events.
+    """
+    ends = F.min("event_date").alias("first_day"), F.max("event_date").alias("last_day")
+    stretches = measured(days.groupBy("hotel_id").agg(*ends))
+    spans = days.groupBy("hotel_id", span_number("event_date", _SPAN_DAYS).alias("span")).agg(
+        F.collect_list("event_date").alias("dates")
+    )
+    first, last = F.greatest("start_date", "first_day"), F.least("end_date", "last_day")
+    near = events.join(stretches, "hotel_id").where(first <= last)
+    near = near.withColumn("span", F.explode(spans_touched(first, last, _SPAN_DAYS)))
+    covered = F.filter("dates", lambda day: day.between(F.col("start_date"), F.col("end_date")))
+    return look_up(near, spans, ["hotel_id", "span"], "inner").select(
+        *events.columns, F.explode(covered).alias("event_date")
+    )
+
+
 def calendar_changes(
     days: DataFrame, old_days: DataFrame, events: DataFrame, versions: DataFrame
 ) -> DataFrame:
     """The inserts, updates and deletes that new `versions` of `events` make to their calendar.
 
-    Only the `affected_days` are merged again and compared with `old_days`, the calendar's rows for
-    them, so the shuffle is the size of the change rather than of the calendar.
+    Only the `affected_days` are expanded, merged again and compared with `old_days`, the calendar's
+    rows for them.
     """
     unchanged = events.join(versions, KEY, "left_anti")
     new_events = unchanged.select(*KEY, *_SHAPE).unionByName(versions.select(*KEY, *_SHAPE))
-    new_days = merge_days(event_days(new_events).join(days, DAY_KEY, "left_semi"))
+    new_days = merge_days(event_days_among(new_events, days))
     change_type = first_label(
         {"insert": F.col("stored").isNull(), "delete": F.col("derived").isNull()}, "update"
     )

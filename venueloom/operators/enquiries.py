@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from venueloom import policy
 from venueloom.functions.dates import plus_hours, utc_date
-from venueloom.functions.labels import first_label, is_true
+from venueloom.functions.labels import any_of, first_label, is_true
 from venueloom.functions.money import adjusted_price, plus_percent
 from venueloom.schemas import CALENDAR, SLA_POLICIES
 
@@ -72,7 +72,8 @@ def with_timers(
 def with_prices(enquiries: DataFrame) -> DataFrame:
     """Add a placed enquiry's prices: adjusted by its day, then discounted if the day allows it.
 
-    On a blackout they are all null.
+    On a blackout they are all null. So is one too large for its column, and with it the total;
+    `price_overflow` tells that from a missing list price.
     """
     is_open = ~F.col("is_blackout")
     prices = {}
@@ -81,8 +82,12 @@ def with_prices(enquiries: DataFrame) -> DataFrame:
         prices[f"{part}_price"] = F.when(is_open, adjusted_price(*terms))
     offered = F.when(F.col("allow_bot_discount"), F.col("discount_pct"))
     total = plus_percent(F.col("fnb_price") + F.col("hall_price"), -F.col("discount_applied"))
+    operands = {f"{part}_price": F.col(f"{part}_base") for part in policy.PRICE_PARTS}
+    operands["total_price"] = F.col("fnb_price") + F.col("hall_price")
+    overflow = any_of(given.isNotNull() & F.col(name).isNull() for name, given in operands.items())
     return (
         enquiries.withColumns(prices)
         .withColumn("discount_applied", F.when(is_open, F.coalesce(offered, F.lit(0))))
         .withColumn("total_price", total)
+        .withColumn("price_overflow", is_true(is_open & overflow))
     )

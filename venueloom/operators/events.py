@@ -43,14 +43,14 @@ def latest_versions(
 
 
 def _new_id(stored: DataFrame) -> Column:
-    """Distinct ids above all stored ones for rows without an `id`, the same in every run.
+    """Distinct ids above all stored ones for new keys, the same in every run.
 
     Keys are hashed into lanes and lane n hands out every 65,536th id from n on, which needs no
     global sort and no second pass. Ids have gaps.
     """
     highest = stored.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     lane = F.pmod(F.xxhash64(*KEY), _ID_LANES)
-    turn = F.row_number().over(Window.partitionBy(lane, "id").orderBy(KEY)).cast("long")
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(KEY)).cast("long")
     return highest + (turn - 1) * _ID_LANES + lane + 1
 
 
@@ -60,22 +60,28 @@ def merge_events(stored: DataFrame, versions: DataFrame) -> DataFrame:
     A version overwrites all of an event's terms, nulls included; `id` and `created_at` stay.
     Nothing is deleted, and merging the same versions again changes nothing. `merge_action` and
     `stored_id` say what happened to each event.
+
+    The stored rows pass through a single join, unshuffled if the versions are few enough to be
+    broadcast. New keys are found from the stored keys alone, and only they are numbered.
     """
-    is_new = F.col("id").isNull()
-    touched = versions.join(stored.select(*KEY, "id", "created_at"), KEY, "left").withColumns(
+    terms = F.struct(*EVENT_TERMS, "updated_at")
+    offered = versions.withColumnRenamed("loaded_at", "updated_at")
+    action = first_label({"updated": F.col("offer").isNotNull()}, "kept")
+    known = (
+        stored.join(offered.select(*KEY, terms.alias("offer")), KEY, "left")
+        .withColumns({"terms": F.coalesce("offer", terms), "merge_action": action})
+        .select("id", *KEY, "terms.*", "created_at", F.col("id").alias("stored_id"), "merge_action")
+    )
+    inserted = offered.join(stored, KEY, "left_anti").withColumns(
         {
-            "id": F.coalesce("id", _new_id(stored)),
-            "created_at": F.when(is_new, F.col("first_loaded_at")).otherwise(F.col("created_at")),
-            "updated_at": F.col("loaded_at"),
-            "stored_id": F.col("id"),
-            "merge_action": first_label({"inserted": is_new}, "updated"),
+            "id": _new_id(stored),
+            "created_at": F.col("first_loaded_at"),
+            "stored_id": F.lit(None),
+            "merge_action": F.lit("inserted"),
         }
     )
-    kept = stored.join(versions, KEY, "left_anti").withColumns(
-        {"stored_id": F.col("id"), "merge_action": F.lit("kept")}
-    )
     columns = [*EVENTS.columns, "stored_id", "merge_action"]
-    return touched.select(columns).unionByName(kept.select(columns))
+    return known.select(columns).unionByName(inserted.select(columns))
 
 
 def colliding_occurrences(stored: DataFrame, sound: DataFrame, min_days_apart: int) -> DataFrame:

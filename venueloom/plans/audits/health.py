@@ -78,7 +78,8 @@ def audit_report(
     """Run all health checks, write each one's rows as a table, and write and return the summary."""
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     horizon = Horizon(today, horizon_days)
-    sections = audit_sections(source.events, source.calendar, source.hotels, horizon, timings)
+    days = source.calendar_within(horizon)
+    sections = audit_sections(source.events, days, source.hotels, horizon, timings)
     labelled = {
         name: rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items()
     }
@@ -123,21 +124,26 @@ def events_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.overlaps(source.events, source.hotels)
 
 
+def _coming(
+    session: SparkSession, folder: str, today: date, horizon_days: int
+) -> tuple[DataFrame, DataFrame, Horizon]:
+    """What a calendar check takes: the coming days, the hotels and the horizon."""
+    source, horizon = Source(session, folder), Horizon(today, horizon_days)
+    return source.calendar_within(horizon), source.hotels, horizon
+
+
 def calendar_monthly(
     spark: SparkSession, source_dir: str, *, today: date = TODAY, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """How each hotel's coming months divide into tiers and blackouts."""
-    source = Source(spark, source_dir)
-    return audits.monthly(source.calendar, source.hotels, Horizon(today, horizon_days))
+    return audits.monthly(*_coming(spark, source_dir, today, horizon_days))
 
 
 def calendar_flagged_without_source(
     spark: SparkSession, source_dir: str, *, today: date = TODAY, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Coming days that are blacked out or in demand with no event to account for it."""
-    source = Source(spark, source_dir)
-    horizon = Horizon(today, horizon_days)
-    return audits.flagged_without_source(source.calendar, source.hotels, horizon)
+    return audits.flagged_without_source(*_coming(spark, source_dir, today, horizon_days))
 
 
 def calendar_price_adjustments(
@@ -145,7 +151,7 @@ def calendar_price_adjustments(
 ) -> DataFrame:
     """Every coming day with its hotel and whether it changes a price."""
     source = Source(spark, source_dir)
-    days = audits.coming_days(source.calendar, Horizon(today, horizon_days))
+    days = source.calendar_within(Horizon(today, horizon_days))
     return audits.flag_adjusted_days(audits.with_hotel_details(days, source.hotels))
 
 
@@ -153,22 +159,18 @@ def calendar_adjust_summary(
     spark: SparkSession, source_dir: str, *, today: date = TODAY, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """On how many of its coming days each hotel changes a price."""
-    source = Source(spark, source_dir)
-    return audits.adjust_summary(source.calendar, source.hotels, Horizon(today, horizon_days))
+    return audits.adjust_summary(*_coming(spark, source_dir, today, horizon_days))
 
 
 def calendar_blackout_allows_discount(
     spark: SparkSession, source_dir: str, *, today: date = TODAY, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Coming blackout days that still allow a discount; `repair_blackout_discounts` mends them."""
-    source = Source(spark, source_dir)
-    horizon = Horizon(today, horizon_days)
-    return audits.blackout_allows_discount(source.calendar, source.hotels, horizon)
+    return audits.blackout_allows_discount(*_coming(spark, source_dir, today, horizon_days))
 
 
 def calendar_completeness(
     spark: SparkSession, source_dir: str, *, today: date = TODAY, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """How many coming dates each hotel's calendar has and lacks; `dense_calendar` fills them."""
-    source = Source(spark, source_dir)
-    return audits.completeness(source.calendar, source.hotels, Horizon(today, horizon_days))
+    return audits.completeness(*_coming(spark, source_dir, today, horizon_days))

@@ -148,8 +148,8 @@ def calendar_periods(
     spark: SparkSession, source_dir: str, *, today: date = TODAY, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Each hotel's coming days as unbroken periods, which is how sales staff speak of them."""
-    source = Source(spark, source_dir)
-    return calendar.periods(source.calendar, source.hotels, Horizon(today, horizon_days))
+    source, horizon = Source(spark, source_dir), Horizon(today, horizon_days)
+    return calendar.periods(source.calendar_within(horizon), source.hotels, horizon)
 
 
 def expand_event_days(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The whole operating procedure, from uploaded event sheets to the audit summary."""
 
-import hashlib
 from collections.abc import Sequence
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +20,17 @@ from venueloom.schemas import CALENDAR, EVENTS, STAGING
 from venueloom.session import checkpointed
 from venueloom.sources import sheets
 from venueloom.sources.tables import Source
-from venueloom.sources.warehouse import Warehouse
+from venueloom.sources.warehouse import Warehouse, tag_for
 
 
-def _run_id(source: Source, *options: object) -> str:
-    """A name that stays the same for as long as the sheets, hotels and options do."""
+def _run_id(source: Source, output: Warehouse, *options: object) -> str:
+    """A name that stays until sheets, hotels or options change, or the run's tables do."""
     files = sheets.of_kind(source.uploads, EVENTS.name).select(F.xxhash64(*sheets.FILE_COLUMNS))
     hashes = files.union(source.hotels.select(F.xxhash64("*"))).toDF("hash")
-    (inputs,) = hashes.agg(F.bit_xor("hash")).first()
-    return hashlib.sha256(repr((inputs, *options)).encode()).hexdigest()[:16]
+    inputs = tag_for(hashes.agg(F.bit_xor("hash")).first()[0], *options)
+    tables = (STAGING.name, EVENTS.name, CALENDAR.name, AUDIT_SUMMARY)
+    names = (f"{inputs}-{number}" for number in count(1))
+    return next(name for name in names if not output.is_overwritten(name, tables))
 
 
 def _create_missing_tables(source: Source, output: Warehouse) -> None:
@@ -80,11 +82,13 @@ def run_demand_runbook(
 
     Every table is written under the run's id, so calling the job again goes on where a stopped run
     left off and returns the same totals. By default a new run begins when the sheets, the hotels or
-    the options change; pass a `run_id` to decide that yourself.
+    the options change, or when another job has since rewritten one of the run's tables. Pass a
+    `run_id` to decide that yourself.
     """
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     horizon = Horizon(today, horizon_days)
-    run_id = run_id or _run_id(source, horizon, clamp, *keyword_columns, paired_adjustments)
+    options = (horizon, clamp, *keyword_columns, paired_adjustments)
+    run_id = run_id or _run_id(source, output, *options)
 
     _create_missing_tables(source, output)
     staged = _stage_sheets(source, output, run_id)

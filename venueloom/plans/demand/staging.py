@@ -15,10 +15,12 @@ UNREADABLE_RECORDS = "unreadable_event_records"
 
 
 def next_row_id(output: Warehouse) -> int:
-    """The first row id that the staging table in `output` has not used."""
-    if not output.has(STAGING.name):
-        return 1
-    return (output.read(STAGING.name, STAGING.ddl).agg(F.max("row_id")).first()[0] or 0) + 1
+    """The first row id that staging in `output` has not used; ids ascend from write to write."""
+    for folder in reversed(output.current_folders(STAGING.name)):
+        written = output.spark.read.schema(STAGING.ddl).parquet(folder)
+        if (highest := written.agg(F.max("row_id")).first()[0]) is not None:
+            return highest + 1
+    return 1
 
 
 def import_event_csvs(
@@ -26,8 +28,8 @@ def import_event_csvs(
 ) -> DataFrame:
     """Read every uploaded event sheet into staging and set aside the records that cannot be read.
 
-    Staging is replaced, or with `append` extended by the files that it does not hold yet. Returns
-    every record with its typed values or its `error`.
+    Staging and quarantine are replaced, or with `append` extended by the files that they do not
+    hold yet. Returns every record with its typed values or its `error`.
     """
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     records = checkpointed(sheets.read_event_sheets(source.uploads))
@@ -40,9 +42,13 @@ def import_event_csvs(
         new = good.join(staged, F.col("file_id") == F.col("load_id"), "left_anti")
         return output.append(STAGING.name, staging.stamp_loads(new, next_row_id(output)))
 
-    side_by_side(
-        spark, stage, lambda: output.replace(UNREADABLE_RECORDS, sheets.unreadable(records))
-    )
+    def quarantine() -> DataFrame:
+        bad = sheets.unreadable(records)
+        if append:
+            return output.append_new(UNREADABLE_RECORDS, bad, ["file_id"])
+        return output.replace(UNREADABLE_RECORDS, bad)
+
+    side_by_side(spark, stage, quarantine)
     return records.select("file_id", "record_no", "error", *EVENT_SHEET.columns)
 
 

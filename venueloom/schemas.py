@@ -274,6 +274,20 @@ ITEMS = Table(
     foreign_keys=[ForeignKey("dish_id", DISHES, "dish_id")],
 )
 
+GUARDRAILS = Table(
+    "menu_guardrails",
+    {
+        "guardrail_id": "bigint",
+        "hotel_code": "string",
+        "meal_period": "string",
+        "banned_allergens": "array<string>",
+        "max_dish_kcal": "int",
+        "max_dishes": "int",
+    },
+    required=("guardrail_id",),
+    key=("guardrail_id",),
+)
+
 SLA_POLICIES = Table(
     "sla_policies",
     {
@@ -321,5 +335,18 @@ UPLOADS = Table(
     key=("file_id",),
 )
 
+# The histories behind the blackout alerts.
+ASKED_DAYS = Table(
+    "asked_days",
+    {"hotel_id": "bigint", "event_date": "date", "enquired_at": "timestamp", "enquiry_id": "bigint"},
+)
+BLACKOUT_DAYS = Table(
+    "blackout_days",
+    {"hotel_id": "bigint", "event_date": "date", "loaded_at": "timestamp", "row_id": "bigint"},
+)
+
+# The tables that are written with a partition for each month of their `event_date`.
+TABLES_BY_MONTH = {table.name: table for table in (CALENDAR, ASKED_DAYS, BLACKOUT_DAYS)}
+
 # Parents come before the tables that point to them.
 MENU_TABLES = (DISHES, CATALOG, CONSTRUCTS, ITEMS)

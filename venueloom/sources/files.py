@@ -19,6 +19,15 @@ class Location:
     def size(self) -> int:
         return self._system.getContentSummary(self._path).getLength()
 
+    def version(self) -> tuple[str, int, int]:
+        """A value that changes when the file or folder does."""
+        modified = self._system.getFileStatus(self._path).getModificationTime()
+        return self._path.getName(), self.size(), modified
+
+    def mark(self) -> None:
+        """Create an empty file here, unless there is one."""
+        self._system.createNewFile(self._path)
+
     def names(self) -> list[str]:
         """The sorted entries of a folder, without the hidden ones that Spark skips too."""
         if not self.exists():

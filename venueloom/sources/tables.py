@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from venueloom import schemas
+from venueloom.functions.dates import Horizon
 from venueloom.schemas import Table
+from venueloom.sources import months
 from venueloom.sources.files import Location
 from venueloom.sources.uploads import read_files
 from venueloom.sources.warehouse import Warehouse
@@ -37,17 +39,41 @@ class Source:
             raise ValueError("Name the folder that holds the input tables.")
         self.spark = spark
         self._written = Warehouse(spark, folder)
+        self._written.pin_releases()
 
     @property
     def uploads(self) -> DataFrame:
         """The table of uploaded files or, without one, the plain files in the folder `uploads`."""
         if self.has(schemas.UPLOADS):
             return self.read(schemas.UPLOADS)
-        return read_files(self.spark, f"{self._written.root}/uploads")
+        return read_files(self.spark.read, self.uploads_folder)
+
+    @property
+    def uploads_folder(self) -> str:
+        return f"{self._written.root}/uploads"
+
+    @property
+    def guardrails(self) -> DataFrame:
+        """The menu policy's limits; a chain without the table has none."""
+        table = schemas.GUARDRAILS
+        return self.read(table) if self.has(table) else table.empty(self.spark)
+
+    def calendar_within(self, horizon: Horizon) -> DataFrame:
+        """The calendar's days in a horizon. Of a written calendar only those months are read."""
+        table = schemas.CALENDAR
+        if self._written.has(table.name):
+            days = self._written.read(table.name, table.ddl, months.of_horizon(horizon))
+        else:
+            days = self.read(table)
+        return days.where(horizon.contains("event_date"))
 
     def path(self, table: Table) -> str:
         return f"{self._written.root}/{table.name}.parquet"
 
+    def parts(self, table: Table) -> list[str]:
+        """The files or folders that `read` takes the table from, oldest first."""
+        return self._written.current_folders(table.name) or [self.path(table)]
+
     def has(self, table: Table) -> bool:
         return self._written.has(table.name) or Location(self.spark, self.path(table)).exists()
 

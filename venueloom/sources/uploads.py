@@ -1,28 +1,39 @@
 """Taking plain files from storage into the table of uploaded files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from venueloom.schemas import EVENTS, MENU_TABLES
 from venueloom.sources.menu_policy import RULES
 
 KINDS = tuple(table.name for table in (EVENTS, *MENU_TABLES, RULES))
 
+# A name may begin with an id and a UTC time, as in `17_20250930T081500.25Z_demand_events.csv`.
+_STAMP = r"^(-?\d+)_(\d{8}T\d{6}(?:\.\d{1,6})?Z)_"
+_STAMP_TIME = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
+_FILES = "path string, modificationTime timestamp, length long, content binary"
+
+
+def read_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The CSV and JSON files anywhere under a folder, in the shape of `uploaded_files`.
 
     A file's name must contain its kind, as in `HOTEL_demand_events_2026.csv`; other files are
-    passed over. Its id comes from its path and time, so a file that is saved again is a new upload.
+    passed over. Unless the name gives its id and time, the id comes from its path and the time when
+    it was saved, so a file that is saved again is a new upload.
     """
-    files = spark.read.text(
-        str(folder), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{csv,json}"
-    )
-    path, saved_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    reader = reader.format("binaryFile").schema(_FILES)
+    files = reader.load(str(folder), recursiveFileLookup=True, pathGlobFilter="*.{csv,json}")
+    path, saved_at = F.col("path"), F.col("modificationTime")
+    name = F.substring_index(path, "/", -1)
+    given_id, given_time = (F.regexp_extract(name, _STAMP, group) for group in (1, 2))
+    own_id = F.shiftrightunsigned(F.xxhash64(path, saved_at), 1)
+    uploaded_at = F.coalesce(F.try_to_timestamp(given_time, F.lit(_STAMP_TIME)), saved_at)
     return files.select(
-        F.shiftrightunsigned(F.xxhash64(path, saved_at), 1).alias("file_id"),
-        F.regexp_substr("_metadata.file_name", F.lit("|".join(KINDS))).alias("kind"),
+        F.coalesce(given_id.try_cast("long"), own_id).alias("file_id"),
+        F.regexp_substr(name, F.lit("|".join(KINDS))).alias("kind"),
         path.alias("file_path"),
-        saved_at.alias("uploaded_at"),
-        F.col("value").alias("body"),
+        uploaded_at.alias("uploaded_at"),
+        F.col("content").cast("string").alias("body"),
     ).where(F.col("kind").isNotNull())

@@ -8,19 +8,28 @@ A write that repeats an earlier one's tag is skipped, which makes reruns and rep
 harmless. A table has one writer at a time. Nothing is ever deleted.
 """
 
+import hashlib
 import re
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from venueloom.schemas import TABLES_BY_MONTH
 from venueloom.session import new_shared_path, side_by_side
+from venueloom.sources import months
 from venueloom.sources.files import Location, is_complete
 
 _TAG = r"[\w-]+"
 _WRITE_NAME = re.compile(rf"(?P<number>\d+)\.(?P<mode>replace|append)\.(?P<tag>{_TAG})")
+_RELEASE = "release-"
+
+
+def tag_for(*values: object) -> str:
+    """A tag that is the same whenever the values are."""
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
 
 
 class Warehouse:
@@ -31,6 +40,7 @@ class Warehouse:
         self.root = str(root).rstrip("/") if root else new_shared_path(spark, "output")
         # By folder, to spare Spark from inferring what this run has written itself.
         self._schemas: dict[str, StructType] = {}
+        self._pinned_releases: list[str] | None = None
 
     def replace(
         self, table: str, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()
@@ -42,6 +52,12 @@ class Warehouse:
         """Add `rows` to the table and return just those, as read back from it."""
         return self._write(table, rows, "append", tag, ())
 
+    def append_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add the rows whose key the table does not hold yet, and return just those."""
+        if self.has(table):
+            rows = rows.join(self.read(table), list(key), "left_anti").select(rows.columns)
+        return self.append(table, rows)
+
     def replace_all(
         self, tables: Mapping[str, DataFrame], tag: str | None = None
     ) -> dict[str, DataFrame]:
@@ -49,26 +65,41 @@ class Warehouse:
         writes = [partial(self.replace, table, rows, tag) for table, rows in tables.items()]
         return dict(zip(tables, side_by_side(self.spark, *writes)))
 
-    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """The table as it stands: its last replacement and everything appended since."""
+    def release(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables so that a reader sees either all the old ones or all the new."""
+        tag = f"{_RELEASE}{uuid.uuid4().hex[:12]}"
+        self.replace_all(tables, tag)
+        Location(self.spark, f"{self.root}/_releases/{tag}").mark()
+
+    def pin_releases(self) -> None:
+        """Ignore releases from now on, so that tables read one after another belong together."""
+        self._pinned_releases = self._releases()
+
+    def read(
+        self, table: str, schema: StructType | str | None = None, in_months: Column | None = None
+    ) -> DataFrame:
+        """The table as it stands: its last replacement and everything appended since.
+
+        Of a table that is laid out by month, a filter from `months` picks some partitions.
+        """
         folders = self.current_folders(table)
         if not folders:
             raise FileNotFoundError(f"No table {table} has been written under {self.root}.")
-        return self._read_folders(folders, schema)
+        return self._read_folders(table, folders, schema, in_months)
 
     def read_tagged(self, table: str, tag: str) -> DataFrame:
         """The rows that were written under a tag, whatever has been written since."""
         folder = self._last_complete(table, tag)
         if folder is None:
             raise FileNotFoundError(f"Table {table} under {self.root} has no write tagged {tag}.")
-        return self._read_folders([folder])
+        return self._read_folders(table, [folder])
 
     def current_folders(self, table: str) -> list[str]:
         """The folders that make up the table, oldest first; none if it was never written."""
         folders = []
         for write in reversed(self._writes(table)):
             folder = f"{self.root}/{table}/{write.group()}"
-            if is_complete(self.spark, folder):
+            if self._counts(folder, write["tag"]):
                 folders.append(folder)
                 if write["mode"] == "replace":
                     break
@@ -83,20 +114,44 @@ class Warehouse:
         folder = self._last_complete(table, None)
         return folder and folder.rpartition(".")[2]
 
+    def is_overwritten(self, tag: str, tables: Sequence[str]) -> bool:
+        """Whether any of the tables was written under a tag and has been written again since."""
+        return any(self.has(table, tag) and self.last_tag(table) != tag for table in tables)
+
     def _read_folders(
-        self, folders: Sequence[str], schema: StructType | str | None = None
+        self,
+        table: str,
+        folders: Sequence[str],
+        schema: StructType | str | None = None,
+        in_months: Column | None = None,
     ) -> DataFrame:
         schema = schema or self._schemas.get(folders[-1])
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        if table not in TABLES_BY_MONTH:
+            return reader.parquet(*folders)
+        if not any(Location(self.spark, folder).names() for folder in folders):
+            return reader.schema(schema or TABLES_BY_MONTH[table].ddl).parquet(*folders)
+        # The option lets Spark take each folder as a root of partitions.
+        rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
+        return (rows if in_months is None else rows.where(in_months)).drop(months.MONTH)
 
     def _writes(self, table: str) -> list[re.Match]:
         names = Location(self.spark, f"{self.root}/{table}").names()
         return [write for write in map(_WRITE_NAME.fullmatch, names) if write]
 
+    def _releases(self) -> list[str]:
+        if self._pinned_releases is not None:
+            return self._pinned_releases
+        return Location(self.spark, f"{self.root}/_releases").names()
+
+    def _counts(self, folder: str, tag: str) -> bool:
+        is_held_back = tag.startswith(_RELEASE) and tag not in self._releases()
+        return not is_held_back and is_complete(self.spark, folder)
+
     def _last_complete(self, table: str, tag: str | None) -> str | None:
         for write in reversed(self._writes(table)):
             folder = f"{self.root}/{table}/{write.group()}"
-            if tag in (None, write["tag"]) and is_complete(self.spark, folder):
+            if tag in (None, write["tag"]) and self._counts(folder, write["tag"]):
                 return folder
         return None
 
@@ -110,7 +165,9 @@ class Warehouse:
         if folder is None:
             number = max((int(write["number"]) for write in self._writes(table)), default=0) + 1
             folder = f"{self.root}/{table}/{number:09d}.{mode}.{tag}"
+            self._schemas[folder] = rows.schema
+            if table in TABLES_BY_MONTH:
+                rows, partition_by = months.laid_out(rows), [months.MONTH]
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.parquet(folder, partitionBy=list(partition_by))
-            self._schemas[folder] = rows.schema
-        return self._read_folders([folder])
+        return self._read_folders(table, [folder])

@@ -1,7 +1,8 @@
 """Alerting staff when a blackout lands on a date that a caller has asked about.
 
 A stream-to-stream join would keep both sides in state for good and emit every pair of a busy day.
-Both sides are appended to tables instead, and only the days that a batch touches are matched again.
+Both sides are appended to tables instead, and only the days that a batch touches are matched again,
+from the months that hold them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from venueloom.operators.alerts import asked_days, blackout_days, first_blackouts
 from venueloom.operators.calendar import DAY_KEY
 from venueloom.operators.enquiries import once_each
-from venueloom.operators.hot_keys import look_up
-from venueloom.schemas import ENQUIRIES, STAGING, Table
-from venueloom.session import side_by_side
+from venueloom.schemas import ASKED_DAYS, BLACKOUT_DAYS, ENQUIRIES, STAGING, Table
+from venueloom.session import measured, side_by_side
+from venueloom.sources import months
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
 from venueloom.streaming.keyed_table import KeyedTable
 from venueloom.streaming.runner import MIN_BATCHES, arrivals, batch_tag, catch_up, resumable
 
-ASKED_DAYS = "asked_days"
-BLACKOUT_DAYS = "blackout_days"
-
 ALERTS = Table(
     "blackout_alerts",
     {
@@ -52,13 +50,17 @@ def keep_alerts(
         new_rows = batch.where(F.col("staged").isNotNull()).select("staged.*")
         new_asked, new_blackouts = side_by_side(
             output.spark,
-            lambda: output.append(ASKED_DAYS, new_enquiries, tag),
-            lambda: output.append(BLACKOUT_DAYS, new_rows, tag),
+            lambda: output.append(ASKED_DAYS.name, new_enquiries, tag),
+            lambda: output.append(BLACKOUT_DAYS.name, new_rows, tag),
+        )
+        touched = measured(new_asked.select(DAY_KEY).union(new_blackouts.select(DAY_KEY)).distinct())
+        in_months = months.of_days(touched)
+        histories = (
+            output.read(table.name, table.ddl, in_months).join(touched, DAY_KEY, "left_semi")
+            for table in (ASKED_DAYS, BLACKOUT_DAYS)
         )
-        touched = new_asked.select(DAY_KEY).union(new_blackouts.select(DAY_KEY)).distinct()
-        on_touched_days = look_up(output.read(BLACKOUT_DAYS), touched, DAY_KEY, "left_semi")
-        hits = first_blackouts(output.read(ASKED_DAYS), on_touched_days)
-        alerts.apply(batch_id, hits.join(alerts.read(), ["enquiry_id", "row_id"], "left_anti"))
+        hits = measured(first_blackouts(*histories))
+        alerts.apply(batch_id, hits.join(alerts.read(hits), ["enquiry_id", "row_id"], "left_anti"))
 
     asked = asked_days(enquiries, hotels).select(F.struct("*").alias("enquiry"))
     blackouts = blackout_days(staged, hotels).select(F.struct("*").alias("staged"))

@@ -10,14 +10,16 @@ from venueloom.operators.calendar_upkeep import affected_days, calendar_changes
 from venueloom.operators.events import KEY, latest_versions
 from venueloom.schemas import CALENDAR, EVENT_TERMS, STAGING
 from venueloom.session import side_by_side
+from venueloom.sources import months
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
 from venueloom.streaming.keyed_table import KeyedTable
 from venueloom.streaming.runner import MIN_BATCHES, arrivals, batch_tag, catch_up, resumable
 
-# Each job keeps events of its own, so that the two can share an output folder.
+# Each job keeps events of its own, so that they can share an output folder.
 CURRENT_EVENTS = "current_events"
 CALENDAR_EVENTS = "calendar_events"
+SHEET_EVENTS = "sheet_events"
 
 
 def open_events(output: Warehouse, name: str, stored: DataFrame) -> KeyedTable:
@@ -38,6 +40,36 @@ def _newer_versions(versions: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def merge_batch(
+    screened: DataFrame,
+    batch_id: int,
+    output: Warehouse,
+    events: KeyedTable,
+    calendar: KeyedTable | None,
+    tie_breaker: str = "row_id",
+) -> None:
+    """Merge screened rows into `events`, and the days that they affect into `calendar` if given.
+
+    Of versions loaded at the same time, the one with the greater `tie_breaker` stands. A replay
+    takes its change to the events as written and derives the calendar's from it, so the two always
+    end up agreeing.
+    """
+    tag = batch_tag(events.name, batch_id)
+    latest = latest_versions(screening.accepted(screened).withColumn("row_id", F.col(tie_breaker)))
+    offered, _ = side_by_side(
+        output.spark,
+        lambda: output.replace(f"{events.name}_batch", latest, tag),
+        lambda: output.append(f"{events.name}_quarantine", screening.quarantined(screened), tag),
+    )
+    before = events.read(offered, batch_id)
+    versions = events.apply(batch_id, _newer_versions(offered, before))
+    if calendar is not None and not calendar.has_batch(batch_id):
+        days = affected_days(before, versions)
+        old_days = calendar.read(days, in_months=months.of_days(days))
+        changes = calendar_changes(days, old_days, events.read(before_batch=batch_id), versions)
+        calendar.apply(batch_id, changes, deleted=F.col("change_type") == "delete")
+
+
 def keep_events(
     staged: DataFrame,
     hotels: DataFrame,
@@ -45,41 +77,37 @@ def keep_events(
     events: KeyedTable,
     calendar: KeyedTable | None = None,
 ) -> DataStreamWriter:
-    """Merge each batch into `events`, and the days that it affects into `calendar` if given.
-
-    Rows count one by one, since a load may be split between batches. A replay takes its change to
-    the events as written and derives the calendar's from it, so the two always end up agreeing.
-    """
+    """Merge each batch. Rows count one by one, since a load may be split between batches."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(events.name, batch_id)
-        screened = screening.screen_rows(batch, hotels)
-        latest = latest_versions(screening.accepted(screened))
-        unusable = screening.quarantined(screened)
-        offered, _ = side_by_side(
-            output.spark,
-            lambda: output.replace(f"{events.name}_batch", latest, tag),
-            lambda: output.append(f"{events.name}_quarantine", unusable, tag),
-        )
-        before = events.read(offered, batch_id)
-        versions = events.apply(batch_id, _newer_versions(offered, before))
-        if calendar is not None and not calendar.has_batch(batch_id):
-            days = affected_days(before, versions)
-            all_before = events.read(before_batch=batch_id)
-            changes = calendar_changes(days, calendar.read(days), all_before, versions)
-            calendar.apply(batch_id, changes, deleted=F.col("change_type") == "delete")
+        merge_batch(screening.screen_rows(batch, hotels), batch_id, output, events, calendar)
 
     return resumable(staged, output, events.name).foreachBatch(merge)
 
 
+def open_with_calendar(output: Warehouse, name: str, stored: DataFrame) -> list[KeyedTable]:
+    """A streamed events table and the calendar that follows it, which no other stream may keep."""
+    if any(output.has(other) for other in (CALENDAR_EVENTS, SHEET_EVENTS) if other != name):
+        raise ValueError(f"Another stream already keeps the calendar in {output.root}.")
+    return side_by_side(
+        output.spark,
+        lambda: open_events(output, name, stored),
+        lambda: KeyedTable(output, CALENDAR.name, CALENDAR.key, derive_calendar(stored)),
+    )
+
+
 def stream_upsert_events(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
     *,
     batches: int = MIN_BATCHES,
+    fold: bool = True,
 ) -> DataFrame:
-    """Keep each event at its most recently loaded version, however late that one arrives."""
+    """Keep each event at its most recently loaded version, however late that one arrives.
+
+    Without `fold` a run writes only its change sets, not the whole table; the result is the same.
+    """
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     staged, events = side_by_side(
         spark,
@@ -87,7 +115,7 @@ def stream_upsert_events(
         lambda: open_events(output, CURRENT_EVENTS, source.events),
     )
     catch_up(keep_events(staged, source.hotels, output, events))
-    return events.fold()
+    return events.fold() if fold else events.read()
 
 
 def stream_demand_calendar(
@@ -96,14 +124,17 @@ def stream_demand_calendar(
     output_dir: str | None = None,
     *,
     batches: int = MIN_BATCHES,
+    fold: bool = True,
 ) -> DataFrame:
-    """Keep events and their calendar current, withdrawing days when an event moves or shrinks."""
+    """Keep events and their calendar current, withdrawing days when an event moves or shrinks.
+
+    Without `fold` a run writes only its change sets, not the whole tables; the result is the same.
+    """
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
-    staged, events, calendar = side_by_side(
+    staged, (events, calendar) = side_by_side(
         spark,
         lambda: arrivals(source, STAGING, output, batches),
-        lambda: open_events(output, CALENDAR_EVENTS, source.events),
-        lambda: KeyedTable(output, CALENDAR.name, CALENDAR.key, derive_calendar(source.events)),
+        lambda: open_with_calendar(output, CALENDAR_EVENTS, source.events),
     )
     catch_up(keep_events(staged, source.hotels, output, events, calendar))
-    return side_by_side(spark, calendar.fold, events.fold)[0]
+    return side_by_side(spark, calendar.fold, events.fold)[0] if fold else calendar.read()

@@ -46,7 +46,7 @@ def for_new_enquiries(
 def _answers(enquiries: DataFrame, source: Source) -> DataFrame:
     tables = (source.hotels, source.halls, source.calendar, source.sla_policies)
     terms = quotes.offered("hall_id", "demand_tier", "hold_expires_at", "total_price")
-    return quotes.answer(enquiries, *tables).select(terms)
+    return quotes.answer(enquiries, *tables).select(*terms, "price_overflow")
 
 
 def keep_answers(enquiries: DataFrame, source: Source, output: Warehouse) -> DataStreamWriter:
@@ -65,10 +65,15 @@ def stream_quote_enquiries(
     *,
     batches: int = MIN_BATCHES,
 ) -> DataFrame:
-    """Answer each new enquiry once, so that a second delivery never places a second hold."""
+    """Answer each new enquiry once, so that a second delivery never places a second hold.
+
+    The written answers also have `price_overflow`, for quotes whose price is too large to state.
+    """
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     catch_up(keep_answers(arrivals(source, ENQUIRIES, output, batches), source, output))
-    return output.read(ANSWERS) if output.has(ANSWERS) else _answers(ENQUIRIES.empty(spark), source)
+    if not output.has(ANSWERS):
+        output.append(ANSWERS, _answers(ENQUIRIES.empty(spark), source))
+    return output.read(ANSWERS).drop("price_overflow")
 
 
 def _summed(counts: DataFrame) -> DataFrame:

@@ -3,14 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from venueloom.operators import staging
+from venueloom.operators import screening, staging
 from venueloom.plans.demand.staging import UNREADABLE_RECORDS, next_row_id
 from venueloom.schemas import EVENTS, STAGING, UPLOADS, Table
 from venueloom.session import checkpointed, side_by_side
 from venueloom.sources import sheets
+from venueloom.sources.files import Location
 from venueloom.sources.tables import Source
+from venueloom.sources.uploads import read_files
 from venueloom.sources.warehouse import Warehouse
-from venueloom.streaming.runner import MIN_BATCHES, arrivals, batch_tag, catch_up, resumable
+from venueloom.streaming.demand import SHEET_EVENTS, merge_batch, open_with_calendar
+from venueloom.streaming.keyed_table import KeyedTable
+from venueloom.streaming.runner import (
+    MIN_BATCHES,
+    CannotFollowError,
+    arrivals,
+    batch_tag,
+    catch_up,
+    in_batches,
+    resumable,
+)
 
 MANIFEST = Table(
     "event_file_manifest",
@@ -25,24 +37,82 @@ MANIFEST = Table(
 )
 
 
+def _import_files(files: DataFrame, output: Warehouse, tag: str) -> DataFrame:
+    """Append the files' good records to staging and bad ones to quarantine, and list the files.
+
+    Returns the staged rows.
+    """
+    records = checkpointed(sheets.read_event_sheets(files))
+    staged = staging.stamp_loads(sheets.readable(records), next_row_id(output))
+    return side_by_side(
+        output.spark,
+        lambda: output.append(STAGING.name, staged, tag),
+        lambda: output.append(UNREADABLE_RECORDS, sheets.unreadable(records), tag),
+        lambda: output.append(MANIFEST.name, staging.file_manifest(files, records), tag),
+    )[0]
+
+
 def keep_staging(uploads: DataFrame, output: Warehouse) -> DataStreamWriter:
-    """Append each event file's good records to staging, its bad ones to quarantine, and list it."""
+    """Import each event file of a stream of uploads."""
 
     def import_files(files: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(MANIFEST.name, batch_id)
-        records = checkpointed(sheets.read_event_sheets(files))
-        staged = staging.stamp_loads(sheets.readable(records), next_row_id(output))
-        side_by_side(
-            output.spark,
-            lambda: output.append(STAGING.name, staged, tag),
-            lambda: output.append(UNREADABLE_RECORDS, sheets.unreadable(records), tag),
-            lambda: output.append(MANIFEST.name, staging.file_manifest(files, records), tag),
-        )
+        _import_files(files, output, batch_tag(MANIFEST.name, batch_id))
 
     event_files = sheets.of_kind(uploads, EVENTS.name)
     return resumable(event_files, output, MANIFEST.name).foreachBatch(import_files)
 
 
+def keep_calendar(
+    uploads: DataFrame,
+    hotels: DataFrame,
+    output: Warehouse,
+    events: KeyedTable,
+    calendar: KeyedTable,
+) -> DataStreamWriter:
+    """Import each event file and merge it, as one load, into `events` and `calendar`."""
+
+    def carry_through(files: DataFrame, batch_id: int) -> None:
+        staged = _import_files(files, output, batch_tag(events.name, batch_id))
+        screened = screening.screen_loads(staged, hotels)
+        merge_batch(screened, batch_id, output, events, calendar, tie_breaker="load_id")
+
+    event_files = sheets.of_kind(uploads, EVENTS.name)
+    return resumable(event_files, output, events.name).foreachBatch(carry_through)
+
+
+def _refuse_overwritten_sheets(output: Warehouse, folder: str) -> None:
+    """Spark takes in a path only once, so a sheet saved over an imported one would be lost."""
+    imported, present = output.read(MANIFEST.name), read_files(output.spark.read, folder)
+    changed = present.join(imported, "file_path", "left_semi").join(imported, "file_id", "left_anti")
+    if example := changed.select("file_path").first():
+        raise CannotFollowError(f"{example[0]} has changed since its import; give it a new name.")
+
+
+def stream_sheets_to_calendar(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    sheets_dir: str | None = None,
+    batches: int = MIN_BATCHES,
+) -> DataFrame:
+    """Carry each event CSV dropped in a folder through staging and events to the calendar.
+
+    The folder is `sheets_dir`, by default `uploads` in the source folder. An event takes its terms
+    from the sheet uploaded last, whenever that one arrives, and then from the greater file id.
+    """
+    source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
+    events, calendar = open_with_calendar(output, SHEET_EVENTS, source.events)
+    folder = sheets_dir or source.uploads_folder
+    if sheets_dir or Location(spark, folder).exists():
+        uploads = read_files(in_batches(spark, folder, batches), folder)
+        catch_up(keep_calendar(uploads, source.hotels, output, events, calendar))
+    days, _ = side_by_side(spark, calendar.fold, events.fold)
+    if output.has(MANIFEST.name, batch_tag(events.name, 0)):
+        _refuse_overwritten_sheets(output, folder)
+    return days
+
+
 def stream_event_files(
     spark: SparkSession,
     source_dir: str,

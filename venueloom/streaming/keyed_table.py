@@ -25,20 +25,26 @@ class KeyedTable:
         """Open the table, which starts as `initial` unless an earlier run has started it."""
         self._output, self.name, self._key = output, name, list(key)
         self._updates = f"{name}_updates"
+        self._columns = initial.columns
         output.replace(name, initial, "initial")
 
-    def read(self, matching: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
+    def read(
+        self,
+        matching: DataFrame | None = None,
+        before_batch: int | None = None,
+        in_months: Column | None = None,
+    ) -> DataFrame:
         """The table as it stands, or as it stood before the batch now being processed.
 
         `matching` picks the rows with its keys. That is done first, so that a small batch filters
-        the table as it is scanned and never shuffles it.
+        the table as it is scanned and never shuffles it. `in_months` names their partitions.
         """
 
         def picked(name: str) -> DataFrame:
-            rows = self._output.read(name)
+            rows = self._output.read(name, in_months=in_months)
             return rows if matching is None else rows.join(matching, self._key, "left_semi")
 
-        table = picked(self.name)
+        table = picked(self.name).select(self._columns)
         if not self._output.has(self._updates):
             return table
         updates = picked(self._updates)

@@ -1,12 +1,12 @@
 """Reading a stored table as a stream, and running a stream over what has arrived."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from venueloom.schemas import ENQUIRIES, STAGING, UPLOADS, Table
 from venueloom.sources.files import Location
 from venueloom.sources.tables import Source
-from venueloom.sources.warehouse import Warehouse
+from venueloom.sources.warehouse import Warehouse, tag_for
 
 # A whole table is taken in at least this many batches, so that a stop loses only part of the work.
 MIN_BATCHES = 2
@@ -24,34 +24,76 @@ _ARRIVAL_ORDER = {
 }
 
 
-def _in_pieces(source: Source, table: Table, output: Warehouse, batches: int) -> str:
-    """Cut a table that is one file into files in order of arrival, once, and name their folder."""
-    spark, name = source.spark, f"{table.name}_arrivals"
-    if not output.has(name):
-        batch_bytes = Location(spark, source.path(table)).size() // batches
-        pieces = batches * min(batch_bytes // _BYTES_PER_PIECE + 1, _MAX_FILES_PER_BATCH)
-        output.replace(name, source.read(table).repartitionByRange(pieces, *_ARRIVAL_ORDER[table]))
-        (folder,) = output.current_folders(name)
-        # Spark takes up files by their modification time.
-        Location(spark, folder).date_in_name_order()
-    return output.current_folders(name)[0]
+class CannotFollowError(ValueError):
+    """A source has changed in a way that a stream, which only takes in new rows, would miss."""
 
 
 def arrivals(source: Source, table: Table, output: Warehouse, batches: int) -> DataFrame:
-    """A table as a stream. A folder is followed in place, so files added to it later are seen."""
-    spark, folder = source.spark, source.path(table)
-    if not Location(spark, folder).is_folder():
-        folder = _in_pieces(source, table, output, batches)
+    """The table that `source.read` gives, as a stream.
+
+    A plain folder is followed in place. A single file, or a table that jobs write, is followed
+    through a log in `output`, to which every call adds the rows that are new.
+    """
+    spark, path, log = source.spark, source.path(table), f"{table.name}_arrivals"
+    followed_in_place = Location(spark, f"{output.root}/_progress/{table.name}.in_place")
+    if source.parts(table) == [path] and Location(spark, path).is_folder() and not output.has(log):
+        followed_in_place.mark()
+        newest = path
+    elif followed_in_place.exists():
+        raise CannotFollowError(
+            f"The folder {path} has been superseded since the streams in {output.root} began to "
+            "follow it. Start them in a new output folder."
+        )
+    else:
+        _update_log(source, table, output, log, batches)
+        *_, newest = folders = output.current_folders(log)
+        names = ",".join(folder.rpartition("/")[2] for folder in folders)
+        path = f"{output.root}/{log}/{{{names}}}"
+    return in_batches(spark, newest, batches).schema(table.ddl).parquet(path)
+
+
+def in_batches(spark: SparkSession, folder: str, batches: int) -> DataStreamReader:
+    """A reader of files that needs at least so many batches for those now in a folder."""
     share = max(len(Location(spark, folder).names()) // batches, 1)
     return (
-        spark.readStream.schema(table.ddl)
-        .option("maxFilesPerTrigger", min(share, _MAX_FILES_PER_BATCH))
+        spark.readStream.option("maxFilesPerTrigger", min(share, _MAX_FILES_PER_BATCH))
         # By default Spark would pass over a file that is a week older than the newest.
         .option("maxFileAge", "36500d")
-        .parquet(folder)
     )
 
 
+def _update_log(source: Source, table: Table, output: Warehouse, log: str, batches: int) -> None:
+    """Append the rows that the log lacks, cut into files in order of arrival.
+
+    Each append is tagged with the state of the table. If that has only gained parts since the last
+    one, just those are read; otherwise the table is compared with the log.
+    """
+    spark, parts = source.spark, source.parts(table)
+    versions = [Location(spark, part).version() for part in parts]
+    states = [None, *(tag_for(versions[: count + 1]) for count in range(len(parts)))]
+    logged = output.last_tag(log)
+    logged = logged and logged.partition("-")[0]
+    if logged == states[-1]:
+        return
+    if logged in states:
+        parts = parts[states.index(logged) :]
+    new_rows = spark.read.schema(table.ddl).parquet(*parts)
+    if logged not in states:
+        delivered = output.read(log, table.ddl)
+        if not delivered.exceptAll(new_rows).isEmpty():
+            raise CannotFollowError(
+                f"Rows of {table.name} that the streams in {output.root} took in have been changed "
+                "or removed. Only append to the table, or start them in a new output folder."
+            )
+        new_rows = new_rows.exceptAll(delivered)
+    batch_bytes = sum(Location(spark, part).size() for part in parts) // batches
+    pieces = batches * min(batch_bytes // _BYTES_PER_PIECE + 1, _MAX_FILES_PER_BATCH)
+    tag = f"{states[-1]}-{len(output.current_folders(log))}"
+    output.append(log, new_rows.repartitionByRange(pieces, *_ARRIVAL_ORDER[table]), tag)
+    # Spark takes up files by their modification time.
+    Location(spark, output.current_folders(log)[-1]).date_in_name_order()
+
+
 def batch_tag(stream_name: str, batch_id: int) -> str:
     """The tag under which a batch writes, so that a replay of it writes nothing twice."""
     return f"{stream_name}-{batch_id}"
