@@ -1,22 +1,18 @@
 """Other dates and hotels for enquiries that cannot be met as asked."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venueloom.functions.dates import utc_date
-from venueloom.operators.calendar import days_between
+from venueloom.operators.calendar import DAY_KEY, days_between
 from venueloom.operators.enquiries import names_a_day
 from venueloom.operators.halls import layouts
-from venueloom.operators.hot_keys import first_rows
-from venueloom.operators.reports import stacked
+from venueloom.operators.hot_keys import first_rows, join_in_tiles, look_up, numbered
 from venueloom.session import checkpointed
 
 _MARKET = ["area", "seating_style"]
-_PARTY = [*_MARKET, "pax"]
-# Enquiries that agree in these get the same alternates.
-_REQUEST = [*_PARTY, "wanted_date", "earliest_date"]
-
-_SHORTLIST_GROWTH = 4
+_SIZE = [*_MARKET, "seats"]
+_MARKET_DAY = [*_MARKET, "event_date"]
 
 
 def _area() -> Column:
@@ -37,41 +33,72 @@ def _venues(hotels: DataFrame, halls: DataFrame) -> DataFrame:
     )
 
 
-def _shortlists(requests: DataFrame, venues: DataFrame, depth: int) -> DataFrame:
-    """The first `depth` hotels by code that seat each party; `cut_short` if there may be more."""
-    per_size = first_rows(venues, [*_MARKET, "seats"], ["alt_hotel_code"], depth, "place")
-    parties = requests.select(_PARTY).distinct()
-    able = parties.join(per_size.drop("place"), _MARKET).where(F.col("pax") <= F.col("seats"))
-    listed = first_rows(able, _PARTY, ["alt_hotel_code"], depth, "place")
-    return listed.withColumn("cut_short", F.max("place").over(Window.partitionBy(_PARTY)) == depth)
-
-
-def _best_offers(
-    requests: DataFrame, shortlists: DataFrame, calendar: DataFrame, days: int, count: int
+def _first_open(
+    wanted: DataFrame, venues: DataFrame, calendar: DataFrame, count: int
 ) -> DataFrame:
-    """The best `count` shortlisted hotels and dates of each request, any that are `closed` last.
+    """For each wanted market and date, the first `count` open hotels by code of each size.
 
-    Where a shortlist is cut short only the best date is tried, because an unlisted hotel on that
-    date would come before any other date.
+    With n hotels of a size closed, they are among its first n + `count`. So the rows tried number
+    `count` per size and date plus one per blackout, however many hotels a market has.
     """
-    best_date = F.greatest("wanted_date", "earliest_date")
-    first = F.when(F.col("cut_short"), best_date).otherwise(F.col("earliest_date"))
-    last = F.when(F.col("cut_short"), best_date).otherwise(F.date_add("wanted_date", days))
-    blackouts = calendar.where("is_blackout").select("hotel_id", "event_date", "is_blackout")
-    candidates = (
-        days_between(requests.join(shortlists, _PARTY), first, last)
-        .join(blackouts, ["hotel_id", "event_date"], "left")
-        .select(
-            *_REQUEST,
-            "cut_short",
-            F.col("is_blackout").isNotNull().alias("closed"),
-            F.abs(F.datediff("event_date", "wanted_date")).alias("days_away"),
-            F.col("event_date").alias("alt_date"),
-            "alt_hotel_code",
+    listed = checkpointed(numbered(venues, _SIZE, ["alt_hotel_code"], "place"))
+    blackouts = calendar.where("is_blackout").select(DAY_KEY)
+    closed = blackouts.join(listed, "hotel_id").groupBy(*_SIZE, "event_date").count()
+    sizes = listed.groupBy(_SIZE).agg(F.max("place").alias("hotels"))
+    size_days = look_up(join_in_tiles(sizes, wanted, _MARKET), closed, [*_SIZE, "event_date"])
+    last_tried = F.least("hotels", F.coalesce("count", F.lit(0)) + count)
+    tried = size_days.withColumn("place", F.explode(F.sequence(F.lit(1), last_tried)))
+    still_open = tried.join(listed, [*_SIZE, "place"]).join(blackouts, DAY_KEY, "left_anti")
+    return first_rows(still_open, [*_SIZE, "event_date"], ["place"], count, "turn")
+
+
+def _seating(hotels: Column, people: Column) -> Column:
+    return F.filter(hotels, lambda hotel: hotel["seats"] >= people)
+
+
+def _shortlists(first_open: DataFrame, count: int) -> DataFrame:
+    """Per market and date, the hotels by code that are among the first `count` for some party."""
+
+    def keep_unless_outdone(kept: Column, hotel: Column) -> Column:
+        is_outdone = F.size(_seating(kept, hotel["seats"])) >= count
+        return F.when(is_outdone, kept).otherwise(F.array_append(kept, hotel))
+
+    by_code = F.sort_array(F.collect_list(F.struct("alt_hotel_code", "seats")))
+    nobody = F.array().cast("array<struct<alt_hotel_code:string,seats:int>>")
+    shortlist = F.aggregate(by_code, nobody, keep_unless_outdone)
+    return first_open.groupBy(_MARKET_DAY).agg(shortlist.alias("shortlist"))
+
+
+def candidates(
+    enquiries: DataFrame,
+    hotels: DataFrame,
+    halls: DataFrame,
+    calendar: DataFrame,
+    days: int,
+    count: int,
+) -> DataFrame:
+    """For each enquiry that is turned away, the first `count` open hotels on each date in reach."""
+    turned_away = names_a_day() & (F.col("hall_id").isNull() | F.col("is_blackout"))
+    stuck = checkpointed(
+        enquiries.where(turned_away & (F.col("pax") >= 1)).select(
+            "enquiry_id",
+            _area().alias("area"),
+            "seating_style",
+            "pax",
+            F.col("event_date").alias("wanted_date"),
+            F.greatest(utc_date("enquired_at"), F.date_sub("event_date", days)).alias("earliest"),
         )
     )
-    preference = ["closed", "days_away", "alt_date", "alt_hotel_code"]
-    return first_rows(candidates, _REQUEST, preference, count, "alt_rank")
+    requests = days_between(stuck, F.col("earliest"), F.date_add("wanted_date", days))
+    wanted = requests.select(_MARKET_DAY).distinct()
+    shortlists = _shortlists(_first_open(wanted, _venues(hotels, halls), calendar, count), count)
+    fitting = F.slice(_seating(F.col("shortlist"), F.col("pax")), 1, count)
+    return look_up(requests, shortlists, _MARKET_DAY, "inner").select(
+        "enquiry_id",
+        F.explode(fitting["alt_hotel_code"]).alias("alt_hotel_code"),
+        F.col("event_date").alias("alt_date"),
+        F.abs(F.datediff("event_date", "wanted_date")).alias("days_away"),
+    )
 
 
 def suggest_alternates(
@@ -87,37 +114,11 @@ def suggest_alternates(
     `enquiries` are placed and have their tightest hall. Candidates lie in the same city, within
     `days` of the date, and are ordered by distance in days, date and hotel code.
 
-    Enquiries are not joined to every hotel of their city. Equal requests are answered once, from a
-    shortlist; the few that blackouts leave unanswered try a longer one until the answer is exact.
+    The open hotels are found once per city, style and date, so an enquiry meets `count` of them per
+    date at most, even if a festival closes the whole city.
     """
-    turned_away = names_a_day() & (F.col("hall_id").isNull() | F.col("is_blackout"))
-    earliest = F.greatest(utc_date("enquired_at"), F.date_sub("event_date", days))
-    stuck = checkpointed(
-        enquiries.where(turned_away & (F.col("pax") >= 1))
-        .select(
-            "enquiry_id",
-            _area().alias("area"),
-            "seating_style",
-            "pax",
-            F.col("event_date").alias("wanted_date"),
-            earliest.alias("earliest_date"),
-        )
-        .where(F.col("earliest_date") <= F.date_add("wanted_date", days))
-    )
-    venues = _venues(hotels, halls)
-    requests, depth, answers = stuck.select(_REQUEST).distinct(), count, []
-    while True:
-        depth *= _SHORTLIST_GROWTH
-        shortlists = _shortlists(requests, venues, depth)
-        offers = checkpointed(_best_offers(requests, shortlists, calendar, days, count))
-        open_offers = offers.where(~F.col("closed"))
-        unanswered = offers.where(
-            F.col("closed") & F.col("cut_short") & (F.col("alt_rank") == count)
-        )
-        requests = unanswered.select(_REQUEST)
-        if requests.isEmpty():
-            break
-        answers.append(open_offers.join(requests, _REQUEST, "left_anti"))
-    return stuck.join(stacked([*answers, open_offers]), _REQUEST).select(
+    offers = candidates(enquiries, hotels, halls, calendar, days, count)
+    preference = ["days_away", "alt_date", "alt_hotel_code"]
+    return first_rows(offers, ["enquiry_id"], preference, count, "alt_rank").select(
         "enquiry_id", "alt_rank", "alt_hotel_code", "alt_date", "days_away"
     )

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from venueloom.session import checkpointed, measured
+from venueloom.functions.labels import any_of, named
+from venueloom.operators.reports import stacked
+from venueloom.session import checkpointed, measured, task_count
 
 GROUP = "sliced_group"
 SLICE = "slice_no"
@@ -33,26 +35,38 @@ def fresh_key(*columns: Column | str) -> Column:
     return F.struct(*columns)
 
 
-def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, on: Sequence[str], deal_left: bool = False
+) -> DataFrame:
     """An inner many-to-many join whose hot keys are shared among tasks.
 
     Such a key can have little input and a huge output, which adaptive execution does not notice.
     Its right rows are dealt into tiles and its left rows visit each; other keys are not copied.
+    With `deal_left` both sides are counted and dealt, for keys that may be hot on the left alone.
     """
-    left_keyed, right_keyed = (side.withColumn("key", F.xxhash64(*on)) for side in (left, right))
-    tile_counts = right_keyed.groupBy("key").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
-    hot_keys = measured(tile_counts.where(F.col("tiles") > 1))
-    tiles = F.coalesce("tiles", F.lit(1))
-    dealt = right_keyed.join(hot_keys, "key", "left").select(
-        *right.columns, F.pmod(F.xxhash64(*right.columns), tiles).alias("tile")
-    )
-    visiting = left_keyed.join(hot_keys, "key", "left").select(
-        *left.columns, F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-    )
+    sides = {"left": left, "right": right}
+    dealt = list(sides) if deal_left else ["right"]
+    key = F.xxhash64(*on).alias("key")
+    listed = stacked(sides[name].select(key, F.lit(name).alias("side")) for name in dealt)
+    tile_counts = {
+        f"{name}_tiles": F.ceil(F.count_if(F.col("side") == name) / TILE_ROWS) for name in dealt
+    }
+    is_hot = any_of(F.col(name) > 1 for name in tile_counts)
+    hot_keys = measured(listed.groupBy("key").agg(*named(tile_counts)).where(is_hot))
+    places = [f"{name}_tile" for name in dealt]
+
+    def placed(side: str) -> DataFrame:
+        rows = sides[side].select("*", key).join(hot_keys, "key", "left")
+        for name in dealt:
+            tiles = F.greatest(f"{name}_tiles", F.lit(1))
+            own = F.pmod(F.xxhash64(*sides[side].columns), tiles)
+            every = F.explode(F.sequence(F.lit(0), tiles - 1))
+            rows = rows.withColumn(f"{name}_tile", own if name == side else every)
+        return rows.select(*sides[side].columns, *places)
+
     # A stated number of partitions keeps small tiles from being coalesced into one task again.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*on, "tile"]
-    return visiting.repartition(tasks, *keys).join(dealt.hint("merge"), keys).drop("tile")
+    visiting = placed("left").repartition(task_count(left.sparkSession), *on, *places)
+    return visiting.join(placed("right").hint("merge"), [*on, *places]).drop(*places)
 
 
 def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from venueloom.functions.dates import span_number, spans_touched
 from venueloom.functions.text import cleaned, plain_code, plain_name
-from venueloom.operators.hot_keys import fresh_key, look_up
+from venueloom.operators.hot_keys import fresh_key, join_in_tiles, look_up
 from venueloom.operators.reports import stacked
 from venueloom.session import checkpointed, measured
 
@@ -96,9 +96,9 @@ def candidate_pairs(shorter: DataFrame, longer: DataFrame, max_edits: int) -> Da
     ]
 
     def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-        # Spark's size estimate misses how cutting multiplies rows, so it must not broadcast.
-        left = left.select("bucket", F.col("entry").alias("shorter")).hint("merge")
-        return left.join(right.select("bucket", F.col("entry").alias("longer")), "bucket")
+        left = left.select("bucket", F.col("entry").alias("shorter"))
+        right = right.select("bucket", F.col("entry").alias("longer"))
+        return join_in_tiles(left, right, ["bucket"])
 
     found = []
     while not (shapes := measured(_crowded_shapes(shorter, max_edits))).isEmpty():
@@ -139,7 +139,7 @@ def near_duplicate_events(events: DataFrame, max_days: int = 3, max_edits: int =
     """Pairs of one hotel's events with nearly the same name and start, other than exact copies.
 
     Distinct spellings are compared, and only then expanded to events, so a large group of exact
-    copies is never paired with itself.
+    copies is never paired with itself. Every expansion is tiled.
     """
     name = plain_name("event_name")
     spelling = F.struct(
@@ -150,19 +150,16 @@ def near_duplicate_events(events: DataFrame, max_days: int = 3, max_edits: int =
     )
     other_events = named.toDF("longer", "other_wording", "other_id")
     spelt_apart = F.col("shorter") != F.col("longer")
-    return (
-        _close_spellings(named.select("entry").distinct(), max_days, max_edits)
-        .join(other_events.drop("other_id").distinct(), "longer")
-        .join(named.withColumnRenamed("entry", "shorter"), "shorter")
-        .where(spelt_apart | (F.col("wording") < F.col("other_wording")))
-        .join(other_events, ["longer", "other_wording"])
-        .select(
-            F.col("shorter.hotel_id").alias("hotel_id"),
-            F.least("id", "other_id").alias("event_id_a"),
-            F.greatest("id", "other_id").alias("event_id_b"),
-            "name_distance",
-            "days_apart",
-        )
+    close = _close_spellings(named.select("entry").distinct(), max_days, max_edits)
+    worded = join_in_tiles(close, other_events.drop("other_id").distinct(), ["longer"])
+    halves = join_in_tiles(worded, named.withColumnRenamed("entry", "shorter"), ["shorter"])
+    halves = checkpointed(halves.where(spelt_apart | (F.col("wording") < F.col("other_wording"))))
+    return join_in_tiles(halves, other_events, ["longer", "other_wording"], deal_left=True).select(
+        F.col("shorter.hotel_id").alias("hotel_id"),
+        F.least("id", "other_id").alias("event_id_a"),
+        F.greatest("id", "other_id").alias("event_id_b"),
+        "name_distance",
+        "days_apart",
     )
 
 
