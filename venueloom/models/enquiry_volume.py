@@ -13,22 +13,28 @@ from venueloom.session import checkpointed
 
 _WEEKS_PER_YEAR = 365.25 / 7
 
-# An enquiry this many weeks old counts half towards its hotel's share of the chain.
-_SHARE_HALF_LIFE_WEEKS = 26
+# The age at which an enquiry counts half towards its hotel's share, or an old week towards the fit.
+_HALF_LIFE_WEEKS = 26
 
 
 def _chain_forecast(history: DataFrame, history_weeks: int, weeks_ahead: int) -> DataFrame:
-    """The chain's `chain_forecast` per coming `week`: a trend, and a yearly wave given a year."""
+    """The chain's `chain_forecast` per coming `week`: a trend, and a yearly wave given a year.
+
+    It is fitted to all earlier weeks. Those before the last `history_weeks` count less with age.
+    """
     week = F.col("week")
+    earliest = min(history.agg(F.min(week)).first()[0] or 0, -history_weeks)
+    weight = F.pow(2, F.least(week + history_weeks, F.lit(0)) / _HALF_LIFE_WEEKS)
     angle = week * (2 * math.pi / _WEEKS_PER_YEAR)
-    wave = [F.sin(angle), F.cos(angle)] if history_weeks > _WEEKS_PER_YEAR else []
-    weeks = history.sparkSession.range(-history_weeks, weeks_ahead, numPartitions=1).toDF("week")
-    weeks = weeks.withColumn("features", array_to_vector(F.array(week.cast("double"), *wave)))
+    wave = [F.sin(angle), F.cos(angle)] if -earliest > _WEEKS_PER_YEAR else []
+    weeks = history.sparkSession.range(earliest, weeks_ahead, numPartitions=1).toDF("week")
+    features = array_to_vector(F.array(week.cast("double"), *wave))
+    weeks = weeks.withColumns({"features": features, "weight": weight})
     totals = history.groupBy("week").agg(F.sum("count").alias("label"))
     past = weeks.where(week < 0).join(totals, "week", "left").fillna(0, ["label"])
     # One row per week of history, in a fixed order so that the fit repeats to the last digit.
     in_order = checkpointed(past.repartition(1).sortWithinPartitions("week"))
-    model = LinearRegression(solver="normal", regParam=1e-6).fit(in_order)
+    model = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight").fit(in_order)
     return model.transform(weeks.where(week >= 0)).select(
         "week", F.greatest("prediction", F.lit(0.0)).alias("chain_forecast")
     )
@@ -41,6 +47,7 @@ def forecast_volume(
 
     `enquiries` come once each, with their hotel. Most hotels have too few for a trend of their
     own, so the chain is forecast as a whole and shared out by each hotel's recent part in it.
+    `history_weeks` is the span of the past average.
     """
     if first_week.weekday() != 0:
         raise ValueError(f"Weeks start on a Monday, and {first_week} is none.")
@@ -50,14 +57,15 @@ def forecast_volume(
         .withColumn(
             "week", (F.datediff(utc_week("enquired_at"), F.lit(first_week)) / 7).cast("long")
         )
-        .where(week.between(-history_weeks, weeks_ahead - 1))
+        .where(week < weeks_ahead)
         .groupBy("hotel_id", "week")
         .count()
     )
     history = counts.where(week < 0)
-    freshness = F.pow(2, week / _SHARE_HALF_LIFE_WEEKS).cast("decimal(7,6)")
+    freshness = F.pow(2, week / _HALF_LIFE_WEEKS).cast("decimal(7,6)")
     weight = F.sum(F.col("count") * freshness).cast("double")
-    standing = history.groupBy("hotel_id").agg(F.sum("count").alias("past"), weight.alias("weight"))
+    recent = F.sum(F.when(week >= -history_weeks, F.col("count")))
+    standing = history.groupBy("hotel_id").agg(recent.alias("past"), weight.alias("weight"))
     share = F.try_divide("weight", history.select(weight).scalar())
     coming = _chain_forecast(history, history_weeks, weeks_ahead)
     # One entry per week ahead.
