@@ -7,12 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_sheets
-from tests.helpers import assert_same_rows, hour, rows_of, run_sql, stored_rows, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    hour,
+    rows_of,
+    run_sql,
+    stored_rows,
+    tuples_of,
+    write_tables,
+)
 from venueloom.functions.dates import Horizon
 from venueloom.jobs import plain_sql
 from venueloom.operators import audits, calendar_upkeep
 from venueloom.plans.audits import health
-from venueloom.plans.demand import calendar, events, staging
+from venueloom.plans.audits.conflicts import resolve_event_overlaps
+from venueloom.plans.demand import calendar, events, repair, staging
 from venueloom.plans.demand.runbook import run_demand_runbook
 from venueloom.schemas import CALENDAR, EVENTS, HOTELS, STAGING, UPLOADS
 from venueloom.sources.tables import Source
@@ -283,17 +292,7 @@ def test_audit_report_writes_each_section_for_the_horizon_and_timings_given(spar
 
 def runbook_totals(folder, scratch):
     """The runbook's result, from plain CSV reading and the SQL of each stage."""
-    uploaded_at = {file["file_id"]: file["uploaded_at"] for file in stored_rows(folder, UPLOADS)}
-    records = [record for record in plain_sheets.event_records(folder) if not record["error"]]
-    records.sort(key=lambda record: (record["file_id"], record["record_no"]))
-    staged = [
-        record | {
-            "row_id": n,
-            "load_id": record["file_id"],
-            "loaded_at": uploaded_at[record["file_id"]],
-        }
-        for n, record in enumerate(records)
-    ]
+    staged = plain_sheets.staged_rows(folder)
     tables = {table: stored_rows(folder, table) for table in (HOTELS, EVENTS, CALENDAR)}
     before = write_tables(scratch / "before", tables | {STAGING: staged})
     verdicts, merged, days = (
@@ -335,12 +334,79 @@ def test_runbook_resumes_after_a_stop_at_every_stage(
     expected = runbook_totals(messy, tmp_path)
     assert expected["events_inserted"] > 0
     assert totals_of(run_demand_runbook(spark, messy, output.root)) == expected
-    events.retier_events_by_keywords(spark, messy, output.root)
     assert totals_of(run_demand_runbook(spark, messy, output.root)) == expected
     next_run = run_demand_runbook(spark, messy, output.root, run_id="next")
     assert totals_of(next_run) == expected | {"events_inserted": 0}
 
 
+def test_runbook_starts_anew_once_its_findings_have_been_mended(spark, messy, tmp_path):
+    tables = {table: stored_rows(messy, table) for table in (HOTELS, EVENTS, CALENDAR, UPLOADS)}
+    folder = write_tables(tmp_path, tables)
+    first = totals_of(run_demand_runbook(spark, folder, folder))
+    calendar.repair_blackout_discounts(spark, folder, folder)
+    second = totals_of(run_demand_runbook(spark, folder, folder))
+    audit = dict(tuples_of(health.audit_report(spark, folder), "section", "findings"))
+    days = Source(spark, folder).calendar.count()
+    assert second == first | audit | {"events_inserted": 0, "calendar_days": days}
+    leaks = "B4_calendar_blackout_allows_discount"
+    assert second[leaks] < first[leaks]
+
+
+def test_appended_deliveries_keep_all_their_bad_records_once(spark, messy, output, tmp_path):
+    files = plain_sheets.files_of(messy, EVENTS.name)
+    first, second = (write_tables(tmp_path / f"{n}", {UPLOADS: files[n::2]}) for n in (0, 1))
+    for delivery in (first, second, second, first):
+        staging.import_event_csvs(spark, delivery, output.root, append=True)
+    records = plain_sheets.event_records(messy)
+    bad = sorted((r["file_id"], r["record_no"], r["error"]) for r in records if r["error"])
+    assert tuples_of(output.read(staging.UNREADABLE_RECORDS), "file_id", "record_no", "error") == bad
+    assert output.read(STAGING.name).count() == len(records) - len(bad)
+
+
+def repair_totals(folder):
+    """What the repair counts, from the SQL of the audit and the stored rows."""
+    days = stored_rows(folder, CALENDAR)
+    audit = run_sql(folder, plain_sql("audit_report")).to_pylist()
+    return {line["section"]: line["findings"] for line in audit} | {
+        "events": len(stored_rows(folder, EVENTS)),
+        "calendar_days": len(days),
+        "blackout_days": sum(bool(day["is_blackout"]) for day in days),
+        "high_days": sum(day["demand_tier"] == "HIGH" for day in days),
+    }
+
+
+def test_repair_clears_critical_findings_despite_stops_and_then_rests(
+    spark, messy, output, tmp_path, stopped_before
+):
+    winners = {row["id"] for row in rows_of(resolve_event_overlaps(spark, messy)) if row["kept"]}
+    kept = [
+        event | ({"allow_bot_discount": False} if event["is_blackout"] else {})
+        for event in stored_rows(messy, EVENTS)
+        if event["id"] in winners
+    ]
+    wanted = write_tables(tmp_path / "wanted", {HOTELS: stored_rows(messy, HOTELS), EVENTS: kept})
+    days = run_sql(wanted, plain_sql("rebuild_demand_calendar")).to_pylist()
+    write_tables(tmp_path / "wanted", {CALENDAR: days})
+    days += run_sql(wanted, f"FROM ({plain_sql('dense_calendar')}) WHERE is_filler").to_pylist()
+    write_tables(tmp_path / "wanted", {CALENDAR: days})
+    before, after = repair_totals(messy), repair_totals(wanted)
+    assert all(before[name] > 0 == after[name] for name in health.CRITICAL_SECTIONS)
+
+    for table in (EVENTS.name, repair.AUDIT_AFTER):
+        with stopped_before(table):
+            repair.repair_critical_findings(spark, messy, output.root)
+    for start in (before, after):
+        totals = tuples_of(repair.repair_critical_findings(spark, messy, output.root))
+        assert totals == sorted((item, start[item], after[item]) for item in after)
+        for table in (EVENTS, CALENDAR):
+            assert_same_rows(output.read(table.name), stored_rows(wanted, table))
+    removed = output.read(repair.REMOVED_EVENTS)
+    losers = [event for event in stored_rows(messy, EVENTS) if event["id"] not in winners]
+    assert_same_rows(EVENTS.conform(removed), losers)
+    reasons = {row["reason"] for row in rows_of(removed)}
+    assert reasons == {"missing_hotel", "unknown_hotel", "reversed_range", "overlap"}
+
+
 def test_runbook_starts_from_plain_files_and_creates_the_missing_tables(spark, messy, tmp_path):
     folder = write_tables(tmp_path, {HOTELS: stored_rows(messy, HOTELS)})
     (tmp_path / "uploads").mkdir()

@@ -1,11 +1,21 @@
 from collections import Counter
 
-from tests.helpers import assert_same_rows, grouped, rows_of, run_sql, stored_rows, write_tables
+from pyspark.sql import functions as F
+
+from tests.helpers import (
+    assert_same_rows,
+    grouped,
+    rows_of,
+    run_sql,
+    stored_rows,
+    tuples_of,
+    write_tables,
+)
 from venueloom import policy
 from venueloom.jobs import plain_sql
-from venueloom.operators.menu_pools import MENU, NEED
+from venueloom.operators.menu_pools import MENU, NEED, POOL, pool_heads
 from venueloom.plans.menus import composition
-from venueloom.schemas import CATALOG, CONSTRUCTS, DISHES, ITEMS, MENU_TABLES
+from venueloom.schemas import CATALOG, CONSTRUCTS, DISHES, GUARDRAILS, ITEMS, MENU_TABLES
 
 LINE = ("hotel_code", "city", "outlet", "meal_period", "category")
 
@@ -41,7 +51,7 @@ def assert_sound_options(folder, menus):
 
 
 def test_options_fill_every_need_and_vary_as_far_as_the_pool_allows(spark, tables, output):
-    menus = rows_of(composition.compose_menus(spark, tables, output.root))
+    menus = rows_of(composition.compose_menus(spark, tables, output.root, shelves=5))
     assert_sound_options(tables, menus)
 
     shortfalls = run_sql(tables, plain_sql("menu_pool_shortfalls")).to_pylist()
@@ -66,6 +76,15 @@ def test_an_absurd_count_takes_the_whole_pool(spark, messy, tmp_path, as_on_a_cl
     assert_sound_options(folder, rows_of(composition.compose_menus(spark, folder)))
 
 
+def test_each_pool_is_ranked_only_as_deep_as_it_is_drawn_on(spark):
+    same = {name: F.lit("x") for name in POOL}
+    hotel = (F.col("id") % 3).alias("hotel_code")
+    pools = spark.range(3000).withColumns(same).select(hotel, *POOL[1:], F.col("id").alias("dish_id"))
+    wants = spark.createDataFrame([(0, 1), (0, 2), (1, 700)], "id long, depth int")
+    heads = pool_heads(pools, wants.withColumns(same).select(hotel, *POOL[1:], "depth"), ["dish_id"])
+    assert tuples_of(heads, "dish_id") == sorted((n,) for n in [0, 3, *range(1, 2100, 3)])
+
+
 def diet_breach(need, dish):
     veg_only = need["city"] in policy.VEG_ONLY_CITIES
     if not dish["veg_flag"] and (veg_only or need["diet"] == "Veg"):
@@ -86,14 +105,17 @@ def suitable_dishes(need):
     ]
 
 
-def test_presets_hold_the_suitable_dishes_that_most_hotels_offer(spark, tables):
+def test_presets_hold_the_suitable_dishes_that_most_hotels_offer(spark, tables, output):
     listed = {
         (i["dish_id"], i["hotel_code"]) for i in stored_rows(tables, ITEMS) if i["is_available"]
     }
     reach = Counter(dish_id for dish_id, hotel_code in listed if hotel_code is not None)
-    expected = []
+    expected, unfilled = [], []
     for need in needs_in(tables).values():
         best_known = sorted(suitable_dishes(need), key=lambda dish: -reach[dish["dish_id"]])
+        if (missing := need["needed"] - len(best_known)) > 0:
+            counts = {"filled": len(best_known), "missing": missing}
+            unfilled.append({name: need[name] for name in (*NEED, "needed")} | counts)
         for slot, dish in enumerate(best_known[: need["needed"]], 1):
             expected.append(
                 {name: need[name] for name in (*NEED, "display_order")}
@@ -101,11 +123,25 @@ def test_presets_hold_the_suitable_dishes_that_most_hotels_offer(spark, tables):
                 | {"slot": slot, "hotels_offering": reach[dish["dish_id"]]}
             )
     assert len(grouped(expected, *MENU, "dish_id")) == len(expected) > 0
-    assert_same_rows(composition.compose_chef_presets(spark, tables), expected)
+    assert_same_rows(composition.compose_chef_presets(spark, tables, output.root), expected)
+    assert unfilled
+    assert_same_rows(output.read("unfilled_presets"), unfilled)
+
+
+def limit_breach(limits, dish):
+    banned = {ban.strip(" ").lower() for row in limits for ban in row["banned_allergens"] or [] if ban}
+    if banned & {entry.strip(" ").lower() for entry in (dish["allergens"] or "").split(",")} - {""}:
+        return "banned_allergen"
+    most = {row["max_dish_kcal"] for row in limits} - {None}
+    if most and dish["calories_kcal"] is not None and dish["calories_kcal"] > min(most):
+        return "over_kcal"
+    return None
 
 
-def guard_one_menu(slots, needs, dishes, rules):
+def guard_one_menu(slots, needs, dishes, rules, guardrails):
     """Apply the guardrails to the slots of one menu option, in place."""
+    service = ("hotel_code", "meal_period")
+    limits = [g for g in guardrails if all(g[name] in (None, slots[0][name]) for name in service)]
     offer = [
         r for r in rules if all(r[name] == slots[0][name] for name in ("meal_period", "package"))
     ]
@@ -115,13 +151,14 @@ def guard_one_menu(slots, needs, dishes, rules):
         for turn, slot in enumerate(
             sorted(course, key=lambda s: (s["slot"], s["diet"] != "Veg")), 1
         ):
-            guardrail = diet_breach(slot, dishes[slot["dish_id"]])
+            dish = dishes[slot["dish_id"]]
+            guardrail = diet_breach(slot, dish) or limit_breach(limits, dish)
             if rule.get("required") is not None and turn > rule["required"]:
                 guardrail = "over_required"
             if category == "Live Stations" and most_stations is not None and turn > most_stations:
                 guardrail = "too_many_stations"
             slot |= {"priority": rule.get("priority"), "guardrail": guardrail, "action": "kept"}
-            slot["composed_dish_id"] = slot["dish_id"]
+            slot |= {"composed_dish_id": slot["dish_id"], "turn": turn}
 
     served = set()
     for slot in sorted(
@@ -134,10 +171,20 @@ def guard_one_menu(slots, needs, dishes, rules):
     for slot in sorted((slot for slot in slots if slot["guardrail"]), key=lambda s: s["slot"]):
         is_surplus = slot["guardrail"] in ("over_required", "too_many_stations")
         pool = [] if is_surplus else suitable_dishes(needs[tuple(slot[name] for name in NEED)])
+        pool = [dish for dish in pool if not limit_breach(limits, dish)]
         spare = next((dish["dish_id"] for dish in pool if dish["dish_id"] not in served), None)
         slot |= {"dish_id": spare, "action": "replaced" if spare else "dropped"}
         served.add(spare)
 
+    slots.sort(key=lambda s: (s["priority"] is None, s["priority"], s.pop("turn"), s["category"]))
+    longest = min({row["max_dishes"] for row in limits} - {None}, default=len(slots))
+    for slot in [slot for slot in slots if slot["dish_id"]][longest:]:
+        slot |= {"dish_id": None, "action": "dropped", "guardrail": "too_many_dishes"}
+    stations = sum(slot["category"] == "Live Stations" for slot in slots if slot["dish_id"])
+    fewest = max({rule["min_live_stations"] for rule in offer} - {None}, default=0)
+    for slot in slots:
+        slot["too_few_stations"] = stations < fewest
+
 
 def test_guardrails_equal_going_through_each_menu_by_hand(spark, tables):
     needs = needs_in(tables)
@@ -145,10 +192,13 @@ def test_guardrails_equal_going_through_each_menu_by_hand(spark, tables):
     in_force = f"FROM ({plain_sql('load_package_rules')}) WHERE is_current ORDER BY rule_no"
     rules = run_sql(tables, in_force).to_pylist()
     menus = rows_of(composition.compose_menus(spark, tables))
+    guardrails = stored_rows(tables, GUARDRAILS)
     for slots in grouped(menus, *MENU, "menu_option").values():
-        guard_one_menu(slots, needs, dishes, rules)
+        guard_one_menu(slots, needs, dishes, rules, guardrails)
 
     assert {slot["action"] for slot in menus} == {"kept", "replaced", "dropped"}
+    assert {slot["guardrail"] for slot in menus} > {"banned_allergen", "over_kcal", "too_many_dishes"}
+    assert {slot["too_few_stations"] for slot in menus} == {True, False}
     served = [slot for slot in menus if slot["dish_id"]]
     assert len(grouped(served, *MENU, "menu_option", "dish_id")) == len(served)
     assert not any(diet_breach(slot, dishes[slot["dish_id"]]) for slot in served)

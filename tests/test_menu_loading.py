@@ -1,7 +1,15 @@
+from collections import Counter
+from operator import itemgetter
+
 from tests import plain_sheets
-from tests.helpers import assert_same_rows, grouped, stored_rows
+from tests.helpers import assert_same_rows, grouped, stored_rows, tuples_of
 from venueloom.plans.menus import loading
-from venueloom.schemas import CATALOG, CONSTRUCTS, DISHES, ITEMS, MENU_TABLES
+from venueloom.plans.menus.release import publish_menu_tables
+from venueloom.policy import VEG_ONLY_CITIES
+from venueloom.schemas import CATALOG, CONSTRUCTS, DISHES, HOTELS, ITEMS, MENU_TABLES
+from venueloom.sources.tables import Source
+
+line_of = itemgetter("city", "outlet", "meal_period", "category")
 
 
 def own_fault(record, table):
@@ -53,6 +61,63 @@ def test_menu_load_equals_loading_one_by_one_even_after_a_stop(
     assert output.read("refused_menu_records").count() == refused
 
 
+def release_fault(row, table, published, veg_only_hotels):
+    """Why a complete candidate that nothing supersedes may not be published, leaving rivals aside."""
+    has_eggs = (row.get("meal_period"), row["category"]) == ("BreakfastMeeting", "Eggs")
+    if any(row[name] not in (None, *allowed) for name, allowed in table.domains.items()):
+        return "bad_domain"
+    if table is ITEMS and row["dish_id"] not in published[DISHES]:
+        return "unknown_dish"
+    if table is ITEMS and row["hotel_code"] in veg_only_hotels:
+        return "diet_rule" if has_eggs or row["veg_or_nonveg"] == "Non-Veg" else None
+    if table is CONSTRUCTS:
+        has_meat = row["city"] in VEG_ONLY_CITIES and row["nonveg_count"] > 0
+        if has_meat or (has_eggs and row["city"] != "Bengaluru"):
+            return "diet_rule"
+        return None if line_of(row) in published[CATALOG] else "not_in_catalog"
+    return None
+
+
+def release_one_by_one(folder):
+    """Each table's candidates with their origin and outcome."""
+    veg_only = {h["code"] for h in stored_rows(folder, HOTELS) if h["city"] in VEG_ONLY_CITIES}
+    judged, published = {}, {}
+    for table, uploaded in load_one_by_one(folder)[1].items():
+        judged[table], rivals = [], {}
+        for origin, rows in (("stored", stored_rows(folder, table)), ("uploaded", uploaded.values())):
+            for row in rows:
+                key = tuple(row[name] for name in table.key)
+                if any(row[name] is None for name in table.required):
+                    judged[table].append((row, origin, "missing_value"))
+                elif origin == "stored" and key in uploaded:
+                    judged[table].append((row, origin, "superseded"))
+                elif fault := release_fault(row, table, published, veg_only):
+                    judged[table].append((row, origin, fault))
+                else:
+                    rivals.setdefault(key, []).append((row, origin))
+        for first, *others in rivals.values():
+            agree = all(row == first[0] for row, _ in others)
+            judged[table].append((*first, "published" if agree else "conflict"))
+            judged[table] += [(*other, "copy" if agree else "conflict") for other in others]
+        link = line_of if table in (CATALOG, CONSTRUCTS) else itemgetter("dish_id")
+        published[table] = {link(row) for row, _, outcome in judged[table] if outcome == "published"}
+    return judged
+
+
+def test_a_release_equals_judging_each_row_by_hand(spark, tables, output):
+    judged = release_one_by_one(tables)
+    counts = Counter((table.name, *fate) for table in judged for _, *fate in judged[table])
+    outcomes = publish_menu_tables(spark, tables, output.root, category="Breads")
+    assert tuples_of(outcomes) == sorted((*key, count) for key, count in counts.items())
+    for table, candidates in judged.items():
+        rows = [row for row, _, outcome in candidates if outcome == "published"]
+        assert_same_rows(Source(spark, output.root).read(table), rows)
+        withheld = tuples_of(output.read(f"withheld_{table.name}"), "row_count")
+        assert sum(count for (count,) in withheld) == len(candidates) - len(rows)
+    assert set(tuples_of(output.read("dish_pool"), "category")) == {("Breads",)}
+    assert output.read("orphan_menu_items").isEmpty()
+
+
 def least_orders(rows):
     orders = {}
     for row in sorted(rows, key=lambda row: -row["display_order"]):

@@ -12,15 +12,23 @@ from tests.helpers import (
     rows_of,
     run_sql,
     stored_rows,
+    tuples_of,
     write_tables,
 )
 from venueloom.functions.money import adjusted_price
 from venueloom.jobs import plain_sql
+from venueloom.operators import alternates
+from venueloom.operators.enquiries import placed
+from venueloom.operators.halls import with_tightest_hall
+from venueloom.operators.menu_composition import OPTION
 from venueloom.operators.quotes import MENU_CHOICE
+from venueloom.plans.menus import composition
 from venueloom.plans.menus.composition import compose_menus
 from venueloom.plans.quotes.flow import HOLDS, quote_enquiries
+from venueloom.plans.quotes.offers import OUTBOX, WITHOUT_MENU, prepare_hold_offers
 from venueloom.plans.quotes.steps import allocate_halls, suggest_alternates
-from venueloom.schemas import AMOUNT, CALENDAR, ENQUIRIES, HALLS, HOTELS
+from venueloom.schemas import AMOUNT, CALENDAR, DISHES, ENQUIRIES, HALLS, HOTELS
+from venueloom.sources.tables import Source
 
 SITTING = ("hotel_id", "event_date", "meal_period")
 
@@ -95,6 +103,12 @@ def test_alternates_reach_past_any_number_of_closed_hotels(spark, tmp_path, open
     assert len(expected) == 6
     assert_same_rows(suggest_alternates(spark, folder), expected)
 
+    source = Source(spark, folder)
+    venues = (source.hotels, source.halls, source.calendar)
+    asked = with_tightest_hall(placed(source.enquiries, source.hotels, source.calendar), source.halls)
+    met = grouped(rows_of(alternates.candidates(asked, *venues, days=3, count=3)), "enquiry_id")
+    assert max(map(len, met.values())) <= 7 * 3
+
 
 @pytest.mark.parametrize(("days", "count"), [(0, 1), (5, 8)])
 def test_alternates_follow_the_reach_and_number_given(spark, messy, days, count):
@@ -103,8 +117,8 @@ def test_alternates_follow_the_reach_and_number_given(spark, messy, days, count)
         .replace("range(-3, 4)", f"range({-days}, {days + 1})")
         .replace("alt_rank <= 3", f"alt_rank <= {count}")
     )
-    alternates = suggest_alternates(spark, messy, days=days, count=count)
-    assert_same_rows(alternates, run_sql(messy, statement).to_pylist())
+    suggested = suggest_alternates(spark, messy, days=days, count=count)
+    assert_same_rows(suggested, run_sql(messy, statement).to_pylist())
 
 
 @pytest.mark.parametrize(
@@ -132,8 +146,8 @@ def test_quoting_writes_holds_menus_alternates_and_rejects(spark, tables, output
     menus = grouped(rows_of(compose_menus(spark, tables)), *MENU_CHOICE)
     on_offer = [row for choice in chosen for row in menus.get(choice, [])]
     assert_same_rows(output.read("quoted_menus"), on_offer)
-    alternates = run_sql(tables, plain_sql("suggest_alternates")).to_pylist()
-    assert_same_rows(output.read("alternates"), alternates)
+    suggested = run_sql(tables, plain_sql("suggest_alternates")).to_pylist()
+    assert_same_rows(output.read("alternates"), suggested)
     unusable = answers["unknown_hotel",] + answers["bad_date",]
     assert output.read("unusable_enquiries").count() == len(unusable)
 
@@ -144,3 +158,58 @@ def test_a_rerun_adds_holds_for_new_enquiries_only(spark, messy, output, tmp_pat
     quote_enquiries(spark, earlier, output.root)
     quoted = quote_enquiries(spark, messy, output.root).where(F.col("status") == "quoted")
     assert_same_rows(output.read(HOLDS).select("enquiry_id"), quoted.select("enquiry_id"))
+
+
+def test_quotes_can_offer_guarded_menus_and_report_absurd_prices(spark, sample, output, tmp_path):
+    tables = {table: stored_rows(sample, table) for table in INPUT_TABLES}
+    absurd = {"fnb_adjust_type": "PCT", "fnb_adjust_value": Decimal(10**14 - 1)}
+    tables[CALENDAR] = [row | absurd for row in tables[CALENDAR]]
+    folder = write_tables(tmp_path / "absurd", tables)
+    quote_enquiries(spark, folder, output.root, guarded_menus=True)
+    holds = output.read(HOLDS)
+    guarded = composition.apply_menu_guardrails(spark, folder).dropna(subset="dish_id")
+    assert_same_rows(output.read("quoted_menus"), guarded.join(holds, MENU_CHOICE, "left_semi"))
+    unpriced = tuples_of(output.read("unpriced_quotes"), "enquiry_id")
+    assert unpriced and unpriced == tuples_of(holds.where("price_overflow"), "enquiry_id")
+
+
+def offers_by_hand(spark, folder):
+    """Each quote of the SQL beside the guarded options and presets of the whole chain."""
+    options = composition.apply_menu_guardrails(spark, folder)
+    presets = composition.compose_chef_presets(spark, folder).withColumn("menu_option", F.lit("CHEF"))
+    slots = options.union(composition.guarded(Source(spark, folder), presets))
+    menus = grouped(rows_of(slots.dropna(subset="dish_id")), *OPTION)
+    kcal = {dish["dish_id"]: dish["calories_kcal"] or 0 for dish in stored_rows(folder, DISHES)}
+    statement = f"""
+        SELECT *, unnest(['A', 'B', 'C', 'CHEF']) AS menu_option
+        FROM ({plain_sql("quote_enquiries")}) JOIN halls USING (hall_id)
+        JOIN ({plain_sql("distinct_enquiries")}) USING (enquiry_id, hotel_id)"""
+    for offer in run_sql(folder, statement).to_pylist():
+        menu = menus.get(tuple(offer[name] for name in OPTION), [])
+        status = "too_few_stations" if menu and menu[0]["too_few_stations"] else "ready"
+        quote = ("enquiry_id", "menu_option", "outlet", "hold_expires_at", "total_price")
+        yield {name: offer[name] for name in quote} | {
+            "menu_status": status if menu else "no_menu",
+            "dish_count": len(menu),
+            "dish_ids": sorted(slot["dish_id"] for slot in menu),
+            "total_kcal": sum(kcal[slot["dish_id"]] for slot in menu),
+        }
+
+
+def test_each_hold_gets_one_message_with_its_ready_menus(spark, sample, output):
+    expected = list(offers_by_hand(spark, sample))
+    assert {offer["menu_status"] for offer in expected} == {"ready", "no_menu", "too_few_stations"}
+    for _ in ("first run", "rerun"):
+        assert_same_rows(prepare_hold_offers(spark, sample, output.root), expected)
+
+    ready = {
+        hold: sorted((o["menu_option"], o["dish_ids"]) for o in own if o["menu_status"] == "ready")
+        for (hold,), own in grouped(expected, "enquiry_id").items()
+    }
+    messages = rows_of(output.read(OUTBOX))
+    assert len(messages) == len(ready)
+    for message in messages:
+        listed = [(m["menu_option"], [d["dish_id"] for d in m["dishes"]]) for m in message["menus"]]
+        assert listed == ready[message["enquiry_id"]]
+    without = sorted((hold,) for hold, menus in ready.items() if not menus)
+    assert tuples_of(output.read(WITHOUT_MENU), "enquiry_id") == without

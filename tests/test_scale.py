@@ -3,16 +3,34 @@
 import re
 from concurrent.futures import ProcessPoolExecutor
 from multiprocessing import get_context
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import lopsided
-from tests.helpers import INPUT_TABLES, rows_of
+from tests.helpers import (
+    INPUT_TABLES,
+    assert_same_rows,
+    day,
+    frame,
+    plan_text,
+    rows_of,
+    settings,
+    stored_rows,
+    write_tables,
+)
 from venueloom.jobs import all_jobs
 from venueloom.operators import hot_keys
+from venueloom.operators.calendar_upkeep import event_days_among
+from venueloom.operators.events import merge_events
+from venueloom.operators.similarity import near_duplicate_events
+from venueloom.plans.demand.events import stage_versions
+from venueloom.plans.demand.staging import next_row_id
+from venueloom.schemas import CALENDAR, HOTELS, STAGING
 from venueloom.sources import menu_policy, sheets
 from venueloom.sources.tables import Source
+from venueloom.sources.warehouse import Warehouse
 
 # Between them these use every operator that meets a hot hotel, day, event, load, pool or dish.
 JOBS_WITH_HOT_KEYS = (
@@ -22,11 +40,14 @@ JOBS_WITH_HOT_KEYS = (
     "compose_chef_presets",
     "event_change_history",
     "events_overlaps",
+    "guardrail_banned_dishes",
     "match_halls",
     "menu_diet_conflicts",
     "near_duplicate_events",
     "overlap_clusters",
     "package_nutrition_range",
+    "prepare_hold_offers",
+    "publish_menu_tables",
     "quote_enquiries",
     "resolve_event_overlaps",
     "sla_policy_gaps",
@@ -61,9 +82,78 @@ def test_a_hot_group_is_numbered_across_slices(spark, as_on_a_cluster):
         assert row["place"] - 1 == (row["id"] if row["key"] is None else (row["id"] - 6000) // 3)
 
 
-def plan_of(spark, name, folder, capsys):
-    all_jobs()[name](spark, folder).explain("formatted")
-    return capsys.readouterr().out
+@pytest.mark.parametrize("copies", [(2000, 2000), (8000, 50), (50, 8000)])
+def test_the_pairs_of_two_common_spellings_are_made_by_many_tasks(spark, copies):
+    events = spark.range(sum(copies)).withColumns(
+        {
+            "hotel_id": F.lit(1),
+            "event_name": F.when(F.col("id") < copies[0], "Spring Fair").otherwise("Spring Fairs"),
+            "start_date": F.lit(day(0)),
+            "end_date": F.lit(day(1)),
+        }
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        pairs = near_duplicate_events(events).withColumn("task", F.spark_partition_id())
+        made = [row["count"] for row in rows_of(pairs.groupBy("task").count())]
+    assert sum(made) == copies[0] * copies[1]
+    assert max(made) <= sum(made) / 4
+
+
+def test_a_changed_event_expands_only_the_dates_that_it_touches(spark):
+    ten_years = {"start_date": F.lit(day(0)), "end_date": F.lit(day(3650))}
+    events = spark.range(1000).withColumns(ten_years | {"hotel_id": F.col("id") % 100})
+    days = spark.createDataFrame([(7, day(40)), (7, day(41))], "hotel_id long, event_date date")
+    expanded = event_days_among(events, days)
+    assert sorted((row.id, row.event_date) for row in expanded.collect()) == [
+        (number, day(offset)) for number in range(7, 1000, 100) for offset in (40, 41)
+    ]
+    assert 20 <= rows_generated(expanded) <= 40
+
+
+def rows_generated(collected):
+    """How many rows all generators made while a result was collected."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        made = node.metrics().apply("numOutputRows").value() if node.nodeName() == "Generate" else 0
+        return made + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_only_new_keys_reach_the_window_that_draws_ids(spark, messy, output):
+    source = Source(spark, messy)
+    merged = merge_events(source.events, stage_versions(source.staged, source.hotels, output))
+    tree = plan_text(merged).partition("\n\n")[0]
+    stored_branch, new_branch = tree.split("Window")
+    assert re.findall(r"Join (\w+)", stored_branch) == ["LeftOuter"]
+    assert re.findall(r"Join (\w+)", new_branch) == ["LeftAnti"]
+
+
+def test_audits_open_only_the_coming_months_of_a_written_calendar(spark, messy, tmp_path):
+    folder = write_tables(tmp_path, {HOTELS: stored_rows(messy, HOTELS)})
+    Warehouse(spark, folder).replace(CALENDAR.name, Source(spark, messy).calendar)
+    (past_month, *_) = tmp_path.glob("*/*/event_month=2025-09-01/*.parquet")
+    # Corrupted on purpose: the audit would fail if it opened this file.
+    past_month.write_text("not a table")
+    monthly = all_jobs()["calendar_monthly"]
+    plan = plan_text(monthly(spark, folder))
+    assert re.search(r"PartitionFilters: .*event_month\S* >= 2025-10-01", plan)
+    assert_same_rows(monthly(spark, folder), monthly(spark, messy))
+
+
+def test_the_next_row_id_comes_from_the_last_write_alone(spark, output):
+    for ids in ([1, 2], [7], []):
+        output.append(STAGING.name, frame(spark, STAGING, [{"row_id": number} for number in ids]))
+    for file in Path(output.current_folders(STAGING.name)[0]).glob("*.parquet"):
+        # Corrupted on purpose, as above.
+        file.write_text("not a table")
+    assert next_row_id(output) == 8
+
+
+def plan_of(spark, name, folder):
+    return plan_text(all_jobs()[name](spark, folder))
 
 
 @pytest.mark.parametrize(
@@ -79,8 +169,8 @@ def plan_of(spark, name, folder, capsys):
         "suggest_hotel_codes",
     ],
 )
-def test_joins_on_ranges_and_likeness_are_equi_joins(spark, messy, as_on_a_cluster, capsys, name):
-    plan = plan_of(spark, name, messy, capsys)
+def test_joins_on_ranges_and_likeness_are_equi_joins(spark, messy, as_on_a_cluster, name):
+    plan = plan_of(spark, name, messy)
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan)
 
 
@@ -94,8 +184,8 @@ def test_joins_on_ranges_and_likeness_are_equi_joins(spark, messy, as_on_a_clust
         ("price_quotes", "IsNotNull(code)", "follow_ups"),
     ],
 )
-def test_filters_and_column_choices_reach_the_scan(spark, messy, capsys, name, pushed, unread):
-    plan = plan_of(spark, name, messy, capsys)
+def test_filters_and_column_choices_reach_the_scan(spark, messy, name, pushed, unread):
+    plan = plan_of(spark, name, messy)
     assert any(pushed in line for line in re.findall("PushedFilters: .*", plan))
     assert not any(unread in line for line in re.findall("ReadSchema: .*", plan))
 
@@ -104,6 +194,5 @@ def test_filters_and_column_choices_reach_the_scan(spark, messy, capsys, name, p
     ("read", "kind"),
     [(menu_policy.read_documents, "package_rules"), (sheets.read_event_sheets, "demand_events")],
 )
-def test_the_kind_of_upload_reaches_the_scan(spark, messy, capsys, read, kind):
-    read(Source(spark, messy).uploads).explain("formatted")
-    assert f"EqualTo(kind,{kind})" in capsys.readouterr().out
+def test_the_kind_of_upload_reaches_the_scan(spark, messy, read, kind):
+    assert f"EqualTo(kind,{kind})" in plan_text(read(Source(spark, messy).uploads))

@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import get_args, get_origin
 
@@ -20,6 +21,8 @@ def _option(parameter: inspect.Parameter) -> dict:
     """How argparse should read a job's parameter, going by its annotation."""
     if parameter.annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
+    if get_origin(parameter.annotation) is Mapping:
+        return {"type": json.loads, "metavar": "JSON"}
     value_type = (get_args(parameter.annotation) or (parameter.annotation,))[0]
     return {
         "type": {date: date.fromisoformat, datetime: _instant}.get(value_type, value_type),

@@ -1,6 +1,7 @@
 """Exact price arithmetic: decimals throughout, rounded once to cents with halves away from zero.
 
 A price too large for its column is null, so that one absurd amount cannot stop a whole job.
+`operators.enquiries.with_prices` flags it.
 """
 
 from decimal import Decimal

@@ -26,19 +26,32 @@ def is_breakfast_eggs() -> Column:
     return (F.col("meal_period") == policy.BREAKFAST) & (F.col("category") == policy.EGGS)
 
 
+def asks_for_meat_in(cities: Sequence[str]) -> Column:
+    return F.col("city").isin(list(cities)) & (F.col("nonveg_count") > 0)
+
+
+def has_eggs_outside(cities: Sequence[str]) -> Column:
+    return is_breakfast_eggs() & ~F.col("city").isin(list(cities))
+
+
+def veg_only_offences() -> dict[str, Column]:
+    """The ways in which an item can offend in a vegetarian-only city."""
+    is_meat = F.col("veg_or_nonveg") == policy.NON_VEG
+    return {"non_veg": is_meat, "breakfast_eggs": is_breakfast_eggs()}
+
+
 def veg_only_violations(
     constructs: DataFrame, cities: Sequence[str] = policy.VEG_ONLY_CITIES
 ) -> DataFrame:
     """Packages that ask for meat in a city that serves none."""
-    with_meat = constructs.where(F.col("city").isin(list(cities)) & (F.col("nonveg_count") > 0))
-    return with_meat.select(*CONSTRUCTS.key, "nonveg_count")
+    return constructs.where(asks_for_meat_in(cities)).select(*CONSTRUCTS.key, "nonveg_count")
 
 
 def breakfast_egg_violations(
     constructs: DataFrame, allowed_cities: Sequence[str] = policy.BREAKFAST_EGG_CITIES
 ) -> DataFrame:
     """Breakfast packages with an egg category in any other city, even if it asks for no dish."""
-    elsewhere = constructs.where(is_breakfast_eggs() & ~F.col("city").isin(list(allowed_cities)))
+    elsewhere = constructs.where(has_eggs_outside(allowed_cities))
     return elsewhere.select("city", "outlet", "package", "category")
 
 
@@ -100,10 +113,7 @@ def veg_only_item_violations(
     items: DataFrame, hotels: DataFrame, cities: Sequence[str] = policy.VEG_ONLY_CITIES
 ) -> DataFrame:
     """Meat and breakfast eggs that hotels list in a city that serves neither."""
-    reasons = {
-        "non_veg": F.col("veg_or_nonveg") == policy.NON_VEG,
-        "breakfast_eggs": is_breakfast_eggs(),
-    }
+    reasons = veg_only_offences()
     bound = hotels.where(F.col("city").isin(list(cities))).withColumnRenamed("code", "hotel_code")
     return (
         items.where(any_of(reasons.values()))

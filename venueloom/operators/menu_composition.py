@@ -1,4 +1,4 @@
-"""Choosing dishes: the menu options, the chef's preset, and the guardrails on a composed menu."""
+"""Choosing dishes: the menu options and the chef's preset."""
 
 from collections.abc import Sequence
 
@@ -8,28 +8,29 @@ from pyspark.sql import functions as F
 from venueloom import policy
 from venueloom.functions.dates import counting
 from venueloom.functions.labels import first_label
-from venueloom.operators import menu_checks
-from venueloom.operators.hot_keys import first_rows, look_up
-from venueloom.operators.menu_pools import MENU, NEED, POOL, pools_of
-from venueloom.session import checkpointed
+from venueloom.operators.hot_keys import look_up
+from venueloom.operators.menu_pools import MENU, NEED, POOL, pool_heads, pools_of
 
 OPTION = [*MENU, "menu_option"]
-_COURSE = [*NEED, "menu_option"]
+COURSE = [*NEED, "menu_option"]
 
+# A diet rule bars all dishes of a pool that agree in these, or none.
+DIET_KINDS = ["veg_flag", "contains_egg"]
 
-def stock_needs(needs: DataFrame, pools: DataFrame, greatest_need: int) -> DataFrame:
+
+def stock_needs(needs: DataFrame, pools: DataFrame) -> DataFrame:
     """Give each need the `dishes` that its options draw on: the first of its pool by id.
 
     That is enough for every option to have its own, or else the whole pool. Pools are cut to that
     depth before they are shuffled, so the size of a list does not depend on the size of a pool.
     """
-    options = len(policy.MENU_OPTIONS)
+    depth = F.col("needed").cast("long") * len(policy.MENU_OPTIONS)
     heads = (
-        first_rows(pools, POOL, ["dish_id"], options * greatest_need, "place")
+        pool_heads(pools, needs.withColumn("depth", depth), ["dish_id"])
         .groupBy(POOL)
         .agg(F.sort_array(F.collect_list("dish_id")).alias("dishes"))
     )
-    used = F.least(F.array_size("dishes"), F.col("needed").cast("long") * options).cast("int")
+    used = F.least(F.array_size("dishes"), depth).cast("int")
     stock = F.when(F.col("dishes").isNotNull(), F.slice("dishes", 1, used)).otherwise(F.array())
     return needs.join(heads, POOL, "left").withColumn("dishes", stock)
 
@@ -55,11 +56,11 @@ def compose_options(stocked: DataFrame) -> DataFrame:
     return (
         stocked.select("*", F.posexplode(options).alias("option_no", "menu_option"))
         .withColumn("slot", F.explode(counting(F.lit(1), F.least("needed", ring))))
-        .select(*_COURSE, "slot", "display_order", dish_id.alias("dish_id"))
+        .select(*COURSE, "slot", "display_order", dish_id.alias("dish_id"))
     )
 
 
-def _true_to_label(items: DataFrame, dishes: DataFrame, details: Sequence[str]) -> DataFrame:
+def true_to_label(items: DataFrame, dishes: DataFrame, details: Sequence[str]) -> DataFrame:
     """The pools without dishes listed under a category or diet that is not their own.
 
     Such a dish can meet only one need of a menu, so choosing from these never repeats one.
@@ -67,13 +68,13 @@ def _true_to_label(items: DataFrame, dishes: DataFrame, details: Sequence[str])
     own = dishes.withColumnRenamed("category", "dish_category")
     own_diet = first_label({policy.VEG: F.col("veg_flag")}, policy.NON_VEG)
     return (
-        pools_of(items, own, ["dish_category", "veg_flag", *details])
+        pools_of(items, own, ["dish_category", *DIET_KINDS, *details])
         .where(F.col("category") == F.col("dish_category"))
         .where(F.col("diet").isin(own_diet, policy.ANY_DIET))
     )
 
 
-def _diet_breach(veg_only_cities: Sequence[str]) -> Column:
+def diet_breach(veg_only_cities: Sequence[str]) -> Column:
     """Why a dish may not be served for a need, or null if it may."""
     veg_only = F.col("city").isin(list(veg_only_cities))
     has_egg = F.col("contains_egg") | (F.col("category") == policy.EGGS)
@@ -85,123 +86,35 @@ def _diet_breach(veg_only_cities: Sequence[str]) -> Column:
     )
 
 
-def _shortlists(pools: DataFrame, order: Sequence[Column | str], depth: int) -> DataFrame:
-    """The first dishes of each pool, taken apart for each kind that a diet rule may bar."""
-    return first_rows(pools, [*POOL, "veg_flag", "contains_egg"], order, depth, "place")
-
-
 def chef_presets(
     needs: DataFrame,
     items: DataFrame,
     dishes: DataFrame,
-    greatest_need: int,
     veg_only_cities: Sequence[str] = policy.VEG_ONLY_CITIES,
 ) -> DataFrame:
     """One menu per hall and package from the chain's signature dishes: those most hotels offer.
 
-    It never repeats a dish or breaks a diet rule, and leaves a slot out rather than do so.
+    It never repeats a dish or breaks a diet rule, and leaves a slot `unfilled` rather than do so.
     """
     offered = items.where("is_available").groupBy("dish_id")
     reach = offered.agg(F.count_distinct("hotel_code").alias("hotels_offering"))
-    pools = look_up(
-        _true_to_label(items, dishes, ["contains_egg", "dish_name"]), reach, ["dish_id"]
-    )
+    pools = look_up(true_to_label(items, dishes, ["dish_name"]), reach, ["dish_id"])
     best_known = [F.desc("hotels_offering"), "dish_id"]
+    wants = needs.withColumnRenamed("needed", "depth")
     return (
-        needs.join(_shortlists(pools, best_known, greatest_need), POOL)
-        .where(_diet_breach(veg_only_cities).isNull())
+        needs.join(pool_heads(pools, wants, best_known, DIET_KINDS), POOL)
+        .where(diet_breach(veg_only_cities).isNull())
         .withColumn("slot", F.row_number().over(Window.partitionBy(NEED).orderBy(best_known)))
         .where(F.col("slot") <= F.col("needed"))
         .select(*NEED, "slot", "display_order", "dish_id", "dish_name", "hotels_offering")
     )
 
 
-def _inspect(
-    menus: DataFrame, dishes: DataFrame, rules: DataFrame, veg_only_cities: Sequence[str]
-) -> DataFrame:
-    """Give each slot its `priority`, and a reason if it is `surplus` or its dish is `barred`."""
-    offer = ["meal_period", "package"]
-    slots = menus.join(dishes.select("dish_id", "veg_flag", "contains_egg"), "dish_id")
-    slots = look_up(slots, menu_checks.category_rules(rules), [*offer, "category"])
-    slots = look_up(slots, menu_checks.station_limits(rules), offer)
-
-    # Diets take turns, so that trimming a category does not remove all of one.
-    in_category = Window.partitionBy(*OPTION, "category").orderBy("slot", F.desc("diet"))
-    is_station = F.col("category") == policy.LIVE_STATIONS
-    surplus = {
-        "too_many_stations": is_station & (F.col("turn") > F.col("most_stations")),
-        "over_required": F.col("turn") > F.col("required"),
-    }
-    stays = F.col("surplus").isNull() & F.col("barred").isNull()
-    same_dish = Window.partitionBy(*OPTION, "dish_id", stays).orderBy(
-        F.asc_nulls_last("priority"), "category", "diet"
-    )
-    repeated = F.when(stays & (F.row_number().over(same_dish) > 1), "repeated_dish")
-    menu = Window.partitionBy(OPTION)
-    return (
-        slots.repartition(*OPTION)
-        .withColumn("turn", F.row_number().over(in_category))
-        .withColumn("surplus", first_label(surplus))
-        .withColumn("barred", F.when(F.col("surplus").isNull(), _diet_breach(veg_only_cities)))
-        .withColumn("barred", F.coalesce("barred", repeated))
-        .withColumns({"slots": F.count("*").over(menu), "vacancies": F.count("barred").over(menu)})
-    )
-
-
-def _spares(
-    inspected: DataFrame, items: DataFrame, dishes: DataFrame, veg_only_cities: Sequence[str]
-) -> DataFrame:
-    """For each need and option with a barred dish, the dishes that may step in, by `vacancy`."""
-    affected = inspected.where(F.col("vacancies") > 0)
-    # A menu can use up or rule out no more spares than it has slots.
-    depth = affected.agg(F.max("slots")).first()[0] or 1
-    reserve = _shortlists(_true_to_label(items, dishes, ["contains_egg"]), ["dish_id"], depth)
-    served = affected.where(F.col("surplus").isNull() & F.col("barred").isNull())
-    turn = F.row_number().over(Window.partitionBy(_COURSE).orderBy("dish_id"))
-    return (
-        affected.where(F.col("barred").isNotNull())
-        .select(_COURSE)
-        .distinct()
-        .join(reserve, POOL)
-        .where(_diet_breach(veg_only_cities).isNull())
-        .join(served, [*OPTION, "dish_id"], "left_anti")
-        .select(*_COURSE, turn.alias("vacancy"), F.col("dish_id").alias("spare"))
-    )
-
-
-def apply_guardrails(
-    menus: DataFrame,
-    items: DataFrame,
-    dishes: DataFrame,
-    rules: DataFrame,
-    veg_only_cities: Sequence[str] = policy.VEG_ONLY_CITIES,
-) -> DataFrame:
-    """Every slot of the composed menus, `kept`, `replaced` or `dropped` under the menu policy.
-
-    Slots beyond the policy's count for a category or its limit on live stations are dropped. A dish
-    that breaks a diet rule, or that a category of earlier priority already serves, gives way to a
-    spare from the same pool; without one its slot is dropped too.
-    """
-    inspected = checkpointed(_inspect(menus, dishes, rules, veg_only_cities))
-    by_slot = Window.partitionBy(_COURSE).orderBy("slot")
-    refilled = (
-        inspected.where(F.col("barred").isNotNull())
-        .withColumn("vacancy", F.row_number().over(by_slot))
-        .join(_spares(inspected, items, dishes, veg_only_cities), [*_COURSE, "vacancy"], "left")
-    )
-    guardrail = F.coalesce("surplus", "barred")
-    action = {"kept": guardrail.isNull(), "replaced": F.col("spare").isNotNull()}
+def unfilled(needs: DataFrame, presets: DataFrame) -> DataFrame:
+    """The needs for which a preset found too few suitable dishes, and how many are missing."""
+    filled = F.coalesce("count", F.lit(0))
     return (
-        inspected.where(F.col("barred").isNull())
-        .unionByName(refilled, allowMissingColumns=True)
-        .select(
-            *_COURSE,
-            "slot",
-            "display_order",
-            "priority",
-            F.when(guardrail.isNull(), F.col("dish_id")).otherwise(F.col("spare")).alias("dish_id"),
-            F.col("dish_id").alias("composed_dish_id"),
-            first_label(action, "dropped").alias("action"),
-            guardrail.alias("guardrail"),
-        )
+        needs.join(presets.groupBy(NEED).count(), NEED, "left")
+        .where(filled < F.col("needed"))
+        .select(*NEED, "needed", filled.alias("filled"), (F.col("needed") - filled).alias("missing"))
     )

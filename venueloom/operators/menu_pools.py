@@ -6,13 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venueloom import policy
+from venueloom.operators.hot_keys import first_rows, numbered
 from venueloom.operators.menu_checks import has_no_diet_counts
+from venueloom.operators.menu_limits import allergens_of
+from venueloom.session import measured
 
 LINE = ["hotel_code", "outlet", "meal_period", "category"]
 POOL = [*LINE, "diet"]
 MENU = ["hotel_code", "city", "outlet", "meal_period", "package"]
 NEED = [*MENU, "category", "diet"]
 
+# No ordinary package draws more dishes than this from one pool.
+ORDINARY_DEPTH = 64
+
 
 def _per_diet(name: str, veg: Column, non_veg: Column, any_diet: Column) -> Column:
     """Three rows, one per `diet`, each with its own value as `name`."""
@@ -39,10 +45,24 @@ def needs_of(catalog: DataFrame, constructs: DataFrame) -> DataFrame:
     )
 
 
-def greatest_need(constructs: DataFrame) -> int:
-    """The most dishes that any one need can ask for, and so how deep a pool has to be ranked."""
-    most = F.max(F.greatest("veg_count", "nonveg_count", "total_required"))
-    return max(constructs.agg(most).first()[0] or 0, 1)
+def pool_heads(
+    pools: DataFrame, wants: DataFrame, order: Sequence[Column | str], kinds: Sequence[str] = ()
+) -> DataFrame:
+    """The first dishes of each pool, as many as the greatest `depth` among its own `wants`.
+
+    With `kinds`, that many are taken for each value of those columns. Ordinary pools are cut before
+    they are shuffled; only those of which very much is wanted are numbered in slices.
+    """
+    depth = F.col("depth")
+    depths = measured(wants.groupBy(POOL).agg(F.max(depth).alias("depth")))
+    is_deep = depth > ORDINARY_DEPTH
+    ordinary, any_deep = depths.agg(F.max(F.when(~is_deep, depth)), F.bool_or(is_deep)).first()
+    keys = [*POOL, *kinds]
+    heads = first_rows(pools, keys, order, ordinary or 1, "place").join(depths.where(~is_deep), POOL)
+    if any_deep:
+        deep = pools.join(depths.where(is_deep), POOL)
+        heads = heads.unionByName(numbered(deep, keys, order, "place"))
+    return heads.where(F.col("place") <= depth).select(pools.columns)
 
 
 def pools_of(items: DataFrame, dishes: DataFrame, details: Sequence[str] = ()) -> DataFrame:
@@ -99,8 +119,7 @@ def nutrition_ranges(needs: DataFrame, items: DataFrame, dishes: DataFrame) -> D
     A pool is reduced to a count of dishes per calorie level, which stays short however many dishes
     there are, and a need is filled from either end of it.
     """
-    named = F.transform(F.split(F.lower("allergens"), ","), lambda entry: F.trim(entry))
-    described = dishes.withColumn("allergens", F.array_remove(named, ""))
+    described = dishes.withColumn("allergens", allergens_of("allergens"))
     levels = (
         pools_of(items, described, ["calories_kcal", "allergens"])
         .groupBy(*POOL, F.coalesce("calories_kcal", F.lit(0)).alias("kcal"))

@@ -1,5 +1,7 @@
 """The answer to each enquiry, and what the answers add up to."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ def answer(
     halls: DataFrame,
     calendar: DataFrame,
     policies: DataFrame,
+    sla_windows: Mapping[str, int] = policy.SLA_WINDOWS,
 ) -> DataFrame:
     """Take distinct enquiries through every step; `status` is the first obstacle, or `quoted`."""
     obstacles = {
@@ -37,7 +40,7 @@ def answer(
     return (
         placed(enquiries, hotels, calendar)
         .transform(with_tightest_hall, halls)
-        .transform(with_timers, policies)
+        .transform(with_timers, policies, sla_windows)
         .transform(with_prices)
         .withColumn("status", first_label(obstacles, QUOTED))
     )
@@ -81,7 +84,11 @@ def policy_gaps(hotels: DataFrame, policies: DataFrame, answers: DataFrame) -> D
 
 
 def monthly_totals(priced: DataFrame) -> DataFrame:
-    """Value quoted, the effect of demand pricing and value lost to blackouts, at three levels."""
+    """Value quoted, the effect of demand pricing and value lost to blackouts, at three levels.
+
+    The effect is the value quoted less the list value of all quotes. A quote whose price overflows
+    has no value, so its whole list value shows as a loss.
+    """
     list_value = F.col("fnb_base") + F.col("hall_base")
     blocked = F.col("is_blackout")
 
@@ -92,10 +99,11 @@ def monthly_totals(priced: DataFrame) -> DataFrame:
     scope = first_label(
         {"chain": F.grouping("city") == 1, "city": F.grouping("hotel_code") == 1}, "hotel"
     )
+    quoted_value = total(F.col("total_price"))
     totals = {
         "quoted": F.count_if(~blocked),
-        "quoted_value": total(F.col("total_price")),
-        "pricing_effect": total(F.col("total_price") - list_value),
+        "quoted_value": quoted_value,
+        "pricing_effect": (quoted_value - total(F.when(~blocked, list_value))).cast(_TOTAL),
         "blocked": F.count_if(blocked),
         "blocked_value": total(F.when(blocked, list_value)),
     }

@@ -5,20 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venueloom.operators import menu_checks
+from venueloom.operators import menu_checks, menu_limits
 from venueloom.operators.reports import row_counts, stacked
 from venueloom.policy import BREAKFAST_EGG_CITIES, VEG_ONLY_CITIES
 from venueloom.sources.menu_policy import current_rules
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
 
+# The hall name, meal period and category whose dishes are shown unless others are named.
+SPOT_OUTLET, SPOT_MEAL_PERIOD, SPOT_CATEGORY = "Lotus", "Evening", "Appetizers"
+
 
 def validate_menus(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    outlet: str = SPOT_OUTLET,
+    meal_period: str = SPOT_MEAL_PERIOD,
+    category: str = SPOT_CATEGORY,
 ) -> DataFrame:
     """Run the six standing menu checks, write each one's rows, and write and return the summary.
 
-    Four pass only if they find nothing. The last two are for reading, so `passed` is null.
+    Four pass only if they find nothing. The last two are for reading, so `passed` is null; the
+    options choose the pool that the last one shows.
     """
     output = Warehouse(spark, output_dir)
     must_be_empty = {
@@ -31,7 +41,9 @@ def validate_menus(
     }
     checks = must_be_empty | {
         "package_category_coverage": package_category_coverage(spark, source_dir),
-        "dish_pool": dish_pool(spark, source_dir),
+        "dish_pool": dish_pool(
+            spark, source_dir, outlet=outlet, meal_period=meal_period, category=category
+        ),
     }
     name, result_rows = F.col("check_name"), F.col("result_rows")
     summary = row_counts(output.replace_all(checks), "check_name").select(
@@ -85,9 +97,9 @@ def dish_pool(
     spark: SparkSession,
     source_dir: str,
     *,
-    outlet: str = "Lotus",
-    meal_period: str = "Evening",
-    category: str = "Appetizers",
+    outlet: str = SPOT_OUTLET,
+    meal_period: str = SPOT_MEAL_PERIOD,
+    category: str = SPOT_CATEGORY,
 ) -> DataFrame:
     """Everything that the hotels list for one hall name, meal period and category."""
     return menu_checks.dish_pool(Source(spark, source_dir).items, outlet, meal_period, category)
@@ -116,3 +128,9 @@ def package_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where packages break the menu policy in force."""
     source = Source(spark, source_dir)
     return menu_checks.rule_violations(source.constructs, current_rules(source.uploads))
+
+
+def guardrail_banned_dishes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dishes that halls offer despite an allergen ban or calorie limit of the menu policy."""
+    source = Source(spark, source_dir)
+    return menu_limits.banned_dishes(source.items, source.dishes, source.guardrails)

@@ -3,26 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venueloom.operators import menu_composition, menu_pools
-from venueloom.operators.menu_pools import greatest_need, needs_of, pools_of
-from venueloom.session import checkpointed, side_by_side
+from venueloom.operators import menu_composition, menu_guardrails, menu_pools
+from venueloom.operators.menu_pools import needs_of, pools_of
+from venueloom.session import checkpointed, side_by_side, task_count
 from venueloom.sources.menu_policy import current_rules
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
 
 MENUS = "menus"
 
-# A folder per hotel would mean a great many tiny files, so hotels share a fixed number of them.
-_SHELVES = 16
 
-
-def _shelf(hotel_code: Column) -> Column:
-    return F.pmod(F.hash(hotel_code), _SHELVES)
+def _shelf(hotel_code: Column, shelves: Column) -> Column:
+    return F.pmod(F.hash(hotel_code), shelves)
 
 
 def _stocked(source: Source, needs: DataFrame) -> DataFrame:
-    pools = pools_of(source.items, source.dishes)
-    return menu_composition.stock_needs(needs, pools, greatest_need(source.constructs))
+    return menu_composition.stock_needs(needs, pools_of(source.items, source.dishes))
 
 
 def menu_options(source: Source, needs: DataFrame) -> DataFrame:
@@ -30,10 +26,18 @@ def menu_options(source: Source, needs: DataFrame) -> DataFrame:
     return menu_composition.compose_options(_stocked(source, needs))
 
 
+def guarded(source: Source, menus: DataFrame) -> DataFrame:
+    """The slots of some menus under the policy in force."""
+    rules = current_rules(source.uploads)
+    tables = (source.items, source.dishes, rules, source.guardrails)
+    return menu_guardrails.apply_guardrails(menus, *tables)
+
+
 def read_hotel_menus(output: Warehouse, hotel_code: str) -> DataFrame:
     """One hotel's composed menus, from its own shelf and the row groups that hold its code."""
-    own = (F.col("shelf") == _shelf(F.lit(hotel_code))) & (F.col("hotel_code") == hotel_code)
-    return output.read(MENUS).where(own).drop("shelf")
+    on_shelf = F.col("shelf") == _shelf(F.lit(hotel_code), F.col("shelves"))
+    own = output.read(MENUS).where(on_shelf & (F.col("hotel_code") == hotel_code))
+    return own.drop("shelves", "shelf")
 
 
 def menu_pool_shortfalls(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,38 +47,49 @@ def menu_pool_shortfalls(spark: SparkSession, source_dir: str) -> DataFrame:
     return menu_pools.shortfalls(needs, pools_of(source.items, source.dishes))
 
 
-def compose_menus(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def compose_menus(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    shelves: int | None = None,
+) -> DataFrame:
     """Write three menu options for every hall, meal period and package, and the pools too small.
 
-    `read_hotel_menus` fetches one hotel's menus without reading the others.
+    Hotels are dealt onto `shelves`, by default one per shuffle partition, so that a shelf stays the
+    size of a task as the chain grows. `read_hotel_menus` opens only a hotel's own shelf.
     """
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
-    shelf = _shelf(F.col("hotel_code"))
-    needs = needs_of(source.catalog, source.constructs).withColumn("shelf", shelf)
+    count = F.lit(shelves or task_count(spark))
+    shelving = {"shelves": count, "shelf": _shelf(F.col("hotel_code"), count)}
+    needs = needs_of(source.catalog, source.constructs).withColumns(shelving)
     stocked = checkpointed(_stocked(source, needs).hint("rebalance", "shelf"))
     options = menu_composition.compose_options(stocked)
-    shelved = options.withColumn("shelf", shelf).sortWithinPartitions("shelf", "hotel_code")
+    shelved = options.withColumns(shelving).sortWithinPartitions(*shelving, "hotel_code")
     menus, _ = side_by_side(
         spark,
-        lambda: output.replace(MENUS, shelved, partition_by=["shelf"]),
+        lambda: output.replace(MENUS, shelved, partition_by=list(shelving)),
         lambda: output.replace("short_pools", menu_composition.understocked(stocked)),
     )
-    return menus.drop("shelf")
+    return menus.drop(*shelving)
 
 
-def compose_chef_presets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The chef's own menu for every hall, meal period and package, from the best-known dishes."""
-    source = Source(spark, source_dir)
-    needs, depth = needs_of(source.catalog, source.constructs), greatest_need(source.constructs)
-    return menu_composition.chef_presets(needs, source.items, source.dishes, depth)
+def compose_chef_presets(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the chef's own menu for every hall, meal period and package, and the slots unfilled."""
+    source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
+    needs = needs_of(source.catalog, source.constructs)
+    chosen = menu_composition.chef_presets(needs, source.items, source.dishes)
+    presets = output.replace("chef_presets", chosen)
+    output.replace("unfilled_presets", menu_composition.unfilled(needs, presets))
+    return presets
 
 
 def apply_menu_guardrails(spark: SparkSession, source_dir: str) -> DataFrame:
     """The composed menus, with dishes that break the policy or a diet rule replaced or dropped."""
     source = Source(spark, source_dir)
-    menus = menu_options(source, needs_of(source.catalog, source.constructs))
-    rules = current_rules(source.uploads)
-    return menu_composition.apply_guardrails(menus, source.items, source.dishes, rules)
+    return guarded(source, menu_options(source, needs_of(source.catalog, source.constructs)))
 
 
 def package_nutrition_range(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,29 +11,36 @@ from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
 
 
-def load_menu_csvs(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Build the four menu tables from those records of the uploaded sheets that keep the rules.
-
-    Refused records are written with their text. Returns the outcome of every record.
-    """
-    uploads, output = Source(spark, source_dir).uploads, Warehouse(spark, output_dir)
+def judge_sheets(uploads: DataFrame, output: Warehouse) -> dict[Table, DataFrame]:
+    """Every record of the menu sheets with its outcome; refused ones are written with their text."""
     judged: dict[Table, DataFrame] = {}
 
-    def load(table: Table, dishes: DataFrame | None = None) -> DataFrame:
+    def judge(table: Table, dishes: DataFrame | None = None) -> DataFrame:
         records = sheets.read_by_position(sheets.of_kind(uploads, table.name), table)
         judged[table] = checkpointed(menu_loading.judge_records(records, table, dishes))
-        return output.replace(table.name, menu_loading.loaded_rows(judged[table], table))
+        return menu_loading.loaded_rows(judged[table], table)
 
     side_by_side(
-        spark,
-        lambda: load(ITEMS, dishes=load(DISHES)),
-        lambda: load(CATALOG),
-        lambda: load(CONSTRUCTS),
+        output.spark,
+        lambda: judge(ITEMS, dishes=judge(DISHES)),
+        lambda: judge(CATALOG),
+        lambda: judge(CONSTRUCTS),
     )
     refused = stacked(menu_loading.refused_records(judged[table]) for table in MENU_TABLES)
     output.replace("refused_menu_records", refused)
+    return judged
+
+
+def load_menu_csvs(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the four menu tables from those records of the uploaded sheets that keep the rules.
+
+    Refused records are written with their text. Returns the outcome of every record.
+    """
+    output = Warehouse(spark, output_dir)
+    judged = judge_sheets(Source(spark, source_dir).uploads, output)
+    output.release({table.name: menu_loading.loaded_rows(judged[table], table) for table in judged})
     return stacked(menu_loading.load_log(judged[table], table) for table in MENU_TABLES)
 
 

@@ -1,5 +1,7 @@
 """The whole quoting flow."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from venueloom.operators import alternates, quotes
 from venueloom.operators.enquiries import once_each
 from venueloom.operators.hot_keys import look_up
 from venueloom.operators.menu_pools import needs_of
-from venueloom.plans.menus.composition import menu_options
+from venueloom.plans.menus.composition import guarded, menu_options
+from venueloom.policy import SLA_WINDOWS
 from venueloom.session import checkpointed, side_by_side
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
@@ -26,39 +29,47 @@ _HOLD_COLUMNS = (
     "hall_price",
     "discount_applied",
     "total_price",
+    "price_overflow",
     "hold_expires_at",
     "extension_hours",
     "approval_hours",
 )
 
 
-def _place_holds(quoted: DataFrame, output: Warehouse) -> DataFrame:
-    """Add a hold for each quote that has none. One placed earlier stands on its own terms."""
-    new_holds = quoted.select(*_HOLD_COLUMNS)
-    if output.has(HOLDS):
-        new_holds = new_holds.join(output.read(HOLDS), "enquiry_id", "left_anti")
-    return output.append(HOLDS, new_holds)
-
-
-def _menus_on_offer(quoted: DataFrame, source: Source) -> DataFrame:
+def chosen_needs(quoted: DataFrame, source: Source) -> DataFrame:
+    """The needs of just those menus that some quote refers to."""
     chosen = quoted.select(quotes.MENU_CHOICE).distinct()
     needs = needs_of(source.catalog, source.constructs)
-    return menu_options(source, look_up(needs, chosen, quotes.MENU_CHOICE, "left_semi"))
+    return checkpointed(look_up(needs, chosen, quotes.MENU_CHOICE, "left_semi"))
+
+
+def _menus_on_offer(quoted: DataFrame, source: Source, guarded_menus: bool) -> DataFrame:
+    menus = menu_options(source, chosen_needs(quoted, source))
+    return guarded(source, menus).dropna(subset="dish_id") if guarded_menus else menus
 
 
 def quote_enquiries(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    guarded_menus: bool = False,
+    sla_windows: Mapping[str, int] = SLA_WINDOWS,
 ) -> DataFrame:
     """Answer every enquiry with a quote, or with the reason why there is none.
 
     Writes a timed hold for each quote, the menu options that the holds refer to, alternates for
-    callers who were turned away, and the enquiries that are unusable as they stand. Enquiries do
+    callers who were turned away, the enquiries that are unusable as they stand, and the quotes
+    whose price is too large to state. A hold placed earlier stands on its own terms. Enquiries do
     not compete for halls here; `allocate_halls` settles that.
+
+    With `guarded_menus` the menus are those of `apply_menu_guardrails`. `sla_windows` gives the
+    least days to the event of each window.
     """
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     venues = (source.hotels, source.halls, source.calendar)
     asked = once_each(source.enquiries.drop("follow_ups"))
-    answers = checkpointed(quotes.answer(asked, *venues, source.sla_policies))
+    answers = checkpointed(quotes.answer(asked, *venues, source.sla_policies, sla_windows))
     quoted = answers.where(quotes.is_quoted())
     unusable = answers.where(F.col("status").isin(*quotes.UNUSABLE))
     held = quoted.select(quotes.MENU_CHOICE)
@@ -66,8 +77,9 @@ def quote_enquiries(
         held = held.union(output.read(HOLDS).select(quotes.MENU_CHOICE))
     menus, *_ = side_by_side(
         spark,
-        lambda: output.replace("quoted_menus", _menus_on_offer(held, source)),
-        lambda: _place_holds(quoted, output),
+        lambda: output.replace("quoted_menus", _menus_on_offer(held, source, guarded_menus)),
+        lambda: output.append_new(HOLDS, quoted.select(*_HOLD_COLUMNS), ["enquiry_id"]),
+        lambda: output.replace("unpriced_quotes", quoted.where("price_overflow")[asked.columns]),
         lambda: output.replace("alternates", alternates.suggest_alternates(answers, *venues)),
         lambda: output.replace("unusable_enquiries", unusable.select(*asked.columns, "status")),
     )

@@ -12,11 +12,18 @@ WITH terms AS (
     WHERE hotel_id IS NOT NULL AND event_date IS NOT NULL
 )
 SELECT enquiry_id, blocked,
-    if(blocked, NULL, round(fnb + ifnull(fnb_extra, 0), 2))::DECIMAL(18, 2) AS fnb_price,
-    if(blocked, NULL, round(hall + ifnull(hall_extra, 0), 2))::DECIMAL(18, 2) AS hall_price,
+    try_cast(if(blocked, NULL, round(fnb + ifnull(fnb_extra, 0), 2)) AS DECIMAL(18, 2))
+        AS fnb_price,
+    try_cast(if(blocked, NULL, round(hall + ifnull(hall_extra, 0), 2)) AS DECIMAL(18, 2))
+        AS hall_price,
     if(blocked, NULL, ifnull(discount, 0))::DECIMAL(18, 4) AS discount_applied,
-    round(
-        (fnb_price + hall_price)::DECIMAL(38, 2) * (100 - discount_applied) * 0.01, 2
-    )::DECIMAL(18, 2)
-        AS total_price
+    try_cast(
+        round((fnb_price::DECIMAL(38, 2) + hall_price) * (100 - discount_applied) * 0.01, 2)
+        AS DECIMAL(18, 2)
+    ) AS total_price,
+    NOT blocked AND (
+        fnb IS NOT NULL AND fnb_price IS NULL
+        OR hall IS NOT NULL AND hall_price IS NULL
+        OR fnb IS NOT NULL AND hall IS NOT NULL AND total_price IS NULL
+    ) AS price_overflow
 FROM terms

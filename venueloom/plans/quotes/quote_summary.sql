@@ -9,8 +9,9 @@ SELECT scope,
     if(scope = 'hotel', hotel_code, NULL) AS hotel_code,
     make_date(year(event_date), month(event_date), 1) AS month,
     count(*) FILTER (NOT scoped.blocked) AS quoted,
-    sum(if(scoped.blocked, 0, total_price))::DECIMAL(28, 4) AS quoted_value,
-    sum(if(scoped.blocked, 0, total_price - list_value))::DECIMAL(28, 4) AS pricing_effect,
+    sum(ifnull(total_price, 0))::DECIMAL(28, 4) AS quoted_value,
+    sum(if(scoped.blocked, 0, ifnull(total_price, 0) - list_value))::DECIMAL(28, 4)
+        AS pricing_effect,
     count(*) FILTER (scoped.blocked) AS blocked,
     sum(if(scoped.blocked, list_value, 0))::DECIMAL(28, 4) AS blocked_value
 FROM scoped

@@ -1,12 +1,13 @@
 """The steps of quoting, each over all enquiries."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venueloom.operators import alternates, enquiries, halls, holds, quotes
-from venueloom.policy import NOW
+from venueloom.policy import NOW, SLA_WINDOWS
 from venueloom.sources.tables import Source
 
 
@@ -55,10 +56,12 @@ def suggest_alternates(
     )
 
 
-def attach_sla_policy(spark: SparkSession, source_dir: str) -> DataFrame:
+def attach_sla_policy(
+    spark: SparkSession, source_dir: str, *, sla_windows: Mapping[str, int] = SLA_WINDOWS
+) -> DataFrame:
     """Each enquiry's days-to-event window, the timers that go with it, and when its hold ends."""
     source = Source(spark, source_dir)
-    return enquiries.with_timers(_placed(source), source.sla_policies).select(
+    return enquiries.with_timers(_placed(source), source.sla_policies, sla_windows).select(
         "enquiry_id",
         "days_to_event",
         "window_code",
@@ -87,6 +90,7 @@ def price_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
         "hall_price",
         "discount_applied",
         "total_price",
+        "price_overflow",
     )
 
 

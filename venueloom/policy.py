@@ -39,6 +39,7 @@ NON_VEG = "Non-Veg"
 ANY_DIET = "Any"
 DIETS = (VEG, NON_VEG)
 MENU_OPTIONS = ("A", "B", "C")
+CHEF_OPTION = "CHEF"
 BREAKFAST = "BreakfastMeeting"
 EGGS = "Eggs"
 BREADS = "Breads"
