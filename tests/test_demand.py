@@ -359,7 +359,8 @@ def test_appended_deliveries_keep_all_their_bad_records_once(spark, messy, outpu
         staging.import_event_csvs(spark, delivery, output.root, append=True)
     records = plain_sheets.event_records(messy)
     bad = sorted((r["file_id"], r["record_no"], r["error"]) for r in records if r["error"])
-    assert tuples_of(output.read(staging.UNREADABLE_RECORDS), "file_id", "record_no", "error") == bad
+    quarantine = output.read(staging.UNREADABLE_RECORDS)
+    assert tuples_of(quarantine, "file_id", "record_no", "error") == bad
     assert output.read(STAGING.name).count() == len(records) - len(bad)
 
 

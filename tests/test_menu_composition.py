@@ -77,11 +77,10 @@ def test_an_absurd_count_takes_the_whole_pool(spark, messy, tmp_path, as_on_a_cl
 
 
 def test_each_pool_is_ranked_only_as_deep_as_it_is_drawn_on(spark):
-    same = {name: F.lit("x") for name in POOL}
-    hotel = (F.col("id") % 3).alias("hotel_code")
-    pools = spark.range(3000).withColumns(same).select(hotel, *POOL[1:], F.col("id").alias("dish_id"))
+    pool = dict.fromkeys(POOL, F.lit("x")) | {"hotel_code": F.col("id") % 3}
+    pools = spark.range(3000).withColumns(pool).withColumnRenamed("id", "dish_id")
     wants = spark.createDataFrame([(0, 1), (0, 2), (1, 700)], "id long, depth int")
-    heads = pool_heads(pools, wants.withColumns(same).select(hotel, *POOL[1:], "depth"), ["dish_id"])
+    heads = pool_heads(pools, wants.withColumns(pool), ["dish_id"])
     assert tuples_of(heads, "dish_id") == sorted((n,) for n in [0, 3, *range(1, 2100, 3)])
 
 
@@ -129,8 +128,9 @@ def test_presets_hold_the_suitable_dishes_that_most_hotels_offer(spark, tables,
 
 
 def limit_breach(limits, dish):
-    banned = {ban.strip(" ").lower() for row in limits for ban in row["banned_allergens"] or [] if ban}
-    if banned & {entry.strip(" ").lower() for entry in (dish["allergens"] or "").split(",")} - {""}:
+    bans = [ban for row in limits for ban in row["banned_allergens"] or [] if ban]
+    own = {entry.strip(" ").lower() for entry in (dish["allergens"] or "").split(",")} - {""}
+    if any(ban.strip(" ").lower() in own for ban in bans):
         return "banned_allergen"
     most = {row["max_dish_kcal"] for row in limits} - {None}
     if most and dish["calories_kcal"] is not None and dish["calories_kcal"] > min(most):
@@ -197,7 +197,8 @@ def test_guardrails_equal_going_through_each_menu_by_hand(spark, tables):
         guard_one_menu(slots, needs, dishes, rules, guardrails)
 
     assert {slot["action"] for slot in menus} == {"kept", "replaced", "dropped"}
-    assert {slot["guardrail"] for slot in menus} > {"banned_allergen", "over_kcal", "too_many_dishes"}
+    reasons = {slot["guardrail"] for slot in menus}
+    assert reasons > {"banned_allergen", "over_kcal", "too_many_dishes"}
     assert {slot["too_few_stations"] for slot in menus} == {True, False}
     served = [slot for slot in menus if slot["dish_id"]]
     assert len(grouped(served, *MENU, "menu_option", "dish_id")) == len(served)

@@ -62,7 +62,7 @@ def test_menu_load_equals_loading_one_by_one_even_after_a_stop(
 
 
 def release_fault(row, table, published, veg_only_hotels):
-    """Why a complete candidate that nothing supersedes may not be published, leaving rivals aside."""
+    """Why a complete candidate that nothing supersedes is unfit, leaving its rivals aside."""
     has_eggs = (row.get("meal_period"), row["category"]) == ("BreakfastMeeting", "Eggs")
     if any(row[name] not in (None, *allowed) for name, allowed in table.domains.items()):
         return "bad_domain"
@@ -84,7 +84,8 @@ def release_one_by_one(folder):
     judged, published = {}, {}
     for table, uploaded in load_one_by_one(folder)[1].items():
         judged[table], rivals = [], {}
-        for origin, rows in (("stored", stored_rows(folder, table)), ("uploaded", uploaded.values())):
+        origins = {"stored": stored_rows(folder, table), "uploaded": uploaded.values()}
+        for origin, rows in origins.items():
             for row in rows:
                 key = tuple(row[name] for name in table.key)
                 if any(row[name] is None for name in table.required):
@@ -100,7 +101,7 @@ def release_one_by_one(folder):
             judged[table].append((*first, "published" if agree else "conflict"))
             judged[table] += [(*other, "copy" if agree else "conflict") for other in others]
         link = line_of if table in (CATALOG, CONSTRUCTS) else itemgetter("dish_id")
-        published[table] = {link(row) for row, _, outcome in judged[table] if outcome == "published"}
+        published[table] = {link(row) for row, _, fate in judged[table] if fate == "published"}
     return judged
 
 

@@ -105,7 +105,8 @@ def test_alternates_reach_past_any_number_of_closed_hotels(spark, tmp_path, open
 
     source = Source(spark, folder)
     venues = (source.hotels, source.halls, source.calendar)
-    asked = with_tightest_hall(placed(source.enquiries, source.hotels, source.calendar), source.halls)
+    asked = placed(source.enquiries, source.hotels, source.calendar)
+    asked = with_tightest_hall(asked, source.halls)
     met = grouped(rows_of(alternates.candidates(asked, *venues, days=3, count=3)), "enquiry_id")
     assert max(map(len, met.values())) <= 7 * 3
 
@@ -176,7 +177,8 @@ def test_quotes_can_offer_guarded_menus_and_report_absurd_prices(spark, sample,
 def offers_by_hand(spark, folder):
     """Each quote of the SQL beside the guarded options and presets of the whole chain."""
     options = composition.apply_menu_guardrails(spark, folder)
-    presets = composition.compose_chef_presets(spark, folder).withColumn("menu_option", F.lit("CHEF"))
+    presets = composition.compose_chef_presets(spark, folder)
+    presets = presets.withColumn("menu_option", F.lit("CHEF"))
     slots = options.union(composition.guarded(Source(spark, folder), presets))
     menus = grouped(rows_of(slots.dropna(subset="dish_id")), *OPTION)
     kcal = {dish["dish_id"]: dish["calories_kcal"] or 0 for dish in stored_rows(folder, DISHES)}

@@ -230,7 +230,8 @@ def test_dropped_sheets_reach_the_calendar_in_any_order_and_despite_a_stop(
 ):
     tables = {table: stored_rows(messy, table) for table in (HOTELS, EVENTS)}
     staged = {STAGING: plain_sheets.staged_rows(messy), CALENDAR: []}
-    folder, watched = write_tables(tmp_path / "source", tables | staged), tmp_path / "source/uploads"
+    folder = write_tables(tmp_path / "source", tables | staged)
+    watched = tmp_path / "source" / "uploads"
     watched.mkdir()
 
     def drop(files):

@@ -113,8 +113,9 @@ def chef_presets(
 def unfilled(needs: DataFrame, presets: DataFrame) -> DataFrame:
     """The needs for which a preset found too few suitable dishes, and how many are missing."""
     filled = F.coalesce("count", F.lit(0))
+    missing = F.col("needed") - filled
     return (
         needs.join(presets.groupBy(NEED).count(), NEED, "left")
-        .where(filled < F.col("needed"))
-        .select(*NEED, "needed", filled.alias("filled"), (F.col("needed") - filled).alias("missing"))
+        .where(missing > 0)
+        .select(*NEED, "needed", filled.alias("filled"), missing.alias("missing"))
     )

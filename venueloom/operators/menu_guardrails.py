@@ -67,7 +67,7 @@ def _spares(inspected: DataFrame, allowed: DataFrame, veg_only_cities: Sequence[
     """For each need and option with a barred dish, the dishes that may step in, by `vacancy`."""
     affected = inspected.where(F.col("vacancies") > 0)
     # A menu can use up or rule out no more spares than it has slots.
-    wants = affected.where(F.col("barred").isNotNull()).select(*COURSE, F.col("slots").alias("depth"))
+    wants = affected.dropna(subset="barred").select(*COURSE, F.col("slots").alias("depth"))
     served = affected.where(F.col("surplus").isNull() & F.col("barred").isNull())
     turn = F.row_number().over(Window.partitionBy(COURSE).orderBy("dish_id"))
     return (

@@ -58,7 +58,8 @@ def pool_heads(
     is_deep = depth > ORDINARY_DEPTH
     ordinary, any_deep = depths.agg(F.max(F.when(~is_deep, depth)), F.bool_or(is_deep)).first()
     keys = [*POOL, *kinds]
-    heads = first_rows(pools, keys, order, ordinary or 1, "place").join(depths.where(~is_deep), POOL)
+    heads = first_rows(pools, keys, order, ordinary or 1, "place")
+    heads = heads.join(depths.where(~is_deep), POOL)
     if any_deep:
         deep = pools.join(depths.where(is_deep), POOL)
         heads = heads.unionByName(numbered(deep, keys, order, "place"))

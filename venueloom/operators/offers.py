@@ -26,11 +26,11 @@ QUOTE = [
 
 def menu_offers(holds: DataFrame, slots: DataFrame, dishes: DataFrame) -> DataFrame:
     """One row per hold and menu option, with the `dishes` that its guarded `slots` still serve."""
-    dish = F.struct("dish_id", "dish_name", "category")
+    listed = F.sort_array(F.collect_list(F.struct("dish_id", "dish_name", "category")))
     menus = (
         slots.join(dishes.select("dish_id", "dish_name", "calories_kcal"), "dish_id")
         .groupBy(*OPTION, "too_few_stations")
-        .agg(F.sort_array(F.collect_list(dish)).alias("dishes"), F.sum("calories_kcal").alias("kcal"))
+        .agg(listed.alias("dishes"), F.sum("calories_kcal").alias("kcal"))
     )
     options = F.explode(F.lit([*policy.MENU_OPTIONS, policy.CHEF_OPTION]))
     obstacles = {"no_menu": F.col("dishes").isNull(), "too_few_stations": F.col("too_few_stations")}

@@ -32,7 +32,7 @@ def removed_events(judged: DataFrame) -> DataFrame:
 
 
 def repaired_events(judged: DataFrame) -> DataFrame:
-    """The events that stay. None overlaps another, so a blackout need only drop its own discount."""
+    """The events that stay. None overlap, so a blackout need only drop its own discount."""
     discount = F.when(F.col("is_blackout"), False).otherwise(F.col("allow_bot_discount"))
     kept = judged.where(F.col("reason").isNull())
     return kept.withColumn("allow_bot_discount", discount).select(*EVENTS.columns)

@@ -77,5 +77,5 @@ def repair_critical_findings(
     days = output.replace(CALENDAR.name, repairs.complete_calendar(events, hotels, horizon), run)
     after = output.replace(AUDIT_AFTER, _audit(events, days, hotels, horizon), run)
     before = output.read_tagged(AUDIT_BEFORE, run)
-    totals = before.select("section", "findings").join(after.select("section", "findings"), "section")
-    return totals.toDF("item", "total_before", "total_after")
+    before, after = (audit.select("section", "findings") for audit in (before, after))
+    return before.join(after, "section").toDF("item", "total_before", "total_after")

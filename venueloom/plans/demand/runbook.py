@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +27,7 @@ def _run_id(source: Source, output: Warehouse, *options: object) -> str:
     files = sheets.of_kind(source.uploads, EVENTS.name).select(F.xxhash64(*sheets.FILE_COLUMNS))
     hashes = files.union(source.hotels.select(F.xxhash64("*"))).toDF("hash")
     inputs = tag_for(hashes.agg(F.bit_xor("hash")).first()[0], *options)
-    tables = (STAGING.name, EVENTS.name, CALENDAR.name, AUDIT_SUMMARY)
-    names = (f"{inputs}-{number}" for number in count(1))
-    return next(name for name in names if not output.is_overwritten(name, tables))
+    return output.run_tag(inputs, (STAGING.name, EVENTS.name, CALENDAR.name, AUDIT_SUMMARY))
 
 
 def _create_missing_tables(source: Source, output: Warehouse) -> None:

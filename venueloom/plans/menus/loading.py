@@ -12,7 +12,7 @@ from venueloom.sources.warehouse import Warehouse
 
 
 def judge_sheets(uploads: DataFrame, output: Warehouse) -> dict[Table, DataFrame]:
-    """Every record of the menu sheets with its outcome; refused ones are written with their text."""
+    """Every record of the menu sheets with its outcome; the refused are written as well."""
     judged: dict[Table, DataFrame] = {}
 
     def judge(table: Table, dishes: DataFrame | None = None) -> DataFrame:

@@ -26,8 +26,8 @@ def publish_menu_tables(
     """Merge the uploaded sheets into the four menu tables, publish them together and validate them.
 
     An uploaded row supersedes the stored ones of its key. Rows that break a rule, contradict each
-    other or are mere copies go to `withheld_<table>`. Returns how many rows of each table and origin
-    had each outcome. The options are those of `validate_menus`.
+    other or are mere copies go to `withheld_<table>`. Returns how many rows of each table and
+    origin had each outcome. The options are those of `validate_menus`.
     """
     source, output = Source(spark, source_dir), Warehouse(spark, output_dir)
     sheets = judge_sheets(source.uploads, output)

@@ -336,14 +336,9 @@ UPLOADS = Table(
 )
 
 # The histories behind the blackout alerts.
-ASKED_DAYS = Table(
-    "asked_days",
-    {"hotel_id": "bigint", "event_date": "date", "enquired_at": "timestamp", "enquiry_id": "bigint"},
-)
-BLACKOUT_DAYS = Table(
-    "blackout_days",
-    {"hotel_id": "bigint", "event_date": "date", "loaded_at": "timestamp", "row_id": "bigint"},
-)
+_HOTEL_DAY = {"hotel_id": "bigint", "event_date": "date"}
+ASKED_DAYS = Table("asked_days", {**_HOTEL_DAY, "enquired_at": "timestamp", "enquiry_id": "bigint"})
+BLACKOUT_DAYS = Table("blackout_days", {**_HOTEL_DAY, "loaded_at": "timestamp", "row_id": "bigint"})
 
 # The tables that are written with a partition for each month of their `event_date`.
 TABLES_BY_MONTH = {table.name: table for table in (CALENDAR, ASKED_DAYS, BLACKOUT_DAYS)}

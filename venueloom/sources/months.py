@@ -32,7 +32,7 @@ def laid_out(days: DataFrame) -> DataFrame:
 
 def of_horizon(horizon: Horizon) -> Column:
     """The filter for the partitions that a horizon touches."""
-    return F.col(MONTH).between(*(month_of(F.lit(day)) for day in (horizon.today, horizon.last_day)))
+    return F.col(MONTH).between(month_of(F.lit(horizon.today)), month_of(F.lit(horizon.last_day)))
 
 
 def of_days(days: DataFrame) -> Column:

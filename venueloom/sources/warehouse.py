@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -118,6 +119,11 @@ class Warehouse:
         """Whether any of the tables was written under a tag and has been written again since."""
         return any(self.has(table, tag) and self.last_tag(table) != tag for table in tables)
 
+    def run_tag(self, inputs: str, tables: Sequence[str]) -> str:
+        """The tag of the run on these inputs: an earlier one's, unless its tables have moved on."""
+        tags = (f"{inputs}-{number}" for number in count(1))
+        return next(tag for tag in tags if not self.is_overwritten(tag, tables))
+
     def _read_folders(
         self,
         table: str,

@@ -53,7 +53,8 @@ def keep_alerts(
             lambda: output.append(ASKED_DAYS.name, new_enquiries, tag),
             lambda: output.append(BLACKOUT_DAYS.name, new_rows, tag),
         )
-        touched = measured(new_asked.select(DAY_KEY).union(new_blackouts.select(DAY_KEY)).distinct())
+        new_days = new_asked.select(DAY_KEY).union(new_blackouts.select(DAY_KEY))
+        touched = measured(new_days.distinct())
         in_months = months.of_days(touched)
         histories = (
             output.read(table.name, table.ddl, in_months).join(touched, DAY_KEY, "left_semi")

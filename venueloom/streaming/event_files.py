@@ -83,7 +83,8 @@ def keep_calendar(
 def _refuse_overwritten_sheets(output: Warehouse, folder: str) -> None:
     """Spark takes in a path only once, so a sheet saved over an imported one would be lost."""
     imported, present = output.read(MANIFEST.name), read_files(output.spark.read, folder)
-    changed = present.join(imported, "file_path", "left_semi").join(imported, "file_id", "left_anti")
+    on_known_path = present.join(imported, "file_path", "left_semi")
+    changed = on_known_path.join(imported, "file_id", "left_anti")
     if example := changed.select("file_path").first():
         raise CannotFollowError(f"{example[0]} has changed since its import; give it a new name.")
 
