@@ -3,7 +3,7 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py SOURCE_DIR OUTPUT_DIR
 
 Each stage reads what the one before it wrote. Run again with the same output folder, the pipeline
-goes on after the last stage that finished.
+goes on after the last stage that finished, or starts over if its input has changed.
 """
 
 import argparse
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from venueloom.llm import batches, jaccard_join, packing, queries, secret_scan, toxicity
 from venueloom.llm.substring_dedup import remove_repeated_passages
 from venueloom.session import build_session
-from venueloom.sources.warehouse import Warehouse
+from venueloom.sources.files import Location
+from venueloom.sources.warehouse import Warehouse, tag_for
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -72,9 +73,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     output = Warehouse(spark, output_dir)
     docs = queries.read_table(spark, sf_dir, "documents")
+    inputs = (Location(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))
+    state = tag_for(sf_dir, *(table.version() for table in inputs))
+    tag = output.run_tag(state, [name for name, _ in STAGES])
     for name, stage in STAGES:
-        if not output.has(name):
-            output.replace(name, stage(spark, docs, sf_dir))
+        if not output.has(name, tag):
+            output.replace(name, stage(spark, docs, sf_dir), tag)
         docs = output.read(name)
     return docs
 
