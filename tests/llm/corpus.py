@@ -33,7 +33,7 @@ ODD_ROWS = [
     (4, prose("repeated row", 60)),
     (4, prose("repeated row", 60)),
     (4, prose("repeated id", 60)),
-    (5, "\x00 é ß 漢字 🎉 \x1c\x85 İ <|endoftext|> <s>  it's\r\n"),
+    (5, "\x00 é\u00a0ß\u2003漢字 🎉 \x1c\x85 İ <|endoftext|> <s>  it's\r\n"),
     (-(2**63), "one"),
     (2**63 - 1, LONG_TEXT),
 ]
@@ -41,7 +41,7 @@ ODD_ROWS = [
 
 def documents(spark: SparkSession, rows: Iterable[tuple], *others: str) -> DataFrame:
     """Rows of (`doc_id`, `text`, other strings) in a few partitions, with the clashing columns."""
-    schema = pa.schema([("doc_id", pa.int64()), *((name, pa.string()) for name in ("text", *others))])
+    schema = pa.schema({"doc_id": pa.int64()} | dict.fromkeys(("text", *others), pa.string()))
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     extras = {name: F.lit("extra") for name in CLASHING}
     return spark.createDataFrame(table).coalesce(3).withColumns(extras)

@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, plan_text, tuples_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 from venueloom.llm import chosen_path, queries
+from venueloom.llm.brute_force import ExactJaccard, link_groups
 from venueloom.llm.components import lowest_connected
 from venueloom.llm.jaccard_join import drop_near_duplicates, similarity_classes
 
@@ -59,6 +61,15 @@ def test_pairs_exactly_at_the_threshold_reach_the_recall_and_none_below_is_linke
     assert sum(links[n] for n in range(2, 1600, 4)) == 0
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark):
+    rows = [(n, edited(prose("crowd", 200), n, 1)) for n in range(3000)]
+    members = documents(spark, rows).selectExpr(
+        "0L AS group", "3000L AS size", "doc_id AS set_id", "2L AS copies", "text"
+    )
+    reports = link_groups(members, F.lit(30), ExactJaccard(5, Fraction(4, 5)))
+    assert tuples_of(reports) == [(n, 0, 2 * 2999) for n in range(3000)]
+
+
 def test_a_higher_recall_takes_more_runs():
     runs = [chosen_path.plan_runs(0.8, recall)[0] for recall in (0.5, 0.9, 0.99, 0.9999)]
     assert runs == sorted(set(runs))

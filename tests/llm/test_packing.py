@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_ROWS, documents
 from venueloom.llm import packing, queries
 from venueloom.llm.byte_bpe import ByteBpe, token_pieces
 
-FRAGMENTS = [*" \n\t  　\x85\x1caé漢1.🎉́", "  ", "'s", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0\u3000\x85\x1caé漢1.🎉\u0301", "  ", "'s", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -20,7 +20,7 @@ def counts_by_hand(text):
     words, lines = split(text or ""), [line for line in (text or "").split("\n") if split(line)]
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
-    covered = {n + step for n, window in enumerate(windows) if times[window] > 1 for step in range(3)}
+    covered = {n + step for n, run in enumerate(windows) if times[run] > 1 for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 

@@ -27,7 +27,7 @@ def found_in(text, identifiers=secret_scan.IDENTIFIERS):
     ("text", "expected"),
     [
         ("🎉 \"API_Key\" :  'abcd.123'", [("assign", "abcd.123")]),
-        ("password=1234567 secret\t= 12345678 toKen=".replace("K", "K") + "a" * 9, []),
+        ("password=1234567 secret\t= 12345678 toKen=".replace("K", "\u212a") + "a" * 9, []),
         (f"token={HEX}", [("assign", HEX), ("hex", HEX)]),
         (f"{HEX[1:]} x{HEX}0", [("hex", f"{HEX}0")]),
         ("AKIA" + "A" * 11 + " AKIA" + "A" * 12, [("access", "AKIA" + "A" * 12)]),
@@ -46,7 +46,7 @@ def test_formats_and_incompressible_strings_are_found(text, expected):
 
 def test_random_keys_are_reported_and_composed_identifiers_are_not():
     random = Random(1)
-    keys = [base64.b64encode(random.randbytes(random.randrange(15, 60))).decode() for _ in range(200)]
+    keys = [base64.b64encode(random.randbytes(15 + n % 45)).decode() for n in range(200)]
     names = ["".join(map(str.title, random.sample(secret_scan.IDENTIFIERS, 4))) for _ in range(200)]
     assert sum(found_in(f"{CODE}auth({key})") == [("novel", key)] for key in keys) >= 198
     assert sum(bool(found_in(f"{CODE}auth({name})")) for name in names) <= 6

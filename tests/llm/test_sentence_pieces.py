@@ -26,7 +26,7 @@ def unigram_file(tmp_path):
         return b"\x0a%c%s" % (len(fields), fields)
 
     random = Random(4)
-    texts = ["▁", "▁a", *("".join(p) for size in range(1, 5) for p in product("ab", repeat=size))]
+    texts = ["▁", "▁a", *("".join(p) for n in range(1, 5) for p in product("ab", repeat=n))]
     pieces = [piece(b"<unk>", 0, 2), *(piece(b"<0x%02X>" % byte, 0, 6) for byte in range(256))]
     pieces += [piece(text.encode(), -random.randrange(256, 2048) / 256, 1) for text in texts]
     with_byte_fallback, keeping_spaces = b"\x12\x03\x98\x02\x01", b"\x1a\x02\x20\x00"
@@ -52,7 +52,8 @@ def test_chunked_encoding_gives_the_ids_of_whole_texts_and_decodes_back(spark, b
     random = Random(2)
     alphabets = ["ab", "etaoin", "the quick ", " \n", "=-", "漢字🎉\U000e0001é", "0 1"]
     texts = ["".join(random.choices(letters, k=700)) for letters in alphabets]
-    rows = ODD_ROWS + list(enumerate([*texts, " " * 333, "a" * 333, "=" * 333, "x" * 100, "y" * 101]))
+    texts += [" " * 333, "a" * 333, "=" * 333, "x" * 100, "y" * 101]
+    rows = ODD_ROWS + list(enumerate(texts))
     encoded = sentence_pieces.encode(documents(spark, rows), bpe_file, chunk_chars=100)
     decoded = rows_of(sentence_pieces.decode(encoded, bpe_file))
     whole = SentencePieceProcessor(model_file=bpe_file).encode

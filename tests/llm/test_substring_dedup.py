@@ -34,13 +34,13 @@ def cut_by_hand(rows, window):
         }
 
 
-@pytest.mark.parametrize(("window", "block_bytes"), [(1, 10**7), (6, 20_000)])
-def test_cuts_equal_comparing_all_windows_by_hand(spark, window, block_bytes):
+@pytest.mark.parametrize(("window", "fan_out"), [(1, 1000), (6, 1000), (6, 3)])
+def test_cuts_equal_comparing_all_windows_by_hand(spark, window, fan_out):
     random = Random(window)
-    spaced = [word + gap for word in ("a", "b", "é", "a ", "E") for gap in (" ", "\n", " \t")]
+    spaced = [word + gap for word in ("a", "b", "é", "a\u00a0", "E") for gap in (" ", "\n", " \t")]
     rows = ODD_ROWS + [(n, " " * (n % 2) + "".join(random.choices(spaced, k=n))) for n in range(90)]
     expected = list(cut_by_hand(rows, window))
-    cut = remove_repeated_passages(documents(spark, rows), window, block_bytes)
+    cut = remove_repeated_passages(documents(spark, rows), window, 25_000, fan_out)
     assert_same_rows(cut.select(*expected[0]), expected)
 
 

@@ -70,7 +70,7 @@ def test_a_tie_with_the_toxic_weight_is_toxic(spark):
 
 def test_insults_and_their_stems_are_learned_and_their_company_is_not(spark):
     abuse = "zorp blick snarv grumbl{} today"
-    rows = [(n, f"{prose(n, 30, 300)} {abuse.format(n) if n < 20 else 'today'}") for n in range(200)]
+    rows = [(n, f"{prose(n, 30, 300)} today {abuse.format(n) * (n < 20)}") for n in range(200)]
     rows += [(n, f"{abuse.format(n)} bystander") for n in range(200, 204)]
     marks = [(n, int(not 20 <= n < 200)) for n, _ in rows] + [(30, 1), (31, None), (None, 1)]
     model = toxicity.fit(documents(spark, rows + ODD_ROWS), labels(spark, "toxic", marks))

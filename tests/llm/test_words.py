@@ -9,7 +9,7 @@ from tests.helpers import tuples_of
 from venueloom.llm import batches, words
 from venueloom.llm.secret_scan import redact_secrets
 
-TEXTS = st.lists(st.none() | st.text("ab é \n\t\x0b\x1c🎉", max_size=30), min_size=1, max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab é\u00a0\n\t\x0b\x1c🎉", max_size=30), min_size=1)
 
 
 def plain_words(text):
@@ -54,4 +54,4 @@ def test_groups_that_span_batches_are_put_together():
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # Corrupted on purpose.
     broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
-    assert tuples_of(redact_secrets(broken)) == [("a�b",)]
+    assert tuples_of(redact_secrets(broken)) == [("a\ufffdb",)]

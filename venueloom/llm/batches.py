@@ -28,11 +28,6 @@ def digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
-def task_count(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def parts_for(total: int | None, per_part: int) -> int:
     """How many parts hold a total; at least one."""
     return max(1, math.ceil((total or 0) / per_part))

@@ -1,8 +1,8 @@
 """The Chosen Path recursion, which gathers similar sets in small buckets.
 
 After Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). A set is
-stood in for by `TOKENS` of its elements, picked by MinHash. A bucket that is too large samples a few
-token positions, and sends its sets on to one child bucket per sampled token that they share. It
+stood in for by `TOKENS` of its elements, picked by MinHash. A bucket that is too large samples a
+few token positions, and sends its sets on to one child bucket per sampled token that they share. It
 samples 1 / threshold positions on average, so a pair at the threshold stays together in one child
 on average while less similar pairs die out.
 """

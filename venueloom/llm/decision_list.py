@@ -1,7 +1,7 @@
 """Ordered rules of thresholds, learned by sequential covering and emitted as a Spark expression.
 
-Each rule is grown on two thirds of the examples that no earlier rule covers, and pruned on the other
-third (incremental reduced error pruning, with the measures of Cohen's RIPPER).
+Each rule is grown on two thirds of the examples that no earlier rule covers, and pruned on the
+other third (incremental reduced error pruning, with the measures of Cohen's RIPPER).
 """
 
 import operator

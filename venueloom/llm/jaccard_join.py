@@ -3,21 +3,18 @@
 1. Equal texts are reduced to one set, so copies cost nothing further.
 2. `chosen_path` gathers the sets in buckets, which are brute-forced on their sampled tokens.
 3. Sets that hang together as candidates are compared exactly, on their whole texts.
-
-No pair ever becomes a row. A task reports, for each of its sets, the number of links and the least
-set that it is connected to. A group too large for one task is cut into tiles that meet pairwise.
 """
 
-from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venueloom.llm import batches, chosen_path, words
+from venueloom.llm.brute_force import EqualTokens, ExactJaccard, link_groups
 from venueloom.llm.components import lowest_connected
 from venueloom.operators.hot_keys import look_up
 from venueloom.session import measured
@@ -26,21 +23,14 @@ BUCKET_LIMIT = 256
 TILE_SETS = 512
 TILE_BYTES = 1 << 21
 
-# Cells of the set-by-shingle matrix that a task builds at once.
-_MATRIX_CELLS = 1 << 22
-_MEETING = ["group", "low_tile", "high_tile"]
-
-# From the rows of a meeting and its two sides, which left rows are linked to which right rows.
-Comparison = Callable[[pa.RecordBatch, slice, slice], np.ndarray]
-
 
 def similarity_classes(docs: DataFrame, **options) -> DataFrame:
     """One row per document: `doc_id`, `class_id` and `n_links`. See `linked_texts` for the options.
 
     `n_links` counts the other rows, copies and repeated rows included, whose similarity reaches the
     threshold; a tie with the threshold is a link. A class is what links connect, and is named after
-    its least `doc_id`, null only if it has no other. A null text, or one without words, has no links
-    and is a class of its own. Other columns are ignored.
+    its least `doc_id`, null only if it has no other. A null text, or one without words, has no
+    links and is a class of its own. Other columns are ignored.
     """
     keyed = docs.select("doc_id", batches.digest(batches.valid_text()).alias("digest"))
     return keyed.join(linked_texts(docs, **options), "digest", "left").select(
@@ -88,23 +78,24 @@ def linked_texts(
     buckets = chosen_path.final_buckets(
         sets.select("set_id", "tokens"), threshold, runs, bucket_limit
     )
-    candidates = _brute_force(
+    candidates = link_groups(
         buckets.join(sets.select("set_id", "copies", "brief"), "set_id"),
         F.ceil(F.col("size") / tile_sets),
-        partial(_tokens_agree, least_equal=least_equal),
+        EqualTokens(least_equal),
     )
-    verified = _brute_force(
+    verified = link_groups(
         _with_texts(_connected(candidates), sets, texts),
         F.ceil(F.greatest(F.col("size") / tile_sets, F.col("bytes") / TILE_BYTES)),
-        partial(_similar, width=width, threshold=Fraction(threshold).limit_denominator(10**6)),
+        ExactJaccard(width, Fraction(threshold).limit_denominator(10**6)),
     )
 
     links = verified.groupBy("set_id").agg(F.sum("links").alias("links"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     linked = measured(
         sets.join(links.join(_connected(verified), "set_id"), "set_id", "left")
-        .select("digest", "doc_id", F.coalesce("group", "set_id").alias("group"), n_links.alias("n"))
-        .where(F.col("n") > 0)
+        .withColumn("group", F.coalesce("group", "set_id"))
+        .select("digest", "doc_id", "group", n_links.alias("n_links"))
+        .where(F.col("n_links") > 0)
     )
     seniority = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
     leaders = linked.groupBy("group").agg(F.min(seniority).alias("leader"))
@@ -112,7 +103,7 @@ def linked_texts(
         look_up(linked, leaders, ["group"]).select(
             "digest",
             F.col("leader.doc_id").alias("class_id"),
-            F.col("n").alias("n_links"),
+            "n_links",
             (F.col("digest") == F.col("leader.digest")).alias("leads"),
         )
     )
@@ -140,7 +131,7 @@ def _sample(texts: pa.Array, *, width: int) -> batches.Columns:
 
 
 def _connected(reports: DataFrame) -> DataFrame:
-    """The `group` of each `set_id` that `_brute_force` has linked to another."""
+    """The `group` of each `set_id` that `link_groups` has linked to another."""
     edges = reports.select(F.col("set_id").alias("node"), F.col("least").alias("lower"))
     roots = lowest_connected(edges.where(F.col("node") != F.col("lower")))
     own = roots.select(F.col("root").alias("node"), "root").distinct()
@@ -157,81 +148,3 @@ def _with_texts(groups: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFra
         origin, "group", "size", "bytes", "set_id", "copies"
     )
     return wanted.join(texts.select(origin, "text"), "origin").distinct().drop("origin")
-
-
-def _brute_force(members: DataFrame, tiles: Column, compare: Comparison) -> DataFrame:
-    """Compare the sets of each `group`; gives (`set_id`, `least`, `links`) per meeting of tiles."""
-    visits = members.select(
-        "*",
-        F.pmod(F.xxhash64("set_id"), tiles).alias("tile"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"),
-    ).withColumns({"low_tile": F.least("tile", "other"), "high_tile": F.greatest("tile", "other")})
-    # A stated number of partitions keeps small but laborious tiles from being coalesced.
-    meetings = visits.repartition(batches.task_count(members), *_MEETING)
-    return measured(
-        meetings.sortWithinPartitions(*_MEETING, "tile").mapInArrow(
-            partial(_meet, compare=compare), "set_id long, least long, links long"
-        )
-    )
-
-
-def _meet(stream: Iterator[pa.RecordBatch], *, compare: Comparison) -> Iterator[pa.RecordBatch]:
-    for batch, meetings in batches.whole_groups(stream, _MEETING):
-        ids, copies, tile, low, high = (
-            batch[name].to_numpy() for name in ("set_id", "copies", "tile", *_MEETING[1:])
-        )
-        least, links = ids.copy(), np.zeros(len(ids), np.int64)
-        for rows in meetings:
-            count, alone = rows.stop - rows.start, low[rows.start] == high[rows.start]
-            middle = int(np.count_nonzero(tile[rows] == low[rows]))
-            left, right = slice(0, middle), slice(0 if alone else middle, count)
-            linked = compare(batch[rows], left, right)
-            if alone:
-                np.fill_diagonal(linked, False)
-            if linked.any():
-                links[rows][left] = linked @ copies[rows][right]
-                links[rows][right] = copies[rows][left] @ linked
-                least[rows] = _least_linked(ids[rows], linked, left, right)
-        yield pa.record_batch({"set_id": ids, "least": least, "links": links}).filter(links > 0)
-
-
-def _least_linked(ids: np.ndarray, linked: np.ndarray, left: slice, right: slice) -> np.ndarray:
-    """The least id that each set of a meeting can reach."""
-    order = np.argsort(ids)
-    ranks, none = np.argsort(order).astype(np.int32), np.int32(len(ids))
-    while True:
-        before = ranks.copy()
-        ranks[left] = np.minimum(ranks[left], np.where(linked, ranks[right], none).min(axis=1))
-        ranks[right] = np.minimum(ranks[right], np.where(linked.T, ranks[left], none).min(axis=1))
-        ranks = ranks[order[ranks]]
-        if np.array_equal(ranks, before):
-            return ids[order[ranks]]
-
-
-def _tokens_agree(
-    rows: pa.RecordBatch, left: slice, right: slice, *, least_equal: int
-) -> np.ndarray:
-    briefs = np.frombuffer(b"".join(rows["brief"].to_pylist()), np.uint8).reshape(len(rows), -1)
-    equal = briefs[left, None, :] == briefs[None, right, :]
-    return equal.view(np.uint8).sum(axis=2, dtype=np.uint8) >= least_equal
-
-
-def _similar(
-    rows: pa.RecordBatch, left: slice, right: slice, *, width: int, threshold: Fraction
-) -> np.ndarray:
-    """Exact similarity, with all intersections as products of a set-by-shingle matrix."""
-    shingles = words.split(rows["text"]).windows(width, keep_short=True)
-    owners = np.repeat(np.arange(len(rows)), np.diff(shingles.bounds))
-    columns, owners = words.distinct_pairs(np.unique_inverse(shingles.hashes)[1], owners)
-    sizes = np.bincount(owners)
-    is_shared = np.bincount(columns) > 1
-    kept = is_shared[columns]
-    columns, owners = (np.cumsum(is_shared) - 1)[columns[kept]], owners[kept]
-    step = max(1, _MATRIX_CELLS // len(rows))
-    common = np.zeros((len(sizes[left]), len(sizes[right])), np.int64)
-    for part in batches.runs(columns // step):
-        matrix = np.zeros((len(rows), columns[part.stop - 1] % step + 1), np.float32)
-        matrix[owners[part], columns[part] % step] = 1
-        common += (matrix[left] @ matrix[right].T).astype(np.int64)
-    union = sizes[left, None] + sizes[None, right] - common
-    return common * threshold.denominator >= union * threshold.numerator

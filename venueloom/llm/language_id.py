@@ -151,7 +151,7 @@ def _count_in_task(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _bit_classifiers(counts: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Log likelihood ratios of each bit's two sides, scaled to put their nearest languages at ±1."""
+    """Log likelihood ratios of each bit's two sides, with their nearest languages at 1 and -1."""
     shares = counts / counts.sum(axis=1, keepdims=True)
     smoothed = shares + _SMOOTHING * (shares.mean(axis=0) + 1 / BUCKETS)
     weights = np.zeros((BUCKETS, codes.shape[1]), np.float32)

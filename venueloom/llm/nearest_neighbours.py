@@ -71,9 +71,9 @@ def search(
     """Each query's `k` nearest found, or all if fewer: `query_id`, `rank`, `vec_id` and `score`.
 
     `score` is the inner product in double precision, and ties go to the smaller `vec_id`. A query
-    meets the vectors of its own length that have another id; where ids repeat, the best pair counts.
-    Queries are screened like indexed rows, and other columns are ignored. `exhaustive` reranks every
-    row instead of asking the trees, which gives the exact answer.
+    meets the vectors of its own length that have another id; where ids repeat, the best pair
+    counts. Queries are screened like indexed rows, and other columns are ignored. `exhaustive`
+    reranks every row instead of asking the trees, which gives the exact answer.
     """
 
     def visit(shard: pa.Table, block: pa.Table) -> pa.Table:

@@ -19,8 +19,8 @@ PROBES = 64
 class Forest:
     """Balanced trees: node `n` has children `2n` and `2n + 1`, and each halves its rows.
 
-    `planes` holds each inner node's unit normal and, last, its offset. `rows` lists each tree's rows
-    from its first leaf to its last. A search reads `leaves_to_read` leaves.
+    `planes` holds each inner node's unit normal and, last, its offset. `rows` lists each tree's
+    rows from its first leaf to its last. A search reads `leaves_to_read` leaves.
     """
 
     ids: np.ndarray
@@ -41,7 +41,8 @@ class Forest:
         forest = cls(ids, vectors, np.stack(planes), np.stack(rows), 0)
         probes = random.permutation(len(ids))[:PROBES]
         needs = [need for row in probes for need in forest._leaves_needed(row, k)]
-        return replace(forest, leaves_to_read=int(np.quantile(needs or [1], recall, method="higher")))
+        enough = np.quantile(needs or [1], recall, method="higher")
+        return replace(forest, leaves_to_read=int(enough))
 
     def to_bytes(self) -> bytes:
         np.savez(buffer := io.BytesIO(), **vars(self))

@@ -1,9 +1,9 @@
 """The chance that a document is good, from its own text and the standing of its site.
 
 A logistic regression on text statistics gives each document's evidence. Its prior comes from a
-hierarchy of beta distributions: the corpus is the prior of each host, and a host that of each of its
-paths. How firmly each level pulls is estimated from how much its groups differ (empirical Bayes),
-so a sparse site stays near the level above it and a large one speaks for itself.
+hierarchy of beta distributions: the corpus is the prior of each host, and a host that of each of
+its paths. How firmly each level pulls is estimated from how much its groups differ (empirical
+Bayes), so a sparse site stays near the level above it and a large one speaks for itself.
 """
 
 import math
@@ -28,7 +28,7 @@ _DOUBT = 1e-4
 
 
 def url_levels(url: Column | str) -> tuple[Column, Column]:
-    """A URL's lower-case host without `www.` and its first path segment; null if it is malformed."""
+    """A URL's lower-case host without `www.` and its first path segment; null if malformed."""
     host, path = (F.try_parse_url(url, F.lit(part)) for part in ("HOST", "PATH"))
     return F.regexp_replace(F.lower(host), r"^www\.", ""), F.regexp_extract(path, "^/?([^/]*)", 1)
 
@@ -47,7 +47,8 @@ def score_quality(
     towards its own site's score. A null host or path leaves the level above in force.
 
     Whole texts count, a null one as empty. Repeated rows all come back, and a score of exactly one
-    half is kept. Null and conflicting labels are ignored; with no usable ones every score is a half.
+    half is kept. Null and conflicting labels are ignored; with no usable ones every score is a
+    half.
     """
     features = [F.log1p(name) for name in FEATURES]
     settled = examples.settled_labels(labels, "quality")

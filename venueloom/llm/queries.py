@@ -131,7 +131,7 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's chance of being good. Having no URL, it is filed under source and language."""
+    """Every document's chance of being good; source and language stand in for host and path."""
     docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
     held_out = examples.in_fold(0, 5)
     scored = quality_classifier.score_quality(

@@ -31,7 +31,7 @@ NOVEL = "novel"
 KINDS = (*FORMATS, NOVEL)
 
 # A candidate starts at most `REACH` characters after one of these words, on the same line.
-SENSITIVE_WORDS = r"(?i:auth|bearer|cookie|credential|key|passphrase|passw|pwd|secret|session|token)"
+SENSITIVE_WORDS = "(?i:auth|bearer|cookie|credential|key|passphrase|passw|pwd|secret|session|token)"
 REACH = 40
 CANDIDATE = r"[A-Za-z0-9+/_~-]{16,}=*"
 # Characters on either side of a candidate that the compressor sees before it.

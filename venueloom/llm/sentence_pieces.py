@@ -2,8 +2,8 @@
 
 A document is cut into chunks at fixed places, even inside a word. The state at a cut is the piece
 that covers it. Each chunk yields a transfer matrix: the score of the best segmentation from each
-entry state to each exit state. A max-plus scan over the matrices fixes all states, and each chunk is
-then segmented between its two on its own. A short document is one chunk with nothing to decide.
+entry state to each exit state. A max-plus scan over the matrices fixes all states, and each chunk
+is then segmented between its two on its own. A short document is one chunk with nothing to decide.
 
 For a unigram model this is Viterbi's algorithm. A BPE segmentation is the only one in which every
 two neighbouring pieces encode to themselves, so there a transition that breaks this scores minus
@@ -24,6 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 from venueloom.llm import batches, max_plus, words
 from venueloom.llm.token_memo import TokenMemo
+from venueloom.session import task_count
 
 CHUNK_CHARS = 16_384
 
@@ -50,8 +51,9 @@ class Segmenter:
         self._is_byte = self._plain.is_byte(every_id)
         if not any(self._is_byte):
             raise ValueError("The model must fall back on bytes for characters that it lacks.")
-        kinds = zip(self._is_byte, self._plain.is_control(every_id), self._plain.is_unknown(every_id))
-        self._ids = {self._pieces[id_]: id_ for id_, special in enumerate(kinds) if not any(special)}
+        others = self._plain.is_control(every_id), self._plain.is_unknown(every_id)
+        ordinary = np.flatnonzero(~np.any([self._is_byte, *others], axis=0)).tolist()
+        self._ids = {self._pieces[number]: number for number in ordinary}
         self._longest = max(map(len, self._ids))
         self._keeps_to_words = not any(map(_WORD_START.search, self._ids))
         self._is_unigram = _has_n_best(self._plain)
@@ -62,7 +64,7 @@ class Segmenter:
         return {"document": rows["document"], "ids": self._segment(pa.array(texts, pa.string()))}
 
     def cut(self, rows: pa.RecordBatch, chunk_chars: int) -> batches.Columns:
-        """Normalized chunks, with a longest piece of margin around their `entry` and `exit` cuts."""
+        """Normalized chunks, with room for the longest piece beyond `entry` and `exit`."""
         chunks = []
         for document, text in zip(rows["document"].to_pylist(), rows["text"].to_pylist()):
             text = self._whole.normalize(text)
@@ -115,7 +117,8 @@ class Segmenter:
                 inner = text[inner_start:skip_from] + text[skip_to:inner_end]
                 ids = encode(inner)
                 possible = self._is_unigram or self._seams_hold(first, inner, ids, last)
-                scores.append(self._scores[self._own_ids(first) + ids].sum() if possible else -np.inf)
+                path = self._own_ids(first) + ids
+                scores.append(self._scores[path].sum() if possible else -np.inf)
         return [start for start, _ in entries], [start for start, _ in exits], scores
 
     def _common_middle(self, text: str, start: int, end: int) -> tuple[int, int]:
@@ -175,7 +178,7 @@ def encode(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS) ->
     short = run(texts.where(~is_giant), Segmenter.encode_whole, f"{_DOCUMENT}, ids array<int>")
 
     chunks = run(texts.where(is_giant), Segmenter.cut, _CHUNKS, chunk_chars)
-    chunks = chunks.repartition(batches.task_count(docs), "document", "chunk").distinct()
+    chunks = chunks.repartition(task_count(docs.sparkSession), "document", "chunk").distinct()
     matrices = run(chunks, Segmenter.transfer_matrices, _MATRICES)
     spans = matrices.groupBy("document").applyInArrow(
         _scan, f"{_DOCUMENT}, chunk int, start int, end int"

@@ -1,14 +1,19 @@
 """Removing passages that occur more than once, found by the Rabin-Karp hashes of word windows.
 
 1. Documents are dealt into blocks of a few megabytes. This is the only shuffle of text.
-2. A block hashes all its windows and sends each distinct hash to the bucket of its hash range. A
-   passage in a third of all documents thus costs its buckets one hash per block.
-3. A bucket counts its hashes and answers each block with one bit per hash: seen elsewhere or not.
-4. The block merges its repeated windows into maximal intervals and cuts them out.
+2. Each block hashes all its windows and sends every distinct hash towards the one counter that is
+   its home. Counters answer with one bit per hash: whether another block has it too.
+3. The block merges its repeated windows into maximal intervals and cuts them out.
 
-Hashes travel as packed arrays, at eight bytes a window where a row each would take thirty.
+Hashes travel as packed arrays, at eight bytes a window where a row each would take thirty. In a
+very large corpus they take several hops, through counters that merge what they pass on. That keeps
+the arrays long, and no counter hears of a window, however common, more than `FAN_OUT` times.
 """
 
+import math
+from dataclasses import dataclass
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,16 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from venueloom.llm import batches, words
+from venueloom.session import task_count
 
 BLOCK_BYTES = 1 << 22
+FAN_OUT = 1 << 14
 
-_ASKED = "bucket long, block long, hashes binary"
-_ANSWERED = "bucket long, block long, size long, seen_elsewhere binary"
+_ASKED = "counter long, sender long, hashes binary"
+_ANSWERED = "counter long, sender long, size long, seen_elsewhere binary"
 _CUT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window: int = 35, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Cut every word out of `text` that lies in a run of `window` words found twice or more.
 
@@ -38,53 +45,92 @@ def remove_repeated_passages(
     short texts are unchanged, and a text of any length is judged whole. Windows count as equal if
     their 64-bit hashes are: of n different windows, a share of about n / 2^64 goes by mistake.
     """
-    if window < 1:
-        raise ValueError("A window has at least one word.")
+    if window < 1 or fan_out < 2:
+        raise ValueError("A window has at least one word, and a sender at least two counters.")
     added = StructType.fromDDL(_CUT)
     total_bytes = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0]
-    block_count = max(batches.parts_for(total_bytes, block_bytes), batches.task_count(docs))
+    blocks = max(batches.parts_for(total_bytes, block_bytes), task_count(docs.sparkSession))
+    hops = next(hops for hops in count(1) if fan_out**hops >= blocks)
+    network = _Network(math.ceil(blocks ** (1 / hops)), hops)
     dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)).alias("block"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(network.size)).cast("long").alias("block"),
         F.struct(*batches.other_columns(docs, *added.names)).alias("others"),
         batches.valid_text().alias("text"),
     )
-    asked = dealt.groupBy("block").applyInArrow(lambda rows: _ask(rows, window, block_count), _ASKED)
-    answered = asked.groupBy("bucket").applyInArrow(_count, _ANSWERED)
+
+    def ask(block: pa.Table) -> pa.Table:
+        windows = words.split(block["text"].combine_chunks()).windows(window)
+        return network.messages(block["block"][0].as_py(), windows.hashes, hop=1)
+
+    answered = network.answers(dealt.groupBy("block").applyInArrow(ask, _ASKED), hop=1)
     result = StructType([dealt.schema["others"], *added])
     schema = batches.arrow_schema(result)
     return (
         dealt.groupBy("block")
-        .cogroup(answered.groupBy("block"))
-        .applyInArrow(lambda rows, answers: _cut(rows, answers, window).cast(schema), result)
+        .cogroup(answered.groupBy("sender"))
+        .applyInArrow(lambda block, answers: _cut(block, answers, window).cast(schema), result)
         .select("others.*", *added.names)
     )
 
 
-def _ask(block: pa.Table, window: int, buckets: int) -> pa.Table:
-    """A block's distinct hashes in ascending order, as one row for each bucket that gets any."""
-    hashes = words.split(block["text"].combine_chunks()).windows(window).hashes
-    distinct, _ = np.unique(hashes, return_counts=True)
-    bucket_of = ((distinct >> 32) * buckets >> 32).astype(np.int64)
-    parts = batches.runs(bucket_of)
-    return pa.table(
-        {
-            "bucket": bucket_of[[part.start for part in parts]],
-            "block": pa.repeat(block["block"][0], len(parts)),
-            "hashes": pa.array([distinct[part].tobytes() for part in parts], pa.binary()),
-        }
-    )
+@dataclass(frozen=True)
+class _Network:
+    """Blocks and counters are numbered with `hops` digits in a `base`.
 
+    Each hop replaces one more digit of the sender's number by that of the hash's home, so equal
+    hashes meet in the end wherever they start.
+    """
 
-def _count(bucket: pa.Table) -> pa.Table:
-    """For each row of a bucket, a bit per hash that tells whether another block sent it too."""
-    data, edges = words.joined_bytes(bucket["hashes"].combine_chunks())
-    _, places, counts = np.unique(data.view(np.uint64), return_inverse=True, return_counts=True)
-    answers = np.split((counts > 1)[places], edges[1:-1] // 8)
+    base: int
+    hops: int
+
+    @property
+    def size(self) -> int:
+        return self.base**self.hops
+
+    def messages(self, sender: int, hashes: np.ndarray, hop: int) -> pa.Table:
+        """The distinct hashes in ascending order, as one row for each counter that gets any."""
+        distinct, _ = np.unique(hashes, return_counts=True)
+        homes = ((distinct >> 32) * self.size >> 32).astype(np.int64)
+        unit = self.base ** (self.hops - hop)
+        counters = sender + (homes // unit % self.base - sender // unit % self.base) * unit
+        parts = batches.runs(counters)
+        return pa.table(
+            {
+                "counter": counters[[part.start for part in parts]],
+                "sender": np.full(len(parts), sender),
+                "hashes": pa.array([distinct[part].tobytes() for part in parts], pa.binary()),
+            }
+        )
+
+    def answers(self, asked: DataFrame, hop: int) -> DataFrame:
+        """The answer to each message of a hop, for which its counters ask those of the next."""
+
+        def pass_on(inbox: pa.Table) -> pa.Table:
+            return self.messages(inbox["counter"][0].as_py(), _received(inbox)[0], hop + 1)
+
+        inboxes = asked.groupBy("counter")
+        if hop == self.hops:
+            return inboxes.applyInArrow(lambda inbox: _answer(inbox, None), _ANSWERED)
+        further = self.answers(inboxes.applyInArrow(pass_on, _ASKED), hop + 1)
+        return inboxes.cogroup(further.groupBy("sender")).applyInArrow(_answer, _ANSWERED)
+
+
+def _received(inbox: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all messages, and the offsets between those."""
+    data, edges = words.joined_bytes(inbox["hashes"].combine_chunks())
+    return data.view(np.uint64), edges // 8
+
+
+def _answer(inbox: pa.Table, further: pa.Table | None) -> pa.Table:
+    """For each message, a bit per hash that tells whether any other sender has it too."""
+    hashes, edges = _received(inbox)
+    answers = np.split(_is_repeated(hashes, further), edges[1:-1])
     return pa.table(
         {
-            "bucket": bucket["bucket"],
-            "block": bucket["block"],
-            "size": np.diff(edges) // 8,
+            "counter": inbox["counter"],
+            "sender": inbox["sender"],
+            "size": np.diff(edges),
             "seen_elsewhere": [np.packbits(answer).tobytes() for answer in answers],
         }
     )
@@ -119,13 +165,14 @@ def _cut(block: pa.Table, answers: pa.Table, window: int) -> pa.Table:
     return pa.table(columns)
 
 
-def _is_repeated(hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
-    """Whether each window occurs again in this block or, by the buckets' answers, in another."""
+def _is_repeated(hashes: np.ndarray, answers: pa.Table | None) -> np.ndarray:
+    """Whether each hash occurs again among these or, by the answers to them, anywhere else."""
     _, places, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    answers = answers.sort_by("bucket")
-    packed, edges = words.joined_bytes(answers["seen_elsewhere"].combine_chunks())
-    elsewhere = np.unpackbits(packed)[words.ranges(8 * edges[:-1], answers["size"].to_numpy())]
-    return (counts + elsewhere > 1)[places]
+    if answers is not None:
+        answers = answers.sort_by("counter")
+        packed, edges = words.joined_bytes(answers["seen_elsewhere"].combine_chunks())
+        counts += np.unpackbits(packed)[words.ranges(8 * edges[:-1], answers["size"].to_numpy())]
+    return (counts > 1)[places]
 
 
 def _intervals(

@@ -190,7 +190,7 @@ def _blamed(toxic: DataFrame, suspects: Mapping[str, float]) -> dict[str, float]
 
 
 def _best_cut(scored: DataFrame) -> float:
-    """The weight from 0.5 to 8, in tenths, that misjudges the fewest examples; ties go towards 1."""
+    """The weight from 0.5 to 8, in tenths, with the fewest mistakes; ties go towards 1."""
     tenths = F.least(F.floor(F.col("weight") * 10), F.lit(80)).alias("tenths")
     counts = scored.groupBy(tenths, "label").count().collect()
 

@@ -1,4 +1,4 @@
-"""Splitting a slice of texts into words and hashing runs of them, without a Python loop per word."""
+"""Splitting a slice of texts into words and hashing runs of them, all in array operations."""
 
 import string
 from dataclasses import dataclass
