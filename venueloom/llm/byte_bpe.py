@@ -1,22 +1,40 @@
 """Cutting documents into pieces of byte-level BPE tokens that fit a training sequence."""
 
+import json
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from venueloom.llm import batches, words
-from venueloom.llm.token_memo import TokenMemo
+from venueloom.llm.token_memo import IDS, TokenMemo
 
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
-_WORDS_PER_CALL = 256
+# An ordinary word: a little white space, then printable ASCII or Latin, Greek or Cyrillic letters.
+_ORDINARY = r"^[ \t\r\n]{1,16}[!-~À-ɏΑ-ΡΣ-џ]{1,64}$"
+# How byte-level BPE splits a text before merging.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _ranks(model: dict) -> dict[bytes, int]:
+    """The id of each single byte and each merge, which must be numbered in the order of merging."""
+    vocabulary = model["vocab"]
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    if np.any(np.diff([vocabulary[token] for token in merged]) <= 0):
+        raise ValueError("The tokenizer's ids must ascend with its merges.")
+    # A vocabulary writes the bytes that print as nothing as the characters from U+0100 on.
+    unseen = (byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable())
+    as_bytes = dict(enumerate(unseen, 0x100))
+    tokens = [*pre_tokenizers.ByteLevel.alphabet(), *merged]
+    return {token.translate(as_bytes).encode("latin-1"): vocabulary[token] for token in tokens}
 
 
 class ByteBpe:
@@ -31,26 +49,35 @@ class ByteBpe:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        self._token_bytes = np.array([len(token) for token in tokens])
+        ranks = _ranks(json.loads(definition)["model"])
+        self._merger = tiktoken.Encoding(
+            "ordinary words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
+        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
         self._memo = TokenMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        # A space starts a word unless it follows white space. Printable ASCII is none, and neither
-        # is a character from U+00C0 to U+07FF; after anything else the text is left uncut.
+        # A space or line feed starts a word unless it follows white space. Printable ASCII is none,
+        # nor is a character from U+00C0 to U+07FF; after anything else the text is left uncut.
         data, edges = words.joined_bytes(texts)
         is_start = np.zeros(len(data), bool)
         is_start[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
         is_start[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-        return self._memo.encode(data, edges, is_start & (data == 0x20))
+        return self._memo.encode(data, edges, is_start & ((data == 0x20) | (data == 0x0A)))
 
-    def _encode_words(self, new_words: list[str]) -> Iterator[list[int]]:
-        for first in range(0, len(new_words), _WORDS_PER_CALL):
-            group = new_words[first : first + _WORDS_PER_CALL]
-            ids = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False).ids
-            word_edges = words.offsets([len(word.encode()) for word in group])
-            cuts = words.offsets(self._token_bytes[ids]).searchsorted(word_edges)
-            yield from (ids[start:end] for start, end in pairwise(cuts.tolist()))
+    def _encode_words(self, new_words: pa.Array) -> pa.ListArray:
+        """Ordinary words go through tiktoken in one run; it merges alike but much faster."""
+        is_ordinary = pc.match_substring_regex(new_words, _ORDINARY).to_numpy(zero_copy_only=False)
+        data, edges = words.joined_bytes(new_words.filter(is_ordinary))
+        ids = np.array(self._merger.encode_ordinary(data.tobytes().decode()), np.int32)
+        cuts = words.offsets(self._token_bytes[ids]).searchsorted(edges)
+        others = [
+            self._tokenizer.encode(word, add_special_tokens=False).ids
+            for word in new_words.filter(~is_ordinary).to_pylist()
+        ]
+        both = pa.concat_arrays([pa.array(others, IDS), pa.ListArray.from_arrays(cuts, ids)])
+        return both.take(np.argsort(np.argsort(is_ordinary, kind="stable")))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -63,22 +90,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     """
     if capacity < 1:
         raise ValueError("A sequence holds at least one token.")
-    cut = partial(
-        _cut,
-        definition=Path(tokenizer_file).read_text(encoding="utf-8"),
-        capacity=capacity,
-        end_id=end_id,
-    )
+    encoder = ByteBpe(Path(tokenizer_file).read_text(encoding="utf-8"))
+    cut = partial(_cut, encoder=encoder, capacity=capacity, end_id=end_id)
     texts = docs.select(F.col("doc_id").cast("long"), batches.valid_text().alias("text"))
     return texts.mapInArrow(cut, PIECES)
 
 
 def _cut(
-    stream: Iterator[pa.RecordBatch], *, definition: str, capacity: int, end_id: int
+    stream: Iterator[pa.RecordBatch], *, encoder: ByteBpe, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     for batch in batches.text_slices(stream):
-        encoder = encoder or ByteBpe(definition)
         encoded = encoder.encode(batch["text"])
         bounds = encoded.offsets.to_numpy().astype(np.int64)
         ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from venueloom.llm import batches, max_plus, words
-from venueloom.llm.token_memo import TokenMemo
+from venueloom.llm.token_memo import IDS, TokenMemo
 from venueloom.session import task_count
 
 CHUNK_CHARS = 16_384
@@ -57,7 +57,7 @@ class Segmenter:
         self._longest = max(map(len, self._ids))
         self._keeps_to_words = not any(map(_WORD_START.search, self._ids))
         self._is_unigram = _has_n_best(self._plain)
-        self._memo = TokenMemo(lambda new_words: new_words and self._plain.encode(new_words))
+        self._memo = TokenMemo(lambda new: pa.array(self._plain.encode(new.to_pylist()), IDS))
 
     def encode_whole(self, rows: pa.RecordBatch) -> batches.Columns:
         texts = [self._whole.normalize(text) for text in rows["text"].to_pylist()]

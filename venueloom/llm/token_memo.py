@@ -1,23 +1,25 @@
 """Tokenizing each distinct word once, for tokenizers that never merge across a word's start."""
 
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from venueloom.llm import words
 
-# Words that a task remembers, at about 150 bytes each. Later ones are encoded once per slice.
-MEMO_WORDS = 500_000
+IDS = pa.list_(pa.int32())
+
+# Bytes of words that a task remembers. Later ones are encoded once per slice.
+MEMO_BYTES = 1 << 24
 
 
 class TokenMemo:
     """Wraps a function from words to their token ids."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]) -> None:
         self._encode_words = encode_words
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], IDS)
 
     def encode(self, data: np.ndarray, edges: np.ndarray, is_start: np.ndarray) -> pa.ListArray:
         """The ids of texts given as `words.joined_bytes`, with the bytes at which a word starts."""
@@ -25,14 +27,20 @@ class TokenMemo:
         is_edge[edges] = True
         word_edges = np.flatnonzero(is_edge)
         found = words.strings(data, word_edges).dictionary_encode()
-        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        has_room = len(self._known) < MEMO_WORDS
-        for place, ids in zip(missing, self._encode_words([distinct[place] for place in missing])):
-            packed[place] = array("i", ids).tobytes()
-            if has_room:
-                self._known[distinct[place]] = packed[place]
-        ids, id_edges = words.joined_bytes(pa.array(packed, pa.large_binary()).take(found.indices))
-        bounds = id_edges[word_edges.searchsorted(edges)] // 4
-        return pa.ListArray.from_arrays(bounds, ids.view(np.int32))
+        of_distinct, codes = self._look_up(found.dictionary), found.indices.to_numpy()
+        id_edges = of_distinct.offsets.to_numpy()
+        lengths = np.diff(id_edges)[codes]
+        ids = of_distinct.values.to_numpy()[words.ranges(id_edges[codes], lengths)]
+        return pa.ListArray.from_arrays(words.offsets(lengths)[word_edges.searchsorted(edges)], ids)
+
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        # The remembered words are sought among the few new ones, whose hash table is smaller.
+        met = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        unknown = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unknown))
+        ids = pa.concat_arrays([self._ids, self._encode_words(unknown)]) if unknown else self._ids
+        if self._words.nbytes < MEMO_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
+        return ids.take(places)
