@@ -54,5 +54,7 @@ def test_job_copes_with_empty_tables(empty, empty_runs, name):
         assert_same_rows(rows, run_sql(empty, STATEMENTS[name]).to_pylist())
     elif name == "run_demand_runbook":
         assert [row["total"] for row in rows] == [0] * 16
+    elif name == "repair_critical_findings":
+        assert [(row["total_before"], row["total_after"]) for row in rows] == [(0, 0)] * 15
     else:
         assert rows == []

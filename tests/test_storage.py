@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, rows_of, write_tables
 from venueloom.schemas import CALENDAR, DISHES, EVENTS, HOTELS
-from venueloom.session import shared_folder
+from venueloom.session import measured, passing_steps, shared_folder, side_by_side
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
 
@@ -93,6 +93,16 @@ def test_output_goes_to_the_folder_that_the_session_names(spark):
     assert Path(Warehouse(spark).root).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_passing_steps_remove_their_own_tables_and_no_others(spark):
+    shared, earlier = Path(shared_folder(spark)), measured(spark.range(1))
+    before = set(shared.iterdir())
+    with passing_steps():
+        (passing,) = side_by_side(spark, lambda: measured(earlier))
+        lasting = measured(passing, lasting=True)
+    assert len(set(shared.iterdir()) ^ before) == 1
+    assert ids(earlier) == ids(lasting) == [0]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

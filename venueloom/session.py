@@ -2,15 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from venueloom.sources.files import Location
+
 T = TypeVar("T")
 
+_passing_folders: ContextVar[list[Location]] = ContextVar("passing_folders")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -66,18 +72,33 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame) -> DataFrame:
+def measured(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Like `checkpointed`, but as a table whose true size Spark knows when it plans a join.
 
     Spark then broadcasts the table if it is under the session's threshold, sparing the other side
-    its shuffle, and otherwise joins it in the usual way.
+    its shuffle, and otherwise joins it in the usual way. Only a `lasting` table outlives an
+    enclosing `passing_steps`.
     """
     spark = rows.sparkSession
     path = new_shared_path(spark, "step")
     rows.write.parquet(path)
+    if not lasting:
+        _passing_folders.get([]).append(Location(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def passing_steps() -> Iterator[None]:
+    """When the block or decorated function ends, remove the tables that `measured` made in it."""
+    token = _passing_folders.set(folders := [])
+    try:
+        yield
+    finally:
+        _passing_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def task_count(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -86,5 +107,6 @@ def task_count(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

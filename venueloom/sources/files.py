@@ -28,6 +28,10 @@ class Location:
         """Create an empty file here, unless there is one."""
         self._system.createNewFile(self._path)
 
+    def remove(self) -> None:
+        """Delete a scratch folder that this run made."""
+        self._system.delete(self._path, True)
+
     def names(self) -> list[str]:
         """The sorted entries of a folder, without the hidden ones that Spark skips too."""
         if not self.exists():

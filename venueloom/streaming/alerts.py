@@ -66,7 +66,7 @@ def keep_alerts(
     asked = asked_days(enquiries, hotels).select(F.struct("*").alias("enquiry"))
     blackouts = blackout_days(staged, hotels).select(F.struct("*").alias("staged"))
     both = asked.unionByName(blackouts, allowMissingColumns=True)
-    return resumable(both, output, ALERTS.name).foreachBatch(match)
+    return resumable(both, output, ALERTS.name, match)
 
 
 def stream_blackout_alerts(

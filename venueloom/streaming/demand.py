@@ -82,7 +82,7 @@ def keep_events(
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_batch(screening.screen_rows(batch, hotels), batch_id, output, events, calendar)
 
-    return resumable(staged, output, events.name).foreachBatch(merge)
+    return resumable(staged, output, events.name, merge)
 
 
 def open_with_calendar(output: Warehouse, name: str, stored: DataFrame) -> list[KeyedTable]:

@@ -40,7 +40,7 @@ def for_new_enquiries(
         # Untagged, because even on a replay Spark saves the state only if the batch is read.
         handle(output.replace(f"{name}_batch", batch), batch_id)
 
-    return resumable(once_each(enquiries), output, name).foreachBatch(hand_over)
+    return resumable(once_each(enquiries), output, name, hand_over)
 
 
 def _answers(enquiries: DataFrame, source: Source) -> DataFrame:

@@ -59,7 +59,7 @@ def keep_staging(uploads: DataFrame, output: Warehouse) -> DataStreamWriter:
         _import_files(files, output, batch_tag(MANIFEST.name, batch_id))
 
     event_files = sheets.of_kind(uploads, EVENTS.name)
-    return resumable(event_files, output, MANIFEST.name).foreachBatch(import_files)
+    return resumable(event_files, output, MANIFEST.name, import_files)
 
 
 def keep_calendar(
@@ -77,7 +77,7 @@ def keep_calendar(
         merge_batch(screened, batch_id, output, events, calendar, tie_breaker="load_id")
 
     event_files = sheets.of_kind(uploads, EVENTS.name)
-    return resumable(event_files, output, events.name).foreachBatch(carry_through)
+    return resumable(event_files, output, events.name, carry_through)
 
 
 def _refuse_overwritten_sheets(output: Warehouse, folder: str) -> None:

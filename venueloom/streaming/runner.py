@@ -1,9 +1,12 @@
 """Reading a stored table as a stream, and running a stream over what has arrived."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from venueloom.schemas import ENQUIRIES, STAGING, UPLOADS, Table
+from venueloom.session import passing_steps
 from venueloom.sources.files import Location
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse, tag_for
@@ -99,9 +102,15 @@ def batch_tag(stream_name: str, batch_id: int) -> str:
     return f"{stream_name}-{batch_id}"
 
 
-def resumable(stream: DataFrame, output: Warehouse, name: str) -> DataStreamWriter:
-    """A writer that keeps its progress and state beside the tables that it writes."""
-    return stream.writeStream.option("checkpointLocation", f"{output.root}/_progress/{name}")
+def resumable(
+    stream: DataFrame, output: Warehouse, name: str, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A writer that hands over each batch, and keeps its progress beside the tables it writes.
+
+    A batch's scratch tables go when it ends, so a stream can run for good.
+    """
+    writer = stream.writeStream.option("checkpointLocation", f"{output.root}/_progress/{name}")
+    return writer.foreachBatch(passing_steps()(handle))
 
 
 def catch_up(writer: DataStreamWriter) -> None:
