@@ -1,8 +1,9 @@
 """A second opinion on an event's demand tier, from everything but its priority."""
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from venueloom import policy
 from venueloom.functions.demand import tier_of_rank, tier_rank
 from venueloom.functions.labels import is_true
+from venueloom.session import side_by_side
 
 _HASHED_FEATURES = 2**15
+_PENALTIES = (0.1, 0.01, 0.001, 0.0001)
 
 
 def _magnitude(number: Column) -> Column:
@@ -39,6 +42,26 @@ def _clues() -> Column:
     return F.array_union(words, F.array(*written))
 
 
+def _tuned_model(examples: DataFrame, hasher: HashingTF) -> LogisticRegressionModel:
+    """Fit to all examples, with the penalty that does best on a fifth of them left out."""
+    spark, is_left_out = examples.sparkSession, F.pmod(F.xxhash64("id"), 5) == 0
+    # One blank example per tier keeps every tier in the model even if no event has it.
+    priors = spark.range(len(policy.TIERS), numPartitions=1).select("id", "id", F.array())
+
+    def fit(rows: DataFrame, penalty: float) -> LogisticRegressionModel:
+        learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=20)
+        return learner.fit(hasher.transform(rows.union(priors)))
+
+    def log_loss(penalty: float) -> float:
+        model = fit(examples.where(~is_left_out), penalty)
+        scored = model.transform(hasher.transform(examples.where(is_left_out)))
+        chance = F.get(vector_to_array("probability"), F.col("label").cast("int"))
+        return scored.agg(F.avg(-F.log(chance))).first()[0] or 0.0
+
+    losses = side_by_side(spark, *(partial(log_loss, penalty) for penalty in _PENALTIES))
+    return fit(examples, _PENALTIES[losses.index(min(losses))])
+
+
 def suggest_tiers(events: DataFrame, train_before: datetime) -> DataFrame:
     """Learn from events created before a time and suggest a tier for all others.
 
@@ -47,14 +70,9 @@ def suggest_tiers(events: DataFrame, train_before: datetime) -> DataFrame:
     """
     is_known = is_true(F.col("created_at") < train_before)
     described = events.withColumn("clues", _clues())
-    examples = described.where(is_known).select(tier_rank("demand_tier").alias("label"), "clues")
-    # One blank example per tier keeps every tier in the model even if no event has it.
-    priors = events.sparkSession.range(len(policy.TIERS), numPartitions=1).select(
-        F.col("id").alias("label"), F.array().alias("clues")
-    )
     hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES)
-    learner = LogisticRegression(regParam=0.001, standardization=False, maxIter=20)
-    model = learner.fit(hasher.transform(examples.unionByName(priors)))
+    label = tier_rank("demand_tier").alias("label")
+    model = _tuned_model(described.where(is_known).select("id", label, "clues"), hasher)
     return model.transform(hasher.transform(described.where(~is_known))).select(
         "id",
         F.col("demand_tier").alias("stored_tier"),
