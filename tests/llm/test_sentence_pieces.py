@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.helpers import rows_of, tuples_of
@@ -54,7 +55,7 @@ def test_chunked_encoding_gives_the_ids_of_whole_texts_and_decodes_back(spark, b
     texts = ["".join(random.choices(letters, k=700)) for letters in alphabets]
     texts += [" " * 333, "a" * 333, "=" * 333, "x" * 100, "y" * 101]
     rows = ODD_ROWS + list(enumerate(texts))
-    encoded = sentence_pieces.encode(documents(spark, rows), bpe_file, chunk_chars=100)
+    encoded = sentence_pieces.encode(documents(spark, rows), bpe_file, chunk_size=100)
     decoded = rows_of(sentence_pieces.decode(encoded, bpe_file))
     whole = SentencePieceProcessor(model_file=bpe_file).encode
     assert Counter((row["doc_id"], row["text"], *row["ids"]) for row in decoded) == Counter(
@@ -77,6 +78,13 @@ def test_an_empty_table_and_null_ids_decode_to_nothing(spark, bpe_file):
     assert tuples_of(sentence_pieces.decode(no_ids, bpe_file)) == [(None, "")]
 
 
+def test_control_and_unknown_ids_decode_as_in_the_library(spark, bpe_file):
+    model = SentencePieceProcessor(model_file=bpe_file)
+    ids = [model.bos_id(), *model.encode("a 🦩"), model.unk_id(), model.eos_id()]
+    decoded = sentence_pieces.decode(spark.range(1).select(F.lit(ids).alias("ids")), bpe_file)
+    assert tuples_of(decoded, "text") == [(model.decode(ids),)]
+
+
 def test_every_sample_document_survives_the_round_trip(spark, sample, sample_texts, bpe_file):
     whole = SentencePieceProcessor(model_file=bpe_file).encode
     reported = tuples_of(queries.encoded_documents(spark, sample), "doc_id", "ids", "round_trip")

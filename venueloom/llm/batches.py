@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 # Bytes of text that Python works on at once. Its arrays take some thirty times as much.
 SLICE_BYTES = 1 << 21
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 
@@ -58,6 +60,16 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[part]
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send Python a few slices at a time, unless it names a batch size itself.
+
+    By default a batch has up to 64 MB, and several copies of one lie outside the heap at once.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+    return rows
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
@@ -91,7 +103,7 @@ def with_computed(
 
     # A generator keeps the optimizer from repeating the call in a later filter.
     computed = F.inline(F.array(F.arrow_udf(in_slices, ddl)(argument)))
-    return rows.select(*other_columns(rows, *schema.names), computed)
+    return in_small_batches(rows).select(*other_columns(rows, *schema.names), computed)
 
 
 def other_columns(rows: DataFrame, *names: str) -> list[Column]:

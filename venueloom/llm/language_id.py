@@ -130,7 +130,8 @@ def fit(docs: DataFrame) -> LanguageModel:
 
 
 def _gram_counts(labelled: DataFrame, languages: int) -> np.ndarray:
-    partial_counts = labelled.mapInArrow(_count_in_task, "language long, bucket long, grams double")
+    ddl = "language long, bucket long, grams double"
+    partial_counts = batches.in_small_batches(labelled).mapInArrow(_count_in_task, ddl)
     totals = partial_counts.groupBy("language", "bucket").sum("grams").toArrow()
     counts = np.zeros((languages, BUCKETS))
     counts[totals[0].to_numpy(), totals[1].to_numpy()] = totals[2].to_numpy()

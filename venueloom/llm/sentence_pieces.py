@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from venueloom.functions.labels import is_true, named
 from venueloom.llm import batches, max_plus, words
+from venueloom.llm.batches import digest
 from venueloom.llm.token_memo import IDS, TokenMemo
 from venueloom.session import task_count
 
-CHUNK_CHARS = 16_384
+CHUNK_SIZE = 16_384
 
 _SPACE = "▁"
 _WORD_START = re.compile(f"(?<=[^{_SPACE}]){_SPACE}")
@@ -37,6 +39,7 @@ _NO_NORMALIZER = b"\x1a\x06" + b"\x12\x00" + b"\x18\x00" + b"\x20\x00"
 _DOCUMENT = "document struct<doc_id: long, digest: binary>"
 _CHUNKS = f"{_DOCUMENT}, chunk int, text string, entry int, exit int"
 _MATRICES = f"{_DOCUMENT}, chunk int, starts array<int>, ends array<int>, scores array<double>"
+_TRACED = f"{_DOCUMENT}, chunk int, copies long, ids array<int>"
 
 
 class Segmenter:
@@ -63,12 +66,12 @@ class Segmenter:
         texts = [self._whole.normalize(text) for text in rows["text"].to_pylist()]
         return {"document": rows["document"], "ids": self._segment(pa.array(texts, pa.string()))}
 
-    def cut(self, rows: pa.RecordBatch, chunk_chars: int) -> batches.Columns:
+    def cut(self, rows: pa.RecordBatch, chunk_size: int) -> batches.Columns:
         """Normalized chunks, with room for the longest piece beyond `entry` and `exit`."""
         chunks = []
         for document, text in zip(rows["document"].to_pylist(), rows["text"].to_pylist()):
             text = self._whole.normalize(text)
-            count = batches.parts_for(len(text), max(chunk_chars, 4 * self._longest))
+            count = batches.parts_for(len(text), max(chunk_size, 4 * self._longest))
             cuts = [len(text) * number // count for number in range(count + 1)]
             for number, (entry, exit_) in enumerate(pairwise(cuts)):
                 first = max(entry - self._longest, 0)
@@ -82,8 +85,8 @@ class Segmenter:
         return {"document": rows["document"], "chunk": rows["chunk"], **matrices}
 
     def backtrace(self, rows: pa.RecordBatch) -> batches.Columns:
-        ids = self._segment(rows["text"])
-        return {"document": rows["document"], "chunk": rows["chunk"], "ids": ids}
+        kept = {name: rows[name] for name in ("document", "chunk", "copies")}
+        return kept | {"ids": self._segment(rows["text"])}
 
     def _segment(self, texts: pa.Array) -> pa.ListArray:
         data, edges = words.joined_bytes(texts)
@@ -116,7 +119,7 @@ class Segmenter:
                 first, last = text[start:inner_start], text[inner_end:end]
                 inner = text[inner_start:skip_from] + text[skip_to:inner_end]
                 ids = encode(inner)
-                possible = self._is_unigram or self._seams_hold(first, inner, ids, last)
+                possible = self._is_unigram or not ids or self._seams_hold(first, inner, ids, last)
                 path = self._own_ids(first) + ids
                 scores.append(self._scores[path].sum() if possible else -np.inf)
         return [start for start, _ in entries], [start for start, _ in exits], scores
@@ -149,12 +152,12 @@ def _has_n_best(processor: SentencePieceProcessor) -> bool:
     return True
 
 
-def encode(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """One row per document: `doc_id`, the `digest` of its text, and its token `ids`.
 
-    Texts of more than `chunk_chars` characters are shared among tasks. A null text counts as empty
-    and has no ids; repeated rows all come back, and other columns are ignored. Only the submitting
-    machine needs `model_file`.
+    Texts of more than `chunk_size` bytes are shared among tasks, in chunks of up to so many
+    characters. A null text counts as empty and has no ids; repeated rows all come back, and other
+    columns are ignored. Only the submitting machine needs `model_file`.
     """
     model = Path(model_file).read_bytes()
 
@@ -167,29 +170,31 @@ def encode(docs: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS) ->
                 segmenter = segmenter or Segmenter(model)
                 yield pa.record_batch(step(segmenter, batch, *options), schema)
 
-        return rows.mapInArrow(task, ddl)
+        return batches.in_small_batches(rows).mapInArrow(task, ddl)
 
-    texts = docs.select(
-        F.col("doc_id").cast("long"), F.coalesce(batches.valid_text(), F.lit("")).alias("text")
+    text = F.coalesce(batches.valid_text(), F.lit(""))
+    document = F.struct(named({"doc_id": F.col("doc_id").cast("long"), "digest": digest(text)}))
+    is_giant = is_true(F.octet_length(F.col("text").cast("string")) > chunk_size)
+    giants, others = (
+        docs.where(chosen).select(document.alias("document"), text.alias("text"))
+        for chosen in (is_giant, ~is_giant)
     )
-    document = F.struct("doc_id", batches.digest(F.col("text")).alias("digest"))
-    texts = texts.select(document.alias("document"), "text")
-    is_giant = F.length("text") > chunk_chars
-    short = run(texts.where(~is_giant), Segmenter.encode_whole, f"{_DOCUMENT}, ids array<int>")
+    whole = run(others, Segmenter.encode_whole, f"{_DOCUMENT}, ids array<int>")
 
-    chunks = run(texts.where(is_giant), Segmenter.cut, _CHUNKS, chunk_chars)
-    chunks = chunks.repartition(task_count(docs.sparkSession), "document", "chunk").distinct()
+    chunks = run(giants, Segmenter.cut, _CHUNKS, chunk_size)
+    chunks = chunks.repartition(task_count(docs.sparkSession), "document", "chunk")
+    chunks = chunks.groupBy(chunks.columns).agg(F.count("*").alias("copies"))
     matrices = run(chunks, Segmenter.transfer_matrices, _MATRICES)
     spans = matrices.groupBy("document").applyInArrow(
         _scan, f"{_DOCUMENT}, chunk int, start int, end int"
     )
     own_text = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
     decided = chunks.join(spans, ["document", "chunk"], "left").withColumn("text", own_text)
-    traced = run(decided, Segmenter.backtrace, f"{_DOCUMENT}, chunk int, ids array<int>")
+    traced = run(decided, Segmenter.backtrace, _TRACED)
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "ids")))
-    joined = traced.groupBy("document").agg(F.flatten(in_order["ids"]).alias("ids"))
-    giants = texts.where(is_giant).select("document").join(joined, "document")
-    return short.union(giants).select("document.*", "ids")
+    joined = traced.groupBy("document", "copies").agg(F.flatten(in_order["ids"]).alias("ids"))
+    repeated = joined.select("document", "ids", F.explode(F.sequence(F.lit(1), "copies")))
+    return whole.union(repeated.select(whole.columns)).select("document.*", "ids")
 
 
 def _scan(chunks: pa.Table) -> pa.Table:
@@ -213,10 +218,19 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     That undoes `encode` up to the model's normalization. The character U+2581 becomes a space.
     """
     processor = SentencePieceProcessor(model_file=model_file)
-
-    def decode_slice(ids: pa.ListArray) -> batches.Columns:
-        values = ids.flatten().to_numpy().tolist()
-        edges = words.offsets(ids.value_lengths().fill_null(0).to_numpy())
-        return {"text": [processor.decode(values[start:end]) for start, end in pairwise(edges)]}
-
-    return batches.with_computed(encoded, F.col("ids"), decode_slice, "text string")
+    # One literal, which Spark splits while planning, holds each id's bytes in hexadecimal.
+    spellings = (_spelling(processor, number).hex() for number in range(processor.vocab_size()))
+    by_id = F.split(F.lit(",".join(spellings)), ",")
+    spelt = F.concat_ws("", F.transform("ids", lambda number: by_id[number]))
+    if processor.normalize("a").startswith(_SPACE):
+        spelt = F.regexp_replace(spelt, "^20", "")
+    return encoded.withColumn("text", F.make_valid_utf8(F.unhex(spelt).cast("string")))
+
+
+def _spelling(processor: SentencePieceProcessor, number: int) -> bytes:
+    piece = processor.id_to_piece(number)
+    if processor.is_byte(number):
+        return bytes([int(piece.strip("<>"), 16)])
+    if processor.is_control(number) or processor.is_unknown(number):
+        return processor.decode([number]).encode()
+    return piece.replace(_SPACE, " ").encode()
