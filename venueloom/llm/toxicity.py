@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from venueloom.llm import batches, examples, toxic_grammar, words
 from venueloom.llm.toxic_grammar import ATTACKS, CLAUSE_ENDS, Role
 from venueloom.llm.transducers import Transducer
-from venueloom.session import measured
+from venueloom.session import measured, passing_steps
 
 MAX_TERMS = 20_000
 # Besides whole words, stems of these lengths are learned, written as `stem*`.
 STEM_LENGTHS = range(4, 8)
 # The log likelihood ratio by which a term's toxic documents must beat chance.
 MIN_EVIDENCE = 6.0
+# A toxic document blames so many terms at most, none of them much more in doubt than its first.
 BLAMED_TERMS = 3
+DOUBT_RATIO = 4
 
 _IN_WORD = words.LETTERS | words.byte_set("0123456789'")
 _MARKS = '.!?,;:"\n'
@@ -120,6 +122,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.where(F.col("score") < 0.5).select("row.*")
 
 
+@passing_steps()
 def fit(
     docs: DataFrame, labels: DataFrame, max_examples: int = examples.MAX_EXAMPLES
 ) -> ToxicityModel:
@@ -142,7 +145,8 @@ def fit(
 
 def _suspects(sample: DataFrame, toxic_share: float) -> dict[str, float]:
     """Telling terms, each with a cautious estimate of the toxic share of its documents."""
-    counted = sample.mapInArrow(_count_terms, "term string, documents long, toxic long")
+    ddl = "term string, documents long, toxic long"
+    counted = batches.in_small_batches(sample).mapInArrow(_count_terms, ddl)
     total, toxic = F.sum("documents"), F.sum("toxic")
     clean = total - toxic
     evidence = toxic * F.log(toxic / total / toxic_share) + F.coalesce(
@@ -178,11 +182,16 @@ def _blamed(toxic: DataFrame, suspects: Mapping[str, float]) -> dict[str, float]
     built_in = toxic_grammar.WORDS[Role.INSULT].split()
     ranked = [None, *sorted(suspects, key=suspects.get), *built_in]
     ranks = {term: rank for rank, term in enumerate(ranked) if rank}
+    doubts = np.array([0 if term in built_in else 1 - suspects.get(term, 0) for term in ranked])
+
+    def foremost(own: np.ndarray) -> np.ndarray:
+        top = np.unique(own[own > 0])[-BLAMED_TERMS:]
+        return top[doubts[top] <= DOUBT_RATIO * doubts[top].min(initial=1)]
 
     def blame(texts: pa.Array) -> batches.Columns:
         found = _tokenize(texts)
         of_texts = np.split(_best_match(found.vocabulary, ranks)[found.codes], found.bounds[1:-1])
-        return {"ranks": [np.unique(own[own > 0])[-BLAMED_TERMS:] for own in of_texts]}
+        return {"ranks": list(map(foremost, of_texts))}
 
     blamed = batches.with_computed(toxic, F.col("text"), blame, "ranks array<long>")
     terms = {ranked[rank] for (rank,) in blamed.select(F.explode("ranks")).distinct().collect()}
