@@ -3,6 +3,7 @@
 import json
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -93,9 +94,13 @@ def shuffled_rows(
     (scratch / "log").mkdir()
     places = {"spark.eventLog.dir": str(scratch / "log"), "spark.checkpoint.dir": str(scratch)}
     spark = build_session("local[*]", _SETTINGS | places)
-    for name in job_names:
+
+    def run(name: str) -> None:
         spark.sparkContext.setLocalProperty("job", name)
         all_jobs()[name](spark, str(folder)).write.format("noop").mode("append").save()
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(run, job_names))
     spark.stop()
 
     job_of_stage, rows_read = {}, defaultdict(list)

@@ -59,11 +59,13 @@ JOBS_WITH_HOT_KEYS = (
 
 
 @pytest.fixture(scope="module")
-def shuffled_rows(sample, tmp_path_factory):
+def shuffled_rows(request, sample, tmp_path_factory):
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in users]
     folder, scratch = tmp_path_factory.mktemp("lopsided"), tmp_path_factory.mktemp("scratch")
     lopsided.write_lopsided_tables(sample, [table.name for table in INPUT_TABLES], folder)
     with ProcessPoolExecutor(1, get_context("spawn")) as process:
-        return process.submit(lopsided.shuffled_rows, JOBS_WITH_HOT_KEYS, folder, scratch).result()
+        return process.submit(lopsided.shuffled_rows, names, folder, scratch).result()
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_HOT_KEYS)

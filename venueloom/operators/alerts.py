@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from venueloom.functions.dates import utc_date
 from venueloom.operators.calendar import DAY_KEY, dated_events, days_between
 from venueloom.operators.enquiries import names_a_day, once_each, with_hotel
-from venueloom.operators.hot_keys import least_so_far, look_up
+from venueloom.operators.hot_keys import least_so_far
 from venueloom.operators.screening import resolve_hotels
 
+# A busy day's enquiries lie in few files, and Spark splits a hot join only by the tasks feeding it.
+_SALTS = 8
+
 
 def asked_days(enquiries: DataFrame, hotels: DataFrame) -> DataFrame:
     """The hotel and date that each enquiry asks about, and when it did."""
@@ -29,8 +32,10 @@ def first_blackouts(asked: DataFrame, blackouts: DataFrame) -> DataFrame:
     An as-of join: both sides go on one timeline per day, latest first, and an enquiry takes the
     earliest blackout passed so far. Enquiries are never paired with all blackouts of their day.
     """
-    closed_days = blackouts.select(DAY_KEY).distinct()
-    at_risk = once_each(look_up(asked, closed_days, DAY_KEY, "left_semi"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+    closed_days = blackouts.select(DAY_KEY).distinct().withColumn("salt", every_salt)
+    salted = asked.withColumn("salt", F.pmod(F.hash("enquiry_id"), _SALTS))
+    at_risk = once_each(salted.join(closed_days, [*DAY_KEY, "salt"], "left_semi").drop("salt"))
     notices = blackouts.select(
         *DAY_KEY, F.col("loaded_at").alias("at"), F.struct("loaded_at", "row_id").alias("notice")
     )

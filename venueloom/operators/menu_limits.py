@@ -63,7 +63,8 @@ def banned_dishes(items: DataFrame, dishes: DataFrame, guardrails: DataFrame) ->
     """The available items whose dish has a banned allergen or exceeds the calorie limit."""
     offered = items.where("is_available").select(*ITEMS.key).dropna()
     return (
-        offered.join(dishes.select("dish_id", "allergens", "calories_kcal"), "dish_id")
+        offered.distinct()
+        .join(dishes.select("dish_id", "allergens", "calories_kcal"), "dish_id")
         .join(limits_for(offered, guardrails), SERVICE)
         .where((F.size(banned_allergens()) > 0) | is_too_rich())
         .select(
@@ -71,5 +72,4 @@ def banned_dishes(items: DataFrame, dishes: DataFrame, guardrails: DataFrame) ->
             banned_allergens().alias("banned_allergens"),
             F.when(is_too_rich(), F.col("max_dish_kcal")).alias("kcal_limit"),
         )
-        .distinct()
     )

@@ -1,6 +1,5 @@
 """Laying out a table of hotel days by month, so that a reader of some dates skips the others."""
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,20 +13,19 @@ MONTH = "event_month"
 # Dates beyond these share the nearest month, so a mistyped year cannot make thousands of folders.
 _FIRST, _LAST = date(2000, 1, 1), date(2099, 12, 1)
 
-# One month is written by at most this part of all tasks, which bounds the number of files.
-_TASK_SHARE = 1 / 8
-
 
 def month_of(day: Column) -> Column:
     return F.least(F.greatest(F.trunc(day, "month"), F.lit(_FIRST)), F.lit(_LAST))
 
 
 def laid_out(days: DataFrame) -> DataFrame:
-    """The rows with their `MONTH`, dealt and sorted for writing."""
-    tasks = task_count(days.sparkSession)
-    writer = F.pmod(F.xxhash64(*days.columns), F.lit(math.ceil(tasks * _TASK_SHARE)))
-    dealt = days.withColumn(MONTH, month_of(F.col("event_date"))).repartition(tasks, MONTH, writer)
-    return dealt.sortWithinPartitions(MONTH, "hotel_id", "event_date")
+    """The rows with their `MONTH`, in sorted ranges that are even however busy one month is."""
+    order = [MONTH, "hotel_id", "event_date"]
+    return (
+        days.withColumn(MONTH, month_of(F.col("event_date")))
+        .repartitionByRange(task_count(days.sparkSession), *order, F.xxhash64(*days.columns))
+        .sortWithinPartitions(*order)
+    )
 
 
 def of_horizon(horizon: Horizon) -> Column:

@@ -56,11 +56,11 @@ def keep_alerts(
         new_days = new_asked.select(DAY_KEY).union(new_blackouts.select(DAY_KEY))
         touched = measured(new_days.distinct())
         in_months = months.of_days(touched)
-        histories = (
-            output.read(table.name, table.ddl, in_months).join(touched, DAY_KEY, "left_semi")
-            for table in (ASKED_DAYS, BLACKOUT_DAYS)
+        all_asked, all_blackouts = (
+            output.read(table.name, table.ddl, in_months) for table in (ASKED_DAYS, BLACKOUT_DAYS)
         )
-        hits = measured(first_blackouts(*histories))
+        on_touched_days = measured(all_blackouts.join(touched, DAY_KEY, "left_semi"))
+        hits = measured(first_blackouts(all_asked, on_touched_days))
         alerts.apply(batch_id, hits.join(alerts.read(hits), ["enquiry_id", "row_id"], "left_anti"))
 
     asked = asked_days(enquiries, hotels).select(F.struct("*").alias("enquiry"))
