@@ -45,13 +45,13 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     That row has the class's least `doc_id`; among several, the digest of the text decides.
     """
-    keyed = docs.select(
-        F.struct("*").alias("row"), batches.digest(batches.valid_text()).alias("digest")
-    )
-    linked = linked_texts(docs, **options)
+    # With a key that is never null, both joins read one and the same shuffle of the documents.
+    digest = F.coalesce(batches.digest(batches.valid_text()), F.lit(b""))
+    keyed = docs.select(F.struct("*").alias("row"), digest.alias("digest"))
+    linked = _grows_with_corpus(linked_texts(docs, **options))
     unlinked = keyed.join(linked, "digest", "left_anti")
-    leaders = keyed.join(linked.where("leads"), "digest", "left")
-    leaders = leaders.where(F.col("row.doc_id").eqNullSafe(F.col("class_id")) & F.col("leads"))
+    has_least_id = F.col("class_id").isNull() | (F.col("row.doc_id") == F.col("class_id"))
+    leaders = keyed.join(linked.where("leads"), "digest").where(has_least_id)
     return unlinked.select("row.*").union(leaders.dropDuplicates(["digest"]).select("row.*"))
 
 
@@ -147,4 +147,10 @@ def _with_texts(groups: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFra
     wanted = look_up(members.drop("bytes"), sizes, ["group"]).select(
         origin, "group", "size", "bytes", "set_id", "copies"
     )
-    return wanted.join(texts.select(origin, "text"), "origin").distinct().drop("origin")
+    fetched = _grows_with_corpus(wanted).join(texts.select(origin, "text"), "origin")
+    return fetched.distinct().drop("origin")
+
+
+def _grows_with_corpus(rows: DataFrame) -> DataFrame:
+    """Rule out a broadcast, so that a trial on a small corpus shows what a large one will cost."""
+    return rows.hint("merge")
