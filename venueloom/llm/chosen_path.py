@@ -8,19 +8,21 @@ on average while less similar pairs die out.
 """
 
 import math
-from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venueloom.llm.words import Windows
 from venueloom.operators.hot_keys import look_up
+from venueloom.operators.reports import stacked
 from venueloom.session import measured
 
 TOKENS = 128
 MAX_DEPTH = 6
 
+# Tokens from which the likeness within a crowded bucket is judged.
+_SIGNS = 32
 _MULTIPLIERS = np.random.default_rng(1).integers(1 << 32, size=TOKENS, dtype=np.uint32) | 1
 
 
@@ -57,25 +59,44 @@ def plan_runs(threshold: float, recall: float) -> tuple[int, int]:
 
 
 def final_buckets(sets: DataFrame, threshold: float, runs: int, bucket_limit: int) -> DataFrame:
-    """From (`set_id`, `tokens`), the buckets to brute-force as (`group`, `size`, `set_id`).
+    """The buckets to brute-force: a `group` and its `size` beside each set, without its `tokens`.
 
-    All runs advance together, a level at a time. A set that is alone in a bucket stops there, and
-    buckets that are still crowded at the last level are returned whole.
+    All runs advance together, a level at a time. A set that is alone in a bucket stops there. A
+    bucket is final once it is small, at the last level, or too alike to be worth splitting: at mean
+    similarity s each branch keeps about sqrt(s) of its sets together, so from the square of the
+    threshold on, the children would hold more rows than their parent.
     """
     roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs))).alias("group")
-    paths, finished = sets.select("set_id", "tokens", roots), []
-    for depth in range(1, MAX_DEPTH + 1):
-        children = _split(paths, threshold)
-        sizes = children.groupBy("group").agg(F.count("*").alias("size"))
-        shared = measured(look_up(children, sizes.where(F.col("size") > 1), ["group"], "inner"))
-        crowded = shared.where(F.col("size") > bucket_limit)
-        if depth == MAX_DEPTH or crowded.isEmpty():
+    # Most sets are alone after the first split, so they do not take their tokens along for it.
+    first_level = _split(sets.select("set_id", "tokens", roots), threshold).drop("tokens")
+    buckets, finished = _shared(first_level).join(sets, "set_id"), []
+    is_crowded = F.col("size") > bucket_limit
+    for _ in range(MAX_DEPTH - 1):
+        buckets = measured(buckets.withColumn("tokens", F.when(is_crowded, F.col("tokens"))))
+        crowded = buckets.where(is_crowded)
+        likeness = crowded.groupBy("group").agg(_mean_similarity().alias("similarity"))
+        mixed = measured(likeness.where(F.col("similarity") < threshold**2))
+        if mixed.isEmpty():
             break
-        finished.append(shared.where(F.col("size") <= bucket_limit))
-        if depth == 1:
-            sets = measured(sets.join(crowded, "set_id", "left_semi"))
-        paths = crowded.join(sets, "set_id")
-    return reduce(DataFrame.unionByName, finished, shared)
+        finished += [buckets.where(~is_crowded), crowded.join(mixed, "group", "left_anti")]
+        buckets = _shared(_split(crowded.join(mixed, "group", "left_semi").drop("size"), threshold))
+    return stacked([*finished, buckets]).drop("tokens")
+
+
+def _shared(paths: DataFrame) -> DataFrame:
+    """The rows that are not alone in their bucket, with its `size`."""
+    sizes = paths.groupBy("group").agg(F.count("*").alias("size"))
+    return look_up(paths, sizes.where(F.col("size") > 1), ["group"], "inner")
+
+
+def _mean_similarity() -> Column:
+    """Aggregate: about how similar two sets of a bucket are.
+
+    Each token gets a random sign. Two sets' signs multiply to 1 on average if their tokens are
+    equal and to 0 if not, so the square of the mean sign is the share of pairs that agree.
+    """
+    signs = (F.signum(F.xxhash64(F.substring("tokens", 4 * n + 1, 4))) for n in range(_SIGNS))
+    return sum(F.avg(sign) ** 2 for sign in signs) / _SIGNS
 
 
 def _split(paths: DataFrame, threshold: float) -> DataFrame:
@@ -84,6 +105,5 @@ def _split(paths: DataFrame, threshold: float) -> DataFrame:
     branches = F.explode(F.sequence(F.lit(1), F.floor(luck + 1 / threshold))).alias("branch")
     position = F.pmod(F.xxhash64("group", "branch"), F.lit(TOKENS)).cast("int")
     token = F.substring("tokens", 4 * position + 1, F.lit(4))
-    return paths.select("*", branches).select(
-        "set_id", F.xxhash64("group", "branch", token).alias("group")
-    )
+    child = F.xxhash64("group", "branch", token)
+    return paths.select("*", branches).withColumn("group", child).drop("branch")

@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venueloom.llm import batches, chosen_path, words
+from venueloom.llm import batches, words
 from venueloom.llm.brute_force import EqualTokens, ExactJaccard, link_groups
+from venueloom.llm.chosen_path import final_buckets, plan_runs, sample_tokens
 from venueloom.llm.components import lowest_connected
-from venueloom.operators.hot_keys import look_up
+from venueloom.operators.hot_keys import fresh_key, look_up
 from venueloom.session import measured
 
 BUCKET_LIMIT = 256
@@ -52,7 +53,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     unlinked = keyed.join(linked, "digest", "left_anti")
     has_least_id = F.col("class_id").isNull() | (F.col("row.doc_id") == F.col("class_id"))
     leaders = keyed.join(linked.where("leads"), "digest").where(has_least_id)
-    return unlinked.select("row.*").union(leaders.dropDuplicates(["digest"]).select("row.*"))
+    once_each = leaders.groupBy(fresh_key("digest")).agg(F.first("row").alias("row"))
+    return unlinked.select("row.*").union(once_each.select("row.*"))
 
 
 def linked_texts(
@@ -70,16 +72,14 @@ def linked_texts(
     verified on all shingles of both texts, and a true link is found with probability `recall` at
     least. `bucket_limit` and `tile_sets` shape the work and put no cap on anything.
     """
-    runs, least_equal = chosen_path.plan_runs(threshold, recall)
+    runs, least_equal = plan_runs(threshold, recall)
     texts = docs.select("doc_id", batches.valid_text().alias("text"))
     texts = texts.withColumn("digest", batches.digest(F.col("text")))
     sets = _distinct_sets(texts, width)
 
-    buckets = chosen_path.final_buckets(
-        sets.select("set_id", "tokens"), threshold, runs, bucket_limit
-    )
+    sampled = sets.select("set_id", "copies", "tokens", "brief")
     candidates = link_groups(
-        buckets.join(sets.select("set_id", "copies", "brief"), "set_id"),
+        final_buckets(sampled, threshold, runs, bucket_limit),
         F.ceil(F.col("size") / tile_sets),
         EqualTokens(least_equal),
     )
@@ -99,14 +99,13 @@ def linked_texts(
     )
     seniority = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
     leaders = linked.groupBy("group").agg(F.min(seniority).alias("leader"))
-    return measured(
-        look_up(linked, leaders, ["group"]).select(
-            "digest",
-            F.col("leader.doc_id").alias("class_id"),
-            "n_links",
-            (F.col("digest") == F.col("leader.digest")).alias("leads"),
-        )
+    classed = look_up(linked, leaders, ["group"]).select(
+        "digest",
+        F.col("leader.doc_id").alias("class_id"),
+        "n_links",
+        (F.col("digest") == F.col("leader.digest")).alias("leads"),
     )
+    return measured(classed)
 
 
 def _distinct_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -125,7 +124,7 @@ def _distinct_sets(texts: DataFrame, width: int) -> DataFrame:
 def _sample(texts: pa.Array, *, width: int) -> batches.Columns:
     """The tokens of each text and, to carry into buckets, just their last bytes."""
     shingles = words.split(texts).windows(width, keep_short=True)
-    sampled = iter(chosen_path.sample_tokens(shingles))
+    sampled = iter(sample_tokens(shingles))
     rows = [next(sampled).astype("<u4").tobytes() if n else None for n in np.diff(shingles.bounds)]
     return {"tokens": rows, "brief": [row and row[::4] for row in rows]}
 
