@@ -18,7 +18,7 @@ from venueloom.llm.brute_force import EqualTokens, ExactJaccard, link_groups
 from venueloom.llm.chosen_path import final_buckets, plan_runs, sample_tokens
 from venueloom.llm.components import lowest_connected
 from venueloom.operators.hot_keys import fresh_key, look_up
-from venueloom.session import measured
+from venueloom.session import measured, passing_steps
 
 BUCKET_LIMIT = 256
 TILE_SETS = 512
@@ -57,6 +57,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return unlinked.select("row.*").union(once_each.select("row.*"))
 
 
+@passing_steps()
 def linked_texts(
     docs: DataFrame,
     *,
@@ -105,7 +106,7 @@ def linked_texts(
         "n_links",
         (F.col("digest") == F.col("leader.digest")).alias("leads"),
     )
-    return measured(classed)
+    return measured(classed, lasting=True)
 
 
 def _distinct_sets(texts: DataFrame, width: int) -> DataFrame:
