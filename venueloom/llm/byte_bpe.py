@@ -16,7 +16,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from venueloom.llm import batches, words
 from venueloom.llm.token_memo import IDS, TokenMemo
 
-PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+_PLACE = "doc_id long, piece int, start long, length long"
 
 # An ordinary word: a little white space, then printable ASCII or Latin, Greek or Cyrillic letters.
 _ORDINARY = r"^[ \t\r\n]{1,16}[!-~À-ɏΑ-ΡΣ-џ]{1,64}$"
@@ -80,8 +80,12 @@ class ByteBpe:
         return both.take(np.argsort(np.argsort(is_ordinary, kind="stable")))
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
-    """Each document's ids and then `end_id`, as rows of `PIECES` with at most `capacity` ids.
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, as_bytes: bool = False
+) -> DataFrame:
+    """Each document's ids and then `end_id`, as (`doc_id`, `piece`, `start`, `length`, `ids`).
+
+    A piece has at most `capacity` ids: an array or, `as_bytes`, little-endian 32-bit integers.
 
     Only a longer document is cut. Its first piece takes the remainder, so all its others are full.
     `piece` counts from 0 and `start` is the number of the document's ids before it. A null or empty
@@ -91,13 +95,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     if capacity < 1:
         raise ValueError("A sequence holds at least one token.")
     encoder = ByteBpe(Path(tokenizer_file).read_text(encoding="utf-8"))
-    cut = partial(_cut, encoder=encoder, capacity=capacity, end_id=end_id)
+    cut = partial(_cut, encoder=encoder, capacity=capacity, end_id=end_id, as_bytes=as_bytes)
     texts = docs.select(F.col("doc_id").cast("long"), batches.valid_text().alias("text"))
-    return texts.mapInArrow(cut, PIECES)
+    ids_type = "binary" if as_bytes else "array<int>"
+    return batches.in_small_batches(texts).mapInArrow(cut, f"{_PLACE}, ids {ids_type}")
 
 
 def _cut(
-    stream: Iterator[pa.RecordBatch], *, encoder: ByteBpe, capacity: int, end_id: int
+    stream: Iterator[pa.RecordBatch], encoder: ByteBpe, capacity: int, end_id: int, as_bytes: bool
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches.text_slices(stream):
         encoded = encoder.encode(batch["text"])
@@ -114,6 +119,12 @@ def _cut(
                 "piece": numbers.astype(np.int32),
                 "start": first_lengths + numbers * capacity - lengths,
                 "length": lengths,
-                "ids": pa.ListArray.from_arrays(words.offsets(lengths), ids),
+                "ids": _id_column(ids, words.offsets(lengths), as_bytes),
             }
         )
+
+
+def _id_column(ids: np.ndarray, edges: np.ndarray, as_bytes: bool) -> pa.Array:
+    if not as_bytes:
+        return pa.ListArray.from_arrays(edges, ids)
+    return pa.array([piece.tobytes() for piece in np.split(ids.astype("<u4"), edges[1:-1])])

@@ -5,10 +5,7 @@ The folder holds `documents.parquet` (doc_id, text, lang, source, n_chars), `lab
 """
 
 import os
-import zlib
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +23,6 @@ from venueloom.llm import (
     sentence_pieces,
     substring_dedup,
     toxicity,
-    words,
 )
 from venueloom.llm.text_statistics import COUNTS
 
@@ -147,26 +143,21 @@ def similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     return nearest_neighbours.search(index, vectors.where(F.col("vec_id") % 20 == 0))
 
 
-def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def document_pieces(
+    docs: DataFrame, tokenizer_dir: str | None = None, as_bytes: bool = False
+) -> DataFrame:
     """The documents as token pieces that fit a training sequence."""
     vocabulary = tokenizer_file(BYTE_BPE_FILE, tokenizer_dir)
-    return byte_bpe.token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return byte_bpe.token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT, as_bytes)
 
 
 def packed_pieces(
     spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
-    pieces = document_pieces(read_table(spark, source_dir, "documents"), tokenizer_dir)
-    summed = batches.with_computed(pieces, F.col("ids"), _checksums, "ids_crc32 long")
-    return packing.pack(summed.drop("ids"), SEQUENCE_TOKENS)
-
-
-def _checksums(ids: pa.ListArray) -> batches.Columns:
-    """The CRC-32 of each list, taken over little-endian unsigned 32-bit integers."""
-    values = ids.flatten().to_numpy().astype("<u4")
-    edges = words.offsets(ids.value_lengths().to_numpy())
-    return {"ids_crc32": [zlib.crc32(values[start:end]) for start, end in pairwise(edges)]}
+    docs = read_table(spark, source_dir, "documents")
+    pieces = document_pieces(docs, tokenizer_dir, as_bytes=True)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
