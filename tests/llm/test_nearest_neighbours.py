@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import tuples_of
 from venueloom.llm import queries
-from venueloom.llm.nearest_neighbours import build_index, measure_recall, search
+from venueloom.llm.nearest_neighbours import build_index, measure_recall, route_queries, search
 from venueloom.llm.projection_forest import Forest
 
 
@@ -51,6 +51,31 @@ def test_on_clustered_vectors_the_trees_rule_out_most_rows():
     assert np.mean([len(forest.candidates(query)) for query in vectors[::100]]) < 800
 
 
+def test_on_clustered_vectors_a_saved_index_sends_queries_to_few_regions(spark, tmp_path):
+    random = np.random.default_rng(3)
+    vectors = random.standard_normal((100, 16)).repeat(40, 0) + random.normal(0, 0.05, (4000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = vector_table(spark, list(enumerate(vectors)))
+    build_index(table, k=10, shard_vectors=125, max_sample=1000).write.parquet(f"{tmp_path}/index")
+    index, asked = spark.read.parquet(f"{tmp_path}/index"), table.where("vec_id % 20 = 0")
+
+    forests = index.where("region IS NOT NULL").collect()
+    held = [Forest.from_bytes(row.trees).ids for row in forests]
+    assert sorted(np.concatenate(held)) == list(range(4000))
+    assert max(map(len, held)) < 2 * 125 and len({row.region for row in forests}) == 32
+    assert route_queries(index, asked).count() <= 200 * 32 / 4
+    assert_good_answer(search(index, asked, k=10, block_queries=15), vectors, 10)
+
+
+def test_equal_vectors_share_a_region_but_not_a_shard(spark):
+    rows = [(n, [1, 2]) for n in range(300)] + [(n, [n, 1, 1]) for n in (300, 301)]
+    table = vector_table(spark, rows)
+    index = build_index(table, k=2, shard_vectors=50)
+    assert index.where("dimensions = 2 AND region = 0").count() == 6
+    answer = search(index, table.where("vec_id IN (1, 300)"), k=2)
+    assert tuples_of(answer) == [(1, 1, 0, 5), (1, 2, 2, 5), (300, 1, 301, 300 * 301 + 2)]
+
+
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf]]
     rows = [(0, [1, 0]), (3, [2, 5]), (2, [2, 5]), (2, [2, 5]), (1, [-1, 0]), (1, [-3, 0])]

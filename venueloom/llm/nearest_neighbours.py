@@ -1,64 +1,77 @@
 """Approximate search for the largest inner products, over forests of random-projection trees.
 
-Vectors are dealt at random into shards of bounded size, so no cluster of equal vectors makes one
-large, and each shard grows a forest. Blocks of queries visit every shard, where the forest names
-candidates that are reranked exactly. The shards' best are then merged per query.
+A crown tree, grown on a sample, cuts the space into regions. A region's vectors are dealt into
+shards of bounded size, so no crowd of equal vectors makes one large, and each shard grows a forest.
+Blocks of queries visit the shards of their nearest regions, where the forest names candidates that
+are reranked exactly. The shards' best are then merged per query.
+
+How many regions a query visits is measured on the data: a few where vectors form clusters, and
+nearly all where they point every way alike.
 """
 
+from collections.abc import Iterator, Mapping
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venueloom.llm import batches
-from venueloom.llm.projection_forest import Forest
+from venueloom.llm.projection_forest import Crown, Forest
 from venueloom.operators.hot_keys import first_rows
-from venueloom.session import measured
+from venueloom.session import measured, passing_steps
 
 SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 2048
+MAX_SAMPLE = 32_768
+# Sampled vectors whose true neighbours, among all rows, show how many regions a query must visit.
+CROWN_PROBES = 256
+# The part of all missed neighbours that may lie in regions that their query does not visit.
+CROWN_MISSES = 0.2
 
-_VISIT = ["dimensions", "shard", "block"]
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    """Distinct rows with an id and a vector that is finite throughout and not zero."""
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    not_zero = F.exists("embedding", lambda value: value != 0)
-    distinct = rows.where(F.col("vec_id").isNotNull() & finite & not_zero).distinct()
-    return measured(distinct.withColumn("dimensions", F.size("embedding")))
-
-
-def _dealt(rows: DataFrame, name: str, per_part: int) -> tuple[DataFrame, int]:
-    parts = batches.parts_for(rows.count(), per_part)
-    part = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int")
-    return rows.withColumn(name, part), parts
-
-
-def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), values.reshape(len(rows), -1)
+_REGION = ["dimensions", "region"]
+_SHARD = [*_REGION, "shard"]
+_VISIT = [*_SHARD, "block"]
+_INDEX = "dimensions int, region int, shard int, trees binary"
 
 
+@passing_steps()
 def build_index(
-    vectors: DataFrame, k: int = 20, recall: float = 0.95, shard_vectors: int = SHARD_VECTORS
+    vectors: DataFrame,
+    k: int = 20,
+    recall: float = 0.95,
+    shard_vectors: int = SHARD_VECTORS,
+    max_sample: int = MAX_SAMPLE,
 ) -> DataFrame:
-    """From (`vec_id`, `embedding`), a table with a `forest` per shard that can be saved and reused.
+    """From (`vec_id`, `embedding`), a table of `trees` that can be saved and reused.
 
-    Each forest sets how far it searches by brute-forcing a few of its own vectors (`PROBES`), to
-    find `recall` of the `k` nearest. Every row is indexed, a repeated one once, except those with a
-    null id or with a vector that is null, zero, or has a null or non-finite component.
+    It has a forest per `region` and `shard`, and, where both are null, the crown, which is grown on
+    at most `max_sample` rows. Each sets how far it searches by brute-forcing a few stored vectors,
+    so that together they find `recall` of the `k` nearest. Every row is indexed, a repeated one
+    once, except those with a null id or with a vector that is null, zero, or has a null or
+    non-finite component. An empty table gives an empty index, and other columns are ignored.
     """
 
-    def grow(rows: pa.Table) -> pa.Table:
-        forest = Forest.grow(*_arrays(rows), k, recall)
-        return rows.select(_VISIT[:2])[:1].append_column("forest", pa.array([forest.to_bytes()]))
+    def grow(shard: pa.Table) -> pa.Table:
+        forest = Forest.grow(*_arrays(shard), k, recall / crown_recall)
+        return shard.select(_SHARD)[:1].append_column("trees", pa.array([forest.to_bytes()]))
+
+    def place(embeddings: pa.Array) -> batches.Columns:
+        regions = np.zeros(len(embeddings), np.int32)
+        for crown, places, own in _by_crown(embeddings, crowns):
+            regions[places] = crown.homes(own)
+        return {"region": regions}
 
-    dealt, _ = _dealt(_usable(vectors), "shard", shard_vectors)
-    by_shard = dealt.groupBy("dimensions", "shard")
-    return measured(by_shard.applyInArrow(grow, "dimensions int, shard int, forest binary"))
+    rows, crown_recall = measured(_usable(vectors)), 1 - CROWN_MISSES * (1 - recall)
+    crowns = _grow_crowns(rows, k, crown_recall, shard_vectors, max_sample)
+    placed = batches.with_computed(rows, F.col("embedding"), place, "region int")
+    dealt = placed.join(_parts_by_region(placed, shard_vectors, "shards"), _REGION)
+    by_shard = dealt.withColumn("shard", _own_part("shards")).groupBy(_SHARD)
+    stored = [{"dimensions": size, "trees": crown.to_bytes()} for size, crown in crowns.items()]
+    above = pa.Table.from_pylist(stored, batches.arrow_schema(_INDEX))
+    trees = by_shard.applyInArrow(grow, _INDEX).union(rows.sparkSession.createDataFrame(above))
+    return measured(trees, lasting=True)
 
 
 def search(
@@ -79,7 +92,7 @@ def search(
     def visit(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
         if len(shard) and len(block):
-            forest = Forest.from_bytes(shard["forest"][0].as_py())
+            forest = Forest.from_bytes(shard["trees"][0].as_py())
             for query_id, query in zip(*_arrays(block)):
                 rows = np.arange(len(forest.ids)) if exhaustive else forest.candidates(query)
                 best, scores = forest.rerank(query, query_id, rows, k)
@@ -90,19 +103,119 @@ def search(
 
     ddl = "query_id long, vec_id long, score double"
     schema = batches.arrow_schema(ddl)
-    dealt, blocks = _dealt(_usable(queries), "block", block_queries)
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-    hosts = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    guests = dealt.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard))))
+    forests = index.where(F.col("region").isNotNull())
+    routed = route_queries(index, queries, exhaustive)
+    blocks = _parts_by_region(routed, block_queries, "blocks")
+    hosts = forests.join(blocks, _REGION).withColumn("block", _every_part("blocks"))
+    shards = forests.groupBy(_REGION).agg((F.max("shard") + 1).alias("shards"))
+    guests = routed.join(blocks.join(shards, _REGION), _REGION).select(
+        *routed.columns, _own_part("blocks").alias("block"), _every_part("shards").alias("shard")
+    )
     found = hosts.groupBy(_VISIT).cogroup(guests.groupBy(_VISIT)).applyInArrow(visit, ddl)
     pairs = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = first_rows(pairs, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def route_queries(index: DataFrame, queries: DataFrame, exhaustive: bool = False) -> DataFrame:
+    """Each usable query once for every `region` that it visits."""
+
+    def route(embeddings: pa.Array) -> batches.Columns:
+        regions = [[0]] * len(embeddings)
+        for crown, places, own in _by_crown(embeddings, crowns):
+            for place, query in zip(places, own):
+                regions[place] = crown.route(query, exhaustive)
+        return {"regions": regions}
+
+    # All crowns together have fewer planes than their sample had vectors.
+    stored = index.where(F.col("region").isNull()).collect()
+    crowns = {row.dimensions: Crown.from_bytes(row.trees) for row in stored}
+    asked = _usable(queries)
+    routed = batches.with_computed(asked, F.col("embedding"), route, "regions array<int>")
+    return measured(routed).select(*asked.columns, F.explode("regions").alias("region"))
+
+
 def measure_recall(index: DataFrame, queries: DataFrame, k: int = 20) -> float:
     """The share of the exact answer that the search finds; 1 if there is nothing to find."""
     exact = search(index, queries, k, exhaustive=True).select("query_id", "vec_id")
     matched = exact.join(search(index, queries, k), ["query_id", "vec_id"], "left")
     wanted, found = matched.agg(F.count("*"), F.count("rank")).first()
     return found / wanted if wanted else 1.0
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    """Distinct rows with an id and a vector that is finite throughout and not zero."""
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+    not_zero = F.exists("embedding", lambda value: value != 0)
+    distinct = rows.where(F.col("vec_id").isNotNull() & finite & not_zero).distinct()
+    return distinct.withColumn("dimensions", F.size("embedding"))
+
+
+def _parts_by_region(rows: DataFrame, per_part: int, name: str) -> DataFrame:
+    parts = F.ceil(F.count("*") / per_part).cast("int")
+    return measured(rows.groupBy(_REGION).agg(parts.alias(name)))
+
+
+def _own_part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "embedding"), parts).cast("int")
+
+
+def _every_part(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+
+def _arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    rows = pa.table(rows).sort_by("vec_id")
+    values = rows["embedding"].combine_chunks().flatten().to_numpy()
+    return rows["vec_id"].to_numpy(), values.reshape(len(rows), -1)
+
+
+def _by_crown(
+    embeddings: pa.Array, crowns: Mapping[int, Crown]
+) -> Iterator[tuple[Crown, np.ndarray, np.ndarray]]:
+    """Each crown with the places and values of the vectors of its length."""
+    lengths = embeddings.value_lengths().to_numpy()
+    for dimensions, crown in crowns.items():
+        places = np.flatnonzero(lengths == dimensions)
+        yield crown, places, embeddings.take(places).flatten().to_numpy().reshape(-1, dimensions)
+
+
+def _grow_crowns(
+    rows: DataFrame, k: int, recall: float, shard_vectors: int, max_sample: int
+) -> dict[int, Crown]:
+    """A crown for each length of vector that fills several shards; the others have one region."""
+    total, crowns = max(rows.count(), 1), {}
+    turn = F.pmod(F.xxhash64("embedding", "vec_id"), F.lit(total))
+    sample = rows.where(turn < max_sample).orderBy(turn, "vec_id").limit(max_sample).toArrow()
+    lengths = sample["dimensions"].to_numpy()
+    for dimensions in np.unique(lengths).tolist():
+        own = sample.filter(lengths == dimensions)
+        regions = batches.parts_for(total * len(own) // len(sample), shard_vectors)
+        if regions > 1:
+            crown = Crown.grow(_arrays(own)[1], regions)
+            alike = rows.where(F.col("dimensions") == dimensions)
+            needs = _regions_needed(crown, alike, own[:CROWN_PROBES], k)
+            enough = np.quantile(needs or [1], recall, method="higher")
+            crowns[dimensions] = replace(crown, regions_to_visit=int(enough))
+    return crowns
+
+
+def _regions_needed(crown: Crown, rows: DataFrame, probes: pa.Table, k: int) -> list[int]:
+    """For each true neighbour of each probe, how many regions a search visits to meet it."""
+
+    def nearest(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in stream:
+            ids, vectors = _arrays(batch)
+            scores = np.where(probe_ids[:, None] == ids, -np.inf, probe_vectors @ vectors.T)
+            best = np.argpartition(-scores, min(k, len(ids)) - 1)[:, :k]
+            probe, row = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+            homes = crown.homes(vectors)
+            found = {"probe": probe, "region": homes[row], "score": scores[probe, row]}
+            yield pa.record_batch(found).filter(ids[row] != probe_ids[probe])
+
+    probe_ids, probe_vectors = _arrays(probes)
+    met = batches.in_small_batches(rows).mapInArrow(nearest, "probe long, region int, score double")
+    neighbours = first_rows(met, ["probe"], [F.desc("score"), "region"], k, "rank")
+    routes = [crown.route(probe, exhaustive=True) for probe in probe_vectors]
+    return [routes[row.probe].index(row.region) + 1 for row in neighbours.collect()]

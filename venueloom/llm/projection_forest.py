@@ -1,4 +1,4 @@
-"""A forest of random-projection trees over one shard of vectors, searched by inner product."""
+"""Random-projection trees searched by inner product: a forest per shard, and a crown over all."""
 
 import heapq
 import io
@@ -13,10 +13,24 @@ TREES = 16
 LEAF_SIZE = 128
 # Stored vectors that stand in for queries when a forest works out how far it must search.
 PROBES = 64
+# A crown has at least this many different sampled vectors in each of its regions.
+REGION_SAMPLE = 8
+
+
+class _Stored:
+    """Fields that are arrays or numbers, as one cell of a table."""
+
+    def to_bytes(self) -> bytes:
+        np.savez(buffer := io.BytesIO(), **vars(self))
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, stored: bytes):
+        return cls(**np.load(io.BytesIO(stored)))
 
 
 @dataclass(frozen=True)
-class Forest:
+class Forest(_Stored):
     """Balanced trees: node `n` has children `2n` and `2n + 1`, and each halves its rows.
 
     `planes` holds each inner node's unit normal and, last, its offset. `rows` lists each tree's
@@ -33,25 +47,15 @@ class Forest:
     def grow(cls, ids: np.ndarray, vectors: np.ndarray, k: int, recall: float) -> "Forest":
         """A forest that finds about `recall` of the `k` nearest; `ids` must ascend."""
         random = np.random.default_rng(len(ids))
-        # One more coordinate makes all norms equal, so the nearest point has the largest product.
-        scaled = vectors / np.linalg.norm(vectors, axis=1).max()
-        lift = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
-        points = np.column_stack([scaled, lift]).astype(np.float32)
-        planes, rows = zip(*(_grow_tree(points, random) for _ in range(TREES)))
+        points = _lifted(vectors, np.linalg.norm(vectors, axis=1).max())
+        depth = max(math.ceil(math.log2(len(points) / LEAF_SIZE)), 0)
+        planes, rows = zip(*(_grow_tree(points, depth, random) for _ in range(TREES)))
         forest = cls(ids, vectors, np.stack(planes), np.stack(rows), 0)
         probes = random.permutation(len(ids))[:PROBES]
         needs = [need for row in probes for need in forest._leaves_needed(row, k)]
         enough = np.quantile(needs or [1], recall, method="higher")
         return replace(forest, leaves_to_read=int(enough))
 
-    def to_bytes(self) -> bytes:
-        np.savez(buffer := io.BytesIO(), **vars(self))
-        return buffer.getvalue()
-
-    @classmethod
-    def from_bytes(cls, stored: bytes) -> "Forest":
-        return cls(**np.load(io.BytesIO(stored)))
-
     def candidates(self, query: np.ndarray) -> np.ndarray:
         """The rows in the most promising leaves, ascending."""
         is_met = np.zeros(len(self.ids), bool)
@@ -72,17 +76,10 @@ class Forest:
         return rows[best], scores[best]
 
     def _leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The leaves of all trees from one queue, by the squared margins crossed to reach them."""
-        point = np.append(query / np.linalg.norm(query), [0, -1]).astype(np.float32)
-        trees, leaves, _ = self.planes.shape
-        queue = [(0.0, tree, 1) for tree in range(trees)]
-        while queue:
-            cost, tree, node = heapq.heappop(queue)
-            while node < leaves:
-                margin = float(self.planes[tree, node].dot(point))
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            first = (node - leaves) * len(self.ids)
+        """The rows of each leaf, the most promising leaf first."""
+        leaves = self.planes.shape[1]
+        for tree, leaf in _nearest_leaves(self.planes, query):
+            first = leaf * len(self.ids)
             yield self.rows[tree, first // leaves : (first + len(self.ids)) // leaves]
 
     def _leaves_needed(self, row: int, k: int) -> list[int]:
@@ -99,9 +96,63 @@ class Forest:
         return needs
 
 
-def _grow_tree(points: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class Crown(_Stored):
+    """One tree above the forests. Its leaves are the regions by which vectors are stored."""
+
+    planes: np.ndarray
+    radius: float
+    regions_to_visit: int
+
+    @classmethod
+    def grow(cls, sample: np.ndarray, regions: int) -> "Crown":
+        """A crown with at least so many regions, if the sample allows; a search visits them all."""
+        sample = np.unique(sample, axis=0)
+        radius = np.linalg.norm(sample, axis=1).max()
+        deepest = max(math.floor(math.log2(len(sample) / REGION_SAMPLE)), 0)
+        depth = min(math.ceil(math.log2(regions)), deepest)
+        planes, _ = _grow_tree(_lifted(sample, radius), depth, np.random.default_rng(len(sample)))
+        return cls(planes, radius, len(planes))
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """The region of each vector."""
+        points, nodes = _lifted(vectors, self.radius), np.ones(len(vectors), np.int32)
+        for _ in range(len(self.planes).bit_length() - 1):
+            planes = self.planes[nodes]
+            nodes = 2 * nodes + (np.einsum("ij,ij->i", points, planes[:, :-1]) > planes[:, -1])
+        return nodes - len(self.planes)
+
+    def route(self, query: np.ndarray, exhaustive: bool = False) -> list[int]:
+        """The regions that a query visits, the most promising first."""
+        regions = (leaf for _, leaf in _nearest_leaves(self.planes[None], query))
+        return list(regions if exhaustive else islice(regions, int(self.regions_to_visit)))
+
+
+def _lifted(vectors: np.ndarray, radius: float) -> np.ndarray:
+    """One more coordinate makes all norms equal, so the nearest point has the largest product."""
+    scaled = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), radius)
+    lift = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
+    return np.column_stack([scaled, lift]).astype(np.float32)
+
+
+def _nearest_leaves(planes: np.ndarray, query: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The leaves of all trees from one queue, by the squared margins crossed to reach them."""
+    point = np.append(query / np.linalg.norm(query), [0, -1]).astype(np.float32)
+    trees, leaves, _ = planes.shape
+    queue = [(0.0, tree, 1) for tree in range(trees)]
+    while queue:
+        cost, tree, node = heapq.heappop(queue)
+        while node < leaves:
+            margin = float(planes[tree, node].dot(point))
+            node = 2 * node + (margin > 0)
+            heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
+        yield tree, node - leaves
+
+
+def _grow_tree(
+    points: np.ndarray, depth: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
     """Split all nodes of a level at once, each along the line through two of its own points."""
-    depth = max(math.ceil(math.log2(len(points) / LEAF_SIZE)), 0)
     planes = np.zeros((1 << depth, points.shape[1] + 1), np.float32)
     rows = np.arange(len(points), dtype=np.int32)
     for nodes in 1 << np.arange(depth):
