@@ -33,7 +33,11 @@ def found_in(text, identifiers=secret_scan.IDENTIFIERS):
         ("AKIA" + "A" * 11 + " AKIA" + "A" * 12, [("access", "AKIA" + "A" * 12)]),
         (f"Authorization: Bearer {KEY}", [("novel", KEY)]),
         (f"key {KEY}\nkey {KEY}", [("novel", KEY)] * 2),
+        (f"credentials: >\n  {KEY}", [("novel", KEY)]),
+        (f"postgres://app:{KEY}@db.example/main", [("novel", KEY)]),
+        (f"https://shop.example:8080/{KEY}", []),
         (f"The parcel number is {KEY}", []),
+        (f"We sent you the key.\n{KEY} is the parcel number.", []),
         (f"{CODE}key = getUserPasswordFromEnvironment()", []),
         ("key: your_api_key_here_1234567890", []),
         ("key: xxxxxxxxxxxxxxxxxxxxxxx1", []),
@@ -44,6 +48,20 @@ def test_formats_and_incompressible_strings_are_found(text, expected):
     assert found_in(text) == expected
 
 
+@pytest.mark.parametrize(
+    ("opening", "joint"),
+    [
+        ("Authorization: Bearer ", "."),
+        ("-----BEGIN PRIVATE KEY-----\n", "\n"),
+        ("  -----BEGIN RSA PRIVATE KEY-----\r\n  ", "\r\n  "),
+    ],
+)
+def test_every_part_of_a_dotted_or_wrapped_secret_is_found(opening, joint):
+    parts = [base64.b64encode(Random(n).randbytes(48)).decode() for n in range(3)]
+    text = f"{opening}{joint.join(parts)}\n\nThe parcel number is {KEY}"
+    assert found_in(text) == [("novel", part) for part in parts]
+
+
 def test_random_keys_are_reported_and_composed_identifiers_are_not():
     random = Random(1)
     keys = [base64.b64encode(random.randbytes(15 + n % 45)).decode() for n in range(200)]

@@ -2,7 +2,7 @@
 
 An identifier or a path reuses words that the compressor has seen, in its dictionary or in the text
 around it, and so adds few bytes. A key is new in every character. Strings that are that novel and
-follow a sensitive word are reported.
+stand in a sensitive context are reported.
 """
 
 import re
@@ -34,6 +34,12 @@ KINDS = (*FORMATS, NOVEL)
 SENSITIVE_WORDS = "(?i:auth|bearer|cookie|credential|key|passphrase|passw|pwd|secret|session|token)"
 REACH = 40
 CANDIDATE = r"[A-Za-z0-9+/_~-]{16,}=*"
+# Or it begins the line after a private key's header, or after a sensitive name that awaits a value.
+_ANNOUNCED = rf"""(?:PRIVATE KEY-----|{SENSITIVE_WORDS}\w*["']? *[:=][ (|>\\-]*)\r?\n[ \t"']*\Z"""
+# Or it is the password of a URL, between this and an @.
+_URL_USER = r"://[^\s/:@]*:"
+# Or just this parts it from the last candidate, as in a dotted token or a wrapped key.
+_JOINT = re.compile(r"[.\\]|\r?\n[ \t]*")
 # Characters on either side of a candidate that the compressor sees before it.
 SURROUNDINGS = 256
 MIN_NOVELTY = 0.8
@@ -90,7 +96,7 @@ class Scanner:
             for row, text in _texts_with(pattern, texts):
                 matches = re.finditer(pattern, text, re.ASCII)
                 spans[row] += [Span(kind, *m.span(1)) for m in matches if len(m[1]) >= MIN_LENGTH]
-        for row, text in _texts_with(SENSITIVE_WORDS, texts):
+        for row, text in _texts_with(f"{SENSITIVE_WORDS}|{_URL_USER}", texts):
             reported = {(span.start, span.end) for span in spans[row]}
             spans[row] += [
                 Span(NOVEL, start, end)
@@ -134,10 +140,23 @@ def _texts_with(pattern: str, texts: pa.Array) -> Iterator[tuple[int, str]]:
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
     """Long strings in a sensitive context that mix letters and digits, or change case inside."""
+    last_end = None
     for match in re.finditer(CANDIDATE, text):
-        lead = text[max(match.start() - REACH, 0) : match.start()].rpartition("\n")[2]
-        if re.search(SENSITIVE_WORDS, lead) and re.search(r"[a-z][A-Z]|[A-Za-z]\d", match[0]):
-            yield match.span()
+        start, end = match.span()
+        if re.search(r"[a-z][A-Z]|[A-Za-z]\d", match[0]):
+            continues = last_end is not None and _JOINT.fullmatch(text, last_end, start)
+            if continues or _is_sensitive(text, start, end):
+                last_end = end
+                yield start, end
+
+
+def _is_sensitive(text: str, start: int, end: int) -> bool:
+    lead = text[max(start - REACH, 0) : start]
+    return bool(
+        re.search(SENSITIVE_WORDS, lead.rpartition("\n")[2])
+        or re.search(_ANNOUNCED, lead)
+        or (text.startswith("@", end) and re.search(rf"{_URL_USER}\Z", lead))
+    )
 
 
 def find_secrets(
