@@ -30,6 +30,8 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A table has at most 1,200 month folders, and listing one is not worth a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs have many stages and streams repeat theirs; these let generated code be compiled once.
     "spark.sql.codegen.cache.maxEntries": "2000",

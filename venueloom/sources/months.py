@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venueloom.functions.dates import Horizon
-from venueloom.session import task_count
 
 MONTH = "event_month"
 
@@ -19,12 +18,15 @@ def month_of(day: Column) -> Column:
 
 
 def laid_out(days: DataFrame) -> DataFrame:
-    """The rows with their `MONTH`, in sorted ranges that are even however busy one month is."""
-    order = [MONTH, "hotel_id", "event_date"]
+    """The rows with their `MONTH`, gathered by it and sorted for writing.
+
+    Rebalancing splits a busy month over many tasks, as ranges would, but without computing the rows
+    a second time for a sample.
+    """
     return (
         days.withColumn(MONTH, month_of(F.col("event_date")))
-        .repartitionByRange(task_count(days.sparkSession), *order, F.xxhash64(*days.columns))
-        .sortWithinPartitions(*order)
+        .hint("rebalance", MONTH)
+        .sortWithinPartitions(MONTH, "hotel_id", "event_date")
     )
 
 
