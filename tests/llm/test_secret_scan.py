@@ -92,7 +92,7 @@ def formats_by_hand(text):
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in [*rules, ("hex", "[0-9a-f]+", 0, 32)]
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -106,3 +106,13 @@ def test_the_report_equals_matching_each_format_by_hand(spark, sample, sample_te
     reported = [row[:-1] for row in tuples_of(queries.secret_spans(spark, sample))]
     assert reported == sorted((n, *formats_by_hand(text)) for n, text in sample_texts.items())
     assert any(row[1] for row in reported)
+
+
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    docs = documents(spark, [(1, f'🎉 Token = "{HEX}"'), (2, f"secret: {KEY}"), (3, None)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.secret_spans(spark, str(tmp_path))
+    assert tuples_of(report, "doc_id", "spans", "base_sha256") == [
+        (doc_id, spans, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, spans in enumerate(["assign:2:43,hex:11:43", "assign:0:28", ""], 1)
+    ]

@@ -171,7 +171,8 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")
 
     by_format = F.filter("spans", lambda span: span.kind != secret_scan.NOVEL)
-    return secret_scan.find_secrets(read_table(spark, source_dir, "documents")).select(
+    docs = read_table(spark, source_dir, "documents")
+    return secret_scan.find_secrets(docs, whole_matches=True).select(
         "doc_id",
         *(count_of(kind).alias(f"n_{kind}") for kind in secret_scan.FORMATS),
         F.sha2(listed(by_format), 256).alias("base_sha256"),

@@ -6,6 +6,7 @@ stand in a sensitive context are reported.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from venueloom.llm import batches
 
-# Formats that are always reported, by kind; the span is the pattern's one group.
+# Formats that are always reported, by kind; the secret itself is the pattern's one group.
 FORMATS = {
     "assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
     r"([A-Za-z0-9+/_.=-]+)",
@@ -90,14 +91,17 @@ class Scanner:
         self._compressor = zstandard.ZstdCompressor(19, primer, write_content_size=False)
         self._min_novelty = min_novelty
 
-    def scan(self, texts: pa.Array) -> list[list[Span]]:
+    def scan(self, texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
         spans: list[list[Span]] = [[] for _ in range(len(texts))]
+        values: dict[int, set[tuple[int, int]]] = defaultdict(set)
         for kind, pattern in FORMATS.items():
             for row, text in _texts_with(pattern, texts):
-                matches = re.finditer(pattern, text, re.ASCII)
-                spans[row] += [Span(kind, *m.span(1)) for m in matches if len(m[1]) >= MIN_LENGTH]
+                for match in re.finditer(pattern, text, re.ASCII):
+                    if len(match[1]) >= MIN_LENGTH:
+                        spans[row].append(Span(kind, *match.span(0 if whole_matches else 1)))
+                        values[row].add(match.span(1))
         for row, text in _texts_with(f"{SENSITIVE_WORDS}|{_URL_USER}", texts):
-            reported = {(span.start, span.end) for span in spans[row]}
+            reported = values[row]
             spans[row] += [
                 Span(NOVEL, start, end)
                 for start, end in _candidates(text)
@@ -160,17 +164,22 @@ def _is_sensitive(text: str, start: int, end: int) -> bool:
 
 
 def find_secrets(
-    docs: DataFrame, identifiers: Sequence[str] = IDENTIFIERS, min_novelty: float = MIN_NOVELTY
+    docs: DataFrame,
+    identifiers: Sequence[str] = IDENTIFIERS,
+    min_novelty: float = MIN_NOVELTY,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `spans`: the kind, start and end of each secret, in code points, the end excluded.
 
     Spans are ordered by start, then as in `KINDS`, and those of different kinds may overlap. Texts
     of any length are scanned whole; a null or empty one has no spans. Repeated rows all come back,
     and a column `spans` is replaced. Add a code base's own words to `identifiers` to quiet it.
+
+    The span of an assignment is its value; with `whole_matches` it begins at the sensitive name.
     """
 
     def scan(texts: pa.Array) -> batches.Columns:
-        return {"spans": Scanner(identifiers, min_novelty).scan(texts)}
+        return {"spans": Scanner(identifiers, min_novelty).scan(texts, whole_matches)}
 
     return batches.with_computed(docs, batches.valid_text(), scan, SPANS)
 
