@@ -24,13 +24,21 @@ from venueloom.jobs import all_jobs, plain_sql
 from venueloom.plans.demand.staging import UNREADABLE_RECORDS
 from venueloom.schemas import CALENDAR, ENQUIRIES, EVENTS, HOTELS, STAGING, UPLOADS
 from venueloom.sources.tables import Source
+from venueloom.sources.uploads import read_files
 from venueloom.sources.warehouse import Warehouse
 from venueloom.streaming import keyed_table
 from venueloom.streaming.demand import stream_upsert_events
 from venueloom.streaming.enquiries import stream_enquiry_pace, stream_quote_enquiries
 from venueloom.streaming.event_files import MANIFEST, stream_event_files, stream_sheets_to_calendar
 from venueloom.streaming.keyed_table import KeyedTable
-from venueloom.streaming.runner import CannotFollowError, arrivals
+from venueloom.streaming.runner import (
+    CannotFollowError,
+    arrivals,
+    catch_up,
+    files_per_batch,
+    in_batches,
+    resumable,
+)
 from venueloom.streaming.timers import FIRED, TIMERS, stream_sla_timers
 
 STREAMED = (STAGING, ENQUIRIES, UPLOADS)
@@ -256,6 +264,24 @@ def test_dropped_sheets_reach_the_calendar_in_any_order_and_despite_a_stop(
         all_jobs()["stream_demand_calendar"](spark, folder, output.root)
 
 
+def test_a_backlog_of_small_sheets_needs_no_more_batches_than_asked_for(spark, output, tmp_path):
+    watched = tmp_path / "watched"
+    watched.mkdir()
+    for name in ["_hidden", *range(600)]:
+        (watched / f"{name}_demand_events.csv").write_text("hotel_code\nLAKE")
+    uploads, sizes = read_files(in_batches(spark, str(watched), 2), str(watched)), []
+    catch_up(resumable(uploads, output, "sizes", lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [300, 300]
+
+
+@pytest.mark.parametrize(
+    ("files", "total_bytes", "batches", "expected"),
+    [(0, 0, 2, 1), (4, 40, 3, 1), (90_000, 10**9, 2, 45_000), (90_000, 90_000 * 2**27, 2, 256)],
+)
+def test_a_batch_is_bounded_by_its_bytes(files, total_bytes, batches, expected):
+    assert files_per_batch(files, total_bytes, batches) == expected
+
+
 def test_a_sheet_saved_over_an_imported_one_is_not_passed_over(spark, empty, output, tmp_path):
     sheet = tmp_path / "watched" / "LAKE_demand_events.csv"
     sheet.parent.mkdir()

@@ -39,6 +39,10 @@ class Location:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def entry_count(self) -> int:
+        """How many `names` a folder has, without fetching each of them from the JVM."""
+        return len(self._system.globStatus(self._path.suffix("/[^_.]*")) or ())
+
     def date_in_name_order(self) -> None:
         """Give a folder's entries modification times a second apart, ascending with their names."""
         entries = sorted(self._system.listStatus(self._path), key=lambda e: e.getPath().getName())

@@ -14,11 +14,12 @@ from venueloom.sources.warehouse import Warehouse, tag_for
 # A whole table is taken in at least this many batches, so that a stop loses only part of the work.
 MIN_BATCHES = 2
 
-# The most that one batch reads, however long the backlog.
-_MAX_FILES_PER_BATCH = 256
+# About the most that one batch reads, however long the backlog.
+_MAX_BYTES_PER_BATCH = 2**35
 
 # Small enough that a batch of a single-file table is shared among many tasks.
 _BYTES_PER_PIECE = 2**21
+_MAX_PIECES_PER_BATCH = 256
 
 _ARRIVAL_ORDER = {
     STAGING: ("loaded_at", "row_id"),
@@ -55,11 +56,23 @@ def arrivals(source: Source, table: Table, output: Warehouse, batches: int) -> D
     return in_batches(spark, newest, batches).schema(table.ddl).parquet(path)
 
 
+def files_per_batch(files: int, total_bytes: int, batches: int) -> int:
+    """How many files a batch takes, so that a backlog needs at least so many batches.
+
+    Every batch scans the tables that it merges into, so only bytes call for more batches: however
+    many small files are waiting, they share those scans.
+    """
+    fitting = files * _MAX_BYTES_PER_BATCH // max(total_bytes, 1)
+    return max(min(files // batches, fitting), 1)
+
+
 def in_batches(spark: SparkSession, folder: str, batches: int) -> DataStreamReader:
     """A reader of files that needs at least so many batches for those now in a folder."""
-    share = max(len(Location(spark, folder).names()) // batches, 1)
+    waiting = Location(spark, folder)
+    files = waiting.entry_count()
+    share = files_per_batch(files, waiting.size() if files else 0, batches)
     return (
-        spark.readStream.option("maxFilesPerTrigger", min(share, _MAX_FILES_PER_BATCH))
+        spark.readStream.option("maxFilesPerTrigger", share)
         # By default Spark would pass over a file that is a week older than the newest.
         .option("maxFileAge", "36500d")
     )
@@ -90,7 +103,7 @@ def _update_log(source: Source, table: Table, output: Warehouse, log: str, batch
             )
         new_rows = new_rows.exceptAll(delivered)
     batch_bytes = sum(Location(spark, part).size() for part in parts) // batches
-    pieces = batches * min(batch_bytes // _BYTES_PER_PIECE + 1, _MAX_FILES_PER_BATCH)
+    pieces = batches * min(batch_bytes // _BYTES_PER_PIECE + 1, _MAX_PIECES_PER_BATCH)
     tag = f"{states[-1]}-{len(output.current_folders(log))}"
     output.append(log, new_rows.repartitionByRange(pieces, *_ARRIVAL_ORDER[table]), tag)
     # Spark takes up files by their modification time.
