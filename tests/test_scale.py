@@ -31,6 +31,7 @@ from venueloom.schemas import CALENDAR, HOTELS, STAGING
 from venueloom.sources import menu_policy, sheets
 from venueloom.sources.tables import Source
 from venueloom.sources.warehouse import Warehouse
+from venueloom.streaming.keyed_table import KeyedTable
 
 # Between them these use every operator that meets a hot hotel, day, event, load, pool or dish.
 JOBS_WITH_HOT_KEYS = (
@@ -154,6 +155,20 @@ def test_the_next_row_id_comes_from_the_last_write_alone(spark, output):
     assert next_row_id(output) == 8
 
 
+def test_a_keyed_table_reads_only_the_columns_that_are_asked_for(spark, output, as_on_a_cluster):
+    def rows(keys, value):
+        return spark.createDataFrame([(n, value, "") for n in keys], "n int, v int, notes string")
+
+    table = KeyedTable(output, "values", ["n"], rows([0, 1], -1))
+    for batch_id, keys in enumerate([[1, 2, None], [2, 3], [3, None]]):
+        table.apply(batch_id, rows(keys, batch_id))
+    whole, picked = table.read().drop("notes"), table.read(rows([0, 2], 0)).drop("notes")
+    assert sorted(whole.collect(), key=str) == [(0, -1), (1, 0), (2, 1), (3, 2), (None, 2)]
+    assert sorted(picked.collect()) == [(0, -1), (2, 1)]
+    for read in (whole, picked):
+        assert not re.search("ReadSchema: .*notes", plan_text(read))
+
+
 def plan_of(spark, name, folder):
     return plan_text(all_jobs()[name](spark, folder))
 

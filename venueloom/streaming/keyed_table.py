@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venueloom.sources.warehouse import Warehouse
-from venueloom.streaming.runner import batch_tag
+from venueloom.streaming.runner import batch_of, batch_tag
 
 # Change sets that may pile up before they are folded into the table.
 FOLD_AFTER = 16
 
+_MARKS = ("batch_id", "deleted")
+
 
 class KeyedTable:
     """A written table plus the change sets of the latest batches, in `<name>_updates`.
@@ -39,20 +41,49 @@ class KeyedTable:
         `matching` picks the rows with its keys. That is done first, so that a small batch filters
         the table as it is scanned and never shuffles it. `in_months` names their partitions.
         """
-
-        def picked(name: str) -> DataFrame:
-            rows = self._output.read(name, in_months=in_months)
-            return rows if matching is None else rows.join(matching, self._key, "left_semi")
-
-        table = picked(self.name).select(self._columns)
-        if not self._output.has(self._updates):
-            return table
-        updates = picked(self._updates)
-        if before_batch is not None:
-            updates = updates.where(F.col("batch_id") < before_batch)
-        last = F.max_by(F.struct("deleted", *table.columns), "batch_id").alias("last")
-        current = updates.groupBy(self._key).agg(last).select("last.*").where(~F.col("deleted"))
-        return current.drop("deleted").unionByName(table.join(updates, self._key, "left_anti"))
+        table = self._output.read(self.name, in_months=in_months).select(self._columns)
+        batch_ids = [n for n in self._batch_ids() if before_batch is None or n < before_batch]
+        if not batch_ids:
+            return table if matching is None else self._picked(table, matching)
+        updates = self._output.read(self._updates, in_months=in_months)
+        updates = updates.where(F.col("batch_id") <= batch_ids[-1]).select(*self._columns, *_MARKS)
+        table = table.withColumns({"batch_id": F.lit(-1), "deleted": F.lit(False)})
+        if matching is None:
+            rows = self._overlaid(table, updates, batch_ids)
+        else:
+            rows = self._latest(self._picked(table.unionByName(updates), matching))
+        return rows.where(~F.col("deleted")).select(self._columns)
+
+    def _batch_ids(self) -> list[int]:
+        """The batches whose change sets lie over the table, oldest first."""
+        return [batch_of(folder) for folder in self._output.current_folders(self._updates)]
+
+    def _picked(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        return rows.join(matching, self._key, "left_semi").select(rows.columns)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """Each key as its last batch left it.
+
+        A key has one row per change set at most. Unlike an aggregate of whole rows, a window
+        shuffles only the columns that are read, and shares that shuffle with joins on the key.
+        """
+        last_batch = F.max("batch_id").over(Window.partitionBy(self._key))
+        marked = rows.withColumn("is_latest", F.col("batch_id") == last_batch)
+        return marked.where("is_latest").drop("is_latest")
+
+    def _overlaid(self, table: DataFrame, updates: DataFrame, batch_ids: list[int]) -> DataFrame:
+        """Like `_latest`, but small change sets spare the table a shuffle; the last needs none."""
+        is_newest = F.col("batch_id") == batch_ids[-1]
+        newest = updates.where(is_newest)
+        rows = newest.unionByName(table.join(updates, self._key, "left_anti"))
+        if len(batch_ids) == 1:
+            return rows
+        older = updates.where(~is_newest)
+        if len(batch_ids) > 2:
+            older = self._latest(older)
+        same_key = [F.col(f"older.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self._key]
+        standing = older.alias("older").join(newest.alias("new"), same_key, "left_anti")
+        return rows.unionByName(standing)
 
     def has_batch(self, batch_id: int) -> bool:
         return self._output.has(self._updates, batch_tag(self.name, batch_id))

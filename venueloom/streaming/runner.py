@@ -115,6 +115,11 @@ def batch_tag(stream_name: str, batch_id: int) -> str:
     return f"{stream_name}-{batch_id}"
 
 
+def batch_of(folder: str) -> int:
+    """The batch that wrote a folder under its `batch_tag`."""
+    return int(folder.rpartition("-")[2])
+
+
 def resumable(
     stream: DataFrame, output: Warehouse, name: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
