@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.helpers import (
     assert_same_rows,
     grouped,
+    plan_text,
     rows_of,
     run_sql,
     stored_rows,
@@ -13,9 +14,10 @@ from tests.helpers import (
 )
 from venueloom import policy
 from venueloom.jobs import plain_sql
-from venueloom.operators.menu_pools import MENU, NEED, POOL, pool_heads
+from venueloom.operators.menu_pools import MENU, NEED, POOL, needs_of, pool_heads
 from venueloom.plans.menus import composition
 from venueloom.schemas import CATALOG, CONSTRUCTS, DISHES, GUARDRAILS, ITEMS, MENU_TABLES
+from venueloom.sources.tables import Source
 
 LINE = ("hotel_code", "city", "outlet", "meal_period", "category")
 
@@ -84,6 +86,12 @@ def test_each_pool_is_ranked_only_as_deep_as_it_is_drawn_on(spark):
     assert tuples_of(heads, "dish_id") == sorted((n,) for n in [0, 3, *range(1, 2100, 3)])
 
 
+def test_tables_that_grow_with_the_chain_are_not_broadcast_to_compose_menus(spark, messy):
+    source = Source(spark, messy)
+    options = composition.menu_options(source, needs_of(source.catalog, source.constructs))
+    assert "Broadcast" not in plan_text(options)
+
+
 def diet_breach(need, dish):
     veg_only = need["city"] in policy.VEG_ONLY_CITIES
     if not dish["veg_flag"] and (veg_only or need["diet"] == "Veg"):

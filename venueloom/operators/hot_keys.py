@@ -27,6 +27,15 @@ def look_up(
     return rows.join(derived.hint("rebalance"), on if isinstance(on, Column) else list(on), how)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the join to a table that grows with the chain shuffle both sides.
+
+    Spark judges a table by its files. Repetitive keys take up a small fraction there of what a
+    broadcast would collect on one machine and then hold in every executor.
+    """
+    return rows.hint("merge")
+
+
 def fresh_key(*columns: Column | str) -> Column:
     """Grouping columns as one value, for an aggregate that follows a join on some of them.
 

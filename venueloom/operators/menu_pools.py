@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venueloom import policy
-from venueloom.operators.hot_keys import first_rows, numbered
+from venueloom.operators.hot_keys import first_rows, never_broadcast, numbered
 from venueloom.operators.menu_checks import has_no_diet_counts
 from venueloom.operators.menu_limits import allergens_of
 from venueloom.session import measured
@@ -39,7 +39,7 @@ def needs_of(catalog: DataFrame, constructs: DataFrame) -> DataFrame:
     assorted = F.when(has_no_diet_counts(), F.col("total_required"))
     needed = _per_diet("needed", F.col("veg_count"), F.col("nonveg_count"), assorted)
     return (
-        lines.join(constructs, ["city", "outlet", "meal_period", "category"])
+        lines.join(never_broadcast(constructs), ["city", "outlet", "meal_period", "category"])
         .select(*MENU, "category", needed, "display_order")
         .where(F.col("needed") > 0)
     )
@@ -59,9 +59,9 @@ def pool_heads(
     ordinary, any_deep = depths.agg(F.max(F.when(~is_deep, depth)), F.bool_or(is_deep)).first()
     keys = [*POOL, *kinds]
     heads = first_rows(pools, keys, order, ordinary or 1, "place")
-    heads = heads.join(depths.where(~is_deep), POOL)
+    heads = heads.join(never_broadcast(depths.where(~is_deep)), POOL)
     if any_deep:
-        deep = pools.join(depths.where(is_deep), POOL)
+        deep = pools.join(never_broadcast(depths.where(is_deep)), POOL)
         heads = heads.unionByName(numbered(deep, keys, order, "place"))
     return heads.where(F.col("place") <= depth).select(pools.columns)
 
@@ -78,7 +78,7 @@ def pools_of(items: DataFrame, dishes: DataFrame, details: Sequence[str] = ()) -
             F.bool_or(listed_as == policy.VEG).alias("as_veg"),
             F.bool_or(listed_as == policy.NON_VEG).alias("as_non_veg"),
         )
-        .join(dishes.where("active").select("dish_id", *details), "dish_id")
+        .join(never_broadcast(dishes.where("active").select("dish_id", *details)), "dish_id")
         .select(*LINE, "dish_id", *details, in_pool)
         .where("in_pool")
         .drop("in_pool")
