@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from venueloom import policy
 from venueloom.functions.dates import counting
 from venueloom.functions.labels import first_label
-from venueloom.operators.hot_keys import look_up
+from venueloom.operators.hot_keys import never_broadcast
 from venueloom.operators.menu_pools import MENU, NEED, POOL, pool_heads, pools_of
 
 OPTION = [*MENU, "menu_option"]
@@ -17,18 +17,22 @@ COURSE = [*NEED, "menu_option"]
 # A diet rule bars all dishes of a pool that agree in these, or none.
 DIET_KINDS = ["veg_flag", "contains_egg"]
 
+REACH = "hotels_offering"
+
 
 def stock_needs(needs: DataFrame, pools: DataFrame) -> DataFrame:
     """Give each need the `dishes` that its options draw on: the first of its pool by id.
 
     That is enough for every option to have its own, or else the whole pool. Pools are cut to that
     depth before they are shuffled, so the size of a list does not depend on the size of a pool.
+    Each dish keeps the details that it has in `pools`.
     """
+    dish = F.struct("dish_id", *pools.drop(*POOL, "dish_id").columns)
     depth = F.col("needed").cast("long") * len(policy.MENU_OPTIONS)
     heads = (
         pool_heads(pools, needs.withColumn("depth", depth), ["dish_id"])
         .groupBy(POOL)
-        .agg(F.sort_array(F.collect_list("dish_id")).alias("dishes"))
+        .agg(F.sort_array(F.collect_list(dish)).alias("dishes"))
     )
     used = F.least(F.array_size("dishes"), depth).cast("int")
     stock = F.when(F.col("dishes").isNotNull(), F.slice("dishes", 1, used)).otherwise(F.array())
@@ -52,26 +56,38 @@ def compose_options(stocked: DataFrame) -> DataFrame:
     """
     options, ring = F.lit(list(policy.MENU_OPTIONS)), F.array_size("dishes")
     start = F.floor(F.col("option_no") * ring / F.array_size(options)).cast("int")
-    dish_id = F.get("dishes", (start + F.col("slot") - 1) % ring)
+    dish = F.get("dishes", (start + F.col("slot") - 1) % ring)
     return (
         stocked.select("*", F.posexplode(options).alias("option_no", "menu_option"))
         .withColumn("slot", F.explode(counting(F.lit(1), F.least("needed", ring))))
-        .select(*COURSE, "slot", "display_order", dish_id.alias("dish_id"))
+        .withColumn("dish", dish)
+        .select(*COURSE, "slot", "display_order", "dish.*")
     )
 
 
-def true_to_label(items: DataFrame, dishes: DataFrame, details: Sequence[str]) -> DataFrame:
-    """The pools without dishes listed under a category or diet that is not their own.
+def described_pools(items: DataFrame, dishes: DataFrame, details: Sequence[str]) -> DataFrame:
+    """The pools, with each dish's own category, its `DIET_KINDS` and some more `details`."""
+    own = dishes.withColumnRenamed("category", "dish_category")
+    return pools_of(items, own, sorted({"dish_category", *DIET_KINDS, *details}))
+
+
+def pools_with_reach(items: DataFrame, dishes: DataFrame, details: Sequence[str]) -> DataFrame:
+    """The `described_pools`, with the number of hotels that offer each dish as its `REACH`."""
+    offered = items.where("is_available").groupBy("dish_id")
+    reach = offered.agg(F.count_distinct("hotel_code").alias(REACH))
+    # Rebalanced as in `look_up`, so that the items of a very common dish can be split.
+    known = reach.join(never_broadcast(dishes), "dish_id").hint("rebalance")
+    return described_pools(items, known, [*details, REACH])
+
+
+def true_to_label(pools: DataFrame) -> DataFrame:
+    """Described pools without dishes listed under a category or diet that is not their own.
 
     Such a dish can meet only one need of a menu, so choosing from these never repeats one.
     """
-    own = dishes.withColumnRenamed("category", "dish_category")
     own_diet = first_label({policy.VEG: F.col("veg_flag")}, policy.NON_VEG)
-    return (
-        pools_of(items, own, ["dish_category", *DIET_KINDS, *details])
-        .where(F.col("category") == F.col("dish_category"))
-        .where(F.col("diet").isin(own_diet, policy.ANY_DIET))
-    )
+    in_own_category = pools.where(F.col("category") == F.col("dish_category"))
+    return in_own_category.where(F.col("diet").isin(own_diet, policy.ANY_DIET))
 
 
 def diet_breach(veg_only_cities: Sequence[str]) -> Column:
@@ -91,22 +107,24 @@ def chef_presets(
     items: DataFrame,
     dishes: DataFrame,
     veg_only_cities: Sequence[str] = policy.VEG_ONLY_CITIES,
+    details: Sequence[str] = ("dish_name",),
+    pools: DataFrame | None = None,
 ) -> DataFrame:
     """One menu per hall and package from the chain's signature dishes: those most hotels offer.
 
     It never repeats a dish or breaks a diet rule, and leaves a slot `unfilled` rather than do so.
+    Each slot comes with the named `details` of its dish. A caller who already has the
+    `pools_with_reach` of these items can pass them as `pools`.
     """
-    offered = items.where("is_available").groupBy("dish_id")
-    reach = offered.agg(F.count_distinct("hotel_code").alias("hotels_offering"))
-    pools = look_up(true_to_label(items, dishes, ["dish_name"]), reach, ["dish_id"])
-    best_known = [F.desc("hotels_offering"), "dish_id"]
+    pools = true_to_label(pools_with_reach(items, dishes, details) if pools is None else pools)
+    best_known = [F.desc(REACH), "dish_id"]
     wants = needs.withColumnRenamed("needed", "depth")
     return (
         needs.join(pool_heads(pools, wants, best_known, DIET_KINDS), POOL)
         .where(diet_breach(veg_only_cities).isNull())
         .withColumn("slot", F.row_number().over(Window.partitionBy(NEED).orderBy(best_known)))
         .where(F.col("slot") <= F.col("needed"))
-        .select(*NEED, "slot", "display_order", "dish_id", "dish_name", "hotels_offering")
+        .select(*NEED, "slot", "display_order", "dish_id", *details, REACH)
     )
 
 

@@ -13,15 +13,27 @@ from venueloom.operators.menu_composition import (
     COURSE,
     DIET_KINDS,
     OPTION,
+    described_pools,
     diet_breach,
     true_to_label,
 )
 from venueloom.operators.menu_limits import SERVICE
 from venueloom.operators.menu_pools import POOL, pool_heads
-from venueloom.session import checkpointed
+from venueloom.session import checkpointed, task_count
 
 _LIMITED = ["allergens", "calories_kcal"]
 
+# The details by which a dish is judged.
+INSPECTED = [*DIET_KINDS, *_LIMITED]
+
+# The menus of a hall and meal period share most dishes, so together they compress far better.
+_HALL_MEAL = ["hotel_code", "outlet", "meal_period"]
+
+
+def _by_hall(slots: DataFrame) -> DataFrame:
+    """The number of tasks is stated, or slots that compress this well would crowd into a few."""
+    return slots.repartition(task_count(slots.sparkSession), *_HALL_MEAL)
+
 
 def _is_station() -> Column:
     return F.col("category") == policy.LIVE_STATIONS
@@ -50,59 +62,81 @@ def _inspect(slots: DataFrame, rules: DataFrame, veg_only_cities: Sequence[str])
         F.asc_nulls_last("priority"), "category", "diet"
     )
     repeated = F.when(stays & (F.row_number().over(same_dish) > 1), "repeated_dish")
+    in_need = Window.partitionBy(COURSE).orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
     menu = Window.partitionBy(OPTION)
     return (
         slots.withColumn("breach", F.coalesce(diet_breach(veg_only_cities), _limit_breach()))
-        .drop("banned", *_LIMITED)
-        .repartition(*OPTION)
+        .transform(_by_hall)
         .withColumn("turn", F.row_number().over(in_category))
         .withColumn("surplus", first_label(surplus))
         .withColumn("barred", F.when(F.col("surplus").isNull(), F.col("breach")))
         .withColumn("barred", F.coalesce("barred", repeated))
+        .withColumn("vacancy", F.when(F.col("barred").isNotNull(), F.count("barred").over(in_need)))
         .withColumns({"slots": F.count("*").over(menu), "vacancies": F.count("barred").over(menu)})
     )
 
 
-def _spares(inspected: DataFrame, allowed: DataFrame, veg_only_cities: Sequence[str]) -> DataFrame:
-    """For each need and option with a barred dish, the dishes that may step in, by `vacancy`."""
-    affected = inspected.where(F.col("vacancies") > 0)
+def _spares(
+    affected: DataFrame, allowed: DataFrame, veg_only_cities: Sequence[str], details: Sequence[str]
+) -> DataFrame:
+    """For each need and option with a barred dish, the dishes that could step in."""
     # A menu can use up or rule out no more spares than it has slots.
-    wants = affected.dropna(subset="barred").select(*COURSE, F.col("slots").alias("depth"))
-    served = affected.where(F.col("surplus").isNull() & F.col("barred").isNull())
-    turn = F.row_number().over(Window.partitionBy(COURSE).orderBy("dish_id"))
+    wants = affected.where(F.col("vacancy") == 1).select(*COURSE, F.col("slots").alias("depth"))
     return (
-        wants.distinct()
-        .join(pool_heads(allowed, wants, ["dish_id"], DIET_KINDS), POOL)
+        wants.join(pool_heads(allowed, wants, ["dish_id"], DIET_KINDS), POOL)
         .where(diet_breach(veg_only_cities).isNull())
-        .join(served, [*OPTION, "dish_id"], "left_anti")
-        .select(*COURSE, turn.alias("vacancy"), F.col("dish_id").alias("spare"))
+        .select(*COURSE, "dish_id", F.struct("dish_id", *details).alias("spare"))
+    )
+
+
+def _refill(affected: DataFrame, spares: DataFrame) -> DataFrame:
+    """Give each `vacancy` of a need, as its `spare`, the next dish that the menu does not serve.
+
+    Slots and spares meet in one shuffle, which also serves for settling their menus.
+    """
+    is_spare = F.col("spare").isNotNull()
+    stays = ~is_spare & F.col("surplus").isNull() & F.col("barred").isNull()
+    turn = F.count("spare").over(Window.partitionBy(COURSE).orderBy("dish_id"))
+    paired = F.first("spare", ignorenulls=True).over(Window.partitionBy(*COURSE, "vacancy"))
+    return (
+        affected.unionByName(spares, allowMissingColumns=True)
+        .transform(_by_hall)
+        .withColumn("is_served", F.bool_or(stays).over(Window.partitionBy(*OPTION, "dish_id")))
+        .where(~(is_spare & F.col("is_served")))
+        .withColumn("vacancy", F.when(is_spare, turn).otherwise(F.col("vacancy")))
+        .withColumns({"is_slot": ~is_spare, "spare": paired})
+        .where("is_slot")
     )
 
 
-def _settle(slots: DataFrame) -> DataFrame:
+def _settle(slots: DataFrame, spare: Column, details: Sequence[str]) -> DataFrame:
     """Put in the spares, trim each menu to its greatest length, and count its live stations."""
     reason = F.coalesce("surplus", "barred")
-    dish = F.when(reason.isNull(), F.col("dish_id")).otherwise(F.col("spare"))
+    dish = F.when(reason.isNull(), F.struct("dish_id", *details)).otherwise(spare)
     menu = Window.partitionBy(OPTION)
     by_priority = menu.orderBy(F.asc_nulls_last("priority"), "turn", "category")
     is_extra = is_true(dish.isNotNull() & (F.count(dish).over(by_priority) > F.col("max_dishes")))
     stations = F.count_if(_is_station() & F.col("served").isNotNull()).over(menu)
-    action = {"kept": F.col("guardrail").isNull(), "replaced": F.col("served").isNotNull()}
     return slots.withColumns(
         {
             "served": F.when(~is_extra, dish),
             "guardrail": first_label({"too_many_dishes": is_extra}, reason),
         }
-    ).select(
+    ).withColumn("too_few_stations", is_true(stations < F.col("fewest_stations")))
+
+
+def _outcomes(settled: DataFrame) -> DataFrame:
+    action = {"kept": F.col("guardrail").isNull(), "replaced": F.col("served").isNotNull()}
+    return settled.select(
         *COURSE,
         "slot",
         "display_order",
         "priority",
-        F.col("served").alias("dish_id"),
+        "served.*",
         F.col("dish_id").alias("composed_dish_id"),
         first_label(action, "dropped").alias("action"),
         "guardrail",
-        is_true(stations < F.col("fewest_stations")).alias("too_few_stations"),
+        "too_few_stations",
     )
 
 
@@ -113,6 +147,8 @@ def apply_guardrails(
     rules: DataFrame,
     guardrails: DataFrame,
     veg_only_cities: Sequence[str] = policy.VEG_ONLY_CITIES,
+    details: Sequence[str] = (),
+    pools: DataFrame | None = None,
 ) -> DataFrame:
     """Every slot of the composed menus, `kept`, `replaced` or `dropped` under the menu policy.
 
@@ -121,16 +157,23 @@ def apply_guardrails(
     priority already serves, gives way to a spare from the same pool; without one its slot is
     dropped too. A menu that is still too long loses its dishes of latest priority. If it ends up
     under the policy's minimum of live stations, all its slots say `too_few_stations`.
+
+    Slots are returned with the named `details` of the dish that they serve. Menus that already hold
+    those and the `INSPECTED` ones are spared a shuffle by dish, and only menus with a barred dish
+    are shuffled again to be refilled. A caller who already has the `described_pools` of these
+    items, with the same details, can pass them as `pools`.
     """
     limits = menu_limits.limits_for(items, guardrails)
-    described = menus.join(dishes.select("dish_id", *DIET_KINDS, *_LIMITED), "dish_id")
-    inspected = checkpointed(_inspect(described.join(limits, SERVICE), rules, veg_only_cities))
-    pools = true_to_label(items, dishes, _LIMITED).join(limits, SERVICE)
-    allowed = pools.where(_limit_breach().isNull()).select(*POOL, "dish_id", *DIET_KINDS)
-    refilled = (
-        inspected.where(F.col("barred").isNotNull())
-        .withColumn("vacancy", F.row_number().over(Window.partitionBy(COURSE).orderBy("slot")))
-        .join(_spares(inspected, allowed, veg_only_cities), [*COURSE, "vacancy"], "left")
+    if lacking := sorted({*INSPECTED, *details} - {*menus.columns}):
+        menus = menus.join(dishes.select("dish_id", *lacking), "dish_id")
+    inspected = _inspect(menus.join(limits, SERVICE), rules, veg_only_cities)
+    spent = {"banned", "breach", "required", "most_stations", *INSPECTED} - {*details}
+    without_spares = checkpointed(_settle(inspected.drop(*spent), F.lit(None), details))
+    if pools is None:
+        pools = described_pools(items, dishes, [*_LIMITED, *details])
+    allowed = true_to_label(pools).join(limits, SERVICE).where(_limit_breach().isNull())
+    affected = without_spares.where(F.col("vacancies") > 0)
+    refilled = _refill(affected, _spares(affected, allowed, veg_only_cities, details))
+    return _outcomes(without_spares.where(F.col("vacancies") == 0)).union(
+        _outcomes(_settle(refilled, F.col("spare"), details))
     )
-    unbarred = inspected.where(F.col("barred").isNull())
-    return _settle(unbarred.unionByName(refilled, allowMissingColumns=True))

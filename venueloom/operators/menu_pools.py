@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venueloom import policy
@@ -19,6 +19,10 @@ NEED = [*MENU, "category", "diet"]
 # No ordinary package draws more dishes than this from one pool.
 ORDINARY_DEPTH = 64
 
+# No ordinary hall lists more items than this for one meal period and category.
+ORDINARY_ITEMS = 500
+CROWDED = "is_crowded"
+
 
 def _per_diet(name: str, veg: Column, non_veg: Column, any_diet: Column) -> Column:
     """Three rows, one per `diet`, each with its own value as `name`."""
@@ -51,15 +55,22 @@ def pool_heads(
     """The first dishes of each pool, as many as the greatest `depth` among its own `wants`.
 
     With `kinds`, that many are taken for each value of those columns. Ordinary pools are cut before
-    they are shuffled; only those of which very much is wanted are numbered in slices.
+    they are shuffled; only those of which very much is wanted are numbered in slices. Of
+    `shared` pools just the crowded ones need that cut, so that the others are shuffled only once.
     """
     depth = F.col("depth")
     depths = measured(wants.groupBy(POOL).agg(F.max(depth).alias("depth")))
     is_deep = depth > ORDINARY_DEPTH
     ordinary, any_deep = depths.agg(F.max(F.when(~is_deep, depth)), F.bool_or(is_deep)).first()
     keys = [*POOL, *kinds]
-    heads = first_rows(pools, keys, order, ordinary or 1, "place")
-    heads = heads.join(never_broadcast(depths.where(~is_deep)), POOL)
+    shallow = never_broadcast(depths.where(~is_deep))
+    if CROWDED in pools.columns:
+        cut = first_rows(pools.where(CROWDED), keys, order, ordinary or 1, "place").drop("place")
+        heads = pools.where(~F.col(CROWDED)).unionByName(cut).join(shallow, POOL)
+        in_order = Window.partitionBy(keys).orderBy(*order)
+        heads = heads.withColumn("place", F.row_number().over(in_order))
+    else:
+        heads = first_rows(pools, keys, order, ordinary or 1, "place").join(shallow, POOL)
     if any_deep:
         deep = pools.join(never_broadcast(depths.where(is_deep)), POOL)
         heads = heads.unionByName(numbered(deep, keys, order, "place"))
@@ -85,6 +96,13 @@ def pools_of(items: DataFrame, dishes: DataFrame, details: Sequence[str] = ()) -
     )
 
 
+def shared(pools: DataFrame, items: DataFrame) -> DataFrame:
+    """The pools of some items, worked out once for several uses and marked where `CROWDED`."""
+    crowded = measured(items.groupBy(LINE).count().where(F.col("count") > ORDINARY_ITEMS))
+    marked = pools.join(crowded, LINE, "left").withColumn(CROWDED, F.col("count").isNotNull())
+    return measured(marked.drop("count"))
+
+
 def shortfalls(needs: DataFrame, pools: DataFrame) -> DataFrame:
     """Each need with the size of its pool and how many dishes it is short."""
     pool_size = F.coalesce("count", F.lit(0))

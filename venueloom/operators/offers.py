@@ -1,15 +1,18 @@
 """What a caller is told about a hold: its quote and the menus to choose from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venueloom import policy
 from venueloom.functions.labels import first_label
 from venueloom.operators.hot_keys import look_up
-from venueloom.operators.menu_composition import OPTION
+from venueloom.operators.menu_pools import MENU
 
 READY = "ready"
 
+# What an offer tells of each dish, besides its id and category.
+DISH_DETAILS = ["dish_name", "calories_kcal"]
+
 QUOTE = [
     "enquiry_id",
     "caller_id",
@@ -24,26 +27,51 @@ QUOTE = [
 ]
 
 
-def menu_offers(holds: DataFrame, slots: DataFrame, dishes: DataFrame) -> DataFrame:
-    """One row per hold and menu option, with the `dishes` that its guarded `slots` still serve."""
-    listed = F.sort_array(F.collect_list(F.struct("dish_id", "dish_name", "category")))
-    menus = (
-        slots.join(dishes.select("dish_id", "dish_name", "calories_kcal"), "dish_id")
-        .groupBy(*OPTION, "too_few_stations")
-        .agg(listed.alias("dishes"), F.sum("calories_kcal").alias("kcal"))
-    )
-    options = F.explode(F.lit([*policy.MENU_OPTIONS, policy.CHEF_OPTION]))
-    obstacles = {"no_menu": F.col("dishes").isNull(), "too_few_stations": F.col("too_few_stations")}
-    return look_up(holds.withColumn("menu_option", options), menus, OPTION).select(
-        *QUOTE,
-        "menu_option",
+def _offer(option: str) -> Column:
+    """One option of a hold, from the columns that `menu_offers` gathers under its name."""
+    menu = F.col(f"option_{option}")
+    dishes = F.coalesce(menu["dishes"], F.array())
+    obstacles = {"no_menu": F.size(dishes) == 0, "too_few_stations": menu["too_few_stations"]}
+    return F.struct(
+        F.lit(option).alias("menu_option"),
         first_label(obstacles, READY).alias("menu_status"),
-        F.coalesce("dishes", F.array()).alias("dishes"),
-        F.coalesce("kcal", F.lit(0)).alias("total_kcal"),
+        dishes.alias("dishes"),
+        F.coalesce(menu["kcal"], F.lit(0)).alias("total_kcal"),
     )
 
 
-def messages(offers: DataFrame) -> DataFrame:
+def _gathered(option: str) -> Column:
+    """What the slots of one option add up to, among those of all options of a menu."""
+
+    def own(value: Column) -> Column:
+        return F.when(F.col("menu_option") == option, value)
+
+    dish = F.struct("dish_id", "dish_name", "category")
+    return F.struct(
+        F.sort_array(F.collect_list(own(dish))).alias("dishes"),
+        F.sum(own(F.col("calories_kcal"))).alias("kcal"),
+        F.bool_or(own(F.col("too_few_stations"))).alias("too_few_stations"),
+    ).alias(f"option_{option}")
+
+
+def menu_offers(holds: DataFrame, slots: DataFrame) -> DataFrame:
+    """One row per hold with its `offers`: each menu option and the dishes that it still serves.
+
+    The guarded `slots` bring the `DISH_DETAILS`. Options are put together before they meet the
+    holds, so lists of dishes are shuffled once per menu, however many holds share it.
+    """
+    options = [*policy.MENU_OPTIONS, policy.CHEF_OPTION]
+    menus = slots.dropna(subset="dish_id").groupBy(MENU).agg(*map(_gathered, options))
+    offers = F.array(*map(_offer, options)).alias("offers")
+    return look_up(holds, menus, MENU).select(*QUOTE, "city", offers)
+
+
+def has_ready_menu() -> Column:
+    return F.array_contains("offers.menu_status", READY)
+
+
+def messages(offered: DataFrame) -> DataFrame:
     """One row per hold, with its quote and the list of its `menus` that are ready."""
-    menu = F.when(F.col("menu_status") == READY, F.struct("menu_option", "dishes", "total_kcal"))
-    return offers.groupBy(QUOTE).agg(F.sort_array(F.collect_list(menu)).alias("menus"))
+    ready = F.filter("offers", lambda offer: offer["menu_status"] == READY)
+    menus = F.transform(ready, lambda offer: offer.dropFields("menu_status"))
+    return offered.select(*QUOTE, F.sort_array(menus).alias("menus"))

@@ -1,5 +1,7 @@
 """Composing the menus that callers are offered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,20 +19,22 @@ def _shelf(hotel_code: Column, shelves: Column) -> Column:
     return F.pmod(F.hash(hotel_code), shelves)
 
 
-def _stocked(source: Source, needs: DataFrame) -> DataFrame:
-    return menu_composition.stock_needs(needs, pools_of(source.items, source.dishes))
+def _stocked(source: Source, needs: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    return menu_composition.stock_needs(needs, pools_of(source.items, source.dishes, details))
 
 
-def menu_options(source: Source, needs: DataFrame) -> DataFrame:
-    """The menu options that meet some or all needs."""
-    return menu_composition.compose_options(_stocked(source, needs))
+def menu_options(source: Source, needs: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """The menu options that meet some or all needs, with some `details` of each dish."""
+    return menu_composition.compose_options(_stocked(source, needs, details))
 
 
-def guarded(source: Source, menus: DataFrame) -> DataFrame:
-    """The slots of some menus under the policy in force."""
+def guarded(
+    source: Source, menus: DataFrame, details: Sequence[str] = (), pools: DataFrame | None = None
+) -> DataFrame:
+    """The slots of some menus under the policy in force, with some `details` of each dish."""
     rules = current_rules(source.uploads)
     tables = (source.items, source.dishes, rules, source.guardrails)
-    return menu_guardrails.apply_guardrails(menus, *tables)
+    return menu_guardrails.apply_guardrails(menus, *tables, details=details, pools=pools)
 
 
 def read_hotel_menus(output: Warehouse, hotel_code: str) -> DataFrame:
@@ -89,7 +93,8 @@ def compose_chef_presets(
 def apply_menu_guardrails(spark: SparkSession, source_dir: str) -> DataFrame:
     """The composed menus, with dishes that break the policy or a diet rule replaced or dropped."""
     source = Source(spark, source_dir)
-    return guarded(source, menu_options(source, needs_of(source.catalog, source.constructs)))
+    needs = needs_of(source.catalog, source.constructs)
+    return guarded(source, menu_options(source, needs, menu_guardrails.INSPECTED))
 
 
 def package_nutrition_range(spark: SparkSession, source_dir: str) -> DataFrame:

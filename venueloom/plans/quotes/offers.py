@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venueloom.operators import offers, quotes
+from venueloom.operators import menu_composition, offers, quotes
 from venueloom.operators.enquiries import once_each
-from venueloom.operators.menu_composition import chef_presets
-from venueloom.plans.menus.composition import guarded, menu_options
+from venueloom.operators.menu_guardrails import INSPECTED
+from venueloom.operators.menu_pools import POOL, shared
+from venueloom.plans.menus.composition import guarded
 from venueloom.plans.quotes.flow import chosen_needs
 from venueloom.policy import CHEF_OPTION, SLA_WINDOWS
 from venueloom.session import checkpointed, measured, side_by_side
@@ -20,13 +21,17 @@ WITHOUT_MENU = "holds_without_menu"
 
 
 def _guarded_menus(source: Source, needs: DataFrame) -> DataFrame:
-    options, presets = side_by_side(
+    details = sorted({*INSPECTED, *offers.DISH_DETAILS})
+    items, dishes = source.items, source.dishes
+    pools = shared(menu_composition.pools_with_reach(items, dishes, details), items)
+    stocked, presets = side_by_side(
         source.spark,
-        lambda: menu_options(source, needs),
-        lambda: chef_presets(needs, source.items, source.dishes),
+        lambda: menu_composition.stock_needs(needs, pools.select(*POOL, "dish_id", *details)),
+        lambda: menu_composition.chef_presets(needs, items, dishes, details=details, pools=pools),
     )
+    options = menu_composition.compose_options(stocked)
     presets = presets.withColumn("menu_option", F.lit(CHEF_OPTION)).select(options.columns)
-    return guarded(source, options.union(presets))
+    return guarded(source, options.union(presets), offers.DISH_DETAILS, pools)
 
 
 def prepare_hold_offers(
@@ -46,14 +51,14 @@ def prepare_hold_offers(
     answers = quotes.answer(once_each(source.enquiries), *tables, sla_windows)
     holds = checkpointed(answers.where(quotes.is_quoted()).select(*offers.QUOTE, "city"))
     slots = _guarded_menus(source, chosen_needs(holds, source))
-    offered = measured(offers.menu_offers(holds, slots, source.dishes))
-    ready = offered.where(F.col("menu_status") == offers.READY)
+    offered = measured(offers.menu_offers(holds, slots))
+    without_menu = offered.where(~offers.has_ready_menu()).select(holds.columns)
     side_by_side(
         spark,
         lambda: output.append_new(OUTBOX, offers.messages(offered), ["enquiry_id"]),
-        lambda: output.replace(WITHOUT_MENU, holds.join(ready, "enquiry_id", "left_anti")),
+        lambda: output.replace(WITHOUT_MENU, without_menu),
     )
-    return offered.select(
+    return offered.select(*offers.QUOTE, F.inline("offers")).select(
         "enquiry_id",
         "menu_option",
         "outlet",
