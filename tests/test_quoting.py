@@ -111,6 +111,34 @@ def test_alternates_reach_past_any_number_of_closed_hotels(spark, tmp_path, open
     assert max(map(len, met.values())) <= 7 * 3
 
 
+def test_a_city_is_searched_only_on_dates_with_many_closures(spark, tmp_path, monkeypatch):
+    asking = {"hotel_code": "H00", "pax": 8, "seating_style": "U", "enquired_at": hour(0)}
+    closed = {5: range(3, 6), 12: range(3, 7), 20: range(28)}
+    tables = {
+        HOTELS: [{"id": n, "code": f"H{n:02}", "city": "Metro"} for n in range(30)],
+        HALLS: [
+            {"hall_id": n, "hotel_id": n, "capacity": 5 + n % 10, "seating_styles": ["U"]}
+            for n in range(30)
+        ],
+        CALENDAR: [
+            {"hotel_id": n, "event_date": day(offset), "demand_tier": "HIGH", "is_blackout": True}
+            for offset, hotels in closed.items()
+            for n in hotels
+        ],
+        ENQUIRIES: [asking | {"enquiry_id": n, "event_date": day(n)} for n in range(30)],
+    }
+    folder, first_open, searched = write_tables(tmp_path, tables), alternates._first_open, []
+
+    def search(wanted, *others):
+        searched.extend(tuples_of(wanted, "event_date"))
+        return first_open(wanted, *others)
+
+    monkeypatch.setattr(alternates, "_first_open", search)
+    expected = run_sql(folder, plain_sql("suggest_alternates")).to_pylist()
+    assert_same_rows(suggest_alternates(spark, folder), expected)
+    assert searched == [(day(12),), (day(20),)]
+
+
 @pytest.mark.parametrize(("days", "count"), [(0, 1), (5, 8)])
 def test_alternates_follow_the_reach_and_number_given(spark, messy, days, count):
     statement = (

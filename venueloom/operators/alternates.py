@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venueloom.functions.dates import utc_date
+from venueloom.functions.labels import is_true
 from venueloom.operators.calendar import DAY_KEY, days_between
 from venueloom.operators.enquiries import names_a_day
 from venueloom.operators.halls import layouts
@@ -14,6 +15,9 @@ _MARKET = ["area", "seating_style"]
 _SIZE = [*_MARKET, "seats"]
 _MARKET_DAY = [*_MARKET, "event_date"]
 
+# Hotels on a market's standing shortlist beyond those asked for, to stand in for closed ones.
+_RESERVES = 3
+
 
 def _area() -> Column:
     """Where a caller may be sent: the hotel's city, or only the hotel itself if it has none."""
@@ -34,15 +38,13 @@ def _venues(hotels: DataFrame, halls: DataFrame) -> DataFrame:
 
 
 def _first_open(
-    wanted: DataFrame, venues: DataFrame, calendar: DataFrame, count: int
+    wanted: DataFrame, listed: DataFrame, blackouts: DataFrame, count: int
 ) -> DataFrame:
     """For each wanted market and date, the first `count` open hotels by code of each size.
 
     With n hotels of a size closed, they are among its first n + `count`. So the rows tried number
     `count` per size and date plus one per blackout, however many hotels a market has.
     """
-    listed = checkpointed(numbered(venues, _SIZE, ["alt_hotel_code"], "place"))
-    blackouts = calendar.where("is_blackout").select(DAY_KEY)
     closed = blackouts.join(listed, "hotel_id").groupBy(*_SIZE, "event_date").count()
     sizes = listed.groupBy(_SIZE).agg(F.max("place").alias("hotels"))
     size_days = look_up(join_in_tiles(sizes, wanted, _MARKET), closed, [*_SIZE, "event_date"])
@@ -56,17 +58,32 @@ def _seating(hotels: Column, people: Column) -> Column:
     return F.filter(hotels, lambda hotel: hotel["seats"] >= people)
 
 
-def _shortlists(first_open: DataFrame, count: int) -> DataFrame:
-    """Per market and date, the hotels by code that are among the first `count` for some party."""
+def _shortlists(hotels: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """Per value of the keys, the hotels by code that are among the first `count` for some party."""
 
     def keep_unless_outdone(kept: Column, hotel: Column) -> Column:
         is_outdone = F.size(_seating(kept, hotel["seats"])) >= count
         return F.when(is_outdone, kept).otherwise(F.array_append(kept, hotel))
 
-    by_code = F.sort_array(F.collect_list(F.struct("alt_hotel_code", "seats")))
-    nobody = F.array().cast("array<struct<alt_hotel_code:string,seats:int>>")
+    by_code = F.sort_array(F.collect_list(F.struct("alt_hotel_code", "seats", "hotel_id")))
+    nobody = F.array().cast("array<struct<alt_hotel_code:string,seats:int,hotel_id:bigint>>")
     shortlist = F.aggregate(by_code, nobody, keep_unless_outdone)
-    return first_open.groupBy(_MARKET_DAY).agg(shortlist.alias("shortlist"))
+    return hotels.groupBy(keys).agg(shortlist.alias("shortlist"))
+
+
+def _outruns_reserves() -> Column:
+    return F.array_size("closed") > _RESERVES
+
+
+def _closures(standing: DataFrame, blackouts: DataFrame) -> DataFrame:
+    """The hotels of a market's standing shortlist that are `closed`, on each date with any."""
+    shortlisted = standing.select(*_MARKET, F.explode("shortlist.hotel_id").alias("hotel_id"))
+    closed = F.collect_list("hotel_id").alias("closed")
+    return blackouts.join(shortlisted, "hotel_id").groupBy(_MARKET_DAY).agg(closed)
+
+
+def _dates_in_reach(stuck: DataFrame, days: int) -> DataFrame:
+    return days_between(stuck, F.col("earliest"), F.date_add("wanted_date", days))
 
 
 def candidates(
@@ -77,7 +94,11 @@ def candidates(
     days: int,
     count: int,
 ) -> DataFrame:
-    """For each enquiry that is turned away, the first `count` open hotels on each date in reach."""
+    """For each enquiry that is turned away, the first `count` open hotels on each date in reach.
+
+    One standing shortlist per market serves every date on which its reserves make up for its closed
+    hotels. Only on the other dates is the whole market searched.
+    """
     turned_away = names_a_day() & (F.col("hall_id").isNull() | F.col("is_blackout"))
     stuck = checkpointed(
         enquiries.where(turned_away & (F.col("pax") >= 1)).select(
@@ -89,11 +110,22 @@ def candidates(
             F.greatest(utc_date("enquired_at"), F.date_sub("event_date", days)).alias("earliest"),
         )
     )
-    requests = days_between(stuck, F.col("earliest"), F.date_add("wanted_date", days))
-    wanted = requests.select(_MARKET_DAY).distinct()
-    shortlists = _shortlists(_first_open(wanted, _venues(hotels, halls), calendar, count), count)
-    fitting = F.slice(_seating(F.col("shortlist"), F.col("pax")), 1, count)
-    return look_up(requests, shortlists, _MARKET_DAY, "inner").select(
+    listed = checkpointed(numbered(_venues(hotels, halls), _SIZE, ["alt_hotel_code"], "place"))
+    blackouts = calendar.where("is_blackout").select(DAY_KEY)
+    depth = count + _RESERVES
+    standing = checkpointed(_shortlists(listed.where(F.col("place") <= depth), _MARKET, depth))
+    closures = checkpointed(_closures(standing, blackouts))
+    wanted = _dates_in_reach(stuck, days).select(_MARKET_DAY).distinct()
+    searched = checkpointed(wanted.join(closures.where(_outruns_reserves()), _MARKET_DAY, "semi"))
+    found = _shortlists(_first_open(searched, listed, blackouts, count), _MARKET_DAY, count)
+
+    seating = _seating(F.col("shortlist"), F.col("pax"))
+    parties = look_up(stuck, standing, _MARKET, "inner")
+    parties = parties.withColumn("usual", F.slice(seating, 1, depth)).drop("shortlist")
+    exceptions = closures.join(found, _MARKET_DAY, "left")
+    usual = F.filter("usual", lambda hotel: ~is_true(F.array_contains("closed", hotel["hotel_id"])))
+    fitting = F.slice(F.when(_outruns_reserves(), seating).otherwise(usual), 1, count)
+    return look_up(_dates_in_reach(parties, days), exceptions, _MARKET_DAY).select(
         "enquiry_id",
         F.explode(fitting["alt_hotel_code"]).alias("alt_hotel_code"),
         F.col("event_date").alias("alt_date"),
@@ -114,8 +146,8 @@ def suggest_alternates(
     `enquiries` are placed and have their tightest hall. Candidates lie in the same city, within
     `days` of the date, and are ordered by distance in days, date and hotel code.
 
-    The open hotels are found once per city, style and date, so an enquiry meets `count` of them per
-    date at most, even if a festival closes the whole city.
+    Hotels are shortlisted per city and style, so an enquiry meets `count` open ones per date at
+    most, even if a festival closes the whole city.
     """
     offers = candidates(enquiries, hotels, halls, calendar, days, count)
     preference = ["days_away", "alt_date", "alt_hotel_code"]
